@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def precision_problem(confidence: Column, margin: Column) -> Column:
 def largest_sample_size(confidence: int, margin: float) -> int:
     """The sample size of an endless population, which no finite one exceeds."""
     check_precision(confidence, margin)
-    return math.floor(WORST_CASE_VARIANCE * (100 * Z_SCORES[confidence] / margin) ** 2) + 1
+    ratio = Fraction(Z_SCORES[confidence]) / Fraction(margin) * 100
+    return math.floor(Fraction(WORST_CASE_VARIANCE) * ratio**2) + 1
 
 
 def sample_size(population: Column, confidence: Column | int, margin: Column | float) -> Column:

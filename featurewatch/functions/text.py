@@ -3,8 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from featurewatch.functions.columns import constant
+
+SCIENTIFIC_FORMATS = [f"%.{decimals}E" for decimals in range(1, 17)]
 
 
 def float_text(value: Column, data_type: str = "double") -> Column:
-    """A float or double in its shortest form: ``2.35``, ``70.0``, ``1.25E7``, ``1.0E-4``, ``NaN``."""
-    return value.cast(data_type).cast("string")
+    """A float or double in its shortest form: ``2.35``, ``70.0``, ``1.25E7``, ``1.0E-4``, ``NaN``.
+
+    Before version 19, Java prints some very large and very small numbers with needless digits (2e23 as
+    ``1.9999999999999998E23``). Those are shortened here, so that labels are the same on every cluster.
+    """
+    number = value.cast(data_type)
+    text = number.cast("string")
+    written = F.transform(
+        constant(SCIENTIFIC_FORMATS, "array<string>"),
+        lambda pattern: F.printf(pattern, number.cast("double")),
+    )
+    shortest = F.get(F.filter(written, lambda candidate: candidate.cast(data_type) == number), 0)
+    return F.when(text.contains("E"), F.regexp_replace(shortest, r"E\+?(-?)0?", "E$1")).otherwise(text)

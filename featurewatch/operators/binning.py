@@ -61,6 +61,10 @@ def quantile_splits(
     require_columns(df, by)
     numeric = numeric_columns(df, columns_except(df, by) if features is None else features)
     values, keys = numeric_values(df, numeric, *columns(by)), [*by, "feature_no"]
+    if not by:
+        # A null for every feature, so that each gets its row even if the table has none.
+        numbers = df.sparkSession.range(len(numeric), numPartitions=1).selectExpr("int(id) AS feature_no")
+        values = values.unionByName(numbers, allowMissingColumns=True)
     if relative_error == EXACT:
         largest_group = df.groupBy(*columns(by)).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
         quantiles = exact_quantiles(values, keys, n_bins, largest_group or 0)

@@ -51,7 +51,8 @@ def trained_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = TrainingSet.prepare(rows, "defaulted", LOAN_FEATURES, id_col=ID, allow_missing=True)
     model = train_ensemble(labelled, boosted_trees(num_trees=20, max_depth=4))
     flagged = spread(rows).withColumn("trained", F.col("defaulted").isNotNull())
-    return attribution.shap_values(flagged, model, [ID, "trained"])
+    explained = attribution.shap_values(flagged, model, [ID, "trained"])
+    return explained.select(ID, "feature", "trained", "shap", "base_value", "score")
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
