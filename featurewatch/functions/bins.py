@@ -16,7 +16,7 @@ from featurewatch.functions.text import float_text
 LONE_CUT_SHIFT = 0.001
 LABEL_DECIMALS = 2
 # Up to this many cuts, the search for a bin is unrolled into generated code.
-MAX_UNROLLED_CUTS = 64
+MAX_UNROLLED_CUTS = 255
 
 
 def cuts_of(boundaries: Column) -> Column:
@@ -39,21 +39,17 @@ def splits_from_quantiles(quantiles: Column) -> Column:
 def bin_index(value: Column, cuts: Column, max_cuts: int) -> Column:
     """The number of cuts at or below ``value``. NaN gets the index after the last bin; null stays null.
 
-    ``max_cuts`` bounds the length of ``cuts``. It allows a binary search made of plain comparisons,
-    which stays in whole-stage code generation where a lambda over the array would not.
+    ``max_cuts`` bounds the length of ``cuts``. It allows a binary search made of plain arithmetic, which
+    stays in whole-stage code generation where a lambda over the array would not.
     """
-
-    def search(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        return F.when(value >= F.get(cuts, middle), search(middle + 1, high)).otherwise(search(low, middle))
-
     if max_cuts <= MAX_UNROLLED_CUTS:
-        position = search(0, max_cuts)
+        passed = F.lit(0)
+        for power in reversed(range(max_cuts.bit_length())):
+            passed += F.when(value >= F.get(cuts, passed + (2**power - 1)), 2**power).otherwise(0)
     else:
-        position = F.size(F.filter(cuts, lambda cut: cut <= value))
-    return F.when(F.isnan(value), F.size(cuts) + 1).when(value.isNotNull(), position)
+        passed = F.size(F.filter(cuts, lambda cut: value >= cut))
+    # Spark orders NaN above all numbers, so it has passed every cut.
+    return passed + F.when(value.isNotNull(), F.isnan(value).cast("int"))
 
 
 def lower_cut(index: Column, cuts: Column) -> Column:
@@ -80,3 +76,8 @@ def bin_label(index: Column, cuts: Column) -> Column:
         float_text(F.round(upper_cut(index, cuts), LABEL_DECIMALS)),
         F.lit(")"),
     )
+
+
+def bin_labels(cuts: Column) -> Column:
+    """The names of all bins, by index."""
+    return F.transform(F.sequence(F.lit(0), F.size(cuts)), lambda index: bin_label(index, cuts))

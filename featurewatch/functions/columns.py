@@ -68,13 +68,23 @@ def columns_except(df: DataFrame, excluded: Iterable[str]) -> list[str]:
     return [name for name in df.columns if name not in excluded]
 
 
-def doubles(names: Sequence[str]) -> Column:
-    """The named columns as one ``array<double>``.
+def array_of(expressions: Iterable[str], element_type: str) -> Column:
+    """An array of SQL expressions, typed even if there are none.
 
-    Built from SQL text: a wide table would otherwise cost several calls into the JVM per column.
+    Per-feature expressions are written as text: as Columns, they would cost a wide table thousands of
+    calls into the JVM.
     """
-    values = ", ".join(f"CAST({quoted(name)} AS DOUBLE)" for name in names)
-    return F.expr(f"CAST(array({values}) AS ARRAY<DOUBLE>)")
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<{element_type}>)")
+
+
+def as_double(name: str) -> str:
+    """SQL for a column's value as a double."""
+    return f"CAST({quoted(name)} AS double)"
+
+
+def doubles(names: Sequence[str]) -> Column:
+    """The named columns as one ``array<double>``."""
+    return array_of(map(as_double, names), "double")
 
 
 def constant(value: list | dict, data_type: str) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from featurewatch.functions import bins
 from featurewatch.functions.columns import (
+    array_of,
+    as_double,
     column,
     columns,
     columns_except,
@@ -24,7 +26,8 @@ from featurewatch.functions.columns import (
     numeric_columns,
     require_columns,
 )
-from featurewatch.operators.quantiles import approximate_quantiles, exact_quantiles
+from featurewatch.operators.quantiles import exact_quantiles
+from featurewatch.operators.reshape import unpivot
 
 Splits = DataFrame | Mapping[str, Sequence[float]]
 
@@ -60,24 +63,16 @@ def quantile_splits(
         raise ValueError(f"relative_error must be at least 0 and below 1, not {relative_error}")
     require_columns(df, by)
     numeric = numeric_columns(df, columns_except(df, by) if features is None else features)
-    values, keys = numeric_values(df, numeric, *columns(by)), [*by, "feature_no"]
-    if not by:
-        # A null for every feature, so that each gets its row even if the table has none.
-        numbers = df.sparkSession.range(len(numeric), numPartitions=1).selectExpr("int(id) AS feature_no")
-        values = values.unionByName(numbers, allowMissingColumns=True)
     if relative_error == EXACT:
-        largest_group = df.groupBy(*columns(by)).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
-        quantiles = exact_quantiles(values, keys, n_bins, largest_group or 0)
+        quantiles = _exact_quantiles(df, numeric, by, n_bins)
     else:
-        quantiles = approximate_quantiles(values, keys, n_bins, relative_error)
+        quantiles = _sketched_quantiles(df, numeric, by, n_bins, relative_error)
     return splits_from_quantiles(quantiles, numeric, by)
 
 
 def numeric_values(df: DataFrame, features: Sequence[str], *keys: Column | str) -> DataFrame:
     """Numeric features in long form: the keys, ``feature_no`` and ``value``, with NaN as null."""
-    return df.select(*keys, F.posexplode(doubles(features)).alias("feature_no", "value")).withColumn(
-        "value", nan_to_null(F.col("value"))
-    )
+    return unpivot(df, doubles(features), *keys).withColumn("value", nan_to_null(F.col("value")))
 
 
 def splits_from_quantiles(quantiles: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -148,3 +143,28 @@ def assign_bins(df: DataFrame, features: Sequence[str], splits: Splits, suffix:
             for name, cuts in cuts_by_feature(splits, features).items()
         }
     )
+
+
+def _exact_quantiles(df: DataFrame, features: Sequence[str], by: Sequence[str], parts: int) -> DataFrame:
+    values = numeric_values(df, features, *columns(by))
+    if not by:
+        # A null for every feature, so that each gets its row even if the table has none.
+        numbers = df.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS feature_no")
+        values = values.unionByName(numbers, allowMissingColumns=True)
+    largest_group = df.groupBy(*columns(by)).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
+    return exact_quantiles(values, [*by, "feature_no"], parts, largest_group or 0)
+
+
+def _sketched_quantiles(
+    df: DataFrame, features: Sequence[str], by: Sequence[str], parts: int, relative_error: float
+) -> DataFrame:
+    """One pass with a mergeable sketch per feature. Only the finished sketches are unpivoted."""
+    ranks = ", ".join(f"{k / parts}D" for k in range(1, parts))
+    # Asking for a tenth of the allowed error leaves room for what merging many sketches adds.
+    accuracy = min(round(10 / relative_error), 2**31 - 1)
+    values = [f"nanvl({as_double(name)}, NULL)" for name in features]
+    sketches = [f"struct(count({value}), percentile_approx({value}, array({ranks}), {accuracy}))" for value in values]
+    fitted = df.groupBy(*columns(by)).agg(
+        array_of(sketches, "struct<n_values: bigint, quantiles: array<double>>").alias("_fitted")
+    )
+    return unpivot(fitted, F.col("_fitted"), *columns(by)).select(*columns(by), "feature_no", "value.*")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from featurewatch.functions import bins
 from featurewatch.functions.columns import (
-    INFINITY,
+    array_of,
     columns,
     columns_except,
     constant,
@@ -26,6 +26,7 @@ from featurewatch.functions.columns import (
 )
 from featurewatch.operators.binning import Splits, cuts_by_feature
 from featurewatch.operators.joins import broadcast_if_small, join_groups
+from featurewatch.operators.reshape import unpivot
 from featurewatch.sources.tables import small_table
 
 CLASS_COLUMNS = ("feature", "bin", "class_label")
@@ -85,9 +86,9 @@ class ClassScheme:
         split_columns = splits.columns if isinstance(splits, DataFrame) and self.numeric else []
         self.split_keys = [key for key in by if key in split_columns]
         if self.split_keys:
-            self._cuts = _GroupCuts(splits, self.numeric, self.split_keys)
+            self._bins = _GroupBins(splits, self.numeric, self.split_keys)
         else:
-            self._cuts = _SharedCuts(df.sparkSession, splits, self.numeric)
+            self._bins = _SharedBins(df.sparkSession, splits, self.numeric)
 
     @property
     def features(self) -> list[str]:
@@ -96,13 +97,13 @@ class ClassScheme:
 
     def splits(self) -> DataFrame:
         """The split table in use, tidied."""
-        return self._cuts.splits()
+        return self._bins.splits()
 
     def describe(self) -> dict:
         """Plain values that identify the classes, for stores to notice when they change."""
         if self.split_keys:
             raise ValueError("splits per group are a table and cannot be kept as settings")
-        return {"cuts": self._cuts.by_feature, "categorical": self.categorical, "null_label": self.null_label}
+        return {"cuts": self._bins.by_feature, "categorical": self.categorical, "null_label": self.null_label}
 
     def count(self, df: DataFrame, *keys: Column, weight: Column | None = None) -> DataFrame:
         """The count table of ``df`` by ``keys``, from one scan and one shuffle of partial counts.
@@ -110,70 +111,61 @@ class ClassScheme:
         A row counts ``weight`` times; -1 takes a row back out of an earlier count.
         """
         scalar_types(df, self.features)
-        values = self._cuts.attach(df).select(
-            *keys,
-            (F.lit(1) if weight is None else weight).alias("_weight"),
-            F.posexplode(self._cells()).alias("_feature_no", "_cell"),
-            self._cuts.column.alias("_cuts"),
-        )
+        weight = (F.lit(1) if weight is None else weight).alias("_weight")
+        values = unpivot(self._bins.attach(df), self._cells(), *keys, weight, *self._bins.attached)
         key_columns = columns(values.columns[: len(keys)])
-        is_category = F.col("_feature_no") >= len(self.numeric)
+        index = bins.bin_index(F.col("value.number"), F.col("_own_cuts"), self._bins.max_cuts)
+        is_category = F.col("feature_no") >= len(self.numeric)
+        category = F.when(is_category, F.coalesce("value.text", F.lit(self.null_label))).otherwise("")
+        # Spark's fast hash map takes only keys without nulls, hence the stand-ins while counting.
         counted = (
-            values.withColumn("_cuts", F.get("_cuts", "_feature_no"))
-            .groupBy(
-                *key_columns,
-                "_feature_no",
-                bins.bin_index(F.col("_cell.number"), F.col("_cuts"), self._cuts.max_cuts).alias("bin"),
-                F.when(is_category, F.coalesce("_cell.text", F.lit(self.null_label))).alias("_category"),
-            )
+            values.withColumn("_own_cuts", F.get(self._bins.cuts, "feature_no"))
+            .groupBy(*key_columns, "feature_no", F.coalesce(index, F.lit(-1)).alias("bin"), category.alias("_text"))
             .agg(F.sum("_weight").alias("n_rows"))
+            .withColumn("bin", F.nullif("bin", F.lit(-1)))
         )
-
-        # Labels are costly to format, so bins get them only after counting.
-        index, cuts = F.col("bin"), F.col("_cuts")
         label = (
-            F.when(is_category, F.col("_category"))
-            .when(index.isNull(), self.null_label)
-            .when(index > F.size(cuts), NAN_LABEL)
-            .otherwise(bins.bin_label(index, cuts))
+            F.when(is_category, F.col("_text"))
+            .when(F.col("bin").isNull(), self.null_label)
+            .otherwise(F.coalesce(F.get(F.get(self._bins.labels, "feature_no"), "bin"), F.lit(NAN_LABEL)))
         )
-        feature = name_at(self.features, "_feature_no")
-        return (
-            self._cuts.attach(counted)
-            .withColumn("_cuts", F.get(self._cuts.column, "_feature_no"))
-            .select(*key_columns, feature.alias("feature"), "bin", label.alias("class_label"), "n_rows")
+        feature = name_at(self.features, "feature_no")
+        return self._bins.attach(counted).select(
+            *key_columns, feature.alias("feature"), "bin", label.alias("class_label"), "n_rows"
         )
 
     def _cells(self) -> Column:
         """One (number, text) pair per feature, of which the feature's kind fills one half."""
         pairs = [(quoted(name), "NULL") for name in self.numeric]
         pairs += [("NULL", quoted(name)) for name in self.categorical]
-        cells = ", ".join(
-            f"named_struct('number', CAST({number} AS DOUBLE), 'text', CAST({text} AS STRING))"
-            for number, text in pairs
-        )
-        return F.expr(f"CAST(array({cells}) AS ARRAY<STRUCT<number: DOUBLE, text: STRING>>)")
+        cells = [f"struct(double({number}) AS number, string({text}) AS text)" for number, text in pairs]
+        return array_of(cells, "struct<number: double, text: string>")
+
 
+class _SharedBins:
+    """The ``cuts`` and ``labels`` of each feature, for all rows. They are few and become literals."""
 
-class _SharedCuts:
-    """Cuts that serve all rows. They are few, so they become a literal of the plan."""
+    attached = ()
 
     def __init__(self, spark: SparkSession, splits: Splits | None, features: Sequence[str]) -> None:
-        self._spark = spark
         self.by_feature = cuts_by_feature(splits, features)
+        self._table = small_table(spark, self.by_feature.items(), "feature string, cuts array<double>")
+        labels = dict(self._table.select("feature", bins.bin_labels(F.col("cuts"))).collect())
         self.max_cuts = max(map(len, self.by_feature.values()), default=0)
-        self.column = constant(list(self.by_feature.values()), "array<array<double>>")
+        self.cuts = constant(list(self.by_feature.values()), "array<array<double>>")
+        self.labels = constant([labels[name] for name in features], "array<array<string>>")
 
     def attach(self, df: DataFrame) -> DataFrame:
         return df
 
     def splits(self) -> DataFrame:
-        rows = [(name, [-INFINITY, *cuts, INFINITY]) for name, cuts in self.by_feature.items()]
-        return small_table(self._spark, rows, "feature string, splits array<double>")
+        return self._table.select("feature", bins.splits_of(F.col("cuts")).alias("splits"))
+
 
+class _GroupBins:
+    """The same per group. They grow with the groups, so they stay a table with one row per group."""
 
-class _GroupCuts:
-    """Cuts per group. They grow with the groups, so they stay a table with one row per group."""
+    attached = ("_cuts",)
 
     def __init__(self, splits: DataFrame, features: Sequence[str], keys: Sequence[str]) -> None:
         names = constant(list(features), "array<string>")
@@ -186,19 +178,20 @@ class _GroupCuts:
             .groupBy(*columns(keys))
             .agg(by_feature.alias("_cuts"))
             .withColumn("_cuts", in_order)
+            .withColumn("_labels", F.transform("_cuts", bins.bin_labels))
         )
         self.max_cuts = self._table.agg(F.max(F.array_max(F.transform("_cuts", F.size)))).first()[0] or 0
-        self.column = F.col("_cuts")
+        self.cuts, self.labels = F.col("_cuts"), F.col("_labels")
 
     def attach(self, df: DataFrame) -> DataFrame:
         return join_groups(df, self._table, self._keys)
 
     def splits(self) -> DataFrame:
         keys = columns(self._keys)
-        return self._table.select(*keys, F.posexplode("_cuts").alias("_feature_no", "_cuts")).select(
+        return unpivot(self._table, self.cuts, *keys).select(
             *keys,
-            name_at(self._features, "_feature_no").alias("feature"),
-            bins.splits_of(F.col("_cuts")).alias("splits"),
+            name_at(self._features, "feature_no").alias("feature"),
+            bins.splits_of(F.col("value")).alias("splits"),
         )
 
 

@@ -19,7 +19,11 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if not keys:
         raise ValueError("a join needs at least one key")
     renamed = {key: f"_right_key_{number}" for number, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
+    # Null-safe equality doubles a key's width, so it is kept for the keys that can be null.
+    nullable = {field.name for side in (left, right) for field in side.schema if field.nullable}
+    condition = " AND ".join(
+        f"{quoted(key)} {'<=>' if key in nullable else '='} {other}" for key, other in renamed.items()
+    )
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 

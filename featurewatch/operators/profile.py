@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurewatch.functions.columns import columns, columns_except, name_at, quoted, scalar_types
+from featurewatch.functions.columns import array_of, columns, columns_except, name_at, quoted, scalar_types
 from featurewatch.functions.periods import dated, month_text, period_column
 from featurewatch.functions.text import float_text
 from featurewatch.operators.joins import join_groups
+from featurewatch.operators.reshape import unpivot
 
 # A frequent-items sketch that tracks k values overcounts by at most this factor times rows / k.
 SKETCH_ERROR_FACTOR = 3.5
@@ -42,12 +43,10 @@ class Profiler:
 
     def count(self, df: DataFrame, *keys: Column, weight: Column | None = None) -> DataFrame:
         """One row per key, feature and value with its ``n_rows``. A row counts ``weight`` times."""
-        values = df.select(
-            *keys, (F.lit(1) if weight is None else weight).alias("_weight"), F.inline(self._cells())
-        )
-        return values.groupBy(*columns(columns_except(values, ["_weight"]))).agg(
-            F.sum("_weight").alias("n_rows")
-        )
+        weight = (F.lit(1) if weight is None else weight).alias("_weight")
+        values = unpivot(df, self._cells(), *keys, weight).select("*", "value.*")
+        identity = columns(columns_except(values, ["_weight", "value"]))
+        return values.groupBy(*identity).agg(F.sum("_weight").alias("n_rows"))
 
     def summarise(self, counts: DataFrame) -> DataFrame:
         """One row per key and feature, from the result of :meth:`count`.
@@ -82,14 +81,13 @@ class Profiler:
         )
 
     def _cells(self) -> Column:
-        def cell(number: int, name: str) -> str:
-            own = _family(self._types[name])
-            values = [f"CAST({quoted(name) if f == own else 'NULL'} AS {f}) AS {s}" for f, s in self._slots.items()]
-            return f"struct({number} AS feature_no, {', '.join(values)})"
+        def cell(name: str) -> str:
+            sources = dict.fromkeys(self._slots, "NULL") | {_family(self._types[name]): quoted(name)}
+            slots = [f"CAST({sources[family]} AS {family}) AS {slot}" for family, slot in self._slots.items()]
+            return f"struct({', '.join(slots)})"
 
         layout = ", ".join(f"{slot}: {family}" for family, slot in self._slots.items())
-        cells = ", ".join(cell(number, name) for number, name in enumerate(self._types))
-        return F.expr(f"CAST(array({cells}) AS ARRAY<STRUCT<feature_no: INT, {layout}>>)")
+        return array_of(map(cell, self._types), f"struct<{layout}>")
 
     def _mode_text(self) -> Column:
         """The mode as its own type prints it: a float widened to double would gain false digits."""
@@ -106,17 +104,16 @@ def profile_columns(df: DataFrame, features: Sequence[str], *keys: Column) -> Da
     return profiler.summarise(profiler.count(df, *keys))
 
 
-def monthly_profile(
-    df: DataFrame, date_col: str, exclude: Iterable[str] = (), *, by: Sequence[str] = ()
-) -> DataFrame:
-    """Profile every column but the date, the groups and the exclusions, month by month.
+def profile_by_month(df: DataFrame, date_col: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Profile features by group and ``period``, the month as ``yyyyMM``. Undated rows don't count."""
+    month = period_column(df, date_col, "month")
+    profile = profile_columns(dated(df, date_col), features, *columns(by), month)
+    return profile.withColumn("period", month_text("period"))
 
-    Returns:
-        The columns of :meth:`Profiler.summarise`, sorted by group, ``period`` (``yyyyMM``) and feature.
-    """
-    features = columns_except(df, [date_col, *by, *exclude])
-    profile = profile_columns(dated(df, date_col), features, *columns(by), period_column(df, date_col, "month"))
-    return profile.withColumn("period", month_text("period")).orderBy(*columns(by), "period", "feature")
+
+def monthly_profile(df: DataFrame, date_col: str, exclude: Iterable[str] = ()) -> DataFrame:
+    """:func:`profile_by_month` of every column but the date and the exclusions, sorted for reading."""
+    return profile_by_month(df, date_col, columns_except(df, [date_col, *exclude])).orderBy("period", "feature")
 
 
 def monthly_null_rate(df: DataFrame, date_col: str, exclude: Iterable[str] = ()) -> DataFrame:
@@ -125,19 +122,13 @@ def monthly_null_rate(df: DataFrame, date_col: str, exclude: Iterable[str] = ())
     Much cheaper than a full profile: a task sends one row per month, and only the totals are unpivoted.
     """
     features = columns_except(df, [date_col, *exclude])
-    filled = ", ".join(f"count({quoted(name)})" for name in features)
+    filled = array_of([f"count({quoted(name)})" for name in features], "bigint")
+    months = dated(df, date_col).groupBy(period_column(df, date_col, "month"))
+    totals = months.agg(F.count("*").alias("n_rows"), filled.alias("_filled"))
     return (
-        dated(df, date_col)
-        .groupBy(period_column(df, date_col, "month"))
-        .agg(F.count("*").alias("n_rows"), F.expr(f"CAST(array({filled}) AS ARRAY<BIGINT>)").alias("_filled"))
-        .select("period", "n_rows", F.posexplode("_filled").alias("feature_no", "_filled"))
-        .select(
-            month_text("period").alias("period"),
-            name_at(features, "feature_no").alias("feature"),
-            "n_rows",
-            (F.col("n_rows") - F.col("_filled")).alias("n_nulls"),
-        )
-        .select("*", _null_pct())
+        unpivot(totals, F.col("_filled"), month_text("period").alias("period"), "n_rows")
+        .withColumn("n_nulls", F.col("n_rows") - F.col("value"))
+        .select("period", name_at(features, "feature_no").alias("feature"), "n_rows", "n_nulls", _null_pct())
     )
 
 
@@ -157,11 +148,8 @@ def approximate_monthly_mode(
         raise ValueError(f"max_error must be at least {smallest_error} and below 1, not {max_error}")
     scalar_types(df, features)
     tracked = math.ceil(SKETCH_ERROR_FACTOR / max_error)
-    texts = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in features)
-    values = dated(df, date_col).select(
-        period_column(df, date_col, "month"),
-        F.posexplode(F.expr(f"CAST(array({texts}) AS ARRAY<STRING>)")).alias("feature_no", "value"),
-    )
+    texts = array_of([f"string({quoted(name)})" for name in features], "string")
+    values = unpivot(dated(df, date_col), texts, period_column(df, date_col, "month"))
     # Null competes in the sketch's list, hence the top two. If all values are rarer than the error,
     # the sketch may keep none of them; then any value will do.
     best = F.get(F.filter("_top", lambda entry: entry["item"].isNotNull()), 0)

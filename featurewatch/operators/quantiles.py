@@ -1,9 +1,4 @@
-"""Quantiles per group, exact or within a rank error, without sorting any large group.
-
-Both operators read a long table of key columns and a double ``value``, in which nulls are ignored and
-NaN does not occur. They return the keys, ``n_values`` and ``quantiles``: for ``k`` from 1 to
-``parts - 1``, the value at sorted position ``ceil(k * n_values / parts)``.
-"""
+"""Exact quantiles per group, without sorting any large group."""
 
 from __future__ import annotations
 
@@ -20,24 +15,12 @@ from featurewatch.sources.scratch import pin
 MAX_SORTED_VALUES = 500_000
 # Cells per factor e of magnitude: each is 0.4% wide, and all doubles fall in fewer than 750,000.
 LOG_CELL_DENSITY = 256
-# Above -ln of the smallest positive double, so that the shifted logarithm is always positive.
+# Beyond |ln x| of every finite double: it makes logarithms positive and gives Infinity its own cell.
 LOG_CELL_SHIFT = 750
 # Into how many equal slices a further pass cuts a cell that is still too large to sort.
 SLICES = 65_536
 
 
-def approximate_quantiles(
-    values: DataFrame, keys: Sequence[str], parts: int, relative_error: float
-) -> DataFrame:
-    """Quantiles within ``relative_error * n_values`` ranks, from one pass of mergeable sketches."""
-    ranks = [k / parts for k in range(1, parts)]
-    # Asking the sketch for a tenth of the allowed error leaves room for what merging many of them adds.
-    accuracy = min(round(10 / relative_error), 2**31 - 1)
-    return values.groupBy(*columns(keys)).agg(
-        F.count("value").alias("n_values"), F.percentile_approx("value", ranks, accuracy).alias("quantiles")
-    )
-
-
 def exact_quantiles(
     values: DataFrame, keys: Sequence[str], parts: int, largest_group: int, pools: DataFrame | None = None
 ) -> DataFrame:
@@ -49,9 +32,14 @@ def exact_quantiles(
     most tables, and five settle any.
 
     Args:
+        values: key columns and a double ``value``, in which nulls are ignored and NaN does not occur.
         largest_group: an upper bound on the rows of any group. Small groups are settled in one pass.
         pools: for groups that overlap, a table of (part, group) pairs. ``values`` is then keyed by
             part; each part is counted once and its counts go to every group that includes it.
+
+    Returns:
+        The keys, ``n_values`` and ``quantiles``: for ``k`` from 1 to ``parts - 1``, the value at sorted
+        position ``ceil(k * n_values / parts)``.
     """
     value = F.col("value")
     part_keys = columns_except(values, ["value"])
@@ -110,9 +98,9 @@ def _narrow(
 
 
 def _log_cell(value: Column) -> Column:
-    """A cell number that never falls as the value rises."""
-    magnitude = F.rint((F.ln(F.abs(value)) + LOG_CELL_SHIFT) * LOG_CELL_DENSITY)
-    return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
+    """A cell number that never falls as the value rises. Nulls, which aren't counted, lie with zero."""
+    magnitude = F.least(F.ln(F.abs(value)), F.lit(LOG_CELL_SHIFT)) + LOG_CELL_SHIFT
+    return F.coalesce((F.signum(value) * magnitude * LOG_CELL_DENSITY).cast("int"), F.lit(0))
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:

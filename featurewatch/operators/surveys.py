@@ -75,8 +75,10 @@ def draw_requested_samples(
     sized = _sized(asked, F.when(F.col("population").isNull(), "no_members"))
     accepted = sized.where(F.col("status") == OK).select(request, *keys, "population", "sample_size")
     draws = _one_row_per_draw(accepted, request).withColumn("place", _drawn_place(request, seed))
+    # Spark's size estimates ignore generators: left to choose, it would broadcast the draws.
+    drawn = join_groups(draws, numbered.hint("merge"), [*by, "place"])
     return RequestedSamples(
-        members=join_groups(draws, numbered, [*by, "place"]).select(request, member, "population", "sample_size"),
+        members=drawn.select(request, member, "population", "sample_size"),
         refused=sized.where(F.col("status") != OK).select(request, F.col("status").alias("reason")),
     )
 

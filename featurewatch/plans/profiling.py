@@ -51,7 +51,7 @@ def monthly_mode_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly profile of each branch, to find those that send stuck or missing values."""
     rows = spread(snapshots(spark, data_dir))
-    profiled = profile.monthly_profile(rows, "ref_date", ACCOUNT_IDENTIFIERS, by=["branch_id"])
+    profiled = profile.profile_by_month(rows, "ref_date", [*ACCOUNT_FEATURES, *ACCOUNT_DETAILS], by=["branch_id"])
     return profiled.select("branch_id", "period", "feature", "n_rows", *PROFILE_COLUMNS)
 
 
@@ -67,6 +67,6 @@ def profile_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account feature's worst null rate, concentration and drift, and the months they occurred in."""
-    rows, splits = snapshots(spark, data_dir).select("ref_date", *ACCOUNT_FEATURES), policy_splits(spark, data_dir)
+    rows, splits = snapshots(spark, data_dir), policy_splits(spark, data_dir)
     drift = monitor_drift(rows, "ref_date", ACCOUNT_FEATURES, BASELINE_DATES, splits, grain="month")
-    return profile.feature_health(profile.monthly_profile(spread(rows), "ref_date"), drift.index())
+    return profile.feature_health(profile.profile_by_month(spread(rows), "ref_date", ACCOUNT_FEATURES), drift.index())

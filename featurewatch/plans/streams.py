@@ -30,14 +30,14 @@ from featurewatch.streaming.serving import ExplainedScores, ServingDrift
 
 def stream_period_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's class distribution, kept current while snapshots stream in."""
-    rows = snapshots(spark, data_dir)
+    rows = snapshots(spark, data_dir).select("loaded_at", "ref_date", *ACCOUNT_FEATURES)
     scheme = ClassScheme(rows, ACCOUNT_FEATURES, policy_splits(spark, data_dir))
     return _replay(rows, _moment("loaded_at"), lambda path: StoredDistribution(spark, path, scheme, "ref_date"))
 
 
 def stream_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly profile of the account features, kept current while snapshots stream in."""
-    rows = snapshots(spark, data_dir)
+    rows = snapshots(spark, data_dir).select("loaded_at", "ref_date", *ACCOUNT_FEATURES)
     profiler = Profiler(rows, ACCOUNT_FEATURES)
     profile = _replay(rows, _moment("loaded_at"), lambda path: StoredProfile(spark, path, profiler, "ref_date"))
     return profile.select("period", "feature", "mode_value", "mode_share", "null_pct")

@@ -105,7 +105,7 @@ def test_bin_labels(table):
     ]
 
 
-@pytest.mark.parametrize("n_cuts", [1, 2, 9, 64, 200])
+@pytest.mark.parametrize("n_cuts", [1, 2, 9, 64, 200, 255, 256])
 def test_bins_equal_those_of_the_mllib_bucketizer(table, n_cuts):
     splits = [-INF, *map(float, range(1, n_cuts + 1)), INF]
     df = table("x double", zip([-INF, INF, NAN, None, *[n / 2 for n in range(-2, 2 * n_cuts + 4)]]))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
+from featurewatch.functions.binomial import verdict
 from featurewatch.incremental.selection import StoredSelection
 from featurewatch.operators import selection, shadows, trial_logs
 from featurewatch.operators.boruta import Boruta
@@ -70,6 +71,22 @@ def test_decisions_from_an_untidy_log(table):
     assert rows(trial_logs.run_status(log)) == [(1, 20, 20, 1, 2, 1), (2, 1, 1, 0, 0, 0)]
 
 
+@pytest.mark.parametrize("alpha", [0.05, 0.125, 2**-10], ids=["usual", "tails tie", "strict"])
+def test_decisions_equal_exact_arithmetic_also_on_long_histories(table, alpha):
+    dice, lines, expected = random.Random(4), [], []
+    for run in range(120):
+        chance, length = (0.54, 1500) if run < 6 else (dice.random(), 40)
+        hits, decision = 0, None
+        for trial in range(1, length + 1):
+            hit = dice.random() < chance
+            hits += hit
+            lines += [(run, trial, "x", False, float(hit)), (run, trial, "s", True, 0.5)]
+            if not decision and (status := verdict(hits, trial, alpha)) != "tentative":
+                decision = (status, trial, trial, hits)
+        expected.append((run, "x", *(decision or ("tentative", None, length, hits))))
+    assert_rows(trial_logs.boruta_decisions(table(LOG, lines), alpha), expected)
+
+
 def test_equal_importances_have_a_z_score_of_zero(table):
     log = table(LOG, [(1, 1, name, False, 0.1) for name in "abc"] + [(1, 1, "d", False, INF)])
     assert rows(trial_logs.importance_spread(log)) == [(1, name, 1, 0, 0, 0, 0, 0, None) for name in "abc"]
@@ -128,15 +145,13 @@ def test_the_loop_agrees_with_the_decisions_from_its_own_log(training):
 
 
 @pytest.mark.parametrize("seed", range(3))
-def test_trials_side_by_side_waste_no_fit_and_drop_rejected_features_at_once(training, seed):
-    fits = []
-
-    def counted(learner, matrix, seed):
-        fits.append(seed)
-        return scripted(learner, matrix, seed)
-
-    outcome = Boruta(measure=counted, alpha=0.5, seed=seed, max_trials=30).select(training)
-    assert len(fits) == len(outcome.trials) == max(standing.trials for standing in outcome.standings.values())
+def test_working_ahead_changes_nothing_and_rejected_features_leave_at_once(training, seed):
+    outcome, one_by_one = (
+        Boruta(measure=scripted, alpha=0.5, seed=seed, max_trials=30, parallelism=width).select(training)
+        for width in (8, 1)
+    )
+    assert outcome.trials == one_by_one.trials
+    assert len(outcome.trials) == max(standing.trials for standing in outcome.standings.values())
     for trial in outcome.trials:
         in_play = [name for name, at in outcome.standings.items() if at.status != "rejected" or at.trials >= trial.number]
         assert list(trial.importances) == in_play and len(trial.shadow_importances) == 5
