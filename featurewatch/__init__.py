@@ -1 +1,107 @@
 """Feature profiling, drift monitoring, sampling and feature selection on Apache Spark."""
+
+from featurewatch.incremental.backfill import DriftBackfill
+from featurewatch.incremental.catalogs import CurrentEntries, StoredEntries
+from featurewatch.incremental.quantiles import CumulativeDeciles
+from featurewatch.incremental.requests import StoredRequests
+from featurewatch.incremental.selection import StoredSelection
+from featurewatch.incremental.summaries import StoredDistribution, StoredProfile
+from featurewatch.incremental.versions import Versioning
+from featurewatch.operators.attribution import rank_by_shap, shap_importance, shap_values, top_reasons
+from featurewatch.operators.binning import assign_bins, bin_ranges, quantile_splits, splits_by_feature
+from featurewatch.operators.boruta import Boruta
+from featurewatch.operators.catalog_entries import EntryLayout, catalog_entries, entry_keys, look_up_entry
+from featurewatch.operators.catalog_report import analyse_catalogs
+from featurewatch.operators.classes import ClassRules, ClassScheme
+from featurewatch.operators.distributions import baseline_distribution, period_distribution
+from featurewatch.operators.drift import fit_baseline, monitor_drift
+from featurewatch.operators.drift_analysis import drift_episodes, top_classes
+from featurewatch.operators.moving_baselines import period_over_period_drift, rolling_baseline_drift
+from featurewatch.operators.profile import Profiler, monthly_null_rate, monthly_profile, profile_by_month
+from featurewatch.operators.psi import psi_by_class, psi_by_feature
+from featurewatch.operators.ranking import best_first, rank_rows, top_k
+from featurewatch.operators.records import flatten_records, linear_projection, summarise, with_label
+from featurewatch.operators.requests import parse_requests
+from featurewatch.operators.sampling import sample_size_by_group, sized_sample
+from featurewatch.operators.selection import (
+    boruta_by_group,
+    boruta_select,
+    boruta_shap_select,
+    screened_selection,
+)
+from featurewatch.operators.shadows import shadow_features
+from featurewatch.operators.surveys import draw_requested_samples, requested_sample_sizes
+from featurewatch.operators.training import TrainingSet, forest_importance, train_ensemble
+from featurewatch.operators.trial_logs import boruta_decisions, boruta_progress, importance_spread
+from featurewatch.session import build_session
+from featurewatch.sources.models import from_mllib, load_model
+from featurewatch.streaming.runner import start_stream
+
+__all__ = [
+    "Boruta",
+    "ClassRules",
+    "ClassScheme",
+    "CumulativeDeciles",
+    "CurrentEntries",
+    "DriftBackfill",
+    "EntryLayout",
+    "Profiler",
+    "StoredDistribution",
+    "StoredEntries",
+    "StoredProfile",
+    "StoredRequests",
+    "StoredSelection",
+    "TrainingSet",
+    "Versioning",
+    "analyse_catalogs",
+    "assign_bins",
+    "baseline_distribution",
+    "best_first",
+    "bin_ranges",
+    "boruta_by_group",
+    "boruta_decisions",
+    "boruta_progress",
+    "boruta_select",
+    "boruta_shap_select",
+    "build_session",
+    "catalog_entries",
+    "draw_requested_samples",
+    "drift_episodes",
+    "entry_keys",
+    "fit_baseline",
+    "flatten_records",
+    "forest_importance",
+    "from_mllib",
+    "importance_spread",
+    "linear_projection",
+    "load_model",
+    "look_up_entry",
+    "monitor_drift",
+    "monthly_null_rate",
+    "monthly_profile",
+    "parse_requests",
+    "period_distribution",
+    "period_over_period_drift",
+    "profile_by_month",
+    "psi_by_class",
+    "psi_by_feature",
+    "quantile_splits",
+    "rank_by_shap",
+    "rank_rows",
+    "requested_sample_sizes",
+    "rolling_baseline_drift",
+    "sample_size_by_group",
+    "screened_selection",
+    "shadow_features",
+    "shap_importance",
+    "shap_values",
+    "sized_sample",
+    "splits_by_feature",
+    "start_stream",
+    "summarise",
+    "top_classes",
+    "top_k",
+    "top_reasons",
+    "train_ensemble",
+    "with_label",
+]

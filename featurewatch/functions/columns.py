@@ -97,6 +97,11 @@ def name_at(names: Sequence[str], position: Column | str) -> Column:
     return F.get(constant(list(names), "array<string>"), position)
 
 
+def elements(array_col: str, names: Sequence[str]) -> list[Column]:
+    """The elements of an array column as columns with these names."""
+    return [F.expr(f"{quoted(array_col)}[{position}] AS {quoted(name)}") for position, name in enumerate(names)]
+
+
 def is_finite(value: Column) -> Column:
     """True for real numbers; false for null, NaN and the infinities."""
     return F.coalesce(F.abs(value) < INFINITY, F.lit(False))

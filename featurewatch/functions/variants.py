@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,14 @@ def json_number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
+def json_numbers(values: Sequence[Column]) -> Column:
+    """:func:`json_number` of each value, as an array.
+
+    One loop serves them all. An expression per value would soon give a method too large for the JIT.
+    """
+    return F.transform(F.array(*values).cast("array<variant>"), json_number)
+
+
 def json_text(value: Column) -> Column:
     """A JSON string as text; null for any other value."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))

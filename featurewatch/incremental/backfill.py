@@ -10,25 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.functions.periods import dated, in_periods, period_column, period_starts
-from featurewatch.operators.classes import DEFAULT_RULES, ClassRules, ClassScheme
-from featurewatch.operators.drift import Baseline, fit_baseline
-from featurewatch.operators.psi import distribution
-from featurewatch.sources.store import Load, TableStore, partitions_of
+from featurewatch.incremental.baselines import stored_baseline
+from featurewatch.operators.classes import DEFAULT_RULES, ClassRules
+from featurewatch.sources.store import TableStore, partitions_of
 from featurewatch.sources.tables import small_table
 
 
-def save_baseline(load: Load, baseline: Baseline) -> None:
-    """Store a baseline as the tables ``splits`` and ``baseline``."""
-    load.append("splits", baseline.scheme.splits().hint("rebalance"))
-    load.append("baseline", distribution(baseline.counts, "expected_share"))
-
-
-def read_baseline(store: TableStore, like: DataFrame, features: Sequence[str], rules: ClassRules) -> Baseline:
-    """The baseline that :func:`save_baseline` stored, for tables with the schema of ``like``."""
-    scheme = ClassScheme(like, features, store.read("splits"), rules=rules)
-    return Baseline(scheme, store.read("baseline").drop("expected_share"))
-
-
 class DriftBackfill:
     """A table of each month's index per feature, with one folder per month, against a stored baseline.
 
@@ -58,14 +45,16 @@ class DriftBackfill:
 
         Only the first run fits the baseline. Returns the months that this run wrote.
         """
+        # Loads are named "<run>/<what>", so the runs that wrote anything can be counted.
+        run_no = 1 + len({load_id.partition("/")[0] for load_id in self.store.load_ids})
+        baseline_rows = df.where(in_periods(df, self._date_col, self._baseline_months, "month"))
+        baseline = stored_baseline(
+            self.store, baseline_rows, self._features, rules=self._rules, load_id=f"run-{run_no}/baseline"
+        )
+
         present = partitions_of(dated(df, self._date_col), period_column(df, self._date_col, "month"))
         missing = period_starts(set(present) - set(self.store.partitions("drift")), "month")
         missing = [month for month in missing if before is None or month < before]
-        if not missing:
-            return []
-
-        baseline = self._baseline(df)
-        run_no = 1 + len({name.split("/")[0] for name in self.store.load_ids if name.startswith("run-")})
         for start in range(0, len(missing), self._step):
             months = missing[start : start + self._step]
             rows = df.where(in_periods(df, self._date_col, months, "month"))
@@ -79,10 +68,3 @@ class DriftBackfill:
         if not self.store.has_table("drift"):
             return small_table(self.store.spark, [], "period date, feature string, psi double, run_no int")
         return self.store.read("drift")
-
-    def _baseline(self, df: DataFrame) -> Baseline:
-        if not self.store.has_table("baseline"):
-            rows = df.where(in_periods(df, self._date_col, self._baseline_months, "month"))
-            with self.store.load("baseline") as load:
-                save_baseline(load, fit_baseline(rows, self._features, rules=self._rules))
-        return read_baseline(self.store, df, self._features, self._rules)

@@ -13,9 +13,7 @@ from featurewatch.operators.catalog_report import SERIES, newest_first
 from featurewatch.operators.joins import join_groups
 from featurewatch.operators.ranking import first_per_key
 from featurewatch.sources.scratch import pin
-from featurewatch.sources.store import Load, bucket_of, partitions_of
-
-DEFAULT_BUCKETS = 16
+from featurewatch.sources.store import DEFAULT_BUCKETS, Load, bucket_of, partitions_of
 
 
 class StoredEntries(StoredResult):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.functions import tree_shap
-from featurewatch.functions.columns import columns, constant, doubles, name_at, quoted, require_columns
+from featurewatch.functions.columns import as_double, columns, constant, doubles, name_at, require_columns
 from featurewatch.functions.importance import comparable, z_score
 from featurewatch.functions.tree_shap import Ensemble
 from featurewatch.operators.ranking import rank_features
@@ -24,11 +24,9 @@ from featurewatch.operators.ranking import rank_features
 cloudpickle.register_pickle_by_value(tree_shap)
 
 
-def score_rows(df: DataFrame, models: Mapping[str, Ensemble], *keys: Column | str) -> DataFrame:
-    """One row per input row and model: the keys, ``model_name`` and ``score``."""
-    scores = [_apply(df, _single_output(model), Ensemble.scores) for model in models.values()]
-    long = df.select(*keys, F.posexplode(_joined(scores)).alias("_model_no", "score"))
-    return long.select(*columns(long.columns[:-2]), name_at(list(models), "_model_no").alias("model_name"), "score")
+def score_column(df: DataFrame, model: Ensemble) -> Column:
+    """The model's score of each row of ``df``."""
+    return F.get(_apply(df, _single_output(model), Ensemble.scores), 0)
 
 
 def explain_rows(df: DataFrame, model: Ensemble) -> DataFrame:
@@ -122,7 +120,7 @@ def mean_absolute_shap(df: DataFrame, models: Mapping[str, Ensemble]) -> DataFra
     model_names = [name for name, model in models.items() for _ in model.features]
     features = [feature for model in models.values() for feature in model.features]
     return (
-        df.select(F.posexplode(_joined(magnitudes)).alias("_position", "_magnitude"))
+        df.select(F.posexplode(F.concat(doubles([]), *magnitudes)).alias("_position", "_magnitude"))
         .groupBy("_position")
         .agg(F.avg("_magnitude").alias("mean_abs_shap"))
         .select(
@@ -153,11 +151,7 @@ def _apply(df: DataFrame, model: Ensemble, kernel: Callable[[Ensemble, np.ndarra
 
     # The function is deterministic. Saying otherwise keeps the optimizer from copying it into filters.
     function = F.arrow_udf(run, "array<double>").asNondeterministic()
-    return function(*[F.expr(f"CAST({quoted(name)} AS DOUBLE)") for name in model.features])
-
-
-def _joined(arrays: Sequence[Column]) -> Column:
-    return F.concat(F.array().cast("array<double>"), *arrays)
+    return function(*[F.expr(as_double(name)) for name in model.features])
 
 
 def _single_output(model: Ensemble) -> Ensemble:

@@ -111,18 +111,18 @@ def bin_ranges(splits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def cuts_by_feature(splits: Splits | None, features: Sequence[str]) -> dict[str, list[float]]:
-    """The cuts of each feature as Python values; a feature without splits has none.
+def splits_by_feature(splits: DataFrame, features: Sequence[str]) -> dict[str, list[float]]:
+    """The splits of those ``features`` that a split table has, as a dict. One row per feature is fetched."""
+    wanted = F.array_contains(constant(list(features), "array<string>"), F.col("feature"))
+    rows = splits.where(wanted).select("feature", "splits").take(len(features) + 1)
+    if len(dict(rows)) < len(rows):
+        raise ValueError("the split table has several rows for one feature; name its groups in `by`")
+    return dict(rows)
 
-    At most one row per requested feature is fetched from a split table.
-    """
-    if isinstance(splits, DataFrame):
-        wanted = F.array_contains(constant(list(features), "array<string>"), F.col("feature"))
-        rows = splits.where(wanted).select("feature", "splits").take(len(features) + 1)
-        splits = dict(rows)
-        if len(splits) < len(rows):
-            raise ValueError("the split table has several rows for one feature; name its groups in `by`")
-    splits = splits or {}
+
+def cuts_by_feature(splits: Splits | None, features: Sequence[str]) -> dict[str, list[float]]:
+    """The cuts of each feature as Python values; a feature without splits has none."""
+    splits = splits_by_feature(splits, features) if isinstance(splits, DataFrame) else splits or {}
     return {
         name: sorted({cut + 0.0 for cut in splits.get(name) or () if cut is not None and math.isfinite(cut)})
         for name in features

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurewatch.functions.columns import columns, columns_except
-from featurewatch.functions.variants import ANY_OBJECT, json_number, json_text, object_schema
+from featurewatch.functions.columns import INFINITY, columns, columns_except, elements
+from featurewatch.functions.variants import ANY_OBJECT, json_number, json_numbers, json_text, object_schema
 from featurewatch.operators.joins import join_groups
 from featurewatch.sources.json_documents import with_json_object
 from featurewatch.sources.scratch import pin
@@ -42,14 +42,15 @@ class EntryLayout:
         """The entry as a Spark type."""
         return object_schema(self.texts, dict.fromkeys(self.sections, object_schema(self.numbers)))
 
-    def flatten(self, entry: Column) -> list[Column]:
-        """One typed column per text and number; null where absent or of another JSON type."""
-        texts = [json_text(entry[name]).alias(name) for name in self.texts]
-        numbers = [
-            json_number(F.coalesce(*[entry[section][name] for section in reversed(self.sections)])).alias(name)
-            for name in self.numbers
-        ]
-        return texts + numbers
+    def flatten(self, df: DataFrame, entry_col: str) -> DataFrame:
+        """Replace an entry column by one typed column per field; null where absent or of another type."""
+        entry, sections = F.col(entry_col), self.sections[::-1]
+        numbers = [F.coalesce(*[entry[section][name] for section in sections]) for name in self.numbers]
+        return df.withColumn("_numbers", json_numbers(numbers)).select(
+            *columns(columns_except(df, [entry_col])),
+            *[json_text(entry[name]).alias(name) for name in self.texts],
+            *elements("_numbers", self.numbers),
+        )
 
 
 def parse_catalogs(documents: DataFrame, layout: EntryLayout) -> DataFrame:
@@ -64,12 +65,12 @@ def parse_catalogs(documents: DataFrame, layout: EntryLayout) -> DataFrame:
         .when(F.size(data) == 0, EMPTY)
         .otherwise(OK)
     )
-    return (
+    entries = (
         _with_data(documents, f"map<string, {layout.schema}>")
         .withColumns({"status": status, "body": F.when(data.isNull(), F.col("body"))})
-        .select("*", F.explode_outer(data).alias("entry_key", "_entry"))
-        .select(*_carried(documents), "entry_key", "status", *layout.flatten(F.col("_entry")), "body")
+        .select(*_carried(documents), "status", "body", F.explode_outer(data).alias("entry_key", "_entry"))
     )
+    return layout.flatten(entries, "_entry")
 
 
 def catalog_entries(documents: DataFrame, layout: EntryLayout) -> DataFrame:
@@ -92,11 +93,12 @@ def entry_keys(documents: DataFrame) -> DataFrame:
 def look_up_entry(documents: DataFrame, key: str, layout: EntryLayout) -> DataFrame:
     """One row per document: whether it has an entry of exactly this key (``found``), and its fields."""
     raw = F.col("_document.data")[key]
-    return (
-        _with_data(documents, object_schema([key]))
-        .withColumn("_entry", F.try_variant_get(raw, "$", layout.schema))
-        .select(*_carried(documents), raw.isNotNull().alias("found"), *layout.flatten(F.col("_entry")))
+    entries = _with_data(documents, object_schema([key])).select(
+        *_carried(documents),
+        raw.isNotNull().alias("found"),
+        F.try_variant_get(raw, "$", layout.schema).alias("_entry"),
     )
+    return layout.flatten(entries, "_entry")
 
 
 def field_inventory(documents: DataFrame, sections: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -124,7 +126,7 @@ def field_inventory(documents: DataFrame, sections: Sequence[str], by: Sequence[
             F.count(number).alias("n_numbers"),
             F.count_if(F.is_variant_null(value)).alias("n_nulls"),
             F.count_if(number.isNull() & ~F.is_variant_null(value)).alias("n_other"),
-            F.bool_and(number == F.rint(number)).alias("_all_whole"),
+            F.bool_and((number == F.rint(number)) & (F.abs(number) < INFINITY)).alias("_all_whole"),
         )
     )
     totals = tallies.groupBy(*columns(by)).agg(F.sum("_entries_opened").alias("n_entries"))

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurewatch.functions.columns import require_columns
-from featurewatch.functions.variants import json_number, json_text, object_schema
+from featurewatch.functions.columns import elements, require_columns
+from featurewatch.functions.variants import json_numbers, json_text, object_schema
 from featurewatch.operators.ranking import first_per_key
 from featurewatch.sources.json_documents import with_json_object
 from featurewatch.sources.scratch import pin
@@ -74,12 +74,13 @@ def parse_requests(deliveries: DataFrame, features: Sequence[str]) -> ParsedRequ
         .withColumn("_day", F.when(day_text.rlike(ISO_DAY), day_text.try_cast("date")))
         .withColumn("status", status)
         .withColumn("_message", F.when(is_ok, message))
+        .withColumn("_numbers", json_numbers([message["features"][name] for name in features]))
         .select(
             "request_id",
             "status",
             F.when(is_ok, F.col("_day")).alias("applied_on"),
             json_text(message["product"]).alias("product"),
-            *[json_number(message["features"][name]).alias(name) for name in features],
+            *elements("_numbers", features),
             F.when(~is_ok, F.col("payload")).alias("payload"),
         )
     )

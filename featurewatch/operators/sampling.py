@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import columns, constant, require_columns
 from featurewatch.functions.periods import dated, period_column
+from featurewatch.functions.randomness import DEFAULT_SEED, ticket
 from featurewatch.functions.sample_size import (
     DEFAULT_CONFIDENCE,
     DEFAULT_MARGIN,
@@ -21,7 +22,6 @@ from featurewatch.operators.binning import Splits
 from featurewatch.operators.classes import DEFAULT_RULES, ClassRules, ClassScheme
 from featurewatch.operators.joins import broadcast_if_small, join_groups
 
-DEFAULT_SEED = 42
 # About how many rows of one group may be left for a single task to rank.
 MAX_RANKED_ROWS = 100_000
 
@@ -51,11 +51,6 @@ def sample_size_by_group(
     )
 
 
-def ticket(seed: int, *identity: Column) -> Column:
-    """A member's lottery number: uniform, not negative, and fixed by the seed and its identity alone."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), *identity), 1)
-
-
 def sized_sample(
     df: DataFrame,
     by: Sequence[str],

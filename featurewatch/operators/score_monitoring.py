@@ -8,10 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurewatch.functions.columns import name_at
 from featurewatch.functions.importance import COMPARED_DECIMALS
 from featurewatch.functions.periods import dated, period_column
 from featurewatch.functions.tree_shap import Ensemble
-from featurewatch.operators.attribution import score_rows
+from featurewatch.operators.attribution import score_column
+from featurewatch.operators.binning import numeric_values
 from featurewatch.operators.drift import monitor_drift
 from featurewatch.operators.joins import join_groups
 from featurewatch.sources.scratch import pin
@@ -32,8 +34,16 @@ def score_drift(
     Returns:
         ``model_name``, ``period``, ``n_rows``, ``mean_score`` and ``psi``.
     """
-    scores = score_rows(dated(df, date_col), models, period_column(df, date_col, grain))
-    scores = pin(scores.withColumn("score", F.round("score", COMPARED_DECIMALS)))
-    index = monitor_drift(scores, "period", ["score"], baseline_dates, grain=grain, by=["model_name"]).index()
-    means = scores.groupBy("model_name", "period").agg(F.avg("score").alias("mean_score"))
-    return join_groups(index, means, ["model_name", "period"]).select("model_name", "period", "n_rows", "mean_score", "psi")
+    names = {f"score_{number}": name for number, name in enumerate(models)}
+    scored = [F.round(score_column(df, models[name]), COMPARED_DECIMALS).alias(score) for score, name in names.items()]
+    scores = pin(dated(df, date_col).select(period_column(df, date_col, grain), *scored))
+    index = monitor_drift(scores, "period", list(names), baseline_dates, grain=grain).index()
+    means = (
+        numeric_values(scores, list(names), "period")
+        .groupBy("period", "feature_no")
+        .agg(F.avg("value").alias("mean_score"))
+        .withColumn("feature", name_at(list(names), "feature_no"))
+    )
+    return join_groups(index, means, ["period", "feature"]).select(
+        name_at(list(models), "feature_no").alias("model_name"), "period", "n_rows", "mean_score", "psi"
+    )

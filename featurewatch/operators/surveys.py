@@ -13,10 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import column, columns, require_columns
-from featurewatch.functions.sample_size import DEFAULT_CONFIDENCE, DEFAULT_MARGIN, precision_problem, sample_size
+from featurewatch.functions.randomness import DEFAULT_SEED, ticket
+from featurewatch.functions.sample_size import (
+    DEFAULT_CONFIDENCE,
+    DEFAULT_MARGIN,
+    precision_problem,
+    sample_size,
+)
 from featurewatch.operators.joins import join_groups
 from featurewatch.operators.ranking import rank_rows
-from featurewatch.operators.sampling import DEFAULT_SEED, ticket
+from featurewatch.sources.scratch import pin
 
 OK = "ok"
 # A request's draws are generated in pieces of this size, so that a huge sample spans many tasks.
@@ -72,7 +78,7 @@ def draw_requested_samples(
     populations = numbered.groupBy(*keys).agg(F.count("*").alias("population"))
 
     asked = join_groups(requests.select(request, *keys, "confidence", "margin"), populations, by, "left")
-    sized = _sized(asked, F.when(F.col("population").isNull(), "no_members"))
+    sized = pin(_sized(asked, F.when(F.col("population").isNull(), "no_members")))
     accepted = sized.where(F.col("status") == OK).select(request, *keys, "population", "sample_size")
     draws = _one_row_per_draw(accepted, request).withColumn("place", _drawn_place(request, seed))
     # Spark's size estimates ignore generators: left to choose, it would broadcast the draws.

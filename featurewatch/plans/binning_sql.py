@@ -6,10 +6,9 @@ from featurewatch.plans.inputs import ACCOUNT_AMOUNTS
 BUREAU_ATTRIBUTES = [f"attr_{number:03d}" for number in range(1, 161)]
 BUREAU_CODES = [f"{prefix}_{number:02d}" for prefix in ("code", "cindcd") for number in range(1, 21)]
 
-QUANTILE_SPLITS_EXACT = f"""
-SELECT feature, unnest(range(len(cuts) + 2))::INT AS split_no,
-    unnest(['-inf'::DOUBLE] || cuts || ['inf'::DOUBLE]) AS split_value, n_values
-FROM ({sql.decile_cuts(sql.long_values("FROM bureau_reports", [], BUREAU_ATTRIBUTES))})"""
+# The row of nulls makes every feature appear even if the table is empty.
+_REPORTS = "FROM bureau_reports UNION ALL BY NAME SELECT NULL AS report_id"
+QUANTILE_SPLITS_EXACT = sql.split_points(sql.decile_cuts(sql.long_values(_REPORTS, [], BUREAU_ATTRIBUTES)))
 
 BIN_RANGES = f"SELECT feature, bin, lower_cut, upper_cut, class_label FROM ({sql.bin_table(sql.POLICY_CUTS)})"
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from featurewatch.incremental.catalogs import CurrentEntries, StoredEntries
 from featurewatch.operators.catalog_entries import EntryLayout, entry_keys, field_inventory, look_up_entry
-from featurewatch.operators.catalog_report import GROWTH, LABEL_PARTS, SECTIONS, SERIES, analyse_catalogs, stat_drift
+from featurewatch.operators.catalog_report import (
+    GROWTH,
+    LABEL_PARTS,
+    SECTIONS,
+    SERIES,
+    analyse_catalogs,
+    stat_drift,
+)
 from featurewatch.sources.scratch import scratch_folder
 from featurewatch.sources.tables import read_table, spread
 

@@ -72,6 +72,14 @@ def decile_cuts(values: str, keys: Sequence[str] = ()) -> str:
     SELECT {group}, len(xs) AS n_values, if(len(found) = 1, [found[1] + 1e-3], found) AS cuts FROM tidied"""
 
 
+def split_points(cuts: str) -> str:
+    """:func:`decile_cuts` with one row per boundary, the infinities included."""
+    return f"""
+    SELECT * EXCLUDE (cuts, n_values), unnest(range(len(cuts) + 2))::INT AS split_no,
+        unnest(['-inf'::DOUBLE] || cuts || ['inf'::DOUBLE]) AS split_value, n_values
+    FROM ({cuts})"""
+
+
 def bin_table(cuts: str) -> str:
     """Every bin of a table of cuts, with its bounds and label."""
 

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import columns_except
+from featurewatch.functions.periods import in_periods
 from featurewatch.incremental.backfill import DriftBackfill
 from featurewatch.incremental.summaries import StoredDistribution
 from featurewatch.operators import distributions, drift_analysis, moving_baselines, psi, restatement
-from featurewatch.operators.binning import DEFAULT_RANK_ERROR
+from featurewatch.operators.binning import DEFAULT_RANK_ERROR, EXACT, quantile_splits, split_points
 from featurewatch.operators.classes import ClassScheme
 from featurewatch.operators.drift import DriftReport, monitor_drift
 from featurewatch.operators.joins import join_groups
 from featurewatch.operators.ranking import rank_features
 from featurewatch.plans.inputs import (
     ACCOUNT_AMOUNTS,
+    ACCOUNT_CATEGORIES,
     ACCOUNT_FEATURES,
     BASELINE_DATES,
     BUREAU_IDENTIFIERS,
@@ -55,23 +58,37 @@ def drift_monitor_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected share of every class of the account features, over the policy bins."""
-    return distributions.baseline_distribution(
-        snapshots(spark, data_dir), "ref_date", ACCOUNT_FEATURES, BASELINE_DATES, policy_splits(spark, data_dir)
-    )
+    return _baseline_shares(spark, data_dir, ACCOUNT_FEATURES)
+
+
+def baseline_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected share of every policy bin of the account amounts."""
+    return _baseline_shares(spark, data_dir, ACCOUNT_AMOUNTS)
+
+
+def baseline_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected share of every value of the account categories."""
+    return _baseline_shares(spark, data_dir, ACCOUNT_CATEGORIES)
 
 
 def period_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of every class of the account features on every reference day."""
-    return distributions.period_distribution(
-        snapshots(spark, data_dir), "ref_date", ACCOUNT_FEATURES, policy_splits(spark, data_dir)
-    )
+    """The share of every class of the account features on every snapshot day."""
+    return _period_shares(spark, data_dir, ACCOUNT_FEATURES)
+
+
+def period_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of every policy bin of the account amounts on every snapshot day."""
+    return _period_shares(spark, data_dir, ACCOUNT_AMOUNTS)
+
+
+def period_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of every value of the account categories on every snapshot day."""
+    return _period_shares(spark, data_dir, ACCOUNT_CATEGORIES)
 
 
 def period_distribution_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's class counts as shares of all days together."""
-    return distributions.period_distribution(
-        snapshots(spark, data_dir), "ref_date", ACCOUNT_FEATURES, policy_splits(spark, data_dir), denominator="global"
-    )
+    return _period_shares(spark, data_dir, ACCOUNT_FEATURES, denominator="global")
 
 
 def psi_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +130,18 @@ def wide_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's quarterly drift against its own first quarter; null for branches that opened later."""
-    index = _policy_report(spark, data_dir, grain="quarter", by=("branch_id",)).index()
+    index = _policy_report(spark, data_dir, grain="quarter", by=["branch_id"]).index()
     own_baseline_psi = F.when(F.col("n_baseline") > 0, F.col("psi")).alias("psi")
     return index.select("branch_id", "period", "feature", "n_rows", own_baseline_psi)
 
 
+def product_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's own decile boundaries, fitted on its baseline."""
+    rows = snapshots(spark, data_dir)
+    baseline = rows.where(in_periods(rows, "ref_date", BASELINE_DATES, "month"))
+    return split_points(quantile_splits(baseline, ACCOUNT_AMOUNTS, by=["product"], relative_error=EXACT))
+
+
 def product_drift_own_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly drift, on deciles fitted on its own baseline."""
     report = monitor_drift(
@@ -180,6 +204,16 @@ def drift_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.read()
 
 
-def _policy_report(spark: SparkSession, data_dir: str, grain: str = "day", by: tuple[str, ...] = ()) -> DriftReport:
+def _baseline_shares(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    rows, splits = snapshots(spark, data_dir), policy_splits(spark, data_dir)
+    return distributions.baseline_distribution(rows, "ref_date", features, BASELINE_DATES, splits)
+
+
+def _period_shares(spark: SparkSession, data_dir: str, features: Sequence[str], denominator: str = "period") -> DataFrame:
+    rows, splits = snapshots(spark, data_dir), policy_splits(spark, data_dir)
+    return distributions.period_distribution(rows, "ref_date", features, splits, denominator=denominator)
+
+
+def _policy_report(spark: SparkSession, data_dir: str, grain: str = "day", by: Sequence[str] = ()) -> DriftReport:
     rows, splits = snapshots(spark, data_dir), policy_splits(spark, data_dir)
     return monitor_drift(rows, "ref_date", ACCOUNT_FEATURES, BASELINE_DATES, splits, grain=grain, by=by)

@@ -32,6 +32,11 @@ FROM ({sql.shares(f"FROM ({_DAILY_COUNTS}) WHERE {sql.BASELINE_DAYS}", [])})"""
 
 PERIOD_DISTRIBUTION = f"{_DISTRIBUTION} FROM ({sql.shares(_DAILY_COUNTS, ['period'])})"
 
+BASELINE_NUMERIC = f"{BASELINE_DISTRIBUTION} WHERE feature IN {ACCOUNT_AMOUNTS}"
+BASELINE_CATEGORICAL = f"{BASELINE_DISTRIBUTION} WHERE feature IN {ACCOUNT_CATEGORIES}"
+PERIOD_NUMERIC = f"{PERIOD_DISTRIBUTION} WHERE feature IN {ACCOUNT_AMOUNTS}"
+PERIOD_CATEGORICAL = f"{PERIOD_DISTRIBUTION} WHERE feature IN {ACCOUNT_CATEGORIES}"
+
 PERIOD_DISTRIBUTION_GLOBAL = f"{_DISTRIBUTION} FROM ({sql.shares(_DAILY_COUNTS, ['period'], within=[])})"
 
 PSI_BY_CLASS = f"SELECT period, feature, class_label, expected_share, actual_share, psi FROM ({_DAILY_TERMS})"
@@ -75,11 +80,15 @@ SELECT branch_id, period, feature, n_rows, if(n_baseline > 0, psi, NULL) AS psi
 FROM ({sql.index(sql.terms(_BRANCH_COUNTS, _FIRST_QUARTER, _BRANCH_KEYS, ["branch_id"]), _BRANCH_KEYS)})"""
 
 _PRODUCT_VALUES = sql.long_values(sql.MONTHS, ["product", "period"], ACCOUNT_AMOUNTS)
+_PRODUCT_CUTS = sql.decile_cuts(f"FROM ({_PRODUCT_VALUES}) WHERE {sql.BASELINE_MONTHS}", ["product"])
+_PRODUCT_TERMS = sql.fitted_terms(_PRODUCT_VALUES, sql.BASELINE_MONTHS, ["product"])
+
+PRODUCT_SPLITS = sql.split_points(_PRODUCT_CUTS)
+
 PRODUCT_DRIFT_OWN_SPLITS = f"""
 SELECT i.product, period, i.feature, len(cuts)::INT AS n_cuts, psi
-FROM ({sql.index(sql.fitted_terms(_PRODUCT_VALUES, sql.BASELINE_MONTHS, ["product"]), ["product", "period"])}) i
-JOIN ({sql.decile_cuts(f"FROM ({_PRODUCT_VALUES}) WHERE {sql.BASELINE_MONTHS}", ["product"])}) c
-    ON {sql.same(["product", "feature"], "i", "c")}"""
+FROM ({sql.index(_PRODUCT_TERMS, ["product", "period"])}) i
+JOIN ({_PRODUCT_CUTS}) c ON {sql.same(["product", "feature"], "i", "c")}"""
 
 _MANY_VALUES = sql.long_values(sql.MONTHS, ["period"], [], ["employer", "postal_code"])
 HIGH_CARDINALITY_DRIFT = f"""

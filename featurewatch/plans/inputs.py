@@ -12,7 +12,7 @@ from featurewatch.incremental.versions import Versioning
 from featurewatch.sources.models import load_model
 from featurewatch.sources.tables import read_table
 
-# The reference days of the baseline. With a grain of months or quarters they stand for January to March.
+# The snapshot days of the baseline. With a grain of months or quarters they stand for January to March.
 BASELINE_DATES = ("2023-01-01", "2023-02-01", "2023-03-01")
 
 # account_snapshots: one row per delivered version of a credit account's snapshot.

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.operators import ranking, records
-from featurewatch.operators.catalog_report import ENDLESS_MANA, GROWTH, LABEL_PARTS, MID_LEVEL, SUMMARY, TOP_LEVEL
+from featurewatch.operators.catalog_report import (
+    ENDLESS_MANA,
+    GROWTH,
+    LABEL_PARTS,
+    MID_LEVEL,
+    SUMMARY,
+    TOP_LEVEL,
+)
 from featurewatch.sources.tables import read_table
 
 LEVELS = (MID_LEVEL, TOP_LEVEL)
@@ -17,6 +24,11 @@ def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive(spark, data_dir).drop("catalog_id")
 
 
+def concat_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's display label: its name and title, or null if either is."""
+    return _archive(spark, data_dir).select("record_id", "full_name")
+
+
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten strongest records of the archive by their base stats."""
     strongest = ranking.top_k(_archive(spark, data_dir), ranking.best_first(list(GROWTH), ["record_id"]))

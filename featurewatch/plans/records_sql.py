@@ -19,6 +19,8 @@ _FLAT = """
 
 FLATTEN_RECORDS = f"SELECT * EXCLUDE (catalog_id) FROM ({_FLAT})"
 
+CONCAT_LABEL = f"SELECT record_id, full_name FROM ({_FLAT})"
+
 TOP_K = f"""
 SELECT row_number() OVER (ORDER BY {STRONGEST_FIRST}, record_id)::INT AS place, record_id, full_name, {STATS}
 FROM ({_FLAT}) QUALIFY place <= 10"""

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.operators import sampling, surveys
 from featurewatch.plans.inputs import ACCOUNT_FEATURES, policy_splits, snapshots
+from featurewatch.sources.scratch import pin
 from featurewatch.sources.tables import read_table, row_address
 
+logger = logging.getLogger(__name__)
+
 # Pairs of confidence and margin, in percent, that planners choose from.
 PRECISIONS = ((90, 5), (95, 5), (99, 5), (95, 1))
 
@@ -27,13 +32,16 @@ def sample_size_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sized_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random sample of each branch's snapshots, sized for 95% confidence and a 5% margin."""
-    members = snapshots(spark, data_dir).select("branch_id", "snapshot_id").distinct()
+    members = pin(snapshots(spark, data_dir).select("branch_id", "snapshot_id").distinct())
     return sampling.sized_sample(members, ["branch_id"], ["snapshot_id"])
 
 
 def survey_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holders to contact for every survey, sized by its branch's real population."""
-    return _survey_draw(spark, data_dir).members
+    outcome = _survey_draw(spark, data_dir)
+    refusals = dict(outcome.refused.groupBy("reason").count().collect())
+    logger.info("surveys without a sample, by reason: %s", refusals)
+    return outcome.members
 
 
 def surveys_without_sample(spark: SparkSession, data_dir: str) -> DataFrame:

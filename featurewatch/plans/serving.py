@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from featurewatch.incremental.requests import StoredRequests
@@ -13,6 +15,8 @@ from featurewatch.plans.inputs import LOAN_FEATURES, applications, live_model
 from featurewatch.sources.scratch import scratch_folder
 from featurewatch.sources.tables import read_table, spread
 
+logger = logging.getLogger(__name__)
+
 
 def serving_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the scoring messages into a typed feature table, and quarantine the bad ones."""
@@ -23,7 +27,8 @@ def serving_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's requests against the applications that the model was developed on."""
-    requests = parse_requests(read_table(spark, data_dir, "scoring_requests"), LOAN_FEATURES)
+    requests = parse_requests(read_table(spark, data_dir, "scoring_requests"), LOAN_FEATURES).pinned()
+    logger.info("requests left out, by reason: %s", dict(requests.left_out().collect()))
     report = fit_baseline(applications(spark, data_dir), LOAN_FEATURES).compare(requests.accepted(), "applied_on")
     return report.index().select("period", "feature", "n_rows", "psi")
 

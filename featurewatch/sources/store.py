@@ -21,11 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurewatch.functions.columns import columns
 from featurewatch.sources.files import Folder
 
 PARTITION_COLUMN = "part"
 # Every so many loads the record restates everything, so that opening a store reads few files.
 FULL_RECORD_EVERY = 50
+# Partitions of a table that is updated by key. A load rewrites whole buckets, so large tables want more.
+DEFAULT_BUCKETS = 16
 
 
 class TableStore:
@@ -67,8 +70,10 @@ class TableStore:
         return _read_folders(self.spark, schema, [folders[key] for key in chosen])
 
     def with_stored(self, rows: DataFrame, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
-        """``rows`` plus whatever the table holds so far."""
-        return rows.unionByName(self.read(table, partitions).to(_nullable(rows))) if self.has_table(table) else rows
+        """``rows`` plus the same columns of whatever the table holds so far."""
+        if not self.has_table(table):
+            return rows
+        return rows.union(self.read(table, partitions).select(*columns(rows.columns)))
 
     @contextmanager
     def load(self, load_id: str) -> Iterator[Load]:
@@ -83,6 +88,15 @@ class TableStore:
         self.folder.publish_text(f"loads/{number:09d}.json", json.dumps(published))
         self._apply(record)
 
+    def compact(self, table: str, sort_col: str) -> None:
+        """Rewrite a table of many small appends as one folder, ordered so that lookups can skip files."""
+        appended = self.partitions(table)
+        if any(f"/{PARTITION_COLUMN}=" in name for name in self._folders.get(table, {}).values()):
+            raise ValueError(f"{table} is partitioned, and has one folder per partition already")
+        rows = self.read(table).repartitionByRange(sort_col).sortWithinPartitions(sort_col)
+        with self.load(f"compaction-{len(self.load_ids)}") as load:
+            load.append(table, rows, emptied=appended)
+
     def _restated(self, record: dict) -> dict:
         schemas = self._schemas | record["schemas"]
         folders = {table: self._folders.get(table, {}) | record["folders"].get(table, {}) for table in schemas}
@@ -105,11 +119,11 @@ class Load:
         self.schemas: dict[str, dict] = {}
         self.folders: dict[str, dict[str, str | None]] = {}
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table."""
+    def append(self, table: str, rows: DataFrame, emptied: Iterable[str] = ()) -> DataFrame:
+        """Add rows to a table as a partition of their own, and empty the partitions in ``emptied``."""
         write_id = uuid.uuid4().hex
         rows.write.parquet(f"{self.store.folder.path}/{table}/{write_id}")
-        return self._note(table, rows, {write_id: f"{table}/{write_id}"})
+        return self._note(table, rows, dict.fromkeys(emptied) | {write_id: f"{table}/{write_id}"})
 
     def replace(self, table: str, rows: DataFrame, partition: Column, emptied: Iterable[str] = ()) -> DataFrame:
         """Replace the partitions that ``rows`` has, and empty those of ``emptied`` that it has not.
@@ -140,9 +154,5 @@ def bucket_of(key: str, n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), n_buckets)
 
 
-def _nullable(rows: DataFrame) -> T.StructType:
-    return rows.schema.toNullable()
-
-
 def _read_folders(spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)

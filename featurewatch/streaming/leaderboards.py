@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurewatch.incremental.base import StoredResult
-from featurewatch.incremental.catalogs import DEFAULT_BUCKETS
 from featurewatch.operators.catalog_entries import USABLE, parse_catalogs
-from featurewatch.operators.catalog_report import GROWTH, LABEL_PARTS, SERIES, TOP_LEVEL, growth_layout, newest_first
+from featurewatch.operators.catalog_report import (
+    GROWTH,
+    LABEL_PARTS,
+    SERIES,
+    TOP_LEVEL,
+    growth_layout,
+    newest_first,
+)
 from featurewatch.operators.ranking import best_first, top_k
 from featurewatch.operators.records import linear_projection, with_label
 from featurewatch.sources.scratch import pin
-from featurewatch.sources.store import Load, bucket_of, partitions_of
+from featurewatch.sources.store import DEFAULT_BUCKETS, Load, bucket_of, partitions_of
 
 
 class Leaderboards(StoredResult):

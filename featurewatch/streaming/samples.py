@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import columns
 from featurewatch.functions.periods import dated, period_column
-from featurewatch.functions.sample_size import DEFAULT_CONFIDENCE, DEFAULT_MARGIN, largest_sample_size, sample_size
+from featurewatch.functions.randomness import DEFAULT_SEED, derived_seed
+from featurewatch.functions.sample_size import (
+    DEFAULT_CONFIDENCE,
+    DEFAULT_MARGIN,
+    largest_sample_size,
+    sample_size,
+)
 from featurewatch.incremental.base import StoredResult
 from featurewatch.operators.ranking import top_k
-from featurewatch.operators.sampling import DEFAULT_SEED
-from featurewatch.operators.shadows import derived_seed
 from featurewatch.sources.scratch import pin
 from featurewatch.sources.store import Load, partitions_of
 

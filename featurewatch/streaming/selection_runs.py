@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from featurewatch.functions.binomial import DEFAULT_ALPHA
 from featurewatch.incremental.base import StoredResult, history_of
-from featurewatch.incremental.catalogs import DEFAULT_BUCKETS
 from featurewatch.operators.trial_logs import LOG_COLUMNS, run_status
 from featurewatch.sources.scratch import pin
-from featurewatch.sources.store import Load, bucket_of, partitions_of
+from featurewatch.sources.store import DEFAULT_BUCKETS, Load, bucket_of, partitions_of
 
 
 class RunStatuses(StoredResult):

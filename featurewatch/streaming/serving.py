@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from featurewatch.functions.periods import period_column
 from featurewatch.functions.tree_shap import Ensemble
-from featurewatch.incremental.backfill import read_baseline, save_baseline
+from featurewatch.incremental.baselines import stored_baseline
 from featurewatch.incremental.requests import StoredRequests
 from featurewatch.incremental.summaries import add_counts
 from featurewatch.operators.attribution import with_reasons
 from featurewatch.operators.classes import ClassRules
-from featurewatch.operators.drift import fit_baseline
 from featurewatch.operators.psi import stability_index
 from featurewatch.sources.store import Load
 
@@ -31,10 +30,7 @@ class ServingDrift(StoredRequests):
 
     def __init__(self, spark: SparkSession, path: str, development: DataFrame, features: Sequence[str]) -> None:
         super().__init__(spark, path, features)
-        if not self.store.has_table("baseline"):
-            with self.store.load("baseline") as load:
-                save_baseline(load, fit_baseline(development, features, rules=ALL_NUMERIC))
-        self._baseline = read_baseline(self.store, development, features, ALL_NUMERIC)
+        self._baseline = stored_baseline(self.store, development, features, rules=ALL_NUMERIC)
 
     def read(self) -> DataFrame:
         """``period``, ``feature``, ``n_rows`` and ``psi``."""

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from featurewatch.incremental import backfill
+from featurewatch.incremental import baselines
 from featurewatch.incremental.backfill import DriftBackfill
 from featurewatch.incremental.catalogs import CurrentEntries, StoredEntries
 from featurewatch.incremental.quantiles import CumulativeDeciles
@@ -94,7 +94,7 @@ def test_a_backfill_continues_after_a_failure_without_refitting(spark, table, tm
         raise ConnectionError("a failure made up for the test")
 
     assert open_backfill().run(df, before=MAR) == [JAN, FEB]
-    monkeypatch.setattr(backfill, "fit_baseline", fail)
+    monkeypatch.setattr(baselines, "fit_baseline", fail)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Folder, "publish_text", fail)
         open_backfill().run(df)

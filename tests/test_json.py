@@ -75,9 +75,9 @@ def test_entries_equal_those_of_pythons_parser(table, bodies):
         for key, entry in data.items():
             numbers = [member(fields(entry), name, [int, float]) for name in LAYOUT.numbers]
             numbers = [None if value is None else float(value) for value in numbers]
-            expected.append((number, key, status, member(entry, "name", [str]), *numbers, None))
+            expected.append((number, status, None, key, member(entry, "name", [str]), *numbers))
         if not data:
-            expected.append((number, None, status, None, None, None, None if status == "empty" else body))
+            expected.append((number, status, None if status == "empty" else body, None, None, None, None))
     assert_rows(parse_catalogs(table(DOCUMENTS, bodies.items()), LAYOUT), expected)
 
 

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from featurewatch.operators import records
 from featurewatch.operators.ranking import best_first, rank_rows, top_k

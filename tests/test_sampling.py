@@ -7,8 +7,9 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from featurewatch.functions.randomness import ticket
 from featurewatch.operators import joins, sampling, surveys
-from featurewatch.operators.sampling import sample_size_by_group, sized_sample, ticket
+from featurewatch.operators.sampling import sample_size_by_group, sized_sample
 from featurewatch.operators.surveys import draw_requested_samples, requested_sample_sizes
 from featurewatch.plans import common_sql, streams
 from featurewatch.plans import sampling as jobs

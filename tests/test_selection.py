@@ -12,7 +12,12 @@ from featurewatch.functions.binomial import verdict
 from featurewatch.incremental.selection import StoredSelection
 from featurewatch.operators import selection, shadows, trial_logs
 from featurewatch.operators.boruta import Boruta
-from featurewatch.operators.training import TrainingSet, forest_importance, impurity_importances, random_forest
+from featurewatch.operators.training import (
+    TrainingSet,
+    forest_importance,
+    impurity_importances,
+    random_forest,
+)
 from tests.support import INF, NAN, assert_rows, rows
 
 LOG = "run_id bigint, trial int, feature string, is_shadow boolean, importance double"

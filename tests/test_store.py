@@ -66,6 +66,19 @@ def test_a_long_history_opens_from_its_last_full_record(spark, table, tmp_path,
     assert (store.load_ids, store.read("all").count(), rows(store.read("last"))) == ([*"01234567"], 8, [(7, "x")])
 
 
+def test_compaction_keeps_the_rows_in_one_folder(spark, table, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in range(3):
+        with store.load(str(number)) as load:
+            load.append("log", table(SCHEMA, [(number, "x")]))
+            load.replace("months", table(SCHEMA, [(number, "x")]), F.col(MONTH))
+    store.compact("log", MONTH)
+    reopened = TableStore(spark, str(tmp_path))
+    assert (len(reopened.partitions("log")), rows(reopened.read("log"), MONTH)) == (1, [(0,), (1,), (2,)])
+    with pytest.raises(ValueError, match="partitioned"):
+        reopened.compact("months", MONTH)
+
+
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     first, second = (scratch_folder(spark, "work") for _ in range(2))
     assert first != second
