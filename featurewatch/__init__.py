@@ -23,19 +23,18 @@ from featurewatch.operators.ranking import best_first, rank_rows, top_k
 from featurewatch.operators.records import flatten_records, linear_projection, summarise, with_label
 from featurewatch.operators.requests import parse_requests
 from featurewatch.operators.sampling import sample_size_by_group, sized_sample
-from featurewatch.operators.selection import (
-    boruta_by_group,
-    boruta_select,
-    boruta_shap_select,
-    screened_selection,
-)
+from featurewatch.operators.selection import boruta_by_group, boruta_select, boruta_shap_select, screened_selection
 from featurewatch.operators.shadows import shadow_features
 from featurewatch.operators.surveys import draw_requested_samples, requested_sample_sizes
-from featurewatch.operators.training import TrainingSet, forest_importance, train_ensemble
+from featurewatch.operators.training import TrainingSet, boosted_trees, forest_importance, random_forest, train_ensemble
 from featurewatch.operators.trial_logs import boruta_decisions, boruta_progress, importance_spread
 from featurewatch.session import build_session
 from featurewatch.sources.models import from_mllib, load_model
+from featurewatch.streaming.leaderboards import Leaderboards
 from featurewatch.streaming.runner import start_stream
+from featurewatch.streaming.samples import RunningSample
+from featurewatch.streaming.selection_runs import RunStatuses
+from featurewatch.streaming.serving import ExplainedScores, ServingDrift
 
 __all__ = [
     "Boruta",
@@ -45,7 +44,12 @@ __all__ = [
     "CurrentEntries",
     "DriftBackfill",
     "EntryLayout",
+    "ExplainedScores",
+    "Leaderboards",
     "Profiler",
+    "RunStatuses",
+    "RunningSample",
+    "ServingDrift",
     "StoredDistribution",
     "StoredEntries",
     "StoredProfile",
@@ -58,6 +62,7 @@ __all__ = [
     "baseline_distribution",
     "best_first",
     "bin_ranges",
+    "boosted_trees",
     "boruta_by_group",
     "boruta_decisions",
     "boruta_progress",
@@ -86,6 +91,7 @@ __all__ = [
     "psi_by_class",
     "psi_by_feature",
     "quantile_splits",
+    "random_forest",
     "rank_by_shap",
     "rank_rows",
     "requested_sample_sizes",

@@ -59,8 +59,9 @@ class DriftBackfill:
             months = missing[start : start + self._step]
             rows = df.where(in_periods(df, self._date_col, months, "month"))
             index = baseline.compare(rows, self._date_col, grain="month").index()
+            drift = index.select("period", "feature", "psi", F.lit(run_no).alias("run_no"))
             with self.store.load(f"run-{run_no}/{months[0]}") as load:
-                load.replace("drift", index.select("period", "feature", "psi", F.lit(run_no).alias("run_no")), F.col("period"))
+                load.replace("drift", drift, F.col("period"))
         return missing
 
     def read(self) -> DataFrame:

@@ -44,7 +44,8 @@ class StoredEntries(StoredResult):
         parsed, status = pin(parse_catalogs(documents, self._layout)), F.col("status")
         load.append("entries", parsed.where(status == OK).drop("status", "body"))
         load.append("empty_documents", parsed.where(status == EMPTY).select("document_id"))
-        load.append("quarantine", parsed.where(~status.isin(*USABLE)).select("document_id", "body", status.alias("reason")))
+        unusable = parsed.where(~status.isin(*USABLE))
+        load.append("quarantine", unusable.select("document_id", "body", status.alias("reason")))
 
 
 class CurrentEntries(StoredResult):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import name_at, require_columns
@@ -34,23 +34,26 @@ class CumulativeDeciles(StoredResult):
         return self.store.read("deciles")
 
     def _merge(self, load: Load, rows: DataFrame) -> None:
-        require_columns(rows, self._features)
-        period = F.col("period")
-        values = numeric_values(dated(rows, self._date_col), self._features, period_column(rows, self._date_col, "month"))
-        fresh = pin(values.groupBy("period", "feature_no").agg(F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")))
+        period, fresh = F.col("period"), pin(self._sketch(rows))
         touched = partitions_of(fresh, period)
-
-        merge = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
-        updated = self.store.with_stored(fresh, "sketches", touched).groupBy("period", "feature_no").agg(merge.alias("sketch"))
         untouched = set(self.store.partitions("sketches")) - set(touched)
-        sketches = self.store.with_stored(load.replace("sketches", updated, period), "sketches", untouched)
+        merged = self.store.with_stored(fresh, "sketches", touched).groupBy("period", "feature_no")
+        updated = load.replace("sketches", merged.agg(_merged_sketch().alias("sketch")), period)
+        deciles = self._deciles_to_date(self.store.with_stored(updated, "sketches", untouched))
+        first_changed = F.lit(min(touched, default=None)).cast("date")
+        load.replace("deciles", deciles.where(period >= first_changed), period)
+
+    def _sketch(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, self._features)
+        month = period_column(rows, self._date_col, "month")
+        values = numeric_values(dated(rows, self._date_col), self._features, month)
+        return values.groupBy("period", "feature_no").agg(F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"))
 
-        to_date = Window.partitionBy("feature_no").orderBy("period")
+    def _deciles_to_date(self, sketches: DataFrame) -> DataFrame:
         ranks = F.lit([decile / DECILES for decile in range(1, DECILES)])
         cuts = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
-        deciles = (
-            sketches.withColumn("sketch", merge.over(to_date))
-            .where(period >= F.lit(min(touched, default=None)).cast("date"))
+        return (
+            sketches.withColumn("sketch", _merged_sketch().over(Window.partitionBy("feature_no").orderBy("period")))
             .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
             .select("period", "feature_no", "n_values", F.posexplode(cuts).alias("_position", "cut"))
             .select(
@@ -61,4 +64,7 @@ class CumulativeDeciles(StoredResult):
                 "cut",
             )
         )
-        load.replace("deciles", deciles, period)
+
+
+def _merged_sketch() -> Column:
+    return F.kll_merge_agg_double("sketch", SKETCH_SIZE)

@@ -15,15 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featurewatch.functions import bins
-from featurewatch.functions.columns import (
-    array_of,
-    columns,
-    columns_except,
-    constant,
-    name_at,
-    quoted,
-    scalar_types,
-)
+from featurewatch.functions.columns import array_of, columns, columns_except, constant, name_at, quoted, scalar_types
 from featurewatch.operators.binning import Splits, cuts_by_feature
 from featurewatch.operators.joins import broadcast_if_small, join_groups
 from featurewatch.operators.reshape import unpivot

@@ -18,14 +18,7 @@ from featurewatch.functions.periods import dated, in_periods, period_column, per
 from featurewatch.functions.stability import EPSILON
 from featurewatch.operators import psi
 from featurewatch.operators.binning import DECILES, EXACT, Splits, bin_ranges, quantile_splits
-from featurewatch.operators.classes import (
-    DEFAULT_RULES,
-    NAN_LABEL,
-    ClassRules,
-    ClassScheme,
-    count_keys,
-    pool_counts,
-)
+from featurewatch.operators.classes import DEFAULT_RULES, NAN_LABEL, ClassRules, ClassScheme, count_keys, pool_counts
 from featurewatch.operators.joins import join_groups
 from featurewatch.sources.scratch import pin
 

@@ -12,37 +12,49 @@ def explained(rows: str, id_col: str, trees: str) -> str:
     """A WITH clause that defines ``scores`` per model and ``id``, and ``explained`` per feature too."""
     return f"""
     WITH RECURSIVE walk AS (
-        SELECT model_name, tree_id, tree_weight, nodes, 0 AS leaf, []::STRUCT(parent INT, child INT)[] AS path FROM ({trees})
+        SELECT model_name, tree_id, tree_weight, nodes, 0 AS leaf, []::STRUCT(parent INT, child INT)[] AS path
+        FROM ({trees})
         UNION ALL
         SELECT model_name, tree_id, tree_weight, nodes, child, list_append(path, {{parent: leaf, child: child}})
         FROM (SELECT *, unnest([nodes[leaf + 1].left_pos, nodes[leaf + 1].right_pos]) AS child FROM walk)
         WHERE child IS NOT NULL),
-    leaves AS MATERIALIZED (SELECT *, tree_weight * nodes[leaf + 1].leaf_value AS worth FROM walk WHERE nodes[leaf + 1].feature IS NULL),
+    leaves AS MATERIALIZED (
+        SELECT *, tree_weight * nodes[leaf + 1].leaf_value AS worth FROM walk WHERE nodes[leaf + 1].feature IS NULL),
+    -- The splits on the way to each leaf, with the part of the training rows that went that way.
     tests AS MATERIALIZED (
         SELECT tree_id, leaf, node, node.feature AS feature, step.child = node.left_pos AS went_left,
-            nodes[step.child + 1].n_train / (nodes[node.left_pos + 1].n_train + nodes[node.right_pos + 1].n_train) AS part
+            nodes[step.child + 1].n_train
+                / (nodes[node.left_pos + 1].n_train + nodes[node.right_pos + 1].n_train) AS part
         FROM (SELECT *, nodes[step.parent + 1] AS node FROM (SELECT *, unnest(path) AS step FROM leaves))),
+    -- Each leaf is a game among the d features on its path. Sets of them are written as sums of flags.
     players AS MATERIALIZED (
         SELECT tree_id, leaf, feature, product(part) AS part, count(*) OVER (PARTITION BY tree_id, leaf) AS d,
             1 << (row_number() OVER (PARTITION BY tree_id, leaf ORDER BY feature) - 1) AS flag
         FROM tests GROUP BY tree_id, leaf, feature),
     inputs AS MATERIALIZED ({sql.long_values(f"SELECT *, {id_col} AS id FROM ({rows})", ["id"], LOAN_FEATURES)}),
     failures AS MATERIALIZED (
-        SELECT id, tree_id, leaf,
-            bit_or(if(went_left = if(number IS NULL OR isnan(number), node.missing_left, number <= node.threshold), 0, flag)) AS failed
-        FROM inputs JOIN tests USING (feature) JOIN players USING (tree_id, leaf, feature) GROUP BY ALL),
+        SELECT id, tree_id, leaf, bit_or(if(went_left = goes_left, 0, flag)) AS failed
+        FROM (
+            SELECT *, if(number IS NULL OR isnan(number), node.missing_left, number <= node.threshold) AS goes_left
+            FROM inputs JOIN tests USING (feature) JOIN players USING (tree_id, leaf, feature))
+        GROUP BY ALL),
     bases AS (
-        SELECT model_name, sum(worth * coalesce(part, 1)) AS base_value, coalesce(sum(worth) FILTER (leaf = 0), 0) AS stumps
-        FROM leaves LEFT JOIN (SELECT tree_id, leaf, product(part) AS part FROM players GROUP BY ALL) USING (tree_id, leaf)
+        SELECT model_name, sum(worth * coalesce(part, 1)) AS base_value,
+            coalesce(sum(worth) FILTER (leaf = 0), 0) AS stumps
+        FROM leaves
+        LEFT JOIN (SELECT tree_id, leaf, product(part) AS part FROM players GROUP BY ALL) USING (tree_id, leaf)
         GROUP BY model_name),
     scores AS MATERIALIZED (
         SELECT model_name, id, base_value, stumps + sum(worth) AS score
         FROM failures JOIN leaves USING (tree_id, leaf) JOIN bases USING (model_name) WHERE failed = 0
         GROUP BY model_name, id, base_value, stumps),
+    -- How much of a row reaches the leaf, for every set of known features.
     games AS (
-        SELECT tree_id, leaf, failed, known, product(CASE WHEN known & flag = 0 THEN part WHEN failed & flag = 0 THEN 1 ELSE 0 END) AS reach
+        SELECT tree_id, leaf, failed, known,
+            product(CASE WHEN known & flag = 0 THEN part WHEN failed & flag = 0 THEN 1 ELSE 0 END) AS reach
         FROM (SELECT DISTINCT tree_id, leaf, failed FROM failures)
         JOIN (SELECT *, unnest(range(1 << d)) AS known FROM players) USING (tree_id, leaf) GROUP BY ALL),
+    -- Shapley's formula: a coalition of s others weighs s! (d - s - 1)! / d!.
     credits AS (
         SELECT tree_id, leaf, failed, feature,
             sum(if(known & flag = 0, -reach, reach) * gamma(bit_count(known & ~flag) + 1)
@@ -68,7 +80,9 @@ SELECT id AS application_id, row_number() OVER (PARTITION BY id ORDER BY round(s
 FROM explained WHERE round(shap, 9) > 0 QUALIFY place <= 3"""
 
 SHAP_IMPORTANCE = f"""{_ALL_MODELS}
-SELECT *, coalesce((mean_abs_shap - avg(mean_abs_shap) OVER model) / nullif(stddev_pop(mean_abs_shap) OVER model, 0), 0) AS z_score,
+SELECT *,
+    coalesce((mean_abs_shap - avg(mean_abs_shap) OVER model)
+        / nullif(stddev_pop(mean_abs_shap) OVER model, 0), 0) AS z_score,
     row_number() OVER (PARTITION BY model_name ORDER BY round(mean_abs_shap, 9) DESC, feature)::INT AS place
 FROM (SELECT model_name, feature, avg(abs(shap)) AS mean_abs_shap FROM explained GROUP BY ALL)
 WINDOW model AS (PARTITION BY model_name)"""

@@ -17,7 +17,8 @@ _CUT_COLUMNS = ", ".join(
 )
 _BIN_COLUMNS = ", ".join(
     f"""CASE WHEN isnan({name}::DOUBLE) THEN len({name}_cuts) + 1
-        WHEN {name} IS NOT NULL THEN len([cut FOR cut IN {name}_cuts IF cut <= {name}::DOUBLE]) END::INT AS {name}_bin"""
+        WHEN {name} IS NOT NULL THEN len([cut FOR cut IN {name}_cuts IF cut <= {name}::DOUBLE])
+        END::INT AS {name}_bin"""
     for name in ACCOUNT_AMOUNTS
 )
 ASSIGN_BINS = f"""

@@ -6,7 +6,8 @@ from featurewatch.plans.catalogs import FULL_ENTRY, WATCHED_KEY
 from featurewatch.plans.records_sql import STATS, STRONGEST_FIRST, projected
 
 _DOCUMENTS = """
-    SELECT * EXCLUDE (body, parsed), if(json_type(parsed, '$.data') = 'OBJECT', json_extract(parsed, '$.data'), NULL) AS data,
+    SELECT * EXCLUDE (body, parsed),
+        if(json_type(parsed, '$.data') = 'OBJECT', json_extract(parsed, '$.data'), NULL) AS data,
         CASE WHEN json_type(parsed) IS DISTINCT FROM 'OBJECT' THEN 'bad_json' WHEN data IS NULL THEN 'no_data'
             WHEN len(json_keys(data)) = 0 THEN 'empty' ELSE 'ok' END AS status
     FROM (SELECT *, if(json_valid(body), body, NULL) AS parsed FROM catalog_documents)"""
@@ -15,7 +16,8 @@ _MEMBERS = f"""
         generate_subscripts(json_keys(data), 1) AS member_no
     FROM ({_DOCUMENTS})"""
 _ENTRIES = f"""
-    SELECT *, {sql.json_value("entry", "name", "VARCHAR")} AS name, {sql.json_value("entry", "title", "VARCHAR")} AS title
+    SELECT *, {sql.json_value("entry", "name", "VARCHAR")} AS name,
+        {sql.json_value("entry", "title", "VARCHAR")} AS title
     FROM ({_MEMBERS}) QUALIFY member_no = max(member_no) OVER (PARTITION BY document_id, entry_key)"""
 _NUMBERS = ", ".join(
     f"""if(json_exists(entry, '$.stats.{name}'), {sql.json_value("entry", f"stats.{name}", "DOUBLE")},
@@ -43,7 +45,8 @@ CATALOG_ENDLESS_MANA = f"""
 SELECT document_id, entry_key, full_name, {STATS} FROM ({projected(_FLAT, [10])}) WHERE mp = 10000"""
 
 JSON_ENTRIES = f"""
-SELECT document_id, entry_key, (row_number() OVER (PARTITION BY document_id ORDER BY min(member_no)) - 1)::INT AS entry_no
+SELECT document_id, entry_key,
+    (row_number() OVER (PARTITION BY document_id ORDER BY min(member_no)) - 1)::INT AS entry_no
 FROM ({_MEMBERS}) GROUP BY document_id, entry_key"""
 
 CATALOG_LOOKUP = f"""
@@ -56,13 +59,17 @@ FROM ({_DOCUMENTS}) LEFT JOIN ({_FLAT}) USING (document_id, status)"""
 
 CATALOG_FIELD_INVENTORY = f"""
 WITH entries AS MATERIALIZED ({_ENTRIES}),
-sections AS (SELECT *, unnest(['info', 'stats']) AS section, unnest(json_extract(entry, ['$.info', '$.stats'])) AS members FROM entries),
+sections AS (
+    SELECT *, unnest(['info', 'stats']) AS section, unnest(json_extract(entry, ['$.info', '$.stats'])) AS members
+    FROM entries),
 members AS (SELECT *, unnest(json_keys(members)) AS field, unnest(json_extract(members, '$.*')) AS value FROM sections),
 fields AS (
-    SELECT catalog_id, field, coalesce(json_type(value), 'NULL') AS kind, kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number,
+    SELECT catalog_id, field, coalesce(json_type(value), 'NULL') AS kind,
+        kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number,
         if(is_number, TRY_CAST(value AS DOUBLE), NULL) AS number
     FROM members QUALIFY row_number() OVER (PARTITION BY document_id, entry_key, field ORDER BY section DESC) = 1)
-SELECT catalog_id, field, n_entries, count(*) FILTER (is_number) AS n_numbers, count(*) FILTER (kind = 'NULL') AS n_nulls,
+SELECT catalog_id, field, n_entries, count(*) FILTER (is_number) AS n_numbers,
+    count(*) FILTER (kind = 'NULL') AS n_nulls,
     count(*) - n_numbers - n_nulls AS n_other,
     CASE WHEN n_other > 0 OR n_numbers = 0 THEN 'string' WHEN bool_and(number = floor(number)) THEN 'bigint'
         ELSE 'double' END AS inferred_type
@@ -82,10 +89,12 @@ FROM ({_NEWEST_DOCUMENTS}) JOIN ({CATALOG_REPORT}) USING (document_id) WHERE lev
 _SERIES = ["baseline_document_id"]
 _FETCH = ["baseline_document_id", "document_id"]
 _IS_FIRST = "document_id = baseline_document_id"
-_STAT_COUNTS = sql.class_counts("FROM stats", sql.decile_cuts(f"FROM stats WHERE {_IS_FIRST}", _SERIES), _FETCH, _SERIES)
+_FIRST_CUTS = sql.decile_cuts(f"FROM stats WHERE {_IS_FIRST}", _SERIES)
+_STAT_COUNTS = sql.class_counts("FROM stats", _FIRST_CUTS, _FETCH, _SERIES)
 CATALOG_STAT_DRIFT = f"""
 WITH fetches AS (
-    SELECT *, first(document_id) OVER (PARTITION BY catalog_id, locale ORDER BY fetched_at, document_id) AS baseline_document_id
+    SELECT *, first(document_id) OVER (PARTITION BY catalog_id, locale ORDER BY fetched_at, document_id)
+        AS baseline_document_id
     FROM ({projected(_FLAT, [18])})),
 stats AS MATERIALIZED ({sql.long_values("FROM fetches", _FETCH, list(GROWTH))})
 SELECT document_id, feature, baseline_document_id, psi

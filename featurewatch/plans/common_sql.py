@@ -94,7 +94,8 @@ def bin_table(cuts: str) -> str:
         FROM numbered),
     shown AS (SELECT *, {printed("lower_cut")} AS low, {printed("upper_cut")} AS high FROM bounded)
     SELECT * EXCLUDE (low, high),
-        'c' || bin || if(bin = 0, ':(', ':[') || {float_text("low")} || ',' || {float_text("high")} || ')' AS class_label
+        'c' || bin || if(bin = 0, ':(', ':[')
+            || {float_text("low")} || ',' || {float_text("high")} || ')' AS class_label
     FROM shown"""
 
 

@@ -209,7 +209,9 @@ def _baseline_shares(spark: SparkSession, data_dir: str, features: Sequence[str]
     return distributions.baseline_distribution(rows, "ref_date", features, BASELINE_DATES, splits)
 
 
-def _period_shares(spark: SparkSession, data_dir: str, features: Sequence[str], denominator: str = "period") -> DataFrame:
+def _period_shares(
+    spark: SparkSession, data_dir: str, features: Sequence[str], denominator: str = "period"
+) -> DataFrame:
     rows, splits = snapshots(spark, data_dir), policy_splits(spark, data_dir)
     return distributions.period_distribution(rows, "ref_date", features, splits, denominator=denominator)
 

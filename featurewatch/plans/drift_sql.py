@@ -98,7 +98,8 @@ FROM ({sql.index(sql.fitted_terms(_MANY_VALUES, sql.BASELINE_MONTHS))})"""
 _PREVIOUS_COUNTS = """
     SELECT m.period, feature, class_label, n_rows FROM months m JOIN counts c ON c.period = m.baseline_period"""
 MONTH_OVER_MONTH_DRIFT = f"""
-WITH months AS (SELECT period, lag(period) OVER (ORDER BY period) AS baseline_period FROM ({sql.MONTHS}) GROUP BY period)
+WITH months AS (
+    SELECT period, lag(period) OVER (ORDER BY period) AS baseline_period FROM ({sql.MONTHS}) GROUP BY period)
 SELECT period, feature, baseline_period, if(baseline_period IS NULL, NULL, psi) AS psi
 FROM ({sql.index(sql.terms(sql.policy_counts(sql.MONTHS), _PREVIOUS_COUNTS, ["period"], ["period"]))})
 JOIN months USING (period)"""

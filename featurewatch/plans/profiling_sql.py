@@ -24,7 +24,8 @@ def _profile(rows: str, features: Sequence[str], by: Sequence[str] = ()) -> str:
     )
     return f"""
     WITH dated AS MATERIALIZED ({rows})
-    SELECT * REPLACE (strftime(period, '%Y%m') AS period), if(is_float, {sql.float_text("number")}, plain) AS mode_value,
+    SELECT * REPLACE (strftime(period, '%Y%m') AS period),
+        if(is_float, {sql.float_text("number")}, plain) AS mode_value,
         mode_count / n_rows AS mode_share, n_nulls / n_rows * 100 AS null_pct
     FROM (SELECT *, TRY_CAST(plain AS DOUBLE) AS number FROM ({per_feature}))"""
 

@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.operators import ranking, records
-from featurewatch.operators.catalog_report import (
-    ENDLESS_MANA,
-    GROWTH,
-    LABEL_PARTS,
-    MID_LEVEL,
-    SUMMARY,
-    TOP_LEVEL,
-)
+from featurewatch.operators.catalog_report import ENDLESS_MANA, GROWTH, LABEL_PARTS, MID_LEVEL, SUMMARY, TOP_LEVEL
 from featurewatch.sources.tables import read_table
 
 LEVELS = (MID_LEVEL, TOP_LEVEL)
@@ -65,5 +58,6 @@ def catalog_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    nested = read_table(spark, data_dir, "catalog_records").select("record_id", "catalog_id", *LABEL_PARTS, "info", "stats")
+    archive = read_table(spark, data_dir, "catalog_records")
+    nested = archive.select("record_id", "catalog_id", *LABEL_PARTS, "info", "stats")
     return records.flatten_records(records.with_label(nested, LABEL_PARTS))

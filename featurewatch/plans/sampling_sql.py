@@ -6,8 +6,11 @@ _ENDLESS = """
 _SIZE = "ceil(n0 / (1 + (n0 - 1) / population))::BIGINT"
 _REQUESTS = f"""
     SELECT *, {_ENDLESS},
-        CASE WHEN z IS NULL THEN 'bad_confidence' WHEN NOT (isfinite(margin) AND margin > 0) THEN 'bad_margin' END AS problem
-    FROM (SELECT * REPLACE (coalesce(confidence, 95) AS confidence, coalesce(margin, 5) AS margin) FROM survey_requests)"""
+        CASE WHEN z IS NULL THEN 'bad_confidence'
+            WHEN NOT (isfinite(margin) AND margin > 0) THEN 'bad_margin' END AS problem
+    FROM (
+        SELECT * REPLACE (coalesce(confidence, 95) AS confidence, coalesce(margin, 5) AS margin)
+        FROM survey_requests)"""
 
 SURVEY_SAMPLE_SIZES = f"""
 SELECT survey_id, coalesce(problem, if(population >= 0, 'ok', 'bad_population')) AS status,

@@ -12,7 +12,8 @@ WITH earliest AS (
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1),
 judged AS (
     SELECT request_id, {sql.json_value("message", "applied_on", "VARCHAR")} AS day_text,
-        if(regexp_full_match(day_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), TRY_CAST(day_text AS DATE), NULL) AS real_day,
+        if(regexp_full_match(day_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'),
+            TRY_CAST(day_text AS DATE), NULL) AS real_day,
         CASE WHEN json_type(message) IS DISTINCT FROM 'OBJECT' THEN 'bad_json' WHEN real_day IS NULL THEN 'bad_date'
             WHEN json_type(message, '$.features') IS DISTINCT FROM 'OBJECT' THEN 'no_features' ELSE 'ok' END AS status,
         if(status = 'ok', message, NULL) AS accepted

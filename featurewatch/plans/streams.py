@@ -52,7 +52,8 @@ def stream_sized_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily index of scoring messages as they stream in, despite retries and bad payloads."""
     deliveries, development = read_table(spark, data_dir, "scoring_requests"), applications(spark, data_dir)
-    return _replay(deliveries, _moment("received_at"), lambda path: ServingDrift(spark, path, development, LOAN_FEATURES))
+    arrival = _moment("received_at")
+    return _replay(deliveries, arrival, lambda path: ServingDrift(spark, path, development, LOAN_FEATURES))
 
 
 def stream_explained_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,16 @@ features AS (
     FROM importance_trials WHERE NOT is_shadow GROUP BY run_id, feature),
 best AS (SELECT run_id, trial, max(importance) AS best_shadow FROM lines WHERE is_shadow GROUP BY ALL),
 running AS (
-    SELECT run_id, feature, trial, count(*) OVER so_far AS t, sum((importance > best_shadow)::INT) OVER so_far::BIGINT AS h
+    SELECT run_id, feature, trial, count(*) OVER so_far AS t,
+        sum((importance > best_shadow)::INT) OVER so_far::BIGINT AS h
     FROM lines JOIN best USING (run_id, trial) WHERE NOT is_shadow
     WINDOW so_far AS (PARTITION BY run_id, feature ORDER BY trial)),
 chances AS (
     SELECT *, [exp(lgamma(t + 1) - lgamma(k + 1) - lgamma(t - k + 1) - t * ln(2)) FOR k IN range(t + 1)] AS p
     FROM running),
 judged AS (
-    SELECT *, CASE WHEN list_sum(p[h + 1:]) < 0.05 / m THEN 'confirmed' WHEN list_sum(p[:h + 1]) < 0.05 / m THEN 'rejected'
+    SELECT *, CASE WHEN list_sum(p[h + 1:]) < 0.05 / m THEN 'confirmed'
+        WHEN list_sum(p[:h + 1]) < 0.05 / m THEN 'rejected'
         ELSE 'tentative' END AS status
     FROM features LEFT JOIN chances USING (run_id, feature))
 SELECT run_id, feature, status, if(status = 'tentative', NULL, trial) AS decided_at,

@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from featurewatch.functions.columns import columns
 from featurewatch.functions.periods import dated, period_column
 from featurewatch.functions.randomness import DEFAULT_SEED, derived_seed
-from featurewatch.functions.sample_size import (
-    DEFAULT_CONFIDENCE,
-    DEFAULT_MARGIN,
-    largest_sample_size,
-    sample_size,
-)
+from featurewatch.functions.sample_size import DEFAULT_CONFIDENCE, DEFAULT_MARGIN, largest_sample_size, sample_size
 from featurewatch.incremental.base import StoredResult
 from featurewatch.operators.ranking import top_k
 from featurewatch.sources.scratch import pin
@@ -55,7 +50,8 @@ class RunningSample(StoredResult):
         return drawn.select("period", *columns(self._keep), "population", "sample_size")
 
     def _merge(self, load: Load, rows: DataFrame) -> None:
-        members = dated(rows, self._date_col).select(period_column(rows, self._date_col, self._grain), *columns(self._keep))
+        period = period_column(rows, self._date_col, self._grain)
+        members = dated(rows, self._date_col).select(period, *columns(self._keep))
         populations = pin(members.groupBy("period").agg(F.count("*").alias("population")))
         touched = partitions_of(populations, F.col("period"))
         if self.store.has_table("reserve"):

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from featurewatch.functions.tree_shap import Ensemble, Leaf, Split
 from featurewatch.operators import attribution
-from featurewatch.operators.training import (
-    TrainingSet,
-    boosted_trees,
-    fit_trees,
-    random_forest,
-    train_ensemble,
-)
+from featurewatch.operators.training import TrainingSet, boosted_trees, fit_trees, random_forest, train_ensemble
 from featurewatch.plans import attribution as jobs
 from featurewatch.plans.inputs import LOAN_FEATURES, applications
 from featurewatch.sources import models
@@ -35,7 +29,13 @@ def leaf(value, n_train):
     return (None, None, None, None, None, value, n_train)
 
 
-NODES = [("x0", 0.5, True, 1, 2, None, 100), leaf(10.0, 60), ("x1", 0.5, False, 3, 4, None, 40), leaf(20.0, 30), leaf(60.0, 10)]
+NODES = [
+    ("x0", 0.5, True, 1, 2, None, 100),
+    leaf(10.0, 60),
+    ("x1", 0.5, False, 3, 4, None, 40),
+    leaf(20.0, 30),
+    leaf(60.0, 10),
+]
 
 
 def value_of(tree, row, known, position=0):
@@ -54,7 +54,11 @@ def shapley_by_enumeration(model, row):
     coalitions = [frozenset(some) for size in range(n + 1) for some in combinations(range(n), size)]
     worth = {known: sum(value_of(tree, row, known) for tree in model.trees) for known in coalitions}
     return [
-        sum((worth[known | {j}] - worth[known]) / (n * math.comb(n - 1, len(known))) for known in coalitions if j not in known)
+        sum(
+            (worth[known | {j}] - worth[known]) / (n * math.comb(n - 1, len(known)))
+            for known in coalitions
+            if j not in known
+        )
         for j in range(n)
     ]
 
@@ -97,7 +101,10 @@ def small_model(table):
 
 @pytest.fixture(scope="module")
 def corners(table):
-    return table("id int, x0 int, x1 double, unused double", [(1, 0, 0.0, 5.0), (2, None, 1.0, 5.0), (3, 1, 0.0, None), (4, 1, NAN, 5.0)])
+    return table(
+        "id int, x0 int, x1 double, unused double",
+        [(1, 0, 0.0, 5.0), (2, None, 1.0, 5.0), (3, 1, 0.0, None), (4, 1, NAN, 5.0)],
+    )
 
 
 def test_a_hand_worked_tree(small_model, corners):
@@ -184,7 +191,9 @@ def test_explanations_of_a_newly_trained_model_add_up(spark, data_dir):
     assert (per_row.trained == per_row.defaulted.notna()).all()
     trained = per_row[per_row.trained]
     assert trained.score.mean() == pytest.approx(trained.base_value.iloc[0], abs=1e-9)
-    singles = [area_under_roc(trained[name].dropna(), trained.defaulted[trained[name].notna()]) for name in LOAN_FEATURES]
+    singles = [
+        area_under_roc(trained[name].dropna(), trained.defaulted[trained[name].notna()]) for name in LOAN_FEATURES
+    ]
     assert area_under_roc(trained.score, trained.defaulted) >= max(max(singles), 1 - min(singles))
 
 
@@ -197,6 +206,8 @@ def test_sampled_importances_are_within_sampling_error(spark, data_dir):
         .agg(F.count("*"), F.avg(size), F.stddev_pop(size), F.max(size) - F.min(size))
     )
     estimates = rows(jobs.sampled_shap_importance(spark, data_dir))
-    for (*key, population, n, estimate), (*same_key, count, mean, deviation, span) in zip(estimates, rows(exact), strict=True):
+    for estimated, true in zip(estimates, rows(exact), strict=True):
+        *key, population, n, estimate = estimated
+        *same_key, count, mean, deviation, span = true
         assert (key, population) == (same_key, count)
         assert abs(estimate - mean) <= (0 if n == population else 5 * deviation / math.sqrt(n) + 5 * span / n) + 1e-9

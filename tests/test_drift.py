@@ -87,8 +87,8 @@ def test_the_index_is_the_sum_of_the_terms(accounts):
     report = monitor_drift(accounts, "ref_date", FEATURES, [JAN], SPLITS)
     index = report.index()
     assert rows(index, "period", "feature", "psi") == rows(psi_by_feature(report.terms()), "period", "feature", "psi")
-    segment = index.where("feature = 'segment'")
-    assert rows(segment, "period", "n_classes", "n_new", "n_vanished", "psi") == [(JAN, 3, 0, 0, 0), (FEB, 2, 1, 2, 16.3311)]
+    segment = index.where("feature = 'segment'").select("period", "n_classes", "n_new", "n_vanished", "psi")
+    assert rows(segment) == [(JAN, 3, 0, 0, 0), (FEB, 2, 1, 2, 16.3311)]
     assert set(rows(index.where(F.col("period") == JAN), "psi_unrounded")) == {(0.0,)}
 
 
@@ -100,7 +100,12 @@ def test_a_global_denominator_divides_by_all_dated_rows(accounts):
 def test_special_values_have_their_own_classes(table):
     df = table(
         "d date, x float, word string, flag boolean, code int",
-        [(JAN, NAN, "Null", True, 1), (JAN, INF, None, False, 1), (JAN, -INF, "a ", None, 2), (JAN, None, "A", True, 2)],
+        [
+            (JAN, NAN, "Null", True, 1),
+            (JAN, INF, None, False, 1),
+            (JAN, -INF, "a ", None, 2),
+            (JAN, None, "A", True, 2),
+        ],
     )
     counted = period_distribution(df, "d", df.columns[1:], rules=ClassRules(categorical=("code",)))
     assert rows(counted, "feature", "class_label", "n_rows") == [
@@ -187,7 +192,11 @@ def test_each_month_is_compared_with_the_latest_earlier_one(table):
 
 @pytest.mark.parametrize("features", [["x", "word"], ["word"]])
 def test_a_rolling_baseline_equals_one_monitor_per_month(table, features):
-    values = [(day, [NAN, None, INF][n] if n < 3 else n * day.month / 3, "ab"[n < day.month]) for day in (JAN, FEB, MAR, JUN) for n in range(25)]
+    values = [
+        (day, [NAN, None, INF][n] if n < 3 else n * day.month / 3, "ab"[n < day.month])
+        for day in (JAN, FEB, MAR, JUN)
+        for n in range(25)
+    ]
     df = table("d date, x double, word string", values)
     expected = []
     for month, window in {FEB: [JAN], MAR: [JAN, FEB]}.items():

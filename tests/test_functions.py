@@ -83,7 +83,12 @@ def test_verdicts_among_six_features(trials, hits, status):
 
 @pytest.mark.parametrize(
     ("grain", "start"),
-    [("day", date(2024, 12, 31)), ("month", date(2024, 12, 1)), ("quarter", date(2024, 10, 1)), ("year", date(2024, 1, 1))],
+    [
+        ("day", date(2024, 12, 31)),
+        ("month", date(2024, 12, 1)),
+        ("quarter", date(2024, 10, 1)),
+        ("year", date(2024, 1, 1)),
+    ],
 )
 def test_periods_of_dates_timestamps_and_text(table, grain, start):
     moments = [datetime(2024, 12, 31, 23, 59), datetime(2025, 1, 1), datetime(2023, 12, 31)]

@@ -27,7 +27,19 @@ RICH = """{"data": 1, "data": {
     "e": {"stats": {"hp": 5}, "stats": true, "info": {"speed": false, "hp": {"hp": 1, "hp": 2}}}}}"""
 ODD_BODIES = [
     *[RICH, RICH[:-1], RICH + "}", RICH + " x", f"[{RICH}]", f"\n {RICH}\t", f"{RICH},{RICH}", RICH + "]"],
-    *[None, "", " ", "null", "7", '"text"', "{}", '{"data": {}}', '{"data": []}', '{"data": "{}"}', '{"Data": {"a": 1}}'],
+    *[
+        None,
+        "",
+        " ",
+        "null",
+        "7",
+        '"text"',
+        "{}",
+        '{"data": {}}',
+        '{"data": []}',
+        '{"data": "{}"}',
+        '{"Data": {"a": 1}}',
+    ],
     *["{'data': {}}", '{"data": {"a": NaN}}', '{"data": {"a": 01}}', '{"data": {"a": 1,}}', '{"data": {"a": "\t"}}'],
 ]
 
@@ -63,7 +75,7 @@ def bodies():
         text = RICH
         for _ in range(dice.randint(1, 2)):
             at = dice.randrange(len(text))
-            text = text[:at] + dice.choice(['', *'{}[]",:\\ 0-.ex']) + text[at + dice.randint(0, 1) :]
+            text = text[:at] + dice.choice(["", *'{}[]",:\\ 0-.ex']) + text[at + dice.randint(0, 1) :]
         corrupted.append(text)
     return dict(enumerate(ODD_BODIES + corrupted))
 

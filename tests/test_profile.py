@@ -7,12 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from featurewatch.operators.profile import (
-    approximate_monthly_mode,
-    monthly_null_rate,
-    monthly_profile,
-    profile_columns,
-)
+from featurewatch.operators.profile import approximate_monthly_mode, monthly_null_rate, monthly_profile, profile_columns
 from featurewatch.plans import profiling as jobs
 from tests.support import INF, NAN, query, rows
 
@@ -27,8 +22,8 @@ def scores(table):
 
 
 def test_the_profile_is_sorted_and_keeps_all_null_features(scores):
-    profile = monthly_profile(scores, "ref_date", ["id"]).select("period", "feature", "mode_value", "mode_share", "null_pct")
-    assert profile.collect() == [
+    profile = monthly_profile(scores, "ref_date", ["id"])
+    assert profile.select("period", "feature", "mode_value", "mode_share", "null_pct").collect() == [
         ("202401", "city", "X", 0.5, 25),
         ("202401", "score", "10", 0.5, 0),
         ("202402", "city", "Z", 0.5, 0),

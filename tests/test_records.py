@@ -36,7 +36,8 @@ def test_the_later_struct_wins_a_clash_even_with_a_null(table):
 
 
 def test_a_label_is_null_if_a_part_is(heroes):
-    assert rows(records.with_label(heroes, ["name", "title"]), "full_name") == [("Alder, the Bold",), ("Birch, ",), (None,)]
+    labelled = records.with_label(heroes, ["name", "title"])
+    assert rows(labelled, "full_name") == [("Alder, the Bold",), ("Birch, ",), (None,)]
 
 
 def test_every_level_starts_from_the_base(heroes):
@@ -45,7 +46,8 @@ def test_every_level_starts_from_the_base(heroes):
 
 
 def test_rankings_change_with_the_level(heroes):
-    assert rows(records.places_by_level(heroes, GROWTH, [0, 10, 18], "key")) == [("a", 1, 2, 3), ("b", 2, 1, 2), ("c", 3, 3, 1)]
+    places = records.places_by_level(heroes, GROWTH, [0, 10, 18], "key")
+    assert rows(places) == [("a", 1, 2, 3), ("b", 2, 1, 2), ("c", 3, 3, 1)]
     winners = records.projected_top_k(heroes, GROWTH, [0, 10, 18], "key", k=1)
     assert rows(winners, "level", "key") == [(0, "a"), (10, "b"), (18, "c")]
 

@@ -97,7 +97,8 @@ def test_each_request_draws_its_own_sample(table, people, monkeypatch):
 
     drawn = grouped(rows(outcome.members, "id", "member"))
     sizes = {1: needed(20_000), 2: needed(20_000), 3: 20_000, 4: needed(10, 90, 30), 5: 1}
-    assert {id_: (len(members), len(set(members))) for id_, members in drawn.items()} == {k: (n, n) for k, n in sizes.items()}
+    assert {id_: len(members) for id_, members in drawn.items()} == sizes
+    assert {id_: len(set(members)) for id_, members in drawn.items()} == sizes
     assert len(set(drawn[1]) & set(drawn[2])) < 30
     assert rows(outcome.refused) == [(6, "no_members"), (7, "no_members"), (8, "bad_confidence"), (9, "bad_margin")]
     assert rows(draw_requested_samples(requests, frame.repartition(3), **names).members) == rows(outcome.members)
@@ -116,15 +117,16 @@ def test_over_many_requests_all_members_are_drawn_equally_often(table):
 def test_branch_samples(spark, data_dir):
     members = grouped(query(data_dir, "SELECT DISTINCT branch_id, snapshot_id FROM account_snapshots ORDER BY 2"))
     drawn = grouped(rows(jobs.sized_sample(spark, data_dir), "branch_id", "snapshot_id"))
-    assert {branch: len(set(ids)) for branch, ids in drawn.items()} == {b: needed(len(ids)) for b, ids in members.items()}
+    sizes = {branch: needed(len(ids)) for branch, ids in members.items()}
+    assert {branch: len(set(ids)) for branch, ids in drawn.items()} == sizes
     places = {branch: positions(ids, members[branch]) for branch, ids in drawn.items()}
     assert is_centred([place for some in places.values() for place in some])
     assert is_centred(max(places.values(), key=len))
 
 
 def test_holders_to_contact(spark, data_dir):
-    listed = "SELECT DISTINCT branch_id, holder_id FROM account_snapshots WHERE branch_id + holder_id NOTNULL ORDER BY 2"
-    members = grouped(query(data_dir, listed))
+    listed = "SELECT DISTINCT branch_id, holder_id FROM account_snapshots WHERE branch_id + holder_id NOTNULL"
+    members = grouped(sorted(query(data_dir, listed)))
     drawn = grouped(rows(jobs.survey_samples(spark, data_dir), "survey_id", "holder_id"))
     asked = "SELECT survey_id, branch_id, coalesce(confidence, 95), coalesce(margin, 5) FROM survey_requests"
     for request, branch, confidence, margin in query(data_dir, asked):
@@ -137,7 +139,10 @@ def test_holders_to_contact(spark, data_dir):
 
 def test_sampled_shares_are_within_the_margin(spark, data_dir):
     exact = common_sql.shares(common_sql.policy_counts(common_sql.MONTHS), ["period"])
-    truth = {tuple(key): share for *key, share in query(data_dir, f"SELECT period, feature, class_label, exact_share FROM ({exact})")}
+    truth = {
+        tuple(key): share
+        for *key, share in query(data_dir, f"SELECT period, feature, class_label, exact_share FROM ({exact})")
+    }
     estimates = jobs.sampled_distribution(spark, data_dir).collect()
     shares = {row[:3]: row.estimated_share for row in estimates}
     errors = [abs(shares.pop(key, 0) - share) for key, share in truth.items()]

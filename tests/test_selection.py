@@ -12,12 +12,7 @@ from featurewatch.functions.binomial import verdict
 from featurewatch.incremental.selection import StoredSelection
 from featurewatch.operators import selection, shadows, trial_logs
 from featurewatch.operators.boruta import Boruta
-from featurewatch.operators.training import (
-    TrainingSet,
-    forest_importance,
-    impurity_importances,
-    random_forest,
-)
+from featurewatch.operators.training import TrainingSet, forest_importance, impurity_importances, random_forest
 from tests.support import INF, NAN, assert_rows, rows
 
 LOG = "run_id bigint, trial int, feature string, is_shadow boolean, importance double"
@@ -49,7 +44,8 @@ def scripted(learner, matrix, seed):
 def test_shadows_keep_the_values_and_lose_every_tie(spark, monkeypatch):
     monkeypatch.setattr(shadows, "MIN_BLOCK_ROWS", 500)
     odd = F.array(F.lit(None), F.lit(NAN), F.lit(INF))
-    df = spark.range(6000).select("id", F.col("id").alias("a"), F.when(F.col("id") < 9, F.get(odd, (F.col("id") % 3).cast("int"))).otherwise(F.col("id")).alias("b"))
+    dirty = F.when(F.col("id") < 9, F.get(odd, (F.col("id") % 3).cast("int"))).otherwise(F.col("id"))
+    df = spark.range(6000).withColumns({"a": F.col("id"), "b": dirty})
     long = shadows.shadow_features(df, ["a", "b"], "id")
     assert_rows(long.select("feature", "shadow_value"), rows(long, "feature", "feature_value"))
     wide = long.toPandas().pivot(index="id", columns="feature", values="shadow_value").reset_index()
@@ -98,7 +94,10 @@ def test_equal_importances_have_a_z_score_of_zero(table):
 
 
 def test_rows_that_cannot_train_are_set_aside(table):
-    df = table("x double, y double", [(1.0, 0.0), (2.0, -0.0), (3.0, 1.0), (NAN, 1.0), (INF, 1.0), (None, 0.0), (4.0, None), (5.0, NAN)])
+    df = table(
+        "x double, y double",
+        [(1.0, 0.0), (2.0, -0.0), (3.0, 1.0), (NAN, 1.0), (INF, 1.0), (None, 0.0), (4.0, None), (5.0, NAN)],
+    )
     strict = TrainingSet.prepare(df, "y")
     assert (strict.n_rows, strict.n_set_aside, strict.set_aside.count(), strict.classes) == (3, 5, 5, ("0.0", "1.0"))
     assert rows(strict.matrix(["x"])) == [(0, 1), (0, 2), (1, 3)]
@@ -118,7 +117,8 @@ def test_unsuitable_inputs_are_refused(planted, training):
 
 def test_a_forest_ranks_signal_first_whatever_the_row_order(planted):
     def ranking(df):
-        return rows(forest_importance(TrainingSet.prepare(df, "grade", FEATURES, id_col="id"), num_trees=20), "place", "feature", "importance")
+        graded = TrainingSet.prepare(df, "grade", FEATURES, id_col="id")
+        return rows(forest_importance(graded, num_trees=20), "place", "feature", "importance")
 
     ranked = ranking(planted)
     assert [name for _, name, _ in ranked] == ["price", "urgent", "noise", "constant"]
@@ -158,7 +158,9 @@ def test_working_ahead_changes_nothing_and_rejected_features_leave_at_once(train
     assert outcome.trials == one_by_one.trials
     assert len(outcome.trials) == max(standing.trials for standing in outcome.standings.values())
     for trial in outcome.trials:
-        in_play = [name for name, at in outcome.standings.items() if at.status != "rejected" or at.trials >= trial.number]
+        in_play = [
+            name for name, at in outcome.standings.items() if at.status != "rejected" or at.trials >= trial.number
+        ]
         assert list(trial.importances) == in_play and len(trial.shadow_importances) == 5
 
 
@@ -172,18 +174,22 @@ def test_with_nothing_to_learn_every_feature_is_rejected(planted):
 
 def test_each_group_selects_on_its_own_rows(planted):
     group = F.when(F.col("id") < 700, "by price").when(F.col("id") < 1400, "by noise").when(F.col("id") < 1450, "alike")
-    label = F.when(group == "by price", F.col("price") > 50).when(group == "by noise", F.col("noise") > 0.5).otherwise(True)
-    df = planted.withColumns({"g": group, "y": label})
+    label = F.when(group == "by price", F.col("price") > 50).when(group == "by noise", F.col("noise") > 0.5)
+    df = planted.withColumns({"g": group, "y": label.otherwise(True)})
     boruta = Boruta(random_forest(10), max_trials=6)
     found = selection.boruta_by_group(df, "g", "y", ["price", "constant"], id_col="id", boruta=boruta)
-    price = {g: (status, n_rows) for g, status, n_rows in rows(found.where("feature = 'price'"), "g", "status", "n_rows")}
+    price = {
+        g: (status, n_rows) for g, status, n_rows in rows(found.where("feature = 'price'"), "g", "status", "n_rows")
+    }
     assert price.pop("by noise")[0] != "confirmed"
     assert price == {"by price": ("confirmed", 700), "alike": ("skipped", 50)}
 
 
 def test_screening_comes_before_selection(planted):
     later = F.col("id") >= 750
-    df = planted.withColumns({"sparse": F.when(F.col("id") % 3 == 0, F.col("price")), "shifted": F.col("price") + later.cast("int") * 50})
+    df = planted.withColumns(
+        {"sparse": F.when(F.col("id") % 3 == 0, F.col("price")), "shifted": F.col("price") + later.cast("int") * 50}
+    )
     features, boruta = ["sparse", "constant", "shifted", "price"], Boruta(random_forest(10))
     outcome = selection.screened_selection(df, "target", features, ~later, later, id_col="id", boruta=boruta)
     assert rows(outcome.report(), "feature", "screen", "status", "n_rows") == [
@@ -211,6 +217,7 @@ def test_a_failed_selection_continues_without_refitting_and_ends_like_an_unbroke
     resumed = stored.run()
     assert not finished & set(seeds[attempts:])
     assert resumed.trials == Boruta(random_forest(5), max_trials=9).select(training).trials
-    assert set(rows(stored.history(), "trial", "run_no")) == {(t.number, 1 if t.number <= 3 else 2) for t in resumed.trials}
+    runs = {(trial.number, 1 if trial.number <= 3 else 2) for trial in resumed.trials}
+    assert set(rows(stored.history(), "trial", "run_no")) == runs
     with pytest.raises(ValueError, match="other settings"):
         StoredSelection(training, Boruta(random_forest(6), flaky), str(tmp_path))

@@ -62,7 +62,8 @@ def test_a_batch_that_fails_counts_once_after_the_restart(events, open_distribut
 
 def test_the_running_sample_is_correctly_sized_and_fair_after_every_batch(spark, tmp_path):
     sample = RunningSample(spark, str(tmp_path), "d", ["batch"])
-    for batch, (n_rows, population, size) in enumerate([(10, 10, 10), (90, 100, 80), (900, 1000, 278), (9000, 10_000, 370)]):
+    growth = [(10, 10, 10), (90, 100, 80), (900, 1000, 278), (9000, 10_000, 370)]
+    for batch, (n_rows, population, size) in enumerate(growth):
         copies = spark.range(n_rows).select(F.lit(JAN).alias("d"), F.lit(batch).alias("batch"))
         sample.merge(copies, str(batch))
         assert Counter(rows(sample.read(), "population", "sample_size")) == {(population, size): size}
@@ -71,7 +72,9 @@ def test_the_running_sample_is_correctly_sized_and_fair_after_every_batch(spark,
 
 def test_a_late_line_overturns_a_decision_and_leaves_other_runs_alone(spark, table, tmp_path):
     schema = "run_id bigint, trial int, feature string, is_shadow boolean, importance double"
-    lines = [(run, trial, name, name == "s", float(name == "x")) for run in (1, 2) for trial in range(1, 6) for name in "xs"]
+    lines = [
+        (run, trial, name, name == "s", float(name == "x")) for run in (1, 2) for trial in range(1, 6) for name in "xs"
+    ]
     runs = RunStatuses(spark, str(tmp_path), n_buckets=1)
     runs.merge(table(schema, lines), "first")
     assert rows(runs.read()) == [(1, 5, 5, 1, 0, 0), (2, 5, 5, 1, 0, 0)]
