@@ -27,7 +27,6 @@ class StoredSelection:
             "features": training.features,
             "classes": training.classes,
             "n_rows": training.n_rows,
-            "learner": type(boruta.learner).__name__,
             "parameters": {p.name: v for p, v in boruta.learner.extractParamMap().items() if p.name != "seed"},
             "measure": boruta.measure.__name__,
             "alpha": boruta.alpha,
