@@ -31,7 +31,7 @@ class RunStatuses(StoredResult):
     def _merge(self, load: Load, rows: DataFrame) -> None:
         lines = load.append("lines", rows.select(*LOG_COLUMNS))
         if self.store.has_table("lines"):
-            lines = lines.unionByName(history_of(self.store.read("lines"), lines, "run_id"))
+            lines = lines.unionByName(pin(history_of(self.store.read("lines"), lines, "run_id")))
         runs = pin(run_status(lines, self._alpha))
         if self.store.has_table("runs"):
             neighbours = self.store.read("runs", partitions_of(runs, self._bucket))
