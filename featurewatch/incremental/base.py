@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import column
-from featurewatch.operators.joins import hint_if_small, join_groups
+from featurewatch.operators.joins import broadcast_if_small, fits_broadcast, join_groups
 from featurewatch.sources.scratch import pin
 from featurewatch.sources.store import Load, TableStore
 
@@ -39,13 +39,17 @@ class StoredResult(ABC):
 def history_of(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a long ``history`` that has the non-null keys of a load.
 
-    The range of the keys lets Parquet skip old files. The keys of a small load are broadcast, so the
-    history is filtered where it lies instead of being shuffled.
+    The range of the keys lets Parquet skip old files, and broadcasting them filters the history where it
+    lies. A load with too many keys for that is first cut down to those that occur in the history, which
+    are usually few, by a join of the key columns alone.
     """
     keys = pin(rows.select(column(key)).distinct())
     lowest, highest = keys.agg(F.min(column(key)), F.max(column(key))).first()
     in_range = history.where(column(key).between(F.lit(lowest), F.lit(highest)))
-    return join_groups(in_range, hint_if_small(keys), [key], "semi")
+    if fits_broadcast(keys):
+        return join_groups(in_range, F.broadcast(keys), [key], "semi")
+    known_keys = join_groups(keys, in_range.select(column(key)).hint("merge"), [key], "semi")
+    return join_groups(in_range, broadcast_if_small(known_keys), [key], "semi")
 
 
 def not_in_history(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:

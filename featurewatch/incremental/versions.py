@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import column
 from featurewatch.incremental.base import history_of
+from featurewatch.operators.joins import broadcast_if_small, join_groups
 from featurewatch.operators.ranking import first_per_key
-from featurewatch.sources.scratch import pin
 from featurewatch.sources.store import Load
 
 VERSIONS = "versions"
@@ -18,7 +18,10 @@ VERSIONS = "versions"
 
 @dataclass(frozen=True)
 class Versioning:
-    """Says that rows are versions of records, and that only each record's latest version counts."""
+    """Says that rows are versions of records, and that only each record's latest version counts.
+
+    Neither column may be null.
+    """
 
     id_col: str
     version_col: str
@@ -29,16 +32,15 @@ class Versioning:
         Winners are appended to the store, where later loads find them. A version that is no newer than
         the stored one changes nothing, so loads may overlap and come in any order.
         """
-        newest_first = column(self.version_col).desc()
-        incoming = first_per_key(rows, [self.id_col], [newest_first])
+        record, version = [self.id_col], column(self.version_col)
+        incoming = first_per_key(rows, record, [version.desc()])
         if not load.store.has_table(VERSIONS):
             return load.append(VERSIONS, incoming).withColumn("_weight", F.lit(1))
 
-        stored = history_of(load.store.read(VERSIONS), rows, self.id_col)
-        both = incoming.withColumn("_weight", F.lit(1)).unionByName(stored.withColumn("_weight", F.lit(-1)))
-        # A record has at most one row per load here. Among equal versions the stored one comes first.
-        record = Window.partitionBy(column(self.id_col)).orderBy(newest_first, "_weight")
-        is_change = (F.first("_weight").over(record) == 1) & (F.row_number().over(record) <= 2)
-        changes = pin(both.withColumn("_is_change", is_change).where("_is_change").drop("_is_change"))
-        load.append(VERSIONS, changes.where(F.col("_weight") == 1).drop("_weight"))
-        return changes
+        history = history_of(load.store.read(VERSIONS), rows, self.id_col)
+        current = broadcast_if_small(first_per_key(history, record, [version.desc()]))
+        to_beat = current.select(column(self.id_col), version.alias("_to_beat"))
+        is_newer = F.col("_to_beat").isNull() | (version > F.col("_to_beat"))
+        winners = load.append(VERSIONS, join_groups(incoming, to_beat, record, "left").where(is_newer).drop("_to_beat"))
+        replaced = join_groups(winners.select(column(self.id_col)), current, record)
+        return winners.withColumn("_weight", F.lit(1)).unionByName(replaced.withColumn("_weight", F.lit(-1)))

@@ -31,12 +31,18 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and mark it for broadcast if its measured size allows.
 
     Adaptive execution alone would find out only after shuffling the large side of the join. Beyond
-    the limit the join is a shuffle join, whose hot keys adaptive execution splits.
+    the limit the join is a sort-merge join, whatever Spark estimates, and adaptive execution splits
+    its hot keys.
     """
     return hint_if_small(pin(df))
 
 
 def hint_if_small(pinned: DataFrame) -> DataFrame:
     """:func:`broadcast_if_small` for a table that is cheap to read again."""
+    return F.broadcast(pinned) if fits_broadcast(pinned) else pinned.hint("merge")
+
+
+def fits_broadcast(pinned: DataFrame) -> bool:
+    """Whether a table's measured size allows sending it to every executor."""
     size = pinned.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(pinned) if size <= MAX_BROADCAST_BYTES else pinned
+    return size <= MAX_BROADCAST_BYTES

@@ -76,14 +76,14 @@ def sized_sample(
     require_columns(df, [*by, *id_cols])
     if not by:
         whole = df.withColumn("_everyone", F.lit(True))
-        return sized_sample(whole, ["_everyone"], id_cols, confidence=confidence, margin=margin, seed=seed).drop(
-            "_everyone"
-        )
+        drawn = sized_sample(whole, ["_everyone"], id_cols, confidence=confidence, margin=margin, seed=seed)
+        return drawn.drop("_everyone")
+
     keys = columns(by)
     bands_per_doubling = min(math.ceil(largest_sample_size(confidence, margin) / MAX_RANKED_ROWS), 2**16)
-    members = df.withColumn("_ticket", ticket(seed, *keys, *columns(id_cols))).withColumn(
-        "_band", F.floor(F.log2(F.col("_ticket") + 1.0) * bands_per_doubling)
-    )
+    # Declared non-null, or the optimizer would hash every row once more just to test that.
+    band = F.coalesce(F.floor(F.log2(F.col("_ticket") + 1.0) * bands_per_doubling), F.lit(0))
+    members = df.withColumn("_ticket", ticket(seed, *keys, *columns(id_cols))).withColumn("_band", band)
 
     group = Window.partitionBy(*keys)
     last_bands = (

@@ -49,7 +49,7 @@ def trained_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees on the labelled applications, then score and explain all of them."""
     rows = applications(spark, data_dir)
     labelled = TrainingSet.prepare(rows, "defaulted", LOAN_FEATURES, id_col=ID, allow_missing=True)
-    model = train_ensemble(labelled, boosted_trees(num_trees=20, max_depth=4))
+    model = train_ensemble(labelled, boosted_trees(num_trees=20))
     flagged = spread(rows).withColumn("trained", F.col("defaulted").isNotNull())
     explained = attribution.shap_values(flagged, model, [ID, "trained"])
     return explained.select(ID, "feature", "trained", "shap", "base_value", "score")

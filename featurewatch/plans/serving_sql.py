@@ -10,7 +10,7 @@ SERVING_INGEST = f"""
 WITH earliest AS (
     SELECT request_id, if(json_valid(payload), payload, NULL) AS message FROM scoring_requests
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at) = 1),
-judged AS (
+classified AS (
     SELECT request_id, {sql.json_value("message", "applied_on", "VARCHAR")} AS day_text,
         if(regexp_full_match(day_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'),
             TRY_CAST(day_text AS DATE), NULL) AS real_day,
@@ -20,7 +20,7 @@ judged AS (
     FROM earliest)
 SELECT request_id, status, if(status = 'ok', real_day, NULL) AS applied_on,
     {sql.json_value("accepted", "product", "VARCHAR")} AS product, {_FEATURES}
-FROM judged"""
+FROM classified"""
 
 _ACCEPTED = f"SELECT *, applied_on AS period FROM ({SERVING_INGEST}) WHERE status = 'ok'"
 

@@ -16,14 +16,14 @@ running AS (
 chances AS (
     SELECT *, [exp(lgamma(t + 1) - lgamma(k + 1) - lgamma(t - k + 1) - t * ln(2)) FOR k IN range(t + 1)] AS p
     FROM running),
-judged AS (
+tested AS (
     SELECT *, CASE WHEN list_sum(p[h + 1:]) < 0.05 / m THEN 'confirmed'
         WHEN list_sum(p[:h + 1]) < 0.05 / m THEN 'rejected'
         ELSE 'tentative' END AS status
     FROM features LEFT JOIN chances USING (run_id, feature))
 SELECT run_id, feature, status, if(status = 'tentative', NULL, trial) AS decided_at,
     coalesce(t, 0)::INT AS trials, coalesce(h, 0)::INT AS hits
-FROM judged QUALIFY row_number() OVER (PARTITION BY run_id, feature ORDER BY decided_at NULLS LAST, trial DESC) = 1"""
+FROM tested QUALIFY row_number() OVER (PARTITION BY run_id, feature ORDER BY decided_at NULLS LAST, trial DESC) = 1"""
 
 BORUTA_PROGRESS = f"""
 SELECT run_id, trial, count(*) FILTER (status = 'confirmed' AND decided_at <= trial)::INT AS n_confirmed,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import threading
@@ -20,13 +21,15 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a single-machine session may fall back on a temporary folder: on a cluster, other machines
     could not read it and it would vanish with its host.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        in_use = context.getCheckpointDir()
+        if named and not (in_use and _is_child(in_use, named)):
+            context.setCheckpointDir(named)
+        elif not in_use:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="featurewatch-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="featurewatch-"))
         return context.getCheckpointDir()
 
 
@@ -39,3 +42,8 @@ def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, now, into a reliable checkpoint that survives the loss of executors."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _is_child(address: str, folder: str) -> bool:
+    """Spark reports its own subfolder by full address, whereas the setting may lack the scheme."""
+    return posixpath.dirname(posixpath.normpath(address)).endswith(posixpath.normpath(folder))

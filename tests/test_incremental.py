@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from featurewatch.incremental import baselines
 from featurewatch.incremental.backfill import DriftBackfill
+from featurewatch.incremental.base import history_of, not_in_history
 from featurewatch.incremental.catalogs import CurrentEntries, StoredEntries
 from featurewatch.incremental.quantiles import CumulativeDeciles
 from featurewatch.incremental.requests import StoredRequests
 from featurewatch.incremental.summaries import StoredDistribution, StoredProfile
 from featurewatch.incremental.versions import Versioning
+from featurewatch.operators import joins
 from featurewatch.operators.catalog_entries import EntryLayout
 from featurewatch.operators.classes import ClassScheme
 from featurewatch.operators.drift import monitor_drift
@@ -70,6 +72,14 @@ def test_corrections_leave_their_old_month_and_class(spark, table, tmp_path, loa
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100, 2**20], ids=["shuffled", "known keys", "all keys"])
+def test_history_lookups_agree_whatever_can_be_broadcast(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
+    history, load = spark.range(100).union(spark.range(99, 100)), spark.range(98, 200)
+    assert rows(history_of(history, load, "id")) == [(98,), (99,), (99,)]
+    assert rows(not_in_history(load, history, "id")) == rows(spark.range(100, 200))
+
+
 def test_a_load_rewrites_only_its_months_and_applies_once(spark, table, tmp_path):
     def open_store():
         return StoredDistribution(spark, str(tmp_path), ClassScheme(table(VERSIONS, []), ["word"]), "d")

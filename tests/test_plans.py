@@ -3,6 +3,7 @@
 import pytest
 
 from featurewatch.operators import joins
+from featurewatch.operators.sampling import sized_sample
 from featurewatch.plans import attribution, binning, catalogs, drift, profiling, records, serving
 from tests.support import count_nodes, final_plan
 
@@ -53,3 +54,12 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, many_tasks, monkeypatc
     for n_rows, expected in [(10, 1), (1000, 0)]:
         joined = joins.join_groups(spark.range(5000), joins.broadcast_if_small(spark.range(n_rows)), ["id"])
         assert count_nodes(final_plan(joined), "BroadcastHashJoin") == expected
+
+
+def test_beyond_the_broadcast_limit_a_hot_group_is_split_over_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    members = spark.range(40_000, numPartitions=8).selectExpr("if(id % 10 = 0, id % 100, NULL) AS g", "id")
+    assert "skew=true" in final_plan(sized_sample(members, ["g"], ["id"]))

@@ -85,6 +85,17 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert Path(first.removeprefix("file:")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+@pytest.mark.parametrize(
+    ("in_use", "changes"),
+    [(None, ["/shared/"]), ("hdfs://name/other/1", ["/shared/"]), ("hdfs://name/shared/1", [])],
+)
+def test_the_sessions_setting_decides_the_checkpoint_folder(in_use, changes):
+    calls = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: in_use, setCheckpointDir=calls.append)
+    checkpoint_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared/"}))
+    assert calls == changes
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
