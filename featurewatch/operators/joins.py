@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featurewatch.functions.columns import quoted
 from featurewatch.sources.scratch import pin
 
-# Measured as JSON text, which is larger than Spark's row format for the tables broadcast here.
+# Measured as JSON text, which works for any schema and, unlike a row count, sees long keys and arrays.
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 

@@ -11,10 +11,11 @@ from featurewatch.functions import bins
 from featurewatch.functions.periods import dated, period_column
 from featurewatch.operators.binning import DECILES, Splits, numeric_values, splits_from_quantiles
 from featurewatch.operators.classes import DEFAULT_RULES, ClassRules, ClassScheme, pool_counts
-from featurewatch.operators.joins import broadcast_if_small, join_groups
+from featurewatch.operators.joins import join_groups
 from featurewatch.operators.psi import stability_index
 from featurewatch.operators.quantiles import exact_quantiles
 from featurewatch.sources.scratch import pin
+from featurewatch.sources.tables import small_table
 
 
 def period_over_period_drift(
@@ -64,26 +65,17 @@ def rolling_baseline_drift(
         raise ValueError(f"months must be at least 1, not {months}")
     numeric = rules.numeric_features(df, features)
     rows = dated(df, date_col).withColumn("_month", period_column(df, date_col, "month"))
-    sizes = pin(rows.groupBy("_month").count())
-    windows = _baseline_windows(sizes, months)
-    largest_window = windows.groupBy("period").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0]
-    pools = broadcast_if_small(windows.drop("count"))
-
+    windows, largest_window = _baseline_windows(rows, months)
     values = numeric_values(rows, numeric, "_month")
-    quantiles = exact_quantiles(values, ["period", "feature_no"], n_bins, largest_window or 0, pools)
+    quantiles = exact_quantiles(values, ["period", "feature_no"], n_bins, largest_window, windows)
     splits = pin(splits_from_quantiles(quantiles, numeric, ["period"]))
     cuts = splits.select("period", "feature", bins.cuts_of(F.col("splits")).alias("_cuts"))
 
-    members = pools.union(pools.select(F.col("period").alias("_month"), "period").distinct())
-    fine_splits = (
-        join_groups(splits, members, ["period"])
-        .groupBy("_month", "feature")
-        .agg(F.flatten(F.collect_list("splits")).alias("splits"))
-    )
-    scheme = ClassScheme(rows, features, fine_splits, by=["_month"], rules=rules)
-    fine = join_groups(scheme.count(rows, F.col("_month")), scheme.splits(), [*scheme.split_keys, "feature"], "left")
-    compared = join_groups(join_groups(fine, members, ["_month"]), cuts, ["period", "feature"], "left")
-    counts = pin(pool_counts(_coarsen(compared, n_bins), ["period", "_is_baseline"]))
+    # A comparison takes the months of its window, and its own month.
+    comparisons = windows.union(windows.select(F.col("period").alias("_month"), "period").distinct())
+    fine_counts = _count_in_fine_bins(rows, features, join_groups(splits, comparisons, ["period"]), rules)
+    per_comparison = join_groups(join_groups(fine_counts, comparisons, ["_month"]), cuts, ["period", "feature"], "left")
+    counts = pin(pool_counts(_coarsen(per_comparison, n_bins), ["period", "_is_baseline"]))
 
     actual, baseline = (counts.where(F.col("_is_baseline") == side).drop("_is_baseline") for side in (False, True))
     return join_groups(stability_index(actual, baseline), cuts, ["period", "feature"], "left").select(
@@ -91,22 +83,35 @@ def rolling_baseline_drift(
     )
 
 
-def _baseline_windows(sizes: DataFrame, months: int) -> DataFrame:
-    """Pair each month with the later months, among those with rows, whose baseline includes it."""
-    later = sizes.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(months)))).select(
-        "_month", F.add_months("_month", "_ahead").alias("period"), "count"
-    )
-    return join_groups(later, sizes.select(F.col("_month").alias("period")), ["period"], "semi")
+def _baseline_windows(rows: DataFrame, months: int) -> tuple[DataFrame, int]:
+    """Pairs of a ``_month`` and a ``period`` whose baseline includes it, and the rows of the largest baseline.
+
+    Only one count per calendar month is fetched.
+    """
+    sizes = dict(rows.groupBy("_month").count().collect())
+    by_number = {month.year * 12 + month.month: month for month in sizes}
+    windows = {
+        period: [by_number[earlier] for earlier in range(number - months, number) if earlier in by_number]
+        for number, period in by_number.items()
+    }
+    pairs = [(month, period) for period, window in windows.items() for month in window]
+    largest = max((sum(sizes[month] for month in window) for window in windows.values()), default=0)
+    return small_table(rows.sparkSession, pairs, "_month date NOT NULL, period date NOT NULL"), largest
+
+
+def _count_in_fine_bins(rows: DataFrame, features: Sequence[str], splits: DataFrame, rules: ClassRules) -> DataFrame:
+    """Each month's counts between all the cuts of all its comparisons, with those ``splits`` attached."""
+    merged = splits.groupBy("_month", "feature").agg(F.flatten(F.collect_list("splits")).alias("splits"))
+    scheme = ClassScheme(rows, features, merged, by=["_month"], rules=rules)
+    return join_groups(scheme.count(rows, F.col("_month")), scheme.splits(), [*scheme.split_keys, "feature"], "left")
 
 
 def _coarsen(fine_counts: DataFrame, n_bins: int) -> DataFrame:
     """Move each fine bin to the comparison's bin that holds its lower bound. Other classes stay."""
-    cuts = F.col("_cuts")
     is_interval = F.col("bin") < F.size("splits") - 1
-    lower_bound = F.when(is_interval, F.get("splits", "bin"))
     return (
-        fine_counts.withColumn("_lower", lower_bound)
-        .withColumn("bin", bins.bin_index(F.col("_lower"), cuts, n_bins - 1))
-        .withColumn("class_label", F.coalesce(bins.bin_label(F.col("bin"), cuts), "class_label"))
+        fine_counts.withColumn("_lower", F.when(is_interval, F.get("splits", "bin")))
+        .withColumn("bin", bins.bin_index(F.col("_lower"), F.col("_cuts"), n_bins - 1))
+        .withColumn("class_label", F.coalesce(F.col("bin").cast("string"), "class_label"))
         .withColumn("_is_baseline", F.col("_month") != F.col("period"))
     )
