@@ -11,12 +11,12 @@ from featurewatch.incremental.quantiles import CumulativeDeciles
 from featurewatch.operators import binning
 from featurewatch.plans.inputs import ACCOUNT_AMOUNTS, ACCOUNT_FEATURES, policy_splits, snapshots
 from featurewatch.sources.scratch import scratch_folder
-from featurewatch.sources.tables import read_table, spread
+from featurewatch.sources.tables import read_table
 
 
 def quantile_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decile boundaries of every numeric account feature, within 1% of rank."""
-    return binning.split_points(binning.quantile_splits(spread(snapshots(spark, data_dir)), ACCOUNT_FEATURES))
+    return binning.split_points(binning.quantile_splits(snapshots(spark, data_dir), ACCOUNT_FEATURES))
 
 
 def quantile_splits_exact(spark: SparkSession, data_dir: str) -> DataFrame:

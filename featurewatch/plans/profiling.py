@@ -19,14 +19,14 @@ from featurewatch.plans.inputs import (
     snapshots,
 )
 from featurewatch.sources.scratch import scratch_folder
-from featurewatch.sources.tables import read_table, spread
+from featurewatch.sources.tables import read_table
 
 PROFILE_COLUMNS = ("mode_value", "mode_share", "null_pct")
 
 
 def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common value, its share and the null rate of every account column, by month."""
-    profiled = profile.monthly_profile(spread(snapshots(spark, data_dir)), "ref_date", ACCOUNT_IDENTIFIERS)
+    profiled = profile.monthly_profile(snapshots(spark, data_dir), "ref_date", ACCOUNT_IDENTIFIERS)
     return profiled.select("period", "feature", *PROFILE_COLUMNS)
 
 
@@ -37,7 +37,7 @@ def monthly_null_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant value of every column of the bureau reports, by month."""
-    reports = spread(read_table(spark, data_dir, "bureau_reports"))
+    reports = read_table(spark, data_dir, "bureau_reports")
     profiled = profile.monthly_profile(reports, "pulled_at", BUREAU_IDENTIFIERS)
     return profiled.select("period", "feature", "mode_value", "mode_count", "mode_share")
 
@@ -50,7 +50,7 @@ def monthly_mode_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly profile of each branch, to find those that send stuck or missing values."""
-    rows = spread(snapshots(spark, data_dir))
+    rows = snapshots(spark, data_dir)
     profiled = profile.profile_by_month(rows, "ref_date", [*ACCOUNT_FEATURES, *ACCOUNT_DETAILS], by=["branch_id"])
     return profiled.select("branch_id", "period", "feature", "n_rows", *PROFILE_COLUMNS)
 
@@ -69,4 +69,4 @@ def feature_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account feature's worst null rate, concentration and drift, and the months they occurred in."""
     rows, splits = snapshots(spark, data_dir), policy_splits(spark, data_dir)
     drift = monitor_drift(rows, "ref_date", ACCOUNT_FEATURES, BASELINE_DATES, splits, grain="month")
-    return profile.feature_health(profile.profile_by_month(spread(rows), "ref_date", ACCOUNT_FEATURES), drift.index())
+    return profile.feature_health(profile.profile_by_month(rows, "ref_date", ACCOUNT_FEATURES), drift.index())

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if it has fewer partitions than half of them.
 
-    Worth it before costly per-row work. A large table has many partitions and is not shuffled.
+    Worth it before parsing or explaining rows. A large table has many partitions and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
