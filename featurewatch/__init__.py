@@ -31,6 +31,7 @@ from featurewatch.operators.trial_logs import boruta_decisions, boruta_progress,
 from featurewatch.session import build_session
 from featurewatch.sources.models import from_mllib, load_model
 from featurewatch.streaming.leaderboards import Leaderboards
+from featurewatch.streaming.profiles import LiveProfile
 from featurewatch.streaming.runner import start_stream
 from featurewatch.streaming.samples import RunningSample
 from featurewatch.streaming.selection_runs import RunStatuses
@@ -46,6 +47,7 @@ __all__ = [
     "EntryLayout",
     "ExplainedScores",
     "Leaderboards",
+    "LiveProfile",
     "Profiler",
     "RunStatuses",
     "RunningSample",

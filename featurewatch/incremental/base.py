@@ -27,6 +27,10 @@ class StoredResult(ABC):
             self._merge(load, rows)
         return True
 
+    def loads_from(self, stream: DataFrame) -> DataFrame:
+        """The stream whose batches become this result's loads: the rows themselves, unless overridden."""
+        return stream
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The result after the last finished load."""

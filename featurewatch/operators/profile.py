@@ -57,29 +57,38 @@ class Profiler:
             The keys, ``feature``, ``n_rows``, ``n_nulls``, ``mode_value`` (as text), ``mode_count``,
             ``mode_share`` (of all rows, 0 to 1) and ``null_pct`` (0 to 100).
         """
-        slots = list(self._slots.values())
-        keys = columns(columns_except(counts, ["feature_no", *slots, "n_rows"]))
-        is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots))
-        mode_count = F.coalesce("_mode.n_rows", F.lit(0))
-        return (
-            counts.groupBy(*keys, "feature_no")
-            .agg(
-                F.sum("n_rows").alias("n_rows"),
-                F.sum(F.when(is_null, F.col("n_rows")).otherwise(0)).alias("n_nulls"),
-                F.max(F.when(~is_null, F.struct("n_rows", *slots))).alias("_mode"),
-            )
-            .select(
-                *keys,
+        is_null = self._is_null()
+        totals = counts.groupBy(*self._keys(counts), "feature_no").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.when(is_null, F.col("n_rows")).otherwise(0)).alias("n_nulls"),
+            F.max(F.when(~is_null, self._standing())).alias("_mode"),
+        )
+        return with_rates(
+            totals.select(
+                *self._keys(counts),
                 name_at(self.features, "feature_no").alias("feature"),
                 "n_rows",
                 "n_nulls",
                 self._mode_text().alias("mode_value"),
-                mode_count.alias("mode_count"),
-                (mode_count / F.col("n_rows")).alias("mode_share"),
-                _null_pct(),
+                F.coalesce("_mode.n_rows", F.lit(0)).alias("mode_count"),
             )
         )
 
+    def leaders(self, counts: DataFrame) -> DataFrame:
+        """Only two of each feature's counts: that of its mode and that of its nulls."""
+        groups = counts.groupBy(*self._keys(counts), "feature_no", self._is_null())
+        return groups.agg(F.max(self._standing()).alias("_best")).select(*self._keys(counts), "feature_no", "_best.*")
+
+    def _keys(self, counts: DataFrame) -> list[Column]:
+        return columns(columns_except(counts, ["feature_no", *self._slots.values(), "n_rows"]))
+
+    def _is_null(self) -> Column:
+        return F.expr(" AND ".join(f"{slot} IS NULL" for slot in self._slots.values()))
+
+    def _standing(self) -> Column:
+        """What makes one value beat another: its count, then the value itself."""
+        return F.struct("n_rows", *self._slots.values())
+
     def _cells(self) -> Column:
         def cell(name: str) -> str:
             sources = dict.fromkeys(self._slots, "NULL") | {_family(self._types[name]): quoted(name)}
@@ -98,6 +107,11 @@ class Profiler:
         return F.coalesce(real_text, *others)
 
 
+def with_rates(profile: DataFrame) -> DataFrame:
+    """Set ``mode_share`` and ``null_pct`` from ``mode_count``, ``n_nulls`` and ``n_rows``."""
+    return profile.withColumns({"mode_share": F.col("mode_count") / F.col("n_rows"), "null_pct": _null_pct()})
+
+
 def profile_columns(df: DataFrame, features: Sequence[str], *keys: Column) -> DataFrame:
     """Profile features by any keys, or over the whole table; see :meth:`Profiler.summarise`."""
     profiler = Profiler(df, features)

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.incremental.base import StoredResult
-from featurewatch.incremental.summaries import StoredDistribution, StoredProfile
+from featurewatch.incremental.summaries import StoredDistribution
 from featurewatch.operators.classes import ClassScheme
-from featurewatch.operators.profile import Profiler
 from featurewatch.plans.inputs import (
     ACCOUNT_FEATURES,
     LOAN_FEATURES,
@@ -22,6 +21,7 @@ from featurewatch.plans.inputs import (
 from featurewatch.sources.scratch import scratch_folder
 from featurewatch.sources.tables import read_table
 from featurewatch.streaming.leaderboards import Leaderboards
+from featurewatch.streaming.profiles import LiveProfile
 from featurewatch.streaming.runner import replay_into
 from featurewatch.streaming.samples import RunningSample
 from featurewatch.streaming.selection_runs import RunStatuses
@@ -38,8 +38,8 @@ def stream_period_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly profile of the account features, kept current while snapshots stream in."""
     rows = snapshots(spark, data_dir).select("loaded_at", "ref_date", *ACCOUNT_FEATURES)
-    profiler = Profiler(rows, ACCOUNT_FEATURES)
-    profile = _replay(rows, _moment("loaded_at"), lambda path: StoredProfile(spark, path, profiler, "ref_date"))
+    arrival = _moment("loaded_at")
+    profile = _replay(rows, arrival, lambda path: LiveProfile(spark, path, rows, "ref_date", ACCOUNT_FEATURES))
     return profile.select("period", "feature", "mode_value", "mode_share", "null_pct")
 
 

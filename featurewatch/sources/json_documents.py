@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import column, require_columns
+from featurewatch.session import temporary_setting
 
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_changing_setting = threading.Lock()
-
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under ``folder``: its path as ``document_id`` and its whole text as ``body``."""
@@ -38,25 +33,11 @@ def with_json_object(df: DataFrame, text_col: str, schema: str, alias: str) -> D
     # gets texts whose syntax has been checked.
     well_formed = F.from_json(sealed, "array<string>", STRICT_SYNTAX).isNotNull()
     parsed = F.coalesce(F.try_parse_json(sealed), F.when(well_formed, F.from_json(sealed, "variant")))
-    with _repeated_names_allowed(df.sparkSession):
+    # from_json keeps the setting that it was resolved under, so the session's own can be put back.
+    with temporary_setting(df.sparkSession, REPEATED_KEYS_SETTING, "true"):
         with_parsed = df.withColumn("_parsed", parsed)
 
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
     document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", schema))
     # A generator is a barrier: without it, each later filter would be pushed down and parse again.
     return with_parsed.withColumn(alias, F.explode(F.array(document))).drop("_parsed")
-
-
-@contextmanager
-def _repeated_names_allowed(spark: SparkSession) -> Iterator[None]:
-    """``from_json`` keeps the setting it was resolved under, so the session's own can be put back."""
-    with _changing_setting:
-        before = spark.conf.get(REPEATED_KEYS_SETTING, None)
-        spark.conf.set(REPEATED_KEYS_SETTING, "true")
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(REPEATED_KEYS_SETTING)
-            else:
-                spark.conf.set(REPEATED_KEYS_SETTING, before)

@@ -2,7 +2,7 @@
 
 Spark's checkpoint fixes the rows of every micro-batch before it runs, and a stored result applies a load
 of a given name only once. A batch that is run again after a failure therefore neither loses nor doubles
-rows. State lives in the stored tables, so no watermark is needed and no row is too late.
+rows. There is no watermark, so no row is too late.
 """
 
 from __future__ import annotations
@@ -13,8 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from featurewatch.incremental.base import StoredResult
+from featurewatch.session import temporary_setting
 from featurewatch.sources.replay import Replay
 
+# State can outgrow the heap, so it goes to RocksDB unless the session names another store.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(stream: DataFrame, result: StoredResult, every: str | None = None) -> StreamingQuery:
     """Merge each micro-batch of ``stream`` into ``result``, continuing after any earlier run.
@@ -25,11 +30,21 @@ def start_stream(stream: DataFrame, result: StoredResult, every: str | None = No
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        result.merge(batch, f"batch-{batch_id}")
+        if not result.merge(batch, f"batch-{batch_id}"):
+            # The tables have this batch already, but Spark's own state advances only if it is read.
+            batch.write.format("noop").mode("append").save()
 
     # Batch numbers mean something only together with their checkpoint, so it lies with the tables.
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{result.store.folder.path}/stream")
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    writer = (
+        result.loads_from(stream)
+        .writeStream.outputMode("update")
+        .foreachBatch(merge)
+        .option("checkpointLocation", f"{result.store.folder.path}/stream")
+        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+    )
+    spark = stream.sparkSession
+    with temporary_setting(spark, STATE_STORE_SETTING, spark.conf.get(STATE_STORE_SETTING, OFF_HEAP_STATE_STORE)):
+        return writer.start()
 
 
 def replay_into(
@@ -38,14 +53,13 @@ def replay_into(
     """Stream a table's history into a result the way a scheduled job would have received it.
 
     After each delivery the result is opened afresh by ``open_result(folder)``, and its query starts
-    from the checkpoint, takes the delivery and stops.
+    from the checkpoint, takes the delivery and stops. No query ever sees half a delivery.
     """
-    replay = Replay(table, arrival, f"{path}/deliveries", n_deliveries)
-    result = None
+    replay, result = Replay(table, arrival, f"{path}/deliveries", n_deliveries), None
     while replay.land_next():
         result = open_result(f"{path}/result")
         start_stream(replay.stream(), result).awaitTermination()
     if result is None:
         result = open_result(f"{path}/result")
-        result.merge(table, "no-deliveries")
+        result.merge(result.loads_from(table), "no-deliveries")
     return result

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,35 +11,49 @@ from pyspark.sql import functions as F
 from featurewatch.incremental.summaries import StoredDistribution
 from featurewatch.operators.classes import ClassScheme
 from featurewatch.operators.distributions import period_distribution
+from featurewatch.operators.profile import monthly_profile
 from featurewatch.sources.files import Folder
 from featurewatch.sources.replay import Replay
+from featurewatch.streaming.profiles import LiveProfile
 from featurewatch.streaming.runner import replay_into, start_stream
 from featurewatch.streaming.samples import RunningSample
 from featurewatch.streaming.selection_runs import RunStatuses
-from tests.support import rows
+from tests.support import NAN, rows
 
 JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
 
 
 @pytest.fixture(scope="module")
 def events(table):
-    return table("n int, d date, word string", [(n, [JAN, FEB, None][n % 3], "abcd"[n % 4]) for n in range(90)])
-
-
-@pytest.fixture
-def open_distribution(spark, events):
-    return lambda path: StoredDistribution(spark, path, ClassScheme(events, ["word"]), "d")
+    """The early leader among the words is overtaken only in the end, and 0.0 needs -0.0 to beat NaN."""
+    words, numbers = ["z"] * 33 + [None] * 12 + ["a"] * 45, [0.0, -0.0, 0.0, -0.0, NAN, NAN, NAN]
+    data = [(n, [JAN, FEB, None][n % 3], word, numbers[n % 7]) for n, word in enumerate(words)]
+    return table("n int, d date, word string, x double", data)
+
+
+@pytest.fixture(params=["distribution", "profile"])
+def job(request, spark, events):
+    """A way to open a stored result, and the rows of the batch job that it must end up equal to."""
+    if request.param == "profile":
+        return SimpleNamespace(
+            open=lambda path: LiveProfile(spark, path, events, "d", ["word", "x"]),
+            expected=rows(monthly_profile(events, "d", exclude=["n"])),
+        )
+    return SimpleNamespace(
+        open=lambda path: StoredDistribution(spark, path, ClassScheme(events, ["word", "x"]), "d"),
+        expected=rows(period_distribution(events, "d", ["word", "x"])),
+    )
 
 
 @pytest.mark.parametrize("n_deliveries", [2, 5])
-def test_a_replay_equals_the_batch_job(events, open_distribution, tmp_path, n_deliveries):
-    result = replay_into(events, F.col("n"), open_distribution, str(tmp_path), n_deliveries)
+def test_a_replay_equals_the_batch_job(events, job, tmp_path, n_deliveries):
+    result = replay_into(events, F.col("n"), job.open, str(tmp_path), n_deliveries)
     assert len(result.store.load_ids) == n_deliveries
-    assert rows(result.read()) == rows(period_distribution(events, "d", ["word"]))
+    assert rows(result.read()) == job.expected
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before the commit", "after the commit"])
-def test_a_batch_that_fails_counts_once_after_the_restart(events, open_distribution, tmp_path, monkeypatch, committed):
+def test_a_batch_that_fails_counts_once_after_the_restart(events, job, tmp_path, monkeypatch, committed):
     replay, publish = Replay(events, F.col("n"), f"{tmp_path}/in"), Folder.publish_text
 
     def crash(folder, name, text):
@@ -46,7 +61,7 @@ def test_a_batch_that_fails_counts_once_after_the_restart(events, open_distribut
             publish(folder, name, text)
         raise ConnectionError("a failure made up for the test")
 
-    query = start_stream(replay.stream(), open_distribution(f"{tmp_path}/out"), every="50 milliseconds")
+    query = start_stream(replay.stream(), job.open(f"{tmp_path}/out"), every="50 milliseconds")
     replay.land_next()
     query.processAllAvailable()
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -55,9 +70,9 @@ def test_a_batch_that_fails_counts_once_after_the_restart(events, open_distribut
         query.awaitTermination(60)
 
     replay.land_next()
-    restarted = open_distribution(f"{tmp_path}/out")
+    restarted = job.open(f"{tmp_path}/out")
     start_stream(replay.stream(), restarted).awaitTermination()
-    assert rows(restarted.read()) == rows(period_distribution(events, "d", ["word"]))
+    assert rows(restarted.read()) == job.expected
 
 
 def test_the_running_sample_is_correctly_sized_and_fair_after_every_batch(spark, tmp_path):
