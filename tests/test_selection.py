@@ -104,6 +104,12 @@ def test_rows_that_cannot_train_are_set_aside(table):
     assert TrainingSet.prepare(df, "y", allow_missing=True).n_rows == 6
 
 
+def test_a_single_value_with_gaps_is_constant_unless_the_gaps_tell_the_label(planted):
+    flags = {"stuck": F.when(F.col("noise") > 0.1, 3), "set_or_null": F.when(F.col("urgent"), 1)}
+    training = TrainingSet.prepare(planted.withColumns(flags), "target", list(flags), allow_missing=True)
+    assert [training.matrix([name]).drop("label").distinct().count() for name in flags] == [1, 2]
+
+
 def test_unsuitable_inputs_are_refused(planted, training):
     with pytest.raises(TypeError, match="numeric or boolean: grade"):
         TrainingSet.prepare(planted, "target")
