@@ -55,13 +55,6 @@ def numeric_columns(df: DataFrame, names: Sequence[str] | None = None) -> list[s
     return [name for name in names if name in numeric]
 
 
-def columns_between(df: DataFrame, first: str, last: str) -> list[str]:
-    """The columns from ``first`` through ``last``, in the table's order."""
-    require_columns(df, list({first, last}))
-    names = df.columns
-    return names[names.index(first) : names.index(last) + 1]
-
-
 def columns_except(df: DataFrame, excluded: Iterable[str]) -> list[str]:
     """All columns but the excluded ones, in the table's order."""
     excluded = set(excluded)

@@ -29,7 +29,7 @@ def with_totals(counts: DataFrame, within: Sequence[str] | None = None) -> DataF
 
 def distribution(counts: DataFrame, share_col: str, within: Sequence[str] | None = None) -> DataFrame:
     """A count table as a distribution: its keys, ``feature``, ``class_label``, the share and ``n_rows``."""
-    share = stability.share(F.col("n_rows"), F.col("n_total")).alias(share_col)
+    share = _share().alias(share_col)
     return with_totals(counts, within).select(
         *columns(count_keys(counts)), "feature", "class_label", share, "n_rows"
     )
@@ -110,54 +110,63 @@ def stability_index(counts: DataFrame, baseline_counts: DataFrame, epsilon: floa
         The keys, ``feature``, ``n_rows``, ``n_baseline`` (0 without a baseline), ``n_classes``,
         ``n_new``, ``n_vanished``, ``psi`` and ``psi_unrounded``, in which tiny classes still count.
     """
-    group = [*count_keys(counts), "feature"]
-    baseline_group = [*count_keys(baseline_counts), "feature"]
-    n_rows, n_total, absent = F.col("n_rows"), F.col("n_total"), F.lit(0.0)
-    share, exact_share = stability.share(n_rows, n_total), n_rows / n_total
-
-    def exact_term(actual: Column, expected: Column) -> Column:
-        # As decimals, a vanished term that is added and taken out again cancels exactly.
-        return stability.unrounded_term(actual, expected, epsilon).cast("decimal(24,20)")
-
-    def or_zero(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
-    expected = with_totals(baseline_counts).select(
-        *columns(baseline_group),
-        "class_label",
-        n_rows.alias("_n_expected"),
-        share.alias("_share"),
-        exact_share.alias("_exact_share"),
-        stability.term_units(absent, share, epsilon).alias("_vanished"),
-        exact_term(absent, exact_share).alias("_exact_vanished"),
-    )
+    group, baseline_group = ([*count_keys(table), "feature"] for table in (counts, baseline_counts))
+    expected = _as_if_vanished(baseline_counts, epsilon)
     all_vanished = expected.groupBy(*columns(baseline_group)).agg(
         F.sum("_n_expected").alias("n_baseline"),
         F.count("*").alias("_n_baseline_classes"),
         F.sum("_vanished").alias("_vanished"),
         F.sum("_exact_vanished").alias("_exact_vanished"),
     )
-    swap = stability.term_units(share, or_zero("_share"), epsilon) - or_zero("_vanished")
-    exact_swap = exact_term(exact_share, or_zero("_exact_share")) - or_zero("_exact_vanished")
-    present = (
-        join_groups(with_totals(counts), expected, [*baseline_group, "class_label"], "left")
-        .groupBy(*columns(group))
-        .agg(
-            F.sum(n_rows).alias("n_rows"),
-            F.count("*").alias("n_classes"),
-            F.count("_n_expected").alias("_n_matched"),
-            F.sum(swap).alias("_swaps"),
-            F.sum(exact_swap).alias("_exact_swaps"),
-        )
+
+    swap = stability.term_units(_share(), _or_zero("_share"), epsilon) - _or_zero("_vanished")
+    exact_swap = _exact_term(_exact_share(), _or_zero("_exact_share"), epsilon) - _or_zero("_exact_vanished")
+    matched = join_groups(with_totals(counts), expected, [*baseline_group, "class_label"], "left")
+    present = matched.groupBy(*columns(group)).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("*").alias("n_classes"),
+        F.count("_n_expected").alias("_n_matched"),
+        F.sum(swap).alias("_swaps"),
+        F.sum(exact_swap).alias("_exact_swaps"),
     )
-    exact_sum = F.col("_exact_swaps").cast("decimal(30,20)") + or_zero("_exact_vanished")
     return join_groups(present, all_vanished, baseline_group, "left").select(
         *columns(group),
         "n_rows",
-        or_zero("n_baseline").alias("n_baseline"),
+        _or_zero("n_baseline").alias("n_baseline"),
         "n_classes",
         (F.col("n_classes") - F.col("_n_matched")).alias("n_new"),
-        (or_zero("_n_baseline_classes") - F.col("_n_matched")).alias("n_vanished"),
-        stability.from_units(F.col("_swaps") + or_zero("_vanished")).alias("psi"),
-        exact_sum.cast("double").alias("psi_unrounded"),
+        (_or_zero("_n_baseline_classes") - F.col("_n_matched")).alias("n_vanished"),
+        stability.from_units(F.col("_swaps") + _or_zero("_vanished")).alias("psi"),
+        (F.col("_exact_swaps") + _or_zero("_exact_vanished")).cast("double").alias("psi_unrounded"),
+    )
+
+
+def _as_if_vanished(baseline_counts: DataFrame, epsilon: float) -> DataFrame:
+    """Each baseline class with its shares, and the terms it gives in a period that lacks it."""
+    return with_totals(baseline_counts).select(
+        *columns(count_keys(baseline_counts)),
+        "feature",
+        "class_label",
+        F.col("n_rows").alias("_n_expected"),
+        _share().alias("_share"),
+        _exact_share().alias("_exact_share"),
+        stability.term_units(F.lit(0.0), _share(), epsilon).alias("_vanished"),
+        _exact_term(F.lit(0.0), _exact_share(), epsilon).alias("_exact_vanished"),
     )
+
+
+def _share() -> Column:
+    return stability.share(F.col("n_rows"), F.col("n_total"))
+
+
+def _exact_share() -> Column:
+    return F.col("n_rows") / F.col("n_total")
+
+
+def _exact_term(actual: Column, expected: Column, epsilon: float) -> Column:
+    """An unrounded term as a decimal, so that adding it and taking it out again cancels exactly."""
+    return stability.unrounded_term(actual, expected, epsilon).cast("decimal(24,20)")
+
+
+def _or_zero(name: str) -> Column:
+    return F.coalesce(name, F.lit(0))

@@ -41,15 +41,7 @@ def restated_drift(
     scheme = ClassScheme(df, features, splits, rules=rules)
     period = period_column(df, date_col, "month")
 
-    # Views close at month ends, so only a record's last version of each month matters. Dropping the
-    # others first bounds the window below, however many versions or copies a record has.
-    month_end_versions = first_per_key(
-        df.withColumn("_loaded_in", period_column(df, loaded_col, "month")),
-        [id_col, "_loaded_in"],
-        [column(loaded_col).desc()],
-    )
-    history = Window.partitionBy(column(id_col)).orderBy("_loaded_in")
-    versions = dated(month_end_versions.withColumn("_replaced_in", F.lead("_loaded_in").over(history)), date_col)
+    versions = dated(_month_end_versions(df, id_col, loaded_col), date_col)
     is_final = F.col("_replaced_in").isNull()
     is_first = (F.col("_loaded_in") <= period) & (is_final | (F.col("_replaced_in") > period))
 
@@ -73,3 +65,14 @@ def restated_drift(
             F.col("final_psi").alias("psi_final"),
         )
     )
+
+
+def _month_end_versions(df: DataFrame, id_col: str, loaded_col: str) -> DataFrame:
+    """The versions that stood at the end of some month, with the months they were loaded and replaced in.
+
+    Dropping the others first bounds the window, however many versions or copies a record has.
+    """
+    by_month = df.withColumn("_loaded_in", period_column(df, loaded_col, "month"))
+    last_of_month = first_per_key(by_month, [id_col, "_loaded_in"], [column(loaded_col).desc()])
+    history = Window.partitionBy(column(id_col)).orderBy("_loaded_in")
+    return last_of_month.withColumn("_replaced_in", F.lead("_loaded_in").over(history))

@@ -92,6 +92,7 @@ def test_shap_values_equal_the_sum_over_all_coalitions(seed, n_rows):
     np.testing.assert_allclose(shap.T, [shapley_by_enumeration(model, row) for row in data], atol=1e-12)
     np.testing.assert_allclose(scores.T, [sum(value_of(tree, row, range(6)) for tree in model.trees) for row in data])
     np.testing.assert_allclose(model.base_values()[:, None] + shap.sum(axis=1), scores, atol=1e-12)
+    np.testing.assert_array_equal(model.output(1).shap_values(np.array(data).T), shap[1:])
 
 
 @pytest.fixture(scope="module")
