@@ -47,8 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
 
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job)}")
+        print("".join(f"{name:32}{inspect.getdoc(job)}\n" for name, job in jobs.items()), end="")
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")

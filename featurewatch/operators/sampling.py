@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import columns, constant, require_columns
@@ -20,10 +20,13 @@ from featurewatch.functions.sample_size import (
 )
 from featurewatch.operators.binning import Splits
 from featurewatch.operators.classes import DEFAULT_RULES, ClassRules, ClassScheme
-from featurewatch.operators.joins import broadcast_if_small, join_groups
+from featurewatch.operators.joins import fits_broadcast, join_groups
+from featurewatch.sources.scratch import pin
 
 # About how many rows of one group may be left for a single task to rank.
 MAX_RANKED_ROWS = 100_000
+# If not all groups can be broadcast, this many are tried. No other can hold over 0.002% of the rows.
+LARGEST_GROUPS = 50_000
 
 
 def sample_size_by_group(
@@ -65,7 +68,7 @@ def sized_sample(
     The rows with the lowest tickets are drawn, so the sample depends on neither row order nor file
     layout. A first pass counts each group's tickets by order of magnitude, which tells the population
     and the band of tickets in which the sample ends. The second pass keeps the rows up to that band,
-    about twice the sample at most, and only those are shuffled and ranked.
+    about twice the sample at most, and only those are ranked.
 
     Args:
         id_cols: columns that tell the rows of a group apart.
@@ -84,20 +87,11 @@ def sized_sample(
     # Declared non-null, or the optimizer would hash every row once more just to test that.
     band = F.coalesce(F.floor(F.log2(F.col("_ticket") + 1.0) * bands_per_doubling), F.lit(0))
     members = df.withColumn("_ticket", ticket(seed, *keys, *columns(id_cols))).withColumn("_band", band)
+    last_bands = pin(_last_bands(members, by, sample_size(F.col("population"), confidence, margin)))
 
-    group = Window.partitionBy(*keys)
-    last_bands = (
-        members.groupBy(*keys, F.col("_band").alias("_last_band"))
-        .agg(F.count("*").alias("_n"))
-        .withColumn("population", F.sum("_n").over(group))
-        .withColumn("sample_size", sample_size(F.col("population"), confidence, margin))
-        .withColumn("_needed", F.col("sample_size") - F.sum("_n").over(group.orderBy("_last_band")) + F.col("_n"))
-        .where(F.col("_needed").between(1, F.col("_n")))
-    )
     place_in_band = F.row_number().over(Window.partitionBy(*keys, "_band").orderBy("_ticket", *columns(id_cols)))
     return (
-        join_groups(members, broadcast_if_small(last_bands), by)
-        .where(F.col("_band") <= F.col("_last_band"))
+        _up_to_last_band(members, last_bands, by)
         .withColumn("_place", place_in_band)
         .where((F.col("_band") < F.col("_last_band")) | (F.col("_place") <= F.col("_needed")))
         .select(*columns(df.columns), "population", "sample_size")
@@ -136,3 +130,32 @@ def sampled_distribution(
         F.col("n_rows").alias("n_sampled"),
         (F.col("n_rows") / F.col("sample_size")).alias("estimated_share"),
     )
+
+
+def _last_bands(members: DataFrame, by: Sequence[str], size: Column) -> DataFrame:
+    """Per group: its sizes, the band in which its sample ends, and how many rows it needs from that band."""
+    group, in_band = Window.partitionBy(*columns(by)), F.col("_n")
+    in_lower_bands = F.sum(in_band).over(group.orderBy("_last_band")) - in_band
+    return (
+        members.groupBy(*columns(by), F.col("_band").alias("_last_band"))
+        .agg(F.count("*").alias("_n"))
+        .withColumn("population", F.sum(in_band).over(group))
+        .withColumn("sample_size", size)
+        .withColumn("_needed", F.col("sample_size") - in_lower_bands)
+        .where(F.col("_needed").between(1, in_band))
+    )
+
+
+def _up_to_last_band(members: DataFrame, last_bands: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The members that can still be drawn, each with its group's row of ``last_bands``.
+
+    With too many groups to broadcast, the largest are thinned out first, so no hot group is shuffled.
+    """
+    can_be_drawn = F.col("_band") <= F.col("_last_band")
+    if fits_broadcast(last_bands):
+        return join_groups(members, F.broadcast(last_bands), by).where(can_be_drawn)
+    largest = pin(last_bands.orderBy(F.desc("population")).limit(LARGEST_GROUPS).select(*columns(by), "_last_band"))
+    if fits_broadcast(largest):
+        marked = join_groups(members, F.broadcast(largest), by, "left")
+        members = marked.where(F.col("_last_band").isNull() | can_be_drawn).drop("_last_band")
+    return join_groups(members, last_bands.hint("merge"), by).where(can_be_drawn)

@@ -52,9 +52,10 @@ def test_bad_precision_is_refused(people, precision):
         sample_size_by_group(people, ["g"], [precision])
 
 
-@pytest.mark.parametrize(("max_ranked", "broadcast_limit"), [(100_000, 2**20), (10, 0)])
+@pytest.mark.parametrize(("max_ranked", "broadcast_limit"), [(100_000, 2**20), (100_000, 100), (10, 0)])
 def test_the_sample_is_each_groups_lowest_tickets(people, monkeypatch, max_ranked, broadcast_limit):
     monkeypatch.setattr(sampling, "MAX_RANKED_ROWS", max_ranked)
+    monkeypatch.setattr(sampling, "LARGEST_GROUPS", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     lottery = grouped(people.orderBy(ticket(7, F.col("g"), F.col("id"))).collect())
     expected = {(g, id_, len(ids), needed(len(ids))) for g, ids in lottery.items() for id_ in ids[: needed(len(ids))]}
