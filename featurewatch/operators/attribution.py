@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.functions import tree_shap
-from featurewatch.functions.columns import as_double, columns, constant, doubles, name_at, require_columns
-from featurewatch.functions.importance import comparable, z_score
+from featurewatch.functions.columns import as_double, columns, doubles, name_at, require_columns
+from featurewatch.functions.importance import COMPARED_DECIMALS, comparable, z_score
 from featurewatch.functions.tree_shap import Ensemble
 from featurewatch.operators.ranking import rank_features
 
@@ -58,19 +58,31 @@ def shap_values(df: DataFrame, model: Ensemble, keep: Sequence[str]) -> DataFram
 
 
 def with_reasons(df: DataFrame, model: Ensemble, k: int) -> DataFrame:
-    """:func:`explain_rows` plus ``reasons``: the up to ``k`` features that raise the score most.
+    """Add ``score`` and ``reasons``: the up to ``k`` features that raise the score most.
 
     A reason is a struct of ``feature``, ``feature_value`` and ``shap``. Values are compared at 9 places,
-    and ties go by name. Each row's features are sorted within the row, without a shuffle.
+    and ties go by name. The leaders are picked within the batch, so only ``k`` values per row leave it.
     """
-    candidates = F.arrays_zip(
-        constant(list(model.features), "array<string>").alias("feature"),
-        doubles(model.features).alias("feature_value"),
-        "shap",
-    )
-    keyed = F.transform(candidates, lambda one: F.struct((-comparable(one["shap"])).alias("key"), one.alias("reason")))
-    raising = F.sort_array(F.filter(keyed, lambda one: one["key"] < 0))
-    return explain_rows(df, model).withColumn("reasons", F.slice(raising, 1, k)["reason"])
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    by_name, k = np.argsort(model.features), min(k, len(model.features))
+
+    def score_and_leaders(ensemble: Ensemble, values: np.ndarray) -> np.ndarray:
+        shap = ensemble.shap_values(values)[0]
+        leaders = by_name[np.argsort(-shap[by_name].round(COMPARED_DECIMALS), axis=0, kind="stable")[:k]]
+        return np.vstack([ensemble.scores(values), leaders, np.take_along_axis(shap, leaders, axis=0)])
+
+    def reason(place: int) -> Column:
+        feature_no = F.get("_explained", place).cast("int")
+        return F.struct(
+            name_at(model.features, feature_no).alias("feature"),
+            F.get(doubles(model.features), feature_no).alias("feature_value"),
+            F.get("_explained", k + place).alias("shap"),
+        )
+
+    reasons = F.filter(F.array(*map(reason, range(1, k + 1))), lambda one: comparable(one["shap"]) > 0)
+    explained = df.withColumn("_explained", _apply(df, _single_output(model), score_and_leaders))
+    return explained.withColumns({"score": F.get("_explained", 0), "reasons": reasons}).drop("_explained")
 
 
 def top_reasons(df: DataFrame, model: Ensemble, keep: Sequence[str], k: int = 3) -> DataFrame:
