@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from featurewatch.llm.batches import flat_bytes, offsets_of
 
-DECAY = 0.6
+DECAY = 0.5
 MAX_ALPHABET = 127
 BLOCK_VALUES = 2**18
 

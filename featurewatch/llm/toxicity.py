@@ -26,8 +26,9 @@ from featurewatch.llm.string_kernel import Landmarks
 SENTENCE_BREAK = r"(?<=\S\S[.!?])\s+|\n"
 MAX_LANDMARKS = 768
 MAX_TRAINING_WORDS = 1500
-MINING_PASSES = 2
-COST, DISGUISE_WEIGHT = 1.0, 0.1
+MINING_PASSES = 3
+COST, DISGUISE_WEIGHT = 5.0, 0.03
+MIN_CONTEXTS = 3
 # A word on the margin scores 0.95, or 0.05.
 SCORE_SLOPE = 3.0
 
@@ -101,11 +102,10 @@ def _sentences(labelled: DataFrame, label_col: str, text_col: str) -> DataFrame:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), vocabulary.take(codes))
 
     text, label = column(text_col), column(label_col).cast("boolean")
-    split = labelled.where(label.isNotNull()).select(
-        F.xxhash64(text).alias("source"), label.alias("toxic"), F.explode(F.split(text, SENTENCE_BREAK))
-    )
-    words = F.array_distinct(map_chunks(F.col("col"), word_lists, "array<string>"))
-    return split.select(F.col("source").alias("text"), "toxic", words.alias("words"))
+    texts = labelled.where(label.isNotNull()).select(F.xxhash64(text), label, text).toDF("text", "toxic", "content")
+    split = texts.select("text", "toxic", F.explode(F.split("content", SENTENCE_BREAK)).alias("sentence"))
+    words = F.array_distinct(map_chunks(F.col("sentence"), word_lists, "array<string>"))
+    return split.select("text", "toxic", words.alias("words"))
 
 
 def _word_counts(sentences: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def _witnesses(sentences: DataFrame, vocabulary: DataFrame, max_words: int) -> d
     """The words that explain the toxic labels, best first, with their numbers of sentences.
 
     A word's evidence is the log likelihood ratio of its leaning towards toxic texts. A witness has the most
-    evidence in some toxic text, or more than any word of so large a vocabulary would have by chance.
+    evidence in some toxic text. Or it has more than any word of so large a vocabulary would by chance, and stands
+    beside several different witnesses, which the rare words of one much-edited toxic text do not.
     """
     in_toxic, in_clean, size = vocabulary.agg(F.sum("in_toxic"), F.sum("in_clean"), F.count("*")).first()
     if not in_toxic:
@@ -131,9 +132,17 @@ def _witnesses(sentences: DataFrame, vocabulary: DataFrame, max_words: int) -> d
     suspects = stored(vocabulary.where(share > (1 + usual) / 2).select("word", "in_toxic", evidence.alias("evidence")))
 
     words = sentences.where("toxic").select("text", F.explode("words").alias("word"))
-    best = look_up(words, suspects, "word", F.octet_length("word") + 32, F.col("text")).groupBy("text")
-    best = best.agg(F.max(F.struct("evidence", "word", "in_toxic")).alias("best")).select("best.*")
-    witnesses = best.unionByName(suspects.where(F.col("evidence") > math.log(size))).distinct()
+    witnesses = (
+        look_up(words, suspects, "word", F.octet_length("word") + 32, F.col("text"))
+        .groupBy("text")
+        .agg(F.collect_set(F.struct("evidence", "word", "in_toxic")).alias("suspects"))
+        .select(F.array_max("suspects").word.alias("best"), "suspects")
+        .select("best", F.inline("suspects"))
+        .distinct()
+        .groupBy("evidence", "word", "in_toxic")
+        .agg(F.expr("bool_or(word = best) AS leads"), F.count("*").alias("contexts"))
+        .where(f"leads OR evidence > {math.log(size)} AND contexts >= {MIN_CONTEXTS}")
+    )
     return {row.word: row.in_toxic for row in witnesses.orderBy(F.desc("evidence"), "word").limit(max_words).collect()}
 
 
