@@ -55,7 +55,7 @@ ALLOW_LIST = (
     r"^(?:.*/)?[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"^sha(?:1|256|384|512)-",
     r"(?i:example|placeholder|changeme|abcdefghij|0123456789)",
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z]|(?:[A-Z]++|[a-z]++|[0-9]{1,8}+)(?![A-Za-z0-9])|v[0-9]|[+/_-])++$",
+    r"^(?:[A-Z][a-z]++|[a-z]{3,}+|(?:[A-Z]++|[a-z]++|[0-9]{1,8}+)(?![A-Za-z0-9])|v[0-9]|[+/_-])++$",
 )
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 MARKER = "[SECRET]"
