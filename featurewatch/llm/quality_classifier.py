@@ -12,6 +12,8 @@ import math
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,13 +55,18 @@ def fit_quality_model(
     for a class. If either table is empty there is nothing to learn, and every text scores one half.
     """
     tables = [_distinct_features(df, text_col) for df in (trusted, unlabelled)]
-    samples = [_matrix(bounded_sample(table, "draw", max_rows)) for table in tables]
+    samples = [bounded_sample(table, "draw", max_rows).toArrow() for table in tables]
     if not all(map(len, samples)):
         return QualityModel([0.0] * N_FEATURES, 0.0, 0.5)
-    model = minimise_risk(*samples, 0.5 if prior is None else prior)
-    for _ in range(PRIOR_ESTIMATES if prior is None else 0):
-        model = minimise_risk(*samples, estimate_prior(*[_score_histogram(table, model) for table in tables]))
-    return model
+    if prior is None:
+        prior = 0.5
+        # Each half of the texts is scored by a model of the other half, so that overfitting cannot lower the prior.
+        halves = [[_matrix(sample.filter(pc.field("half") == half)) for sample in samples] for half in (0, 1)]
+        for _ in range(PRIOR_ESTIMATES if all(map(len, halves[0] + halves[1])) else 0):
+            first, second = (_score(minimise_risk(*half, prior), F.col("features")) for half in halves)
+            score = F.when(F.col("half") == 1, first).otherwise(second)
+            prior = estimate_prior(*[_histogram(table, score) for table in tables])
+    return minimise_risk(*map(_matrix, samples), prior)
 
 
 def score_quality(
@@ -91,11 +98,9 @@ def minimise_risk(trusted: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     weights, momentum, energy = np.zeros((3, N_FEATURES + 1))
     for step in range(1, STEPS + 1):
         good_as_bad, mixed_as_bad = _loss(good, weights, -1), _loss(mixed, weights, -1)
+        slope = prior * _loss(good, weights, 1).slope + ridge * weights
         if mixed_as_bad.value >= prior * good_as_bad.value:
-            slope = prior * _loss(good, weights, 1).slope + mixed_as_bad.slope - prior * good_as_bad.slope
-        else:
-            slope = prior * _loss(good, weights, 1).slope
-        slope += ridge * weights
+            slope += mixed_as_bad.slope - prior * good_as_bad.slope
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         weights = weights - LEARNING_RATE * (1 - step / STEPS) * direction
@@ -116,11 +121,11 @@ def _loss(rows: np.ndarray, weights: np.ndarray, label: int) -> _Loss:
 
 def _distinct_features(df: DataFrame, text_col: str) -> DataFrame:
     rows = df.select(F.xxhash64(column(text_col)).alias("draw"), text_features(column(text_col)).alias("features"))
-    return stored(rows.dropDuplicates(["draw"]))
+    return stored(rows.dropDuplicates(["draw"])).withColumn("half", F.pmod("draw", 2))
 
 
-def _matrix(table: DataFrame) -> np.ndarray:
-    values = table.toArrow()["features"].combine_chunks().flatten().to_numpy()
+def _matrix(sample: pa.Table) -> np.ndarray:
+    values = sample["features"].combine_chunks().flatten().to_numpy()
     return values.reshape(-1, N_FEATURES).astype(float)
 
 
@@ -129,6 +134,6 @@ def _score(model: QualityModel, features: Column) -> Column:
     return sigmoid(F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term))
 
 
-def _score_histogram(table: DataFrame, model: QualityModel) -> np.ndarray:
-    bins, counts = zip(*table.groupBy(F.floor(_score(model, F.col("features")) * SCORE_BINS)).count().collect())
+def _histogram(table: DataFrame, score: Column) -> np.ndarray:
+    bins, counts = zip(*table.groupBy(F.floor(score * SCORE_BINS)).count().collect())
     return np.bincount(bins, counts, SCORE_BINS + 1)
