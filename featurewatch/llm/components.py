@@ -19,7 +19,8 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """``id`` and ``component``, the smallest id it reaches, for every id that is not that smallest one.
 
     ``links`` has two columns of integer ids. Every pass lets each task replace its share of the edges by stars,
-    and then points each edge at its parent's parent, which about halves the longest chain.
+    and then points each edge at its parent's parent, which about halves the longest chain. A task holds about
+    ``edges_per_task`` edges; a graph that needs only one is done after one pass.
     """
     ends = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS id", "least(a, b) AS component")
     edges = stored(ends)
@@ -27,7 +28,8 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     deal_by = ["id", "component"]
     while True:
         tasks = math.ceil(max(edges.count(), 1) / edges_per_task)
-        stars = stored(edges.repartition(tasks, *deal_by).mapInArrow(_stars, "id long, component long"))
+        dealt = edges.repartition(tasks, *deal_by) if tasks > 1 else edges.coalesce(1)
+        stars = stored(dealt.mapInArrow(_stars, "id long, component long"))
         if tasks == 1:
             return stars
         parents = stored(stars.groupBy("id").agg(F.min("component").alias("low"), F.max("component").alias("high")))
