@@ -37,7 +37,7 @@ class CumulativeDeciles(StoredResult):
         period, fresh = F.col("period"), pin(self._sketch(rows))
         touched = partitions_of(fresh, period)
         untouched = set(self.store.partitions("sketches")) - set(touched)
-        merged = self.store.with_stored(fresh, "sketches", touched).groupBy("period", "feature_no")
+        merged = self.store.with_stored(fresh, "sketches", touched).groupBy("period", "_feature_no")
         updated = load.replace("sketches", merged.agg(_merged_sketch().alias("sketch")), period)
         deciles = self._deciles_to_date(self.store.with_stored(updated, "sketches", untouched))
         first_changed = F.lit(min(touched, default=None)).cast("date")
@@ -47,18 +47,19 @@ class CumulativeDeciles(StoredResult):
         require_columns(rows, self._features)
         month = period_column(rows, self._date_col, "month")
         values = numeric_values(dated(rows, self._date_col), self._features, month)
-        return values.groupBy("period", "feature_no").agg(F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"))
+        sketch = F.kll_sketch_agg_double("_value", SKETCH_SIZE)
+        return values.groupBy("period", "_feature_no").agg(sketch.alias("sketch"))
 
     def _deciles_to_date(self, sketches: DataFrame) -> DataFrame:
         ranks = F.lit([decile / DECILES for decile in range(1, DECILES)])
         cuts = F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("sketch", ranks))
         return (
-            sketches.withColumn("sketch", _merged_sketch().over(Window.partitionBy("feature_no").orderBy("period")))
+            sketches.withColumn("sketch", _merged_sketch().over(Window.partitionBy("_feature_no").orderBy("period")))
             .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
-            .select("period", "feature_no", "n_values", F.posexplode(cuts).alias("_position", "cut"))
+            .select("period", "_feature_no", "n_values", F.posexplode(cuts).alias("_position", "cut"))
             .select(
                 "period",
-                name_at(self._features, "feature_no").alias("feature"),
+                name_at(self._features, "_feature_no").alias("feature"),
                 (F.col("_position") + 1).alias("decile"),
                 "n_values",
                 "cut",

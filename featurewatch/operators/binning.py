@@ -34,6 +34,9 @@ Splits = DataFrame | Mapping[str, Sequence[float]]
 DECILES = 10
 DEFAULT_RANK_ERROR = 0.01
 EXACT = 0.0
+MAX_SKETCH_SIZE = 65_535
+# Two levels of this many take the sketches of a million tasks.
+SKETCHES_PER_MERGE = 1_000
 
 
 def quantile_splits(
@@ -71,15 +74,15 @@ def quantile_splits(
 
 
 def numeric_values(df: DataFrame, features: Sequence[str], *keys: Column | str) -> DataFrame:
-    """Numeric features in long form: the keys, ``feature_no`` and ``value``, with NaN as null."""
-    return unpivot(df, doubles(features), *keys).withColumn("value", nan_to_null(F.col("value")))
+    """Numeric features in long form: the keys, ``_feature_no`` and ``_value``, with NaN as null."""
+    return unpivot(df, doubles(features), *keys).withColumn("_value", nan_to_null(F.col("_value")))
 
 
 def splits_from_quantiles(quantiles: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Turn the quantiles of :func:`numeric_values` into a split table."""
     return quantiles.select(
         *columns(by),
-        name_at(features, "feature_no").alias("feature"),
+        name_at(features, "_feature_no").alias("feature"),
         bins.splits_from_quantiles(F.col("quantiles")).alias("splits"),
         "n_values",
     )
@@ -146,25 +149,33 @@ def assign_bins(df: DataFrame, features: Sequence[str], splits: Splits, suffix:
 
 
 def _exact_quantiles(df: DataFrame, features: Sequence[str], by: Sequence[str], parts: int) -> DataFrame:
-    values = numeric_values(df, features, *columns(by))
-    if not by:
-        # A null for every feature, so that each gets its row even if the table has none.
-        numbers = df.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS feature_no")
-        values = values.unionByName(numbers, allowMissingColumns=True)
+    values = _with_every_feature(numeric_values(df, features, *columns(by)), features, by)
     largest_group = df.groupBy(*columns(by)).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
-    return exact_quantiles(values, [*by, "feature_no"], parts, largest_group or 0)
+    return exact_quantiles(values, [*by, "_feature_no"], parts, largest_group or 0)
 
 
 def _sketched_quantiles(
     df: DataFrame, features: Sequence[str], by: Sequence[str], parts: int, relative_error: float
 ) -> DataFrame:
-    """One pass with a mergeable sketch per feature. Only the finished sketches are unpivoted."""
-    ranks = ", ".join(f"{k / parts}D" for k in range(1, parts))
-    # Asking for a tenth of the allowed error leaves room for what merging many sketches adds.
-    accuracy = min(round(10 / relative_error), 2**31 - 1)
-    values = [f"nanvl({as_double(name)}, NULL)" for name in features]
-    sketches = [f"struct(count({value}), percentile_approx({value}, array({ranks}), {accuracy}))" for value in values]
-    fitted = df.groupBy(*columns(by)).agg(
-        array_of(sketches, "struct<n_values: bigint, quantiles: array<double>>").alias("_fitted")
+    """One pass with a KLL sketch per feature. They are merged in two levels, so no task gets every task's sketches."""
+    # The rank error is about 2 / size. Asking for a tenth of the allowed error makes a miss very unlikely.
+    size = math.ceil(20 / relative_error)
+    if size > MAX_SKETCH_SIZE:
+        return _exact_quantiles(df, features, by, parts)
+    sketches = [f"kll_sketch_agg_double(nanvl({as_double(name)}, NULL), {size})" for name in features]
+    shards = (
+        df.withColumn("_shard", F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}"))
+        .groupBy(*columns(by), "_shard")
+        .agg(array_of(sketches, "binary").alias("_sketches"))
     )
-    return unpivot(fitted, F.col("_fitted"), *columns(by)).select(*columns(by), "feature_no", "value.*")
+    long = _with_every_feature(unpivot(shards, F.col("_sketches"), *columns(by)), features, by)
+    merged = long.groupBy(*columns(by), "_feature_no").agg(F.kll_merge_agg_double("_value", size).alias("_sketch"))
+    n_values, ranks = F.kll_sketch_get_n_double("_sketch"), F.lit([k / parts for k in range(1, parts)])
+    quantiles = F.when(n_values > 0, F.kll_sketch_get_quantile_double("_sketch", ranks))
+    return merged.withColumns({"n_values": n_values, "quantiles": quantiles})
+
+
+def _with_every_feature(values: DataFrame, features: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Without groups, add a null for every feature, so that each gets its row even if the table has none."""
+    numbers = values.sparkSession.range(len(features), numPartitions=1).selectExpr("int(id) AS _feature_no")
+    return values if by else values.unionByName(numbers, allowMissingColumns=True)

@@ -106,22 +106,22 @@ class ClassScheme:
         weight = (F.lit(1) if weight is None else weight).alias("_weight")
         values = unpivot(self._bins.attach(df), self._cells(), *keys, weight, *self._bins.attached)
         key_columns = columns(values.columns[: len(keys)])
-        index = bins.bin_index(F.col("value.number"), F.col("_own_cuts"), self._bins.max_cuts)
-        is_category = F.col("feature_no") >= len(self.numeric)
-        category = F.when(is_category, F.coalesce("value.text", F.lit(self.null_label))).otherwise("")
+        index = bins.bin_index(F.col("_value.number"), F.col("_own_cuts"), self._bins.max_cuts)
+        is_category = F.col("_feature_no") >= len(self.numeric)
+        category = F.when(is_category, F.coalesce("_value.text", F.lit(self.null_label))).otherwise("")
         # Spark's fast hash map takes only keys without nulls, hence the stand-ins while counting.
         counted = (
-            values.withColumn("_own_cuts", F.get(self._bins.cuts, "feature_no"))
-            .groupBy(*key_columns, "feature_no", F.coalesce(index, F.lit(-1)).alias("bin"), category.alias("_text"))
+            values.withColumn("_own_cuts", F.get(self._bins.cuts, "_feature_no"))
+            .groupBy(*key_columns, "_feature_no", F.coalesce(index, F.lit(-1)).alias("bin"), category.alias("_text"))
             .agg(F.sum("_weight").alias("n_rows"))
             .withColumn("bin", F.nullif("bin", F.lit(-1)))
         )
         label = (
             F.when(is_category, F.col("_text"))
             .when(F.col("bin").isNull(), self.null_label)
-            .otherwise(F.coalesce(F.get(F.get(self._bins.labels, "feature_no"), "bin"), F.lit(NAN_LABEL)))
+            .otherwise(F.coalesce(F.get(F.get(self._bins.labels, "_feature_no"), "bin"), F.lit(NAN_LABEL)))
         )
-        feature = name_at(self.features, "feature_no")
+        feature = name_at(self.features, "_feature_no")
         return self._bins.attach(counted).select(
             *key_columns, feature.alias("feature"), "bin", label.alias("class_label"), "n_rows"
         )
@@ -182,8 +182,8 @@ class _GroupBins:
         keys = columns(self._keys)
         return unpivot(self._table, self.cuts, *keys).select(
             *keys,
-            name_at(self._features, "feature_no").alias("feature"),
-            bins.splits_of(F.col("value")).alias("splits"),
+            name_at(self._features, "_feature_no").alias("feature"),
+            bins.splits_of(F.col("_value")).alias("splits"),
         )
 
 

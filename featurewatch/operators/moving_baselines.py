@@ -67,7 +67,7 @@ def rolling_baseline_drift(
     rows = dated(df, date_col).withColumn("_month", period_column(df, date_col, "month"))
     windows, largest_window = _baseline_windows(rows, months)
     values = numeric_values(rows, numeric, "_month")
-    quantiles = exact_quantiles(values, ["period", "feature_no"], n_bins, largest_window, windows)
+    quantiles = exact_quantiles(values, ["period", "_feature_no"], n_bins, largest_window, windows)
     splits = pin(splits_from_quantiles(quantiles, numeric, ["period"]))
     cuts = splits.select("period", "feature", bins.cuts_of(F.col("splits")).alias("_cuts"))
 

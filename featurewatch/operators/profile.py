@@ -44,8 +44,8 @@ class Profiler:
     def count(self, df: DataFrame, *keys: Column, weight: Column | None = None) -> DataFrame:
         """One row per key, feature and value with its ``n_rows``. A row counts ``weight`` times."""
         weight = (F.lit(1) if weight is None else weight).alias("_weight")
-        values = unpivot(df, self._cells(), *keys, weight).select("*", "value.*")
-        identity = columns(columns_except(values, ["_weight", "value"]))
+        values = unpivot(df, self._cells(), *keys, weight).select("*", "_value.*")
+        identity = columns(columns_except(values, ["_weight", "_value"]))
         return values.groupBy(*identity).agg(F.sum("_weight").alias("n_rows"))
 
     def summarise(self, counts: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ class Profiler:
             ``mode_share`` (of all rows, 0 to 1) and ``null_pct`` (0 to 100).
         """
         is_null = self._is_null()
-        totals = counts.groupBy(*self._keys(counts), "feature_no").agg(
+        totals = counts.groupBy(*self._keys(counts), "_feature_no").agg(
             F.sum("n_rows").alias("n_rows"),
             F.sum(F.when(is_null, F.col("n_rows")).otherwise(0)).alias("n_nulls"),
             F.max(F.when(~is_null, self._standing())).alias("_mode"),
@@ -66,7 +66,7 @@ class Profiler:
         return with_rates(
             totals.select(
                 *self._keys(counts),
-                name_at(self.features, "feature_no").alias("feature"),
+                name_at(self.features, "_feature_no").alias("feature"),
                 "n_rows",
                 "n_nulls",
                 self._mode_text().alias("mode_value"),
@@ -76,11 +76,11 @@ class Profiler:
 
     def leaders(self, counts: DataFrame) -> DataFrame:
         """Only two of each feature's counts: that of its mode and that of its nulls."""
-        groups = counts.groupBy(*self._keys(counts), "feature_no", self._is_null())
-        return groups.agg(F.max(self._standing()).alias("_best")).select(*self._keys(counts), "feature_no", "_best.*")
+        groups = counts.groupBy(*self._keys(counts), "_feature_no", self._is_null())
+        return groups.agg(F.max(self._standing()).alias("_best")).select(*self._keys(counts), "_feature_no", "_best.*")
 
     def _keys(self, counts: DataFrame) -> list[Column]:
-        return columns(columns_except(counts, ["feature_no", *self._slots.values(), "n_rows"]))
+        return columns(columns_except(counts, ["_feature_no", *self._slots.values(), "n_rows"]))
 
     def _is_null(self) -> Column:
         return F.expr(" AND ".join(f"{slot} IS NULL" for slot in self._slots.values()))
@@ -102,7 +102,7 @@ class Profiler:
         """The mode as its own type prints it: a float widened to double would gain false digits."""
         real = F.col(f"_mode.{self._slots['double']}")
         floats = [number for number, kind in enumerate(self._types.values()) if isinstance(kind, T.FloatType)]
-        real_text = F.when(F.col("feature_no").isin(floats), float_text(real, "float")).otherwise(float_text(real))
+        real_text = F.when(F.col("_feature_no").isin(floats), float_text(real, "float")).otherwise(float_text(real))
         others = [F.col(f"_mode.{slot}").cast("string") for family, slot in self._slots.items() if family != "double"]
         return F.coalesce(real_text, *others)
 
@@ -141,8 +141,8 @@ def monthly_null_rate(df: DataFrame, date_col: str, exclude: Iterable[str] = ())
     totals = months.agg(F.count("*").alias("n_rows"), filled.alias("_filled"))
     return (
         unpivot(totals, F.col("_filled"), month_text("period").alias("period"), "n_rows")
-        .withColumn("n_nulls", F.col("n_rows") - F.col("value"))
-        .select("period", name_at(features, "feature_no").alias("feature"), "n_rows", "n_nulls", _null_pct())
+        .withColumn("n_nulls", F.col("n_rows") - F.col("_value"))
+        .select("period", name_at(features, "_feature_no").alias("feature"), "n_rows", "n_nulls", _null_pct())
     )
 
 
@@ -169,16 +169,16 @@ def approximate_monthly_mode(
     best = F.get(F.filter("_top", lambda entry: entry["item"].isNotNull()), 0)
     mode_count = F.coalesce(best["count"], F.col("_any").isNotNull().cast("bigint"))
     return (
-        values.groupBy("period", "feature_no")
+        values.groupBy("period", "_feature_no")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(F.col("value").isNull()).alias("n_nulls"),
-            F.expr(f"approx_top_k(value, 2, {tracked})").alias("_top"),
-            F.max("value").alias("_any"),
+            F.count_if(F.col("_value").isNull()).alias("n_nulls"),
+            F.expr(f"approx_top_k(_value, 2, {tracked})").alias("_top"),
+            F.max("_value").alias("_any"),
         )
         .select(
             month_text("period").alias("period"),
-            name_at(features, "feature_no").alias("feature"),
+            name_at(features, "_feature_no").alias("feature"),
             "n_rows",
             _null_pct(),
             F.coalesce(best["item"], "_any").alias("mode_value"),

@@ -32,7 +32,7 @@ def exact_quantiles(
     most tables, and five settle any.
 
     Args:
-        values: key columns and a double ``value``, in which nulls are ignored and NaN does not occur.
+        values: key columns and a double ``_value``, in which nulls are ignored and NaN does not occur.
         largest_group: an upper bound on the rows of any group. Small groups are settled in one pass.
         pools: for groups that overlap, a table of (part, group) pairs. ``values`` is then keyed by
             part; each part is counted once and its counts go to every group that includes it.
@@ -41,8 +41,8 @@ def exact_quantiles(
         The keys, ``n_values`` and ``quantiles``: for ``k`` from 1 to ``parts - 1``, the value at sorted
         position ``ceil(k * n_values / parts)``.
     """
-    value = F.col("value")
-    part_keys = columns_except(values, ["value"])
+    value = F.col("_value")
+    part_keys = columns_except(values, ["_value"])
     one_pass = largest_group <= MAX_SORTED_VALUES
 
     cells = _histogram(values, part_keys, value if one_pass else _log_cell(value))
@@ -73,7 +73,7 @@ def _narrow(
     values: DataFrame, part_keys: list[str], targets: DataFrame, keys: Sequence[str], pools: DataFrame | None
 ) -> tuple[DataFrame, bool]:
     """One more pass inside the cells that hold several values. Also tells whether it is the last."""
-    value, low, high = F.col("value"), F.col("_low"), F.col("_high")
+    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     is_open = F.coalesce(low < high, F.lit(False))
     largest_cell = targets.where(is_open).agg(F.max("_n")).first()[0]
     if largest_cell is None:
@@ -105,7 +105,7 @@ def _log_cell(value: Column) -> Column:
 
 def _histogram(values: DataFrame, keys: Sequence[str], cell: Column) -> DataFrame:
     return values.groupBy(*columns(keys), cell.alias("_cell")).agg(
-        F.count("value").alias("_n"), F.min("value").alias("_low"), F.max("value").alias("_high")
+        F.count("_value").alias("_n"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
     )
 
 

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 
 def unpivot(df: DataFrame, cells: Column, *keys: Column | str) -> DataFrame:
-    """One row per input row and element of the array ``cells``: the keys, ``feature_no`` and ``value``.
+    """One row per input row and element of the array ``cells``: the keys, ``_feature_no`` and ``_value``.
 
     The array gets a projection of its own. The generator then has a narrow input and stays in generated
     code however wide the table is. It is an outer one, since for an inner one the optimizer would build
-    the array once more just to test that it isn't empty. ``feature_no`` is then declared non-null again,
+    the array once more just to test that it isn't empty. ``_feature_no`` is then declared non-null again,
     which makes it a faster key.
     """
     return (
         df.select(*keys, cells.alias("_cells"))
-        .select("*", F.posexplode_outer("_cells").alias("feature_no", "value"))
-        .where("feature_no IS NOT NULL")
-        .withColumn("feature_no", F.coalesce("feature_no", F.lit(0)))
+        .select("*", F.posexplode_outer("_cells").alias("_feature_no", "_value"))
+        .where("_feature_no IS NOT NULL")
+        .withColumn("_feature_no", F.coalesce("_feature_no", F.lit(0)))
         .drop("_cells")
     )

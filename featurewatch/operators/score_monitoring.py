@@ -40,10 +40,10 @@ def score_drift(
     index = monitor_drift(scores, "period", list(names), baseline_dates, grain=grain).index()
     means = (
         numeric_values(scores, list(names), "period")
-        .groupBy("period", "feature_no")
-        .agg(F.avg("value").alias("mean_score"))
-        .withColumn("feature", name_at(list(names), "feature_no"))
+        .groupBy("period", "_feature_no")
+        .agg(F.avg("_value").alias("mean_score"))
+        .withColumn("feature", name_at(list(names), "_feature_no"))
     )
     return join_groups(index, means, ["period", "feature"]).select(
-        name_at(list(models), "feature_no").alias("model_name"), "period", "n_rows", "mean_score", "psi"
+        name_at(list(models), "_feature_no").alias("model_name"), "period", "n_rows", "mean_score", "psi"
     )
