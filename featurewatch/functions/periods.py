@@ -16,11 +16,11 @@ GRAINS = ("day", *MONTHS_PER_PERIOD)
 
 
 def period_column(df: DataFrame, date_col: str, grain: str = "day") -> Column:
-    """The column ``period`` for a date, timestamp or ``yyyy-MM-dd`` text column of ``df``."""
+    """The column ``period`` for a date, timestamp or ``yyyy-MM-dd`` text column of ``df``; null for other text."""
     _check_grain(grain)
     data_type = scalar_types(df, [date_col])[date_col]
     if isinstance(data_type, T.StringType):
-        day = F.to_date(F.substring(column(date_col), 1, len("yyyy-MM-dd")), "yyyy-MM-dd")
+        day = F.regexp_extract(column(date_col), r"^\d{4}-\d{2}-\d{2}", 0).try_cast("date")
     elif isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         day = column(date_col).cast("date")
     else:
@@ -29,9 +29,15 @@ def period_column(df: DataFrame, date_col: str, grain: str = "day") -> Column:
 
 
 def dated(df: DataFrame, date_col: str) -> DataFrame:
-    """The rows that have a date. Undated rows belong to no period."""
-    scalar_types(df, [date_col])
-    return df.where(column(date_col).isNotNull())
+    """The rows that have a readable date. The others belong to no period; :func:`date_coverage` counts them."""
+    has_period = period_column(df, date_col).isNotNull()
+    return df.where(column(date_col).isNotNull() & has_period)
+
+
+def date_coverage(df: DataFrame, date_col: str) -> DataFrame:
+    """One row: ``n_dated``, and how many rows are left out for a date that is null or unreadable."""
+    n_dated, n_filled = F.count(period_column(df, date_col)), F.count(column(date_col))
+    return df.agg(n_dated, F.count("*") - n_filled, n_filled - n_dated).toDF("n_dated", "n_null", "n_unreadable")
 
 
 def period_starts(days: Iterable[date | str], grain: str = "day") -> list[date]:

@@ -7,10 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from featurewatch.functions.columns import column
 from featurewatch.functions.periods import dated, in_periods, period_column
 from featurewatch.operators.binning import Splits
 from featurewatch.operators.classes import DEFAULT_RULES, ClassRules, ClassScheme
 from featurewatch.operators.psi import distribution
+from featurewatch.sources.scratch import pin
 
 DENOMINATORS = ("period", "global")
 
@@ -44,6 +46,7 @@ def period_distribution(
     grain: str = "day",
     denominator: str = "period",
     share_col: str = "actual_share",
+    period_col: str = "period",
     rules: ClassRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The share and count of every class seen in each period, sorted by period.
@@ -53,11 +56,11 @@ def period_distribution(
             divides by the rows of all periods together.
 
     Returns:
-        ``period``, ``feature``, ``class_label``, the share at 5 places and ``n_rows``.
+        ``period_col``, ``feature``, ``class_label``, the share at 5 places and ``n_rows``.
     """
     if denominator not in DENOMINATORS:
         raise ValueError(f"denominator must be one of {', '.join(DENOMINATORS)}, not {denominator!r}")
     scheme = ClassScheme(df, features, splits, rules=rules)
-    counts = scheme.count(dated(df, date_col), period_column(df, date_col, grain))
-    within = ["period"] if denominator == "period" else []
-    return distribution(counts, share_col, within).orderBy("period", "feature", "class_label")
+    counts = pin(scheme.count(dated(df, date_col), period_column(df, date_col, grain).alias(period_col)))
+    within = [period_col] if denominator == "period" else []
+    return distribution(counts, share_col, within).orderBy(column(period_col), "feature", "class_label")

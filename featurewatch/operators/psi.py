@@ -16,15 +16,20 @@ from featurewatch.functions.columns import column, columns, require_columns
 from featurewatch.functions.periods import period_column
 from featurewatch.functions.stability import EPSILON
 from featurewatch.operators.classes import count_keys
-from featurewatch.operators.joins import join_groups
+from featurewatch.operators.joins import hint_if_small, join_groups
 
 MISSING_POLICIES = ("smooth", "null")
 
 
 def with_totals(counts: DataFrame, within: Sequence[str] | None = None) -> DataFrame:
-    """Add ``n_total`` to a count table: the feature's rows within the given keys, by default all keys."""
+    """Add ``n_total`` to a count table: the feature's rows within the given keys, by default all keys.
+
+    The totals are broadcast, so that the classes are not shuffled on their few keys. With keys, the totals are
+    measured first, so ``counts`` should be cheap to read again.
+    """
     keys = [*(count_keys(counts) if within is None else within), "feature"]
-    return join_groups(counts, counts.groupBy(*columns(keys)).agg(F.sum("n_rows").alias("n_total")), keys)
+    totals = counts.groupBy(*columns(keys)).agg(F.sum("n_rows").alias("n_total"))
+    return join_groups(counts, F.broadcast(totals) if keys == ["feature"] else hint_if_small(totals), keys)
 
 
 def distribution(counts: DataFrame, share_col: str, within: Sequence[str] | None = None) -> DataFrame:
@@ -43,7 +48,11 @@ def align_classes(actual: DataFrame, expected: DataFrame, keys: Sequence[str]) -
     """
     groups = actual.select(*columns(keys), "feature").distinct()
     shared = [key for key in keys if key in expected.columns]
-    both = actual.unionByName(join_groups(expected, groups, [*shared, "feature"]), allowMissingColumns=True)
+    return _side_by_side(actual, join_groups(expected, groups, [*shared, "feature"]), keys)
+
+
+def _side_by_side(actual: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
+    both = actual.unionByName(expected, allowMissingColumns=True)
     identity = [*keys, "feature", "class_label"]
     measures = [name for name in both.columns if name not in identity]
     return both.groupBy(*columns(identity)).agg(
@@ -71,6 +80,7 @@ def psi_by_class(
     Args:
         baseline: ``feature``, ``class_label`` and the expected share.
         periods: the period (a date or ``yyyy-MM-dd`` text), ``feature``, ``class_label`` and its share.
+        period_col: the period's name, in ``periods`` and in the result.
         missing: with ``"smooth"``, a class absent on one side has share 0 there, so new and vanished
             classes give large terms. With ``"null"``, a new class has a null term and a vanished
             class has no row.
@@ -85,11 +95,14 @@ def psi_by_class(
         period_column(periods, period_col), *names, column(actual_col).cast("double").alias("actual_share")
     )
     if missing == "smooth":
-        shares = align_classes(actual, expected, ["period"])
+        # Every period meets the whole baseline, also the features that it lacks altogether.
+        calendar = actual.agg(F.collect_set(F.struct("period"))).scalar().alias("_calendar")
+        repeated = expected.select("*", calendar).select(*expected.columns, F.inline("_calendar"))
+        shares = _side_by_side(actual, repeated, ["period"])
     else:
         shares = join_groups(actual, expected, ["feature", "class_label"], "left")
     ordered = shares.select("period", "feature", "class_label", "expected_share", "actual_share")
-    return with_terms(ordered, epsilon)
+    return with_terms(ordered, epsilon).withColumnRenamed("period", period_col)
 
 
 def psi_by_feature(terms: DataFrame, keys: Sequence[str] = ("period",)) -> DataFrame:

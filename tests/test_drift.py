@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from featurewatch.functions.periods import date_coverage
 from featurewatch.operators import joins, quantiles
 from featurewatch.operators.classes import ClassRules
 from featurewatch.operators.distributions import baseline_distribution, period_distribution
@@ -69,10 +70,35 @@ def test_unsmoothed_terms_follow_the_periods_classes(distributions):
 
 def test_distributions_may_have_other_column_names_and_text_periods(accounts):
     baseline = baseline_distribution(accounts, "ref_date", FEATURES, ["2024-01-01"], SPLITS, share_col="then")
-    periods = period_distribution(accounts, "ref_date", FEATURES, SPLITS, share_col="now")
-    periods = periods.withColumn("day", F.col("period").cast("string")).drop("period")
+    periods = period_distribution(accounts, "ref_date", FEATURES, SPLITS, share_col="now", period_col="day")
+    periods = periods.withColumn("day", F.col("day").cast("string"))
     terms = psi_by_class(baseline, periods, period_col="day", expected_col="then", actual_col="now")
-    assert_rows(in_february(terms), FEBRUARY_TERMS)
+    assert terms.columns[0] == "day"
+    assert_rows(in_february(terms.withColumnRenamed("day", "period")), FEBRUARY_TERMS)
+
+
+def test_a_feature_that_a_period_lacks_altogether_has_vanished(distributions):
+    baseline, periods = distributions
+    terms = psi_by_class(baseline, periods.where("feature <> 'amount'")).where("feature = 'amount'")
+    assert terms.where("actual_share = 0 AND psi > 0").count() == terms.count()
+    assert terms.count() == baseline.where("feature = 'amount'").count() * periods.select("period").distinct().count()
+
+
+def test_unreadable_text_dates_are_left_out_and_counted(table):
+    days = ["2024-01-01", "2024-01-01 09:30", "", "2024-02-30", "2024-1-5", "soon", None]
+    df = table("d string, x string", [(day, "a") for day in days])
+    assert rows(period_distribution(df, "d", ["x"])) == [(JAN, "x", "a", 1.0, 2)]
+    assert rows(date_coverage(df, "d")) == [(2, 1, 4)]
+
+
+@pytest.mark.parametrize("relative_error", [0, 0.01])
+def test_groups_may_have_everyday_names(accounts, relative_error):
+    def index(name):
+        grouped = accounts.withColumn(name, F.lit("all"))
+        report = monitor_drift(grouped, "ref_date", FEATURES, [JAN], by=[name], relative_error=relative_error)
+        return rows(report.index())
+
+    assert index("value") == index("feature_no") == index("g")
 
 
 def test_the_monitor_delivers_every_step(accounts, distributions):
