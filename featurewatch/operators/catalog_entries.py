@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from featurewatch.functions.columns import INFINITY, columns, columns_except, elements
 from featurewatch.functions.variants import ANY_OBJECT, json_number, json_numbers, json_text, object_schema
 from featurewatch.operators.joins import join_groups
-from featurewatch.sources.json_documents import with_json_object
+from featurewatch.sources.json_documents import with_json_object, with_member_names
 from featurewatch.sources.scratch import pin
 
 OK, EMPTY, NO_DATA, BAD_JSON = "ok", "empty", "no_data", "bad_json"
@@ -81,15 +81,28 @@ def catalog_entries(documents: DataFrame, layout: EntryLayout) -> DataFrame:
 def entry_keys(documents: DataFrame) -> DataFrame:
     """Every catalog's distinct keys, with ``entry_no`` counting from 0 in order of first appearance."""
     # Parsed objects are sorted by name, so the order has to come from the text.
-    in_order = F.array_distinct(F.json_object_keys(F.from_json("body", "data string")["data"]))
-    keys = F.when(F.col("_document.data").isNotNull(), in_order)
+    usable = _with_data(documents, object_schema(nested={"_any": ANY_OBJECT})).where("_document.data IS NOT NULL")
     return (
-        _with_data(documents, object_schema())
-        .select("*", F.posexplode(keys).alias("entry_no", "entry_key"))
+        with_member_names(usable, "body", "data", "_keys")
+        .select("*", F.posexplode("_keys").alias("entry_no", "entry_key"))
         .select(*_carried(documents), "entry_key", "entry_no")
     )
 
 
+def entry_fields(documents: DataFrame, texts: Sequence[str], sections: Sequence[str]) -> DataFrame:
+    """One row per entry, with a map ``_fields`` of its ``texts`` and its ``sections``' members. The last one wins."""
+    entry, entry_schema = F.col("_entry"), object_schema(texts, dict.fromkeys(sections, ANY_OBJECT))
+    members = [F.coalesce(entry[name], F.create_map().cast(ANY_OBJECT)) for name in sections]
+    if texts:
+        members.insert(0, F.create_map(*[part for name in texts for part in (F.lit(name), entry[name])]))
+    merged = reduce(lambda old, new: F.map_zip_with(old, new, lambda _, a, b: F.coalesce(b, a)), members)
+    return (
+        _with_data(documents, f"map<string, {entry_schema}>")
+        .select(*_carried(documents), F.explode("_document.data").alias("entry_key", "_entry"))
+        .select(*_carried(documents), "entry_key", merged.alias("_fields"))
+    )
+
+
 def look_up_entry(documents: DataFrame, key: str, layout: EntryLayout) -> DataFrame:
     """One row per document: whether it has an entry of exactly this key (``found``), and its fields."""
     raw = F.col("_document.data")[key]
@@ -109,16 +122,12 @@ def field_inventory(documents: DataFrame, sections: Sequence[str], by: Sequence[
         number, JSON null or anything else (``n_numbers``, ``n_nulls``, ``n_other``); and its
         ``inferred_type``, which is bigint, double or string.
     """
-    entry_schema = object_schema(nested=dict.fromkeys(sections, ANY_OBJECT))
-    members = [F.coalesce(F.col("_entry")[name], F.create_map().cast(ANY_OBJECT)) for name in sections]
-    merged = reduce(lambda old, new: F.map_zip_with(old, new, lambda _, a, b: F.coalesce(b, a)), members)
     value, number = F.col("_value"), F.col("_number")
 
     # An entry without fields keeps one row, with a null field, so that the same pass counts entries.
     tallies = pin(
-        _with_data(documents, f"map<string, {entry_schema}>")
-        .select(*columns(by), F.explode(F.map_values("_document.data")).alias("_entry"))
-        .select(*columns(by), F.posexplode_outer(merged).alias("_field_no", "field", "_value"))
+        entry_fields(documents, (), sections)
+        .select(*columns(by), F.posexplode_outer("_fields").alias("_field_no", "field", "_value"))
         .withColumn("_number", json_number(value))
         .groupBy(*columns(by), "field")
         .agg(

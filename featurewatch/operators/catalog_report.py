@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.operators import records
 from featurewatch.operators.catalog_entries import EntryLayout, catalog_entries
+from featurewatch.operators.catalog_fields import flatten_catalogs
 from featurewatch.operators.drift import fit_baseline
 from featurewatch.operators.joins import broadcast_if_small, join_groups
 from featurewatch.operators.ranking import first_per_key
@@ -50,16 +52,23 @@ class CatalogReport:
     """The views of a set of catalogs.
 
     Attributes:
-        entries: one flat row per document and entry, labelled with ``full_name``. To use several
-            views without parsing again, build a report on a stored copy of it.
+        ranked_fields: one row per document and entry, with ``full_name`` and just the fields that rank it. To
+            use several views without parsing again, build a report on a stored copy of it.
     """
 
-    entries: DataFrame
+    documents: DataFrame
+    ranked_fields: DataFrame
     growth: Mapping[str, str]
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The whole flat table: every member that any entry's sections have, and the label ``full_name``."""
+        reserved = self.documents.withColumn("full_name", F.lit(""))
+        return records.with_label(flatten_catalogs(reserved, LABEL_PARTS, SECTIONS).table, LABEL_PARTS)
+
     def rankings(self, levels: Sequence[int] = (records.BASE_LEVEL, MID_LEVEL, TOP_LEVEL), k: int = 10) -> DataFrame:
         """Each document's ``k`` strongest entries at each level."""
-        ranked = records.projected_top_k(self.entries, self.growth, levels, "entry_key", k, by=["document_id"])
+        ranked = records.projected_top_k(self.ranked_fields, self.growth, levels, "entry_key", k, by=["document_id"])
         return ranked.select("document_id", "level", "place", "entry_key", "full_name", *self.growth)
 
     def summary(self, level: int = MID_LEVEL, aggregates: Mapping[str, str] = SUMMARY) -> DataFrame:
@@ -71,24 +80,18 @@ class CatalogReport:
         return records.filter_equals(self._at(level), stat, value)
 
     def _at(self, level: int) -> DataFrame:
-        return records.linear_projection(self.entries, self.growth, [level])
+        return records.linear_projection(self.ranked_fields, self.growth, [level])
 
 
-def analyse_catalogs(
-    spark: SparkSession,
-    source: DataFrame | str,
-    layout: EntryLayout | None = None,
-    growth: Mapping[str, str] = GROWTH,
-) -> CatalogReport:
+def analyse_catalogs(spark: SparkSession, source: DataFrame | str, growth: Mapping[str, str] = GROWTH) -> CatalogReport:
     """Analyse landed JSON catalogs. Unusable documents are passed over.
 
     Args:
         source: a table with ``document_id`` and ``body``, or a folder with one document per file.
-        layout: the fields to read; by default those that the views need.
     """
     documents = read_json_files(spark, source) if isinstance(source, str) else source
-    entries = catalog_entries(documents, layout or growth_layout(growth))
-    return CatalogReport(records.with_label(entries, LABEL_PARTS), growth)
+    entries = catalog_entries(documents, growth_layout(growth))
+    return CatalogReport(documents, records.with_label(entries, LABEL_PARTS), growth)
 
 
 def stat_drift(documents: DataFrame, growth: Mapping[str, str] = GROWTH, level: int = TOP_LEVEL) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from featurewatch.incremental.catalogs import CurrentEntries, StoredEntries
 from featurewatch.operators.catalog_entries import EntryLayout, entry_keys, field_inventory, look_up_entry
+from featurewatch.operators.catalog_fields import flatten_catalogs
 from featurewatch.operators.catalog_report import GROWTH, LABEL_PARTS, SECTIONS, SERIES, analyse_catalogs, stat_drift
 from featurewatch.sources.scratch import scratch_folder
 from featurewatch.sources.tables import read_table, spread
@@ -60,6 +61,11 @@ def catalog_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_inventory(_documents(spark, data_dir), SECTIONS, ["catalog_id"])
 
 
+def catalog_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the flat table that has a typed column for every field found in any catalog."""
+    return flatten_catalogs(_documents(spark, data_dir).select("document_id", "body"), LABEL_PARTS, SECTIONS).cells()
+
+
 def catalog_stat_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each document's level-18 stats have drifted from the catalog's first fetch."""
     return stat_drift(_documents(spark, data_dir))

@@ -57,17 +57,30 @@ CATALOG_INGEST = f"""
 SELECT document_id, entry_key, status, name, title, {", ".join(FULL_ENTRY.numbers)}
 FROM ({_DOCUMENTS}) LEFT JOIN ({_FLAT}) USING (document_id, status)"""
 
-CATALOG_FIELD_INVENTORY = f"""
+_FIELDS = f"""
 WITH entries AS MATERIALIZED ({_ENTRIES}),
 sections AS (
     SELECT *, unnest(['info', 'stats']) AS section, unnest(json_extract(entry, ['$.info', '$.stats'])) AS members
     FROM entries),
 members AS (SELECT *, unnest(json_keys(members)) AS field, unnest(json_extract(members, '$.*')) AS value FROM sections),
 fields AS (
-    SELECT catalog_id, field, coalesce(json_type(value), 'NULL') AS kind,
+    SELECT catalog_id, document_id, entry_key, field, value, coalesce(json_type(value), 'NULL') AS kind,
         kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') AS is_number,
         if(is_number, TRY_CAST(value AS DOUBLE), NULL) AS number
-    FROM members QUALIFY row_number() OVER (PARTITION BY document_id, entry_key, field ORDER BY section DESC) = 1)
+    FROM members QUALIFY row_number() OVER (PARTITION BY document_id, entry_key, field ORDER BY section DESC) = 1)"""
+
+CATALOG_FLAT_TABLE = f"""{_FIELDS},
+types AS (
+    SELECT field, CASE bool_and(number = floor(number) AND abs(number) < 2 ** 53)
+        WHEN true THEN 'bigint' WHEN false THEN 'double' ELSE 'string' END AS column_type
+    FROM fields WHERE field NOT IN ('name', 'title') GROUP BY field
+    UNION ALL SELECT unnest(['name', 'title']), 'string')
+SELECT document_id, entry_key, field, column_type, if(column_type <> 'string', number, NULL) AS number_value,
+    CASE WHEN column_type <> 'string' OR kind <> 'VARCHAR' THEN NULL WHEN kind = 'VARCHAR' THEN value ->> '$'
+        WHEN field = 'name' THEN name WHEN field = 'title' THEN title END AS text_value
+FROM entries CROSS JOIN types LEFT JOIN fields USING (document_id, entry_key, field)"""
+
+CATALOG_FIELD_INVENTORY = f"""{_FIELDS}
 SELECT catalog_id, field, n_entries, count(*) FILTER (is_number) AS n_numbers,
     count(*) FILTER (kind = 'NULL') AS n_nulls,
     count(*) - n_numbers - n_nulls AS n_other,

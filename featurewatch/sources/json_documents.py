@@ -1,15 +1,31 @@
-"""Reading JSON documents and parsing them strictly, inside the JVM."""
+"""Reading JSON documents and parsing them strictly.
+
+Texts are parsed inside the JVM. Its parser has limits on size, so the long texts that it refuses, and no others,
+get a second opinion from Python.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
-from featurewatch.functions.columns import column, require_columns
+from featurewatch.functions import large_json
+from featurewatch.functions.columns import column, quoted, require_columns
 from featurewatch.session import temporary_setting
 
 REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The lowest of the JVM parser's limits is on the digits of a number. No shorter text can reach any of them.
+LOWEST_PARSER_LIMIT = 1000
+
+# The second parser travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(large_json)
 
 
 def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,5 +55,32 @@ def with_json_object(df: DataFrame, text_col: str, schema: str, alias: str) -> D
 
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
     document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", schema))
+    declared = T.DataType.fromDDL(schema)
+    refused = F.when(F.col("_parsed").isNull(), column(text_col))
+    rescued = _second_opinion(refused, lambda value: large_json.conform(value, declared), declared)
     # A generator is a barrier: without it, each later filter would be pushed down and parse again.
-    return with_parsed.withColumn(alias, F.explode(F.array(document))).drop("_parsed")
+    either = F.explode(F.array(F.coalesce(document, "_rescued")))
+    return with_parsed.withColumn("_rescued", rescued).withColumn(alias, either).drop("_parsed", "_rescued")
+
+
+def with_member_names(df: DataFrame, text_col: str, member: str, alias: str) -> DataFrame:
+    """Add ``alias``: the distinct names, as they first appear, in the object ``member`` that every text must have."""
+
+    def names_in(value: dict) -> list[str]:
+        return list(map(large_json.encodable, value[member]))
+
+    inner = F.from_json(column(text_col), f"{quoted(member)} string")[member]
+    refused = F.when(column(alias).isNull(), column(text_col))
+    names = F.coalesce(column(alias), _second_opinion(refused, names_in, T.ArrayType(T.StringType())))
+    return df.withColumn(alias, F.json_object_keys(inner)).withColumn(alias, F.array_distinct(names))
+
+
+def _second_opinion(refused: Column, convert: Callable[[object], object], result_type: T.DataType) -> Column:
+    arrow_type = to_arrow_type(result_type)
+
+    def parse(texts):
+        return pa.array([text and convert(large_json.parse(text)) for text in texts.to_pylist()], arrow_type)
+
+    # The function is deterministic. Saying otherwise keeps the optimizer from copying it into filters.
+    function = F.arrow_udf(parse, result_type).asNondeterministic()
+    return function(F.when(F.octet_length(refused) >= LOWEST_PARSER_LIMIT, refused))

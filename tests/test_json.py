@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
+from featurewatch.functions import large_json
 from featurewatch.operators.catalog_entries import (
     EntryLayout,
     entry_keys,
@@ -13,6 +14,7 @@ from featurewatch.operators.catalog_entries import (
     look_up_entry,
     parse_catalogs,
 )
+from featurewatch.operators.catalog_fields import flatten_catalogs
 from featurewatch.operators.catalog_report import analyse_catalogs
 from featurewatch.operators.requests import parse_requests
 from featurewatch.sources.json_documents import REPEATED_KEYS_SETTING
@@ -42,6 +44,8 @@ ODD_BODIES = [
     ],
     *["{'data': {}}", '{"data": {"a": NaN}}', '{"data": {"a": 01}}', '{"data": {"a": 1,}}', '{"data": {"a": "\t"}}'],
 ]
+# Values beyond the limits of the JVM's parser.
+OVERSIZED = [f'"{"x" * 21_000_000}"', "1" * 1200, "[" * 1100 + "]" * 1100, f'{{"{"n" * 60_000}": 1}}']
 
 
 def refuse(constant):
@@ -69,7 +73,10 @@ def fields(entry):
 
 @pytest.fixture(scope="module")
 def bodies():
-    """The odd bodies, and copies of the rich one with a character or two deliberately corrupted."""
+    """The odd bodies, and copies of the rich one with a character or two deliberately corrupted.
+
+    All come once more with a number that the JVM refuses, so that the second parser sees them too.
+    """
     dice, corrupted = random.Random(11), []
     for _ in range(1500):
         text = RICH
@@ -77,7 +84,8 @@ def bodies():
             at = dice.randrange(len(text))
             text = text[:at] + dice.choice(["", *'{}[]",:\\ 0-.ex']) + text[at + dice.randint(0, 1) :]
         corrupted.append(text)
-    return dict(enumerate(ODD_BODIES + corrupted))
+    swollen = [text.replace("{", f'{{"pad": {OVERSIZED[1]}, ', 1) for text in ODD_BODIES + corrupted if text]
+    return dict(enumerate(ODD_BODIES + corrupted + swollen))
 
 
 def test_entries_equal_those_of_pythons_parser(table, bodies):
@@ -115,6 +123,47 @@ def test_the_inventory_counts_each_field_by_type(table):
     ]
 
 
+def test_the_flat_table_has_a_typed_column_for_every_member(table):
+    extra = '{"data": {"z": {"name": "n", "info": {"name": "m", "entry_key": 1e16, "`.": "t", "": 3.0}}}}'
+    flat = flatten_catalogs(table(DOCUMENTS, [(1, RICH), (2, "{"), (3, extra)]), LAYOUT.texts, LAYOUT.sections)
+    assert flat.table.dtypes[2:] == [
+        *[("name", "string"), ("_", "bigint"), ("HP", "bigint"), ("`.", "string")],
+        *[("entry_key_", "double"), ("hp_", "double"), ("speed", "bigint")],
+    ]
+    filled = flat.cells().selectExpr("entry_key", "field", "coalesce(string(number_value), text_value)").dropna()
+    assert flat.cells().count() == 8 * 7 and rows(filled) == [
+        *[("a.b", "speed", "2.0"), ("b", "HP", "3.0"), ("b", "name", "é"), ("b", "speed", "100.0"), ("c", "hp", "0.1")],
+        *[("z", "", "3.0"), ("z", "`.", "t"), ("z", "entry_key", "1.0E16"), ("z", "name", "m")],
+    ]
+
+
+def test_no_document_or_request_is_lost_for_its_size(table):
+    texts = [
+        f'{{"more": {value}, "applied_on": "2025-01-05", "features": {{"x": 1}}, "data": {{"z": {value}, "a": 0}}}}'
+        for value in OVERSIZED
+    ]
+    documents = table(DOCUMENTS, enumerate([*texts, texts[2][:-1]]))
+    deliveries = documents.selectExpr("document_id AS request_id", "0 AS received_at", "body AS payload")
+    assert rows(parse_requests(deliveries, ["x"]).rows, "status", "x") == [("bad_json", None), *[("ok", 1.0)] * 4]
+    keys = [(number, key, place) for number in range(4) for place, key in enumerate("za")]
+    assert_rows(entry_keys(documents), keys)
+    assert parse_catalogs(documents, LAYOUT).where("status = 'ok'").count() == len(keys)
+
+
+def test_declared_members_may_be_oversized_too(table):
+    body = f'{{"data": {{"{"k" * 60_000}": {{"name": {OVERSIZED[0]}, "stats": {{"hp": 0.{OVERSIZED[1]}}}}}}}}}'
+    entries = parse_catalogs(table(DOCUMENTS, [(1, body)]), LAYOUT)
+    assert_rows(entries.selectExpr("length(entry_key)", "length(name)", "hp"), [(60_000, 21_000_000, 1 / 9)])
+
+
+def test_nesting_has_no_limit_and_is_still_checked():
+    def nested(core):
+        return '{"a": 1, "b": ' + '[{"]": ' * 50_000 + core + "}]" * 50_000 + "}"
+
+    assert large_json.parse(nested("0"))["a"] == 1
+    assert [large_json.parse(nested(core)) for core in ("01", "[", "]", '"')] == [None] * 4
+
+
 def test_parsing_leaves_the_sessions_settings_alone(spark, table):
     parse_catalogs(table(DOCUMENTS, [(1, RICH)]), LAYOUT)
     assert spark.conf.get(REPEATED_KEYS_SETTING) == "false"
@@ -123,13 +172,13 @@ def test_parsing_leaves_the_sessions_settings_alone(spark, table):
 def test_a_folder_of_files_is_analysed_like_a_table(spark, tmp_path):
     def entry(name, damage, growth, mp):
         stats = {"attackdamage": damage, "attackdamageperlevel": growth, "mp": mp, "mpperlevel": 50}
-        return {"name": name, "title": "the Bold", "stats": stats}
+        return {"name": name, "title": "the Bold", "info": {"mp": 1, "wings": 2}, "stats": stats}
 
     catalog = {"data": {"a": entry("Alder", 70, 1, 9500), "c": entry("Cedar", 47, 3, 0)}}
     (tmp_path / "good.json").write_text(json.dumps(catalog, indent=2))
     (tmp_path / "cut.json").write_text(json.dumps(catalog)[:-5])
     report = analyse_catalogs(spark, str(tmp_path))
-    assert rows(report.entries, "full_name") == [("Alder, the Bold",), ("Cedar, the Bold",)]
+    assert rows(report.entries, "full_name", "wings", "mp") == [("Alder, the Bold", 2, 9500), ("Cedar, the Bold", 2, 0)]
     assert rows(report.rankings(k=1), "level", "entry_key") == [(0, "a"), (10, "a"), (18, "c")]
     assert rows(report.summary().drop("document_id")) == [(2, 78.5, None, 10_000, None)]
     assert rows(report.matching(), "entry_key") == [("a",)]
