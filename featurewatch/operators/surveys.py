@@ -63,13 +63,9 @@ def draw_requested_samples(
         frame: rows that list members by group, possibly many times. Null groups and members don't count.
     """
     require_columns(requests, [request_col, *by, "confidence", "margin"])
-    require_columns(frame, [*by, member_col])
     keys, member, request = columns(by), column(member_col), column(request_col)
 
-    listed = frame.select(*keys, member)
-    for name in listed.columns:
-        listed = listed.where(column(name).isNotNull())
-    numbered = rank_rows(listed.distinct(), [ticket(seed, *keys, member), member], by=by)
+    numbered = rank_rows(_listed(frame, by, member_col).distinct(), [ticket(seed, *keys, member), member], by=by)
     populations = numbered.groupBy(*keys).agg(F.count("*").alias("population"))
 
     asked = join_groups(requests.select(request, *keys, "confidence", "margin"), populations, by, "left")
@@ -84,6 +80,25 @@ def draw_requested_samples(
     )
 
 
+def refused_requests(
+    requests: DataFrame, frame: DataFrame, *, request_col: str, by: Sequence[str], member_col: str
+) -> DataFrame:
+    """The requests that :func:`draw_requested_samples` would refuse, found without numbering any member."""
+    require_columns(requests, [request_col, *by, "confidence", "margin"])
+    inhabited = _listed(frame, by, member_col).select(*columns(by)).distinct().withColumn("population", F.lit(1))
+    asked = join_groups(requests.select(*columns([request_col, *by]), "confidence", "margin"), inhabited, by, "left")
+    sized = _sized(asked, F.when(F.col("population").isNull(), "no_members"))
+    return sized.where(F.col("status") != OK).select(column(request_col), F.col("status").alias("reason"))
+
+
+def _listed(frame: DataFrame, by: Sequence[str], member_col: str) -> DataFrame:
+    require_columns(frame, [*by, member_col])
+    listed = frame.select(*columns([*by, member_col]))
+    for name in listed.columns:
+        listed = listed.where(column(name).isNotNull())
+    return listed
+
+
 def _sized(requests: DataFrame, population_problem: Column) -> DataFrame:
     confidence = F.coalesce("confidence", F.lit(DEFAULT_CONFIDENCE))
     margin = F.coalesce(F.col("margin").cast("double"), F.lit(DEFAULT_MARGIN))

@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 
 # Pairs of confidence and margin, in percent, that planners choose from.
 PRECISIONS = ((90, 5), (95, 5), (99, 5), (95, 1))
+SURVEY_COLUMNS = {"request_col": "survey_id", "by": ["branch_id"], "member_col": "holder_id"}
 
 
 def survey_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def sized_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holders to contact for every survey, sized by its branch's real population."""
-    outcome = _survey_draw(spark, data_dir)
+    outcome = surveys.draw_requested_samples(*_survey_tables(spark, data_dir), **SURVEY_COLUMNS)
     refusals = dict(outcome.refused.groupBy("reason").count().collect())
     logger.info("surveys without a sample, by reason: %s", refusals)
     return outcome.members
@@ -46,7 +47,7 @@ def survey_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surveys_without_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surveys that get no holders to contact, with the reason."""
-    return _survey_draw(spark, data_dir).refused
+    return surveys.refused_requests(*_survey_tables(spark, data_dir), **SURVEY_COLUMNS)
 
 
 def sampled_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +56,5 @@ def sampled_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sampled_distribution(rows, "ref_date", ACCOUNT_FEATURES, ["snapshot_id", "address"], splits)
 
 
-def _survey_draw(spark: SparkSession, data_dir: str) -> surveys.RequestedSamples:
-    return surveys.draw_requested_samples(
-        read_table(spark, data_dir, "survey_requests"),
-        snapshots(spark, data_dir),
-        request_col="survey_id",
-        by=["branch_id"],
-        member_col="holder_id",
-    )
+def _survey_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "survey_requests"), snapshots(spark, data_dir)

@@ -69,3 +69,15 @@ def final_plan(df):
 def count_nodes(plan, name):
     """How many plan nodes start with this name."""
     return len(re.findall(rf"^[\s:+|-]*(?:\*\(\d+\) )?{name}", plan, re.MULTILINE))
+
+
+def counting_reads(df):
+    """The same table, and an accumulator of how many rows have been read from it."""
+    n_read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), n_read

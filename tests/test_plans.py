@@ -3,9 +3,11 @@
 import pytest
 
 from featurewatch.operators import joins
+from featurewatch.operators.distributions import period_distribution
 from featurewatch.operators.sampling import sized_sample
-from featurewatch.plans import attribution, binning, catalogs, drift, profiling, records, serving
-from tests.support import count_nodes, final_plan
+from featurewatch.plans import attribution, binning, catalogs, drift, profiling, records, sampling, serving
+from featurewatch.plans.inputs import ACCOUNT_FEATURES, snapshots
+from tests.support import count_nodes, counting_reads, final_plan
 
 
 @pytest.mark.parametrize(
@@ -13,13 +15,9 @@ from tests.support import count_nodes, final_plan
     [
         binning.quantile_splits,
         drift.baseline_distribution,
-        drift.period_distribution,
-        drift.period_distribution_global,
         profiling.monthly_profile,
         profiling.monthly_mode,
         profiling.monthly_null_rate,
-        catalogs.catalog_report,
-        serving.serving_rejections,
     ],
 )
 def test_one_scan_and_no_python_however_many_features(spark, tiny_dir, job):
@@ -28,6 +26,36 @@ def test_one_scan_and_no_python_however_many_features(spark, tiny_dir, job):
     assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoop"))
 
 
+@pytest.mark.parametrize("denominator", ["period", "global"])
+def test_period_distributions_read_each_row_once(spark, tiny_dir, denominator):
+    df, n_read = counting_reads(snapshots(spark, tiny_dir))
+    plan = final_plan(period_distribution(df, "ref_date", ACCOUNT_FEATURES, denominator=denominator))
+    assert n_read.value == snapshots(spark, tiny_dir).count()
+    assert not any(node in plan for node in ("Python", "CartesianProduct", "NestedLoop"))
+
+
+@pytest.mark.parametrize("job", [catalogs.catalog_report, serving.serving_rejections])
+def test_json_is_read_once_and_only_refused_texts_reach_python(spark, tiny_dir, job):
+    plan = final_plan(job(spark, tiny_dir))
+    assert count_nodes(plan, "FileScan") == 1
+    assert plan.count("Python") == count_nodes(plan, r"ArrowEvalPython.*isnull\(_parsed") == 1
+
+
+def test_sketches_are_merged_in_two_levels(spark, tiny_dir, many_tasks):
+    plan = final_plan(binning.quantile_splits(spark, tiny_dir))
+    assert count_nodes(plan, "Exchange hashpartitioning") == 2 and "SinglePartition" not in plan
+
+
+def test_totals_are_attached_without_shuffling_the_classes(spark, tiny_dir, many_tasks):
+    plan = final_plan(period_distribution(snapshots(spark, tiny_dir), "ref_date", ["employer"]))
+    assert count_nodes(plan, "BroadcastHashJoin") == 1 and "SortMergeJoin" not in plan
+
+
+def test_refused_surveys_are_found_without_sorting_the_members(spark, tiny_dir, many_tasks):
+    plan = final_plan(sampling.surveys_without_sample(spark, tiny_dir))
+    assert count_nodes(plan, "FileScan") == 2 and "rangepartitioning" not in plan and "ExistingRDD" not in plan
+
+
 def test_the_baseline_dates_reach_the_parquet_reader(spark, tiny_dir):
     plan = final_plan(drift.baseline_distribution(spark, tiny_dir))
     assert "GreaterThanOrEqual(ref_date,2023-01-01), LessThan(ref_date,2023-03-02)" in plan
