@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurewatch.functions.columns import column
 from featurewatch.operators.joins import broadcast_if_small, fits_broadcast, join_groups
 from featurewatch.sources.scratch import pin
 from featurewatch.sources.store import Load, TableStore
 
+MAX_KEY_RANGES = 32
+KEY_CELLS = 4_096
+
 
 class StoredResult(ABC):
     """A result under ``path`` that loads keep current. Opening the path again continues where it stood."""
@@ -43,19 +49,32 @@ class StoredResult(ABC):
 def history_of(history: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of a long ``history`` that has the non-null keys of a load.
 
-    The range of the keys lets Parquet skip old files, and broadcasting them filters the history where it
+    The ranges of the keys let Parquet skip old data, and broadcasting them filters the history where it
     lies. A load with too many keys for that is first cut down to those that occur in the history, which
     are usually few, by a join of the key columns alone.
     """
     keys = pin(rows.select(column(key)).distinct())
-    lowest, highest = keys.agg(F.min(column(key)), F.max(column(key))).first()
-    in_range = history.where(column(key).between(F.lit(lowest), F.lit(highest)))
+    tests = [column(key).between(F.lit(low), F.lit(high)) for low, high in key_ranges(keys)]
+    in_range = history.where(reduce(or_, tests))
     if fits_broadcast(keys):
         return join_groups(in_range, F.broadcast(keys), [key], "semi")
     known_keys = join_groups(keys, in_range.select(column(key)).hint("merge"), [key], "semi")
     return join_groups(in_range, broadcast_if_small(known_keys), [key], "semi")
 
 
+def key_ranges(keys: DataFrame) -> list[tuple]:
+    """A few ranges that hold all keys of a one-column table. Whole numbers are split at their widest gaps."""
+    key = column(keys.columns[0])
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    if lowest == highest or not isinstance(keys.schema[0].dataType, T.IntegralType):
+        return [(lowest, highest)]
+    cell = F.floor(key / ((highest - lowest) / KEY_CELLS))
+    cells = sorted(row[1:] for row in keys.where(key.isNotNull()).groupBy(cell).agg(F.min(key), F.max(key)).collect())
+    gaps = sorted((cells[at][0] - cells[at - 1][1], at) for at in range(1, len(cells)))
+    cuts = [0, *sorted(at for gap, at in gaps[1 - MAX_KEY_RANGES :] if gap > 1), len(cells)]
+    return [(cells[start][0], cells[end - 1][1]) for start, end in zip(cuts, cuts[1:])]
+
+
 def not_in_history(rows: DataFrame, history: DataFrame, key: str) -> DataFrame:
     """The rows of a load whose key the history lacks."""
     return join_groups(rows, history_of(history.select(column(key)), rows, key), [key], "anti")

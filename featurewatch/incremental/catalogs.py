@@ -13,7 +13,7 @@ from featurewatch.operators.catalog_report import SERIES, newest_first
 from featurewatch.operators.joins import join_groups
 from featurewatch.operators.ranking import first_per_key
 from featurewatch.sources.scratch import pin
-from featurewatch.sources.store import DEFAULT_BUCKETS, Load, bucket_of, partitions_of
+from featurewatch.sources.store import Load
 
 
 class StoredEntries(StoredResult):
@@ -42,41 +42,38 @@ class StoredEntries(StoredResult):
         if self.store.has_table("entries"):
             documents = not_in_history(documents, self.statuses(), "document_id")
         parsed, status = pin(parse_catalogs(documents, self._layout)), F.col("status")
-        load.append("entries", parsed.where(status == OK).drop("status", "body"))
-        load.append("empty_documents", parsed.where(status == EMPTY).select("document_id"))
+        load.append("entries", parsed.where(status == OK).drop("status", "body"), "document_id")
+        load.append("empty_documents", parsed.where(status == EMPTY).select("document_id"), "document_id")
         unusable = parsed.where(~status.isin(*USABLE))
-        load.append("quarantine", unusable.select("document_id", "body", status.alias("reason")))
+        load.append("quarantine", unusable.select("document_id", "body", status.alias("reason")), "document_id")
 
 
 class CurrentEntries(StoredResult):
     """Every entry ever seen in each catalog and locale, from the newest document that holds it.
 
     ``active`` says whether that is also the newest usable document of all, so an entry that a patch
-    dropped stays, inactive. Documents may come in any order, and twice.
-
-    Args:
-        n_buckets: catalogs are hashed into this many partitions, and a load rewrites those it touches.
+    dropped stays, inactive. Documents may come in any order, and twice. A load only appends its own
+    entries; the newest version of each is picked when they are read or merged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: EntryLayout, n_buckets: int = DEFAULT_BUCKETS) -> None:
-        super().__init__(spark, path, n_buckets=n_buckets, **asdict(layout))
-        self._layout, self._bucket = layout, bucket_of("catalog_id", n_buckets)
+    def __init__(self, spark: SparkSession, path: str, layout: EntryLayout) -> None:
+        super().__init__(spark, path, **asdict(layout))
+        self._layout = layout
 
     def read(self) -> DataFrame:
         """The series, ``document_id``, ``fetched_at``, ``entry_key``, the layout's fields and ``active``."""
-        return self.store.read("entries").where(F.col("entry_key").isNotNull())
+        versions = self.store.read("entries")
+        newest = F.max(F.struct("fetched_at", "document_id"))["document_id"].alias("_newest")
+        entries = _newest_versions(versions.where(F.col("entry_key").isNotNull()))
+        flagged = join_groups(entries, versions.groupBy(*SERIES).agg(newest), SERIES)
+        return flagged.withColumn("active", F.col("document_id") == F.col("_newest")).drop("_newest")
 
     def _merge(self, load: Load, rows: DataFrame) -> None:
-        key = [*SERIES, "entry_key"]
         # An empty document is kept as a row with a null key: it makes all older entries inactive.
         parsed = parse_catalogs(rows.select(*SERIES, "document_id", "fetched_at", "body"), self._layout)
         usable = parsed.where(F.col("status").isin(*USABLE)).drop("status", "body")
-        incoming = pin(first_per_key(usable, key, newest_first()))
+        load.append("entries", _newest_versions(usable), reduce=_newest_versions)
 
-        touched = partitions_of(incoming, self._bucket)
-        entries = first_per_key(self.store.with_stored(incoming, "entries", touched), key, newest_first())
-        newest = F.max(F.struct("fetched_at", "document_id"))["document_id"].alias("_newest")
-        flagged = join_groups(entries, entries.groupBy(*SERIES).agg(newest), SERIES).withColumn(
-            "active", F.col("document_id") == F.col("_newest")
-        )
-        load.replace("entries", flagged.drop("_newest"), self._bucket)
+
+def _newest_versions(entries: DataFrame) -> DataFrame:
+    return first_per_key(entries, [*SERIES, "entry_key"], newest_first())

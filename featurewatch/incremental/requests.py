@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurewatch.incremental.base import StoredResult, not_in_history
+from featurewatch.incremental.base import StoredResult, history_of
+from featurewatch.operators.joins import broadcast_if_small
 from featurewatch.operators.requests import OK, parse_requests
 from featurewatch.sources.store import Load
 
+logger = logging.getLogger(__name__)
+
 
 class StoredRequests(StoredResult):
     """Takes loads of deliveries in order of arrival, and each request once, however late it is retried.
 
     The table ``requests`` gets the typed features and ``quarantine`` the bad payloads with their reason.
+    A delivery that comes in a later load than its own retry changes neither: it is logged as a warning and
+    kept in the table ``overtaken``.
     """
 
     def __init__(self, spark: SparkSession, path: str, features: Sequence[str], **settings: object) -> None:
@@ -41,8 +47,17 @@ class StoredRequests(StoredResult):
 
     def _admit(self, load: Load, deliveries: DataFrame) -> DataFrame:
         """Store the requests not seen before, and return the accepted ones."""
-        if self.store.has_table("requests"):
-            deliveries = not_in_history(deliveries, self.statuses(), "request_id")
+        if self.store.has_table("arrivals"):
+            deliveries = self._unseen(load, deliveries)
         parsed = parse_requests(deliveries, self.features).pinned()
+        load.append("arrivals", parsed.rows.select("request_id", F.col("received_at").alias("taken_at")), "request_id")
         load.append("quarantine", parsed.quarantined())
         return load.append("requests", parsed.accepted())
+
+    def _unseen(self, load: Load, deliveries: DataFrame) -> DataFrame:
+        known = broadcast_if_small(history_of(self.store.read("arrivals"), deliveries, "request_id"))
+        overtaken = deliveries.join(known, "request_id").where("received_at < taken_at")
+        if not overtaken.isEmpty():
+            n_rows = load.append("overtaken", overtaken).count()
+            logger.warning("%d deliveries came after their own retries; see the table 'overtaken'", n_rows)
+        return deliveries.join(known, "request_id", "anti")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import columns, columns_except
-from featurewatch.functions.periods import dated, month_text, period_column
+from featurewatch.functions.periods import dated, month_text, period_column, period_starts
 from featurewatch.incremental.base import StoredResult
 from featurewatch.incremental.versions import Versioning
 from featurewatch.operators.classes import ClassScheme
@@ -28,9 +28,12 @@ def add_counts(store: TableStore, table: str, change: DataFrame) -> tuple[DataFr
     """
     change = pin(change.where(F.col("n_rows") != 0))
     touched = partitions_of(change, F.col("period"))
-    keys = columns(columns_except(change, ["n_rows"]))
-    counts = store.with_stored(change, table, touched).groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
-    return counts.where(F.col("n_rows") != 0), touched
+    return _summed(store.with_stored(change, table, touched)), touched
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    keys = columns(columns_except(changes, ["n_rows"]))
+    return changes.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows")).where(F.col("n_rows") != 0)
 
 
 class _StoredCounts(StoredResult):
@@ -94,7 +97,8 @@ class StoredDistribution(_StoredCounts):
 class StoredProfile(_StoredCounts):
     """The monthly profile of a set of columns. ``versioning`` is as for :class:`StoredDistribution`.
 
-    The count of every value is stored too: any value may become the mode after the next load.
+    The count of every value is stored too: any value may become the mode after the next load. A load
+    appends only its changes to those counts.
     """
 
     def __init__(
@@ -113,6 +117,8 @@ class StoredProfile(_StoredCounts):
         return self.store.read("profile").withColumn("period", month_text("period"))
 
     def _add(self, load: Load, change: DataFrame) -> None:
-        counts, touched = add_counts(self.store, "value_counts", change)
-        counts = load.replace("value_counts", counts, F.col("period"), touched)
-        load.replace("profile", self._counter.summarise(counts), F.col("period"), touched)
+        period = F.col("period")
+        change = load.append("count_changes", change.where(F.col("n_rows") != 0), "period", _summed)
+        touched = partitions_of(change, period)
+        changes = self.store.with_stored(change, "count_changes").where(period.isin(period_starts(touched)))
+        load.replace("profile", self._counter.summarise(_summed(changes)), period, touched)

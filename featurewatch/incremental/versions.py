@@ -35,12 +35,13 @@ class Versioning:
         record, version = [self.id_col], column(self.version_col)
         incoming = first_per_key(rows, record, [version.desc()])
         if not load.store.has_table(VERSIONS):
-            return load.append(VERSIONS, incoming).withColumn("_weight", F.lit(1))
+            return load.append(VERSIONS, incoming, self.id_col).withColumn("_weight", F.lit(1))
 
         history = history_of(load.store.read(VERSIONS), rows, self.id_col)
         current = broadcast_if_small(first_per_key(history, record, [version.desc()]))
         to_beat = current.select(column(self.id_col), version.alias("_to_beat"))
         is_newer = F.col("_to_beat").isNull() | (version > F.col("_to_beat"))
-        winners = load.append(VERSIONS, join_groups(incoming, to_beat, record, "left").where(is_newer).drop("_to_beat"))
+        newer = join_groups(incoming, to_beat, record, "left").where(is_newer).drop("_to_beat")
+        winners = load.append(VERSIONS, newer, self.id_col)
         replaced = join_groups(winners.select(column(self.id_col)), current, record)
         return winners.withColumn("_weight", F.lit(1)).unionByName(replaced.withColumn("_weight", F.lit(-1)))

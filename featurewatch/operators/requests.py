@@ -40,7 +40,7 @@ class ParsedRequests:
 
     def accepted(self) -> DataFrame:
         """The feature table: ``request_id``, ``applied_on``, ``product`` and the features."""
-        return self.rows.where(F.col("status") == OK).drop("status", "payload")
+        return self.rows.where(F.col("status") == OK).drop("received_at", "status", "payload")
 
     def quarantined(self) -> DataFrame:
         """The other requests, with their ``payload`` and the ``reason``."""
@@ -77,6 +77,7 @@ def parse_requests(deliveries: DataFrame, features: Sequence[str]) -> ParsedRequ
         .withColumn("_numbers", json_numbers([message["features"][name] for name in features]))
         .select(
             "request_id",
+            "received_at",
             "status",
             F.when(is_ok, F.col("_day")).alias("applied_on"),
             json_text(message["product"]).alias("product"),

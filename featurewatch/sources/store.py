@@ -6,6 +6,7 @@ each partition it changed::
 
     <path>/loads/000000007.json
     <path>/<table>/<write id>/part=2024-03-01/*.parquet
+    <path>/<appended table>/<tier>-<write id>/*.parquet
 
 What a failed load leaves behind is never read, and nothing is ever deleted. One writer at a time.
 """
@@ -14,21 +15,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featurewatch.functions.columns import columns
+from featurewatch.functions.columns import column, columns
 from featurewatch.sources.files import Folder
 
 PARTITION_COLUMN = "part"
 # Every so many loads the record restates everything, so that opening a store reads few files.
 FULL_RECORD_EVERY = 50
-# Partitions of a table that is updated by key. A load rewrites whole buckets, so large tables want more.
-DEFAULT_BUCKETS = 16
+# So many appends become one folder, so many of those a larger one, and so on.
+MERGE_WIDTH = 8
 
 
 class TableStore:
@@ -88,15 +89,6 @@ class TableStore:
         self.folder.publish_text(f"loads/{number:09d}.json", json.dumps(published))
         self._apply(record)
 
-    def compact(self, table: str, sort_col: str) -> None:
-        """Rewrite a table of many small appends as one folder, ordered so that lookups can skip files."""
-        appended = self.partitions(table)
-        if any(f"/{PARTITION_COLUMN}=" in name for name in self._folders.get(table, {}).values()):
-            raise ValueError(f"{table} is partitioned, and has one folder per partition already")
-        rows = self.read(table).repartitionByRange(sort_col).sortWithinPartitions(sort_col)
-        with self.load(f"compaction-{len(self.load_ids)}") as load:
-            load.append(table, rows, emptied=appended)
-
     def _restated(self, record: dict) -> dict:
         schemas = self._schemas | record["schemas"]
         folders = {table: self._folders.get(table, {}) | record["folders"].get(table, {}) for table in schemas}
@@ -119,11 +111,30 @@ class Load:
         self.schemas: dict[str, dict] = {}
         self.folders: dict[str, dict[str, str | None]] = {}
 
-    def append(self, table: str, rows: DataFrame, emptied: Iterable[str] = ()) -> DataFrame:
-        """Add rows to a table as a partition of their own, and empty the partitions in ``emptied``."""
-        write_id = uuid.uuid4().hex
-        rows.write.parquet(f"{self.store.folder.path}/{table}/{write_id}")
-        return self._note(table, rows, dict.fromkeys(emptied) | {write_id: f"{table}/{write_id}"})
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str | None = None,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add rows to a table, and merge earlier appends so that their folders stay few.
+
+        After n appends, a row has been rewritten log(n) times and the table has about as many folders.
+
+        Args:
+            key: the column to order the files by, so that lookups can skip most of them.
+            reduce: applied to rows that are merged, to drop those that later ones have superseded.
+        """
+        tiers = defaultdict(list)
+        for name in self.store.partitions(table):
+            tiers[int(name.rpartition("-")[0] or 0)].append(name)
+        for tier, names in tiers.items():
+            if len(names) >= MERGE_WIDTH and names[0] not in self.folders.get(table, {}):
+                merged = reduce(self.store.read(table, names))
+                dealt = merged.repartitionByRange(column(key)) if key else merged.hint("rebalance")
+                self._write(table, dealt, key, tier + 1, names)
+        return self._write(table, rows, key, 0, [])
 
     def replace(self, table: str, rows: DataFrame, partition: Column, emptied: Iterable[str] = ()) -> DataFrame:
         """Replace the partitions that ``rows`` has, and empty those of ``emptied`` that it has not.
@@ -137,6 +148,12 @@ class Load:
         written = {child.partition("=")[2]: f"{name}/{child}" for child in self.store.folder.names(name)}
         return self._note(table, rows, dict.fromkeys(emptied) | written)
 
+    def _write(self, table: str, rows: DataFrame, key: str | None, tier: int, emptied: list[str]) -> DataFrame:
+        name = f"{tier}-{uuid.uuid4().hex}"
+        ordered = rows.sortWithinPartitions(column(key)) if key else rows
+        ordered.write.parquet(f"{self.store.folder.path}/{table}/{name}")
+        return self._note(table, rows, dict.fromkeys(emptied) | {name: f"{table}/{name}"})
+
     def _note(self, table: str, rows: DataFrame, folders: dict[str, str | None]) -> DataFrame:
         self.schemas[table] = rows.schema.jsonValue()
         self.folders.setdefault(table, {}).update(folders)
@@ -145,14 +162,9 @@ class Load:
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> list[str]:
-    """The partitions that rows fall in. There are as few as there are periods or buckets."""
+    """The partitions that rows fall in. There are as few as there are periods."""
     return sorted(row[0] for row in rows.select(partition.cast("string")).distinct().collect())
 
 
-def bucket_of(key: str, n_buckets: int) -> Column:
-    """The partition of a table that is updated by key."""
-    return F.pmod(F.xxhash64(key), n_buckets)
-
-
 def _read_folders(spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths)

@@ -12,12 +12,14 @@ from featurewatch.operators.catalog_entries import USABLE, parse_catalogs
 from featurewatch.operators.catalog_report import GROWTH, LABEL_PARTS, SERIES, TOP_LEVEL, growth_layout, newest_first
 from featurewatch.operators.ranking import best_first, top_k
 from featurewatch.operators.records import linear_projection, with_label
-from featurewatch.sources.scratch import pin
-from featurewatch.sources.store import DEFAULT_BUCKETS, Load, bucket_of, partitions_of
+from featurewatch.sources.store import Load
 
 
 class Leaderboards(StoredResult):
-    """The ``k`` strongest entries at a level in the newest usable document of each catalog and locale."""
+    """The ``k`` strongest entries at a level in the newest usable document of each catalog and locale.
+
+    A load only appends its own rankings; the newest of each series is picked when they are read or merged.
+    """
 
     def __init__(
         self,
@@ -27,15 +29,13 @@ class Leaderboards(StoredResult):
         growth: Mapping[str, str] = GROWTH,
         level: int = TOP_LEVEL,
         k: int = 10,
-        n_buckets: int = DEFAULT_BUCKETS,
     ) -> None:
-        super().__init__(spark, path, growth=list(growth.items()), level=level, k=k, n_buckets=n_buckets)
+        super().__init__(spark, path, growth=list(growth.items()), level=level, k=k)
         self._growth, self._level, self._k = growth, level, k
-        self._bucket = bucket_of("catalog_id", n_buckets)
 
     def read(self) -> DataFrame:
         """The series, ``place``, ``document_id``, ``entry_key``, ``full_name`` and the projected stats."""
-        ranked = self.store.read("rankings").where(F.col("entry_key").isNotNull())
+        ranked = self._current(self.store.read("rankings")).where(F.col("entry_key").isNotNull())
         return ranked.select(*SERIES, "place", "document_id", "entry_key", "full_name", *self._growth)
 
     def _merge(self, load: Load, rows: DataFrame) -> None:
@@ -44,9 +44,10 @@ class Leaderboards(StoredResult):
         entries = linear_projection(with_label(usable, LABEL_PARTS), self._growth, [self._level]).select(
             *SERIES, "fetched_at", "document_id", "entry_key", "full_name", *self._growth
         )
-        incoming = pin(self._leaders(entries).drop("place"))
-        contenders = self.store.with_stored(incoming, "rankings", partitions_of(incoming, self._bucket))
-        load.replace("rankings", self._leaders(contenders.distinct()), self._bucket)
+        load.append("rankings", self._leaders(entries), reduce=self._current)
+
+    def _current(self, rankings: DataFrame) -> DataFrame:
+        return self._leaders(rankings.drop("place").distinct())
 
     def _leaders(self, entries: DataFrame) -> DataFrame:
         """Sorting by document first puts the newest one's best entries at the head of its series."""

@@ -3,37 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from featurewatch.functions.binomial import DEFAULT_ALPHA
 from featurewatch.incremental.base import StoredResult, history_of
+from featurewatch.operators.ranking import first_per_key
 from featurewatch.operators.trial_logs import LOG_COLUMNS, run_status
 from featurewatch.sources.scratch import pin
-from featurewatch.sources.store import DEFAULT_BUCKETS, Load, bucket_of, partitions_of
+from featurewatch.sources.store import Load
 
 
 class RunStatuses(StoredResult):
     """Where every run stands.
 
     One late line can overturn a hit or change the threshold for all of a run's features. So the lines
-    are kept, and each batch decides the runs that it touches anew.
+    are kept, and each batch decides the runs that it touches anew and appends their statuses.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, alpha: float = DEFAULT_ALPHA, n_buckets: int = DEFAULT_BUCKETS
-    ) -> None:
-        super().__init__(spark, path, alpha=alpha, n_buckets=n_buckets)
-        self._alpha, self._bucket = alpha, bucket_of("run_id", n_buckets)
+    def __init__(self, spark: SparkSession, path: str, alpha: float = DEFAULT_ALPHA) -> None:
+        super().__init__(spark, path, alpha=alpha)
+        self._alpha = alpha
 
     def read(self) -> DataFrame:
         """The columns of :func:`~featurewatch.operators.trial_logs.run_status`."""
-        return self.store.read("runs")
+        return _latest(self.store.read("runs")).drop("load_no")
 
     def _merge(self, load: Load, rows: DataFrame) -> None:
-        lines = load.append("lines", rows.select(*LOG_COLUMNS))
+        lines = load.append("lines", rows.select(*LOG_COLUMNS), "run_id")
         if self.store.has_table("lines"):
             lines = lines.unionByName(pin(history_of(self.store.read("lines"), lines, "run_id")))
-        runs = pin(run_status(lines, self._alpha))
-        if self.store.has_table("runs"):
-            neighbours = self.store.read("runs", partitions_of(runs, self._bucket))
-            runs = runs.unionByName(neighbours.join(runs, "run_id", "anti"))
-        load.replace("runs", runs, self._bucket)
+        runs = run_status(lines, self._alpha).withColumn("load_no", F.lit(len(self.store.load_ids)))
+        load.append("runs", runs, reduce=_latest)
+
+
+def _latest(runs: DataFrame) -> DataFrame:
+    return first_per_key(runs, ["run_id"], [F.desc("load_no")])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featurewatch.incremental import baselines
 from featurewatch.incremental.backfill import DriftBackfill
-from featurewatch.incremental.base import history_of, not_in_history
+from featurewatch.incremental.base import history_of, key_ranges, not_in_history
 from featurewatch.incremental.catalogs import CurrentEntries, StoredEntries
 from featurewatch.incremental.quantiles import CumulativeDeciles
 from featurewatch.incremental.requests import StoredRequests
@@ -19,9 +19,10 @@ from featurewatch.operators.catalog_entries import EntryLayout
 from featurewatch.operators.classes import ClassScheme
 from featurewatch.operators.drift import monitor_drift
 from featurewatch.operators.profile import Profiler
+from featurewatch.sources import store
 from featurewatch.sources.files import Folder
 from featurewatch.streaming.leaderboards import Leaderboards
-from tests.support import INF, NAN, rows
+from tests.support import INF, NAN, final_plan, rows
 
 JAN, FEB, MAR, APR = (date(2024, month, 1) for month in range(1, 5))
 VERSIONS = "id int, version int, d date, word string"
@@ -40,6 +41,12 @@ DOCUMENTS = "document_id bigint, catalog_id bigint, locale string, fetched_at ti
 LAYOUT = EntryLayout(("name",), ("stats",), ("attackdamage",))
 
 
+@pytest.fixture(autouse=True)
+def frequent_merges(monkeypatch):
+    """Merge appends from the third load on, so that results are checked across merges too."""
+    monkeypatch.setattr(store, "MERGE_WIDTH", 2)
+
+
 def document(document_id, day, damage_by_key, catalog_id=1):
     """A catalog made up for the tests; without a dict its body is cut off."""
     data = {key: {"stats": {"attackdamage": n, "attackdamageperlevel": 0}} for key, n in (damage_by_key or {}).items()}
@@ -80,6 +87,23 @@ def test_history_lookups_agree_whatever_can_be_broadcast(spark, monkeypatch, bro
     assert rows(not_in_history(load, history, "id")) == rows(spark.range(100, 200))
 
 
+def test_one_old_correction_reads_one_more_key_range(spark, tmp_path):
+    spark.range(100_000).write.parquet(f"{tmp_path}/history")
+    load = spark.range(7, 8).union(spark.range(99_999, 120_000))
+    assert key_ranges(load) == [(7, 7), (99_999, 119_999)]
+    assert "PushedFilters: [Or(And(" in final_plan(history_of(spark.read.parquet(f"{tmp_path}/history"), load, "id"))
+    ranges = key_ranges(spark.range(-500, 500).selectExpr("id * id * id"))
+    assert len(ranges) == 32 and all(any(low <= n**3 <= high for low, high in ranges) for n in range(-500, 500))
+
+
+@pytest.mark.parametrize(("kind", "name"), [(CurrentEntries, "entries"), (Leaderboards, "rankings")])
+def test_a_small_load_writes_only_its_own_rows(spark, table, tmp_path, kind, name):
+    stored = kind(spark, str(tmp_path), *[LAYOUT] * (kind is CurrentEntries))
+    stored.merge(table(DOCUMENTS, [document(n, 1, {"a": 1}, catalog_id=n) for n in range(400)]), "all")
+    stored.merge(table(DOCUMENTS, [document(400 + n, 2, {"a": 2}, catalog_id=n) for n in range(20)]), "a twentieth")
+    assert (spark.read.parquet(f"{tmp_path}/{name}/*").count(), stored.read().count()) == (420, 400)
+
+
 def test_a_load_rewrites_only_its_months_and_applies_once(spark, table, tmp_path):
     def open_store():
         return StoredDistribution(spark, str(tmp_path), ClassScheme(table(VERSIONS, []), ["word"]), "d")
@@ -150,6 +174,13 @@ def test_a_request_is_stored_once_even_if_its_first_delivery_was_bad(spark, tabl
     assert rows(stored.quarantine()) == [(2, "{", "bad_json")]
 
 
+def test_a_delivery_that_comes_after_its_retry_is_reported(spark, table, tmp_path, caplog):
+    schema, stored = "request_id int, received_at int, payload string", StoredRequests(spark, str(tmp_path), ["x"])
+    stored.merge(table(schema, [(1, 5, "retry"), (2, 5, "first")]), "first")
+    stored.merge(table(schema, [(1, 4, "first"), (2, 5, "first"), (2, 6, "retry")]), "second")
+    assert rows(stored.store.read("overtaken")) == [(1, 4, "first", 5)] and "after their own retries" in caplog.text
+
+
 def test_ingesting_documents_again_leaves_the_same_tables(spark, table, tmp_path):
     documents = table(DOCUMENTS, [document(1, 1, {"a": 5}), document(2, 1, {}), document(3, 1, None)])
     stored = StoredEntries(spark, str(tmp_path), LAYOUT)

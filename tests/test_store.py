@@ -66,17 +66,14 @@ def test_a_long_history_opens_from_its_last_full_record(spark, table, tmp_path,
     assert (store.load_ids, store.read("all").count(), rows(store.read("last"))) == ([*"01234567"], 8, [(7, "x")])
 
 
-def test_compaction_keeps_the_rows_in_one_folder(spark, table, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    for number in range(3):
+def test_appends_are_merged_so_that_folders_and_rewrites_stay_few(spark, tmp_path):
+    store, most_folders = TableStore(spark, str(tmp_path)), 0
+    for number in range(100):
         with store.load(str(number)) as load:
-            load.append("log", table(SCHEMA, [(number, "x")]))
-            load.replace("months", table(SCHEMA, [(number, "x")]), F.col(MONTH))
-    store.compact("log", MONTH)
-    reopened = TableStore(spark, str(tmp_path))
-    assert (len(reopened.partitions("log")), rows(reopened.read("log"), MONTH)) == (1, [(0,), (1,), (2,)])
-    with pytest.raises(ValueError, match="partitioned"):
-        reopened.compact("months", MONTH)
+            load.append("log", spark.range(number, number + 1, numPartitions=1), "id")
+        most_folders = max(most_folders, len(store.partitions("log")))
+    assert most_folders <= 17 and rows(TableStore(spark, str(tmp_path)).read("log")) == rows(spark.range(100))
+    assert spark.read.parquet(f"{tmp_path}/log/*").count() < 300
 
 
 def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):

@@ -1,6 +1,7 @@
 """Streams neither lose nor double rows across failures, and their results don't depend on the batches."""
 
 from collections import Counter
+from contextlib import suppress
 from datetime import date
 from types import SimpleNamespace
 
@@ -12,13 +13,14 @@ from featurewatch.incremental.summaries import StoredDistribution
 from featurewatch.operators.classes import ClassScheme
 from featurewatch.operators.distributions import period_distribution
 from featurewatch.operators.profile import monthly_profile
+from featurewatch.plans import streams
 from featurewatch.sources.files import Folder
 from featurewatch.sources.replay import Replay
 from featurewatch.streaming.profiles import LiveProfile
 from featurewatch.streaming.runner import replay_into, start_stream
 from featurewatch.streaming.samples import RunningSample
 from featurewatch.streaming.selection_runs import RunStatuses
-from tests.support import NAN, rows
+from tests.support import NAN, assert_rows, rows
 
 JAN, FEB = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -75,6 +77,32 @@ def test_a_batch_that_fails_counts_once_after_the_restart(events, job, tmp_path,
     assert rows(restarted.read()) == job.expected
 
 
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
+def test_every_stream_survives_a_crash_before_and_one_after_a_commit(spark, tiny_dir, monkeypatch, name):
+    unbroken, publish, crashes = rows(getattr(streams, name)(spark, tiny_dir)), Folder.publish_text, []
+
+    def crash_twice(folder, file_name, text):
+        if '"batch-1"' not in text or crashes:
+            publish(folder, file_name, text)
+        if '"batch-1"' in text:
+            crashes.append(file_name)
+            raise ConnectionError("a failure made up for the test")
+
+    def restart_until_done(table, arrival, open_result, path):
+        replay = Replay(table, arrival, f"{path}/in")
+        while replay.land_next():
+            for _ in range(3):
+                with suppress(StreamingQueryException):
+                    start_stream(replay.stream(), open_result(f"{path}/out")).awaitTermination()
+                    break
+        return open_result(f"{path}/out")
+
+    monkeypatch.setattr(Folder, "publish_text", crash_twice)
+    monkeypatch.setattr(streams, "replay_into", restart_until_done)
+    assert_rows(getattr(streams, name)(spark, tiny_dir), unbroken)
+    assert len(crashes) == 2
+
+
 def test_the_running_sample_is_correctly_sized_and_fair_after_every_batch(spark, tmp_path):
     sample = RunningSample(spark, str(tmp_path), "d", ["batch"])
     growth = [(10, 10, 10), (90, 100, 80), (900, 1000, 278), (9000, 10_000, 370)]
@@ -90,7 +118,7 @@ def test_a_late_line_overturns_a_decision_and_leaves_other_runs_alone(spark, tab
     lines = [
         (run, trial, name, name == "s", float(name == "x")) for run in (1, 2) for trial in range(1, 6) for name in "xs"
     ]
-    runs = RunStatuses(spark, str(tmp_path), n_buckets=1)
+    runs = RunStatuses(spark, str(tmp_path))
     runs.merge(table(schema, lines), "first")
     assert rows(runs.read()) == [(1, 5, 5, 1, 0, 0), (2, 5, 5, 1, 0, 0)]
     runs.merge(table(schema, [(1, 2, "late shadow", True, 2.0), lines[0]]), "second")
