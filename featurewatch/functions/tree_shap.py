@@ -32,7 +32,10 @@ class Leaf(NamedTuple):
 
 
 class Split(NamedTuple):
-    """A test ``feature <= threshold``. ``left_share`` of the training rows that got here passed it."""
+    """A test ``feature <= threshold``. ``left_share`` of the training rows that got here passed it.
+
+    No number passes a threshold of NaN, not even -Infinity, which leaves that side to missing values.
+    """
 
     feature: int
     threshold: float
@@ -97,6 +100,10 @@ class Ensemble(NamedTuple):
                     shap[output, feature] += by_pattern[pattern_of_row]
         return shap
 
+    def explain(self, values: np.ndarray) -> np.ndarray:
+        """For a model with one output: the scores by row, followed by the SHAP values by feature and row."""
+        return np.vstack([self.scores(values), self.shap_values(values)[0]])
+
     def _paths(self, values: np.ndarray) -> Iterator[tuple[Leaf, dict[int, float], np.ndarray]]:
         """Each leaf, the ``z`` of its path's features, and for each row a bit per feature that it fails."""
         for tree in self.trees:
@@ -115,8 +122,8 @@ class Ensemble(NamedTuple):
 
 
 def _goes_left(split: Split, values: np.ndarray) -> np.ndarray:
-    """NaN fails every comparison, so the choice of comparison decides where it goes."""
-    return ~(values > split.threshold) if split.missing_left else values <= split.threshold
+    passes = values <= split.threshold
+    return passes | np.isnan(values) if split.missing_left else passes
 
 
 def _path_credit(shares: np.ndarray, patterns: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:

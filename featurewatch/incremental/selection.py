@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
-from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -12,14 +12,15 @@ from featurewatch.operators.training import TrainingSet
 from featurewatch.sources.store import TableStore
 from featurewatch.sources.tables import small_table
 
-_HISTORY = (
-    "trial int, feature string, importance double, best_shadow double, hits int, status string, "
-    "run_no int, shadow_importances array<double>"
-)
+_TRIALS = "trial int, features array<string>, importances array<double>, shadows array<double>, run_no int"
+_HISTORY = "trial int, feature string, importance double, best_shadow double, hits int, status string, run_no int"
 
 
 class StoredSelection:
-    """A selection under ``path``. Each trial's seed follows from its number, so stops change nothing."""
+    """A selection under ``path``. Each trial's seed follows from its number, so stops change nothing.
+
+    A trial is stored the moment that it finishes, even while earlier ones are still running or have failed.
+    """
 
     def __init__(self, training: TrainingSet, boruta: Boruta, path: str) -> None:
         self._training, self._boruta = training, boruta
@@ -36,28 +37,32 @@ class StoredSelection:
 
     def run(self, stop_after: int | None = None) -> Selection:
         """Continue from the stored trials to the end, or to trial ``stop_after``."""
-        stored = self.store.read("history").orderBy("trial").collect() if self.store.has_table("history") else []
-        finished = []
-        for number, group in groupby(stored, key=lambda line: line.trial):
-            lines = list(group)
-            importances = {line.feature: line.importance for line in lines}
-            finished.append(Trial(number, importances, lines[0].shadow_importances))
-        run_no = 1 + max((line.run_no for line in stored), default=0)
+        finished, runs = self._stored()
+        run_no, one_writer = 1 + max(runs.values(), default=0), threading.Lock()
+
+        def save(trial: Trial) -> None:
+            row = (trial.number, [*trial.importances], [*trial.importances.values()], trial.shadow_importances, run_no)
+            with one_writer, self.store.load(f"trial-{trial.number}") as load:
+                load.append("trials", small_table(self.store.spark, [row], _TRIALS))
 
         last_trial = self._boruta.max_trials if stop_after is None else min(stop_after, self._boruta.max_trials)
-        return replace(self._boruta, max_trials=last_trial).select(
-            self._training, finished=finished, on_trial=lambda selection: self._save_trial(selection, run_no)
-        )
+        return replace(self._boruta, max_trials=last_trial).select(self._training, finished=finished, on_fit=save)
 
     def history(self) -> DataFrame:
-        """One row per trial and feature in play, with its ``hits`` and ``status`` after that trial."""
-        return self.store.read("history").drop("shadow_importances")
-
-    def _save_trial(self, selection: Selection, run_no: int) -> None:
-        number, importances, shadows = selection.trials[-1]
-        lines = [
-            (number, name, value, max(shadows), selection.hits[name], selection.standings[name].status, run_no, shadows)
-            for name, value in importances.items()
-        ]
-        with self.store.load(f"trial-{number}") as load:
-            load.append("history", small_table(self.store.spark, lines, _HISTORY).coalesce(1))
+        """One row per trial and feature in play, with its ``hits`` and ``status`` after it, up to the first gap."""
+        finished, runs = self._stored()
+        selection, lines = Selection(self._training, self._boruta.alpha), []
+        for number, trial in enumerate(finished, start=1):
+            if trial.number != number:
+                break
+            selection.record(trial)
+            for name, importance in trial.importances.items():
+                standing = selection.hits[name], selection.standings[name].status
+                lines.append((number, name, importance, max(trial.shadow_importances), *standing, runs[number]))
+        return small_table(self.store.spark, lines, _HISTORY)
+
+    def _stored(self) -> tuple[list[Trial], dict[int, int]]:
+        """The stored trials in order, and the number of the run that fitted each."""
+        rows = sorted(self.store.read("trials").collect()) if self.store.has_table("trials") else []
+        trials = [Trial(row.trial, dict(zip(row.features, row.importances)), row.shadows) for row in rows]
+        return trials, {row.trial: row.run_no for row in rows}

@@ -6,7 +6,7 @@ importances are summed within each task, so nothing the size of the table is shu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.functions import tree_shap
-from featurewatch.functions.columns import as_double, columns, doubles, name_at, require_columns
+from featurewatch.functions.columns import array_of, as_double, columns, constant, doubles, name_at, require_columns
 from featurewatch.functions.importance import COMPARED_DECIMALS, comparable, z_score
 from featurewatch.functions.tree_shap import Ensemble
 from featurewatch.operators.ranking import rank_features
@@ -31,11 +31,7 @@ def score_column(df: DataFrame, model: Ensemble) -> Column:
 
 def explain_rows(df: DataFrame, model: Ensemble) -> DataFrame:
     """Add ``shap`` (an array in the order of the model's features), ``base_value`` and ``score``."""
-
-    def score_and_shap(ensemble: Ensemble, values: np.ndarray) -> np.ndarray:
-        return np.vstack([ensemble.scores(values), ensemble.shap_values(values)[0]])
-
-    explained = df.withColumn("_explained", _apply(df, _single_output(model), score_and_shap))
+    explained = df.withColumn("_explained", _apply(df, _single_output(model), Ensemble.explain))
     return explained.withColumns(
         {
             "shap": F.slice("_explained", 2, len(model.features)),
@@ -125,24 +121,53 @@ def shap_importance(df: DataFrame, model: Ensemble, *keys: Column | str) -> Data
 
 def mean_absolute_shap(df: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
     """``mean_abs_shap`` per ``model_name`` and ``feature``, averaged over rows and outputs, in one scan."""
-    magnitudes = [
-        _apply(df, model, lambda ensemble, values: np.abs(ensemble.shap_values(values)).mean(axis=0))
-        for model in models.values()
-    ]
-    model_names = [name for name, model in models.items() for _ in model.features]
-    features = [feature for model in models.values() for feature in model.features]
+    inputs = list(dict.fromkeys(feature for model in models.values() for feature in model.features))
+    require_columns(df, inputs)
+
+    def sums_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, model in models.items():
+                values = np.stack([batch[inputs.index(each)].to_numpy(zero_copy_only=False) for each in model.features])
+                sums = np.abs(model.shap_values(values)).mean(axis=0).sum(axis=1)
+                fields = [[name] * len(sums), list(model.features), sums, [len(batch)] * len(sums)]
+                yield pa.record_batch(fields, names=["model_name", "feature", "total", "n_rows"])
+
+    return (
+        df.selectExpr(*[f"{as_double(name)} AS input_{number}" for number, name in enumerate(inputs)])
+        .mapInArrow(sums_per_batch, "model_name string, feature string, total double, n_rows bigint")
+        .groupBy("model_name", "feature")
+        .agg((F.sum("total") / F.sum("n_rows")).alias("mean_abs_shap"))
+    )
+
+
+def class_shap_values(df: DataFrame, models: Mapping[str, Ensemble], keep: Sequence[str]) -> DataFrame:
+    """:func:`shap_values` with a ``class_label``, from one scan, for one model per class over the same features."""
+    features = next((model.features for model in models.values()), ())
+    explained = df.withColumns(
+        {f"_class_{number}": _apply(df, model, Ensemble.explain) for number, model in enumerate(models.values())}
+    )
+    by_class = array_of([f"_class_{number}" for number in range(len(models))], "array<double>")
+    base_values = constant([float(model.base_values()[0]) for model in models.values()], "array<double>")
     return (
-        df.select(F.posexplode(F.concat(doubles([]), *magnitudes)).alias("_position", "_magnitude"))
-        .groupBy("_position")
-        .agg(F.avg("_magnitude").alias("mean_abs_shap"))
+        explained.select(*columns(keep), F.posexplode(by_class).alias("_class_no", "_explained"))
+        .select("*", F.posexplode(F.slice("_explained", 2, len(features))).alias("_feature_no", "shap"))
         .select(
-            name_at(model_names, "_position").alias("model_name"),
-            name_at(features, "_position").alias("feature"),
-            "mean_abs_shap",
+            *columns(keep),
+            name_at(list(models), "_class_no").alias("class_label"),
+            name_at(features, "_feature_no").alias("feature"),
+            "shap",
+            F.get(base_values, "_class_no").alias("base_value"),
+            F.get("_explained", 0).alias("score"),
         )
     )
 
 
+def class_shap_importance(df: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
+    """``mean_abs_shap`` per ``class_label`` and ``feature``, and the feature's mean ``over_classes``."""
+    by_class = mean_absolute_shap(df, models).withColumnRenamed("model_name", "class_label")
+    return by_class.withColumn("over_classes", F.avg("mean_abs_shap").over(Window.partitionBy("feature")))
+
+
 def rank_by_shap(df: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
     """:func:`mean_absolute_shap` with each feature's ``z_score`` and ``place`` within its model."""
     importance = F.col("mean_abs_shap")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -47,3 +49,15 @@ def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[No
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, before)
+
+
+class JobThreads(ThreadPoolExecutor):
+    """Threads that run Spark jobs side by side, under the job group and other properties of their caller."""
+
+    def __init__(self, spark: SparkSession, n_threads: int) -> None:
+        super().__init__(max(n_threads, 1))
+        self._spark = spark
+
+    def submit(self, function: Callable, /, *arguments: object) -> Future:
+        """Start a call. Each gets its own copy of the properties, which Spark changes as it runs."""
+        return super().submit(inheritable_thread_target(self._spark)(function), *arguments)

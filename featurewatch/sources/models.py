@@ -7,9 +7,11 @@ of (``feature``, ``threshold``, ``missing_left``, ``left_pos``, ``right_pos``, `
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from types import SimpleNamespace
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -21,36 +23,34 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.functions.tree_shap import MAX_PATH_FEATURES, Ensemble, Leaf, Split
-from featurewatch.sources.scratch import scratch_folder
 
 # A model is sent to every task. This many nodes take some 50 MB there.
 MAX_MODEL_NODES = 1_000_000
-
-_SAVED_NODE = (
-    "id int, prediction double, impurityStats array<double>, rawCount bigint, leftChild int, "
-    "rightChild int, split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>"
-)
+# MLlib takes only finite numbers. Values are clipped to this size for it, and missing ones stand so far below
+# that even the threshold halfway to the lowest value lies outside the range.
+LARGEST_VALUE = 1e300
+MISSING_VALUE = -4 * LARGEST_VALUE
 
 
 class ModelError(ValueError):
     """A model that cannot be used: missing, too large, broken or made for other columns."""
 
 
-def load_model(trees: DataFrame, name: str, features: Sequence[str]) -> Ensemble:
+def load_model(trees: DataFrame, name: str, features: Sequence[str], max_nodes: int = MAX_MODEL_NODES) -> Ensemble:
     """The model of this name in a trees table; see :func:`load_models`."""
-    models = load_models(trees.where(F.col("model_name") == name), features)
+    models = load_models(trees.where(F.col("model_name") == name), features, max_nodes)
     if name not in models:
         raise ModelError(f"there is no model named {name!r}")
     return models[name]
 
 
-def load_models(trees: DataFrame, features: Sequence[str]) -> dict[str, Ensemble]:
+def load_models(trees: DataFrame, features: Sequence[str], max_nodes: int = MAX_MODEL_NODES) -> dict[str, Ensemble]:
     """All models of a trees table by name, after checking their size and every tree.
 
     Raises:
         ModelError: if a tree is not a whole binary tree or tests a column that is not in ``features``.
     """
-    _check_size(trees.agg(F.sum(F.size("nodes"))).first()[0] or 0)
+    _check_size(trees.agg(F.sum(F.size("nodes"))).first()[0] or 0, max_nodes)
     positions = {name: position for position, name in enumerate(features)}
     by_model = defaultdict(list)
     for tree in sorted(trees.collect(), key=lambda tree: (tree.model_name, tree.tree_id)):
@@ -61,22 +61,16 @@ def load_models(trees: DataFrame, features: Sequence[str]) -> dict[str, Ensemble
     return {name: Ensemble(tuple(features), tuple(model)) for name, model in by_model.items()}
 
 
-def from_mllib(spark: SparkSession, model: Model, features: Sequence[str]) -> Ensemble:
+def from_mllib(
+    spark: SparkSession, model: Model, features: Sequence[str], max_nodes: int = MAX_MODEL_NODES
+) -> Ensemble:
     """The trees of a fitted MLlib classifier, over the features of its input vector.
 
     Boosted trees give one output, the log odds. Forests and single trees give one probability per
-    class. Missing values go left. MLlib shows its nodes only in its saved form, so the model is saved
-    to scratch space and read back.
+    class. Missing values go left.
     """
-    _check_size(model.numNodes if isinstance(model, DecisionTreeClassificationModel) else model.totalNumNodes)
-    folder = scratch_folder(spark, "model")
-    model.write().session(spark).save(folder)
-    if isinstance(model, DecisionTreeClassificationModel):
-        saved = spark.read.schema(_SAVED_NODE).parquet(f"{folder}/data").withColumn("treeID", F.lit(0))
-    else:
-        saved = spark.read.schema(f"treeID int, nodeData struct<{_SAVED_NODE}>").parquet(f"{folder}/data")
-        saved = saved.select("treeID", "nodeData.*")
-
+    single = isinstance(model, DecisionTreeClassificationModel)
+    _check_size(model.numNodes if single else model.totalNumNodes, max_nodes)
     boosted = isinstance(model, GBTClassificationModel)
     if boosted:
         # MLlib's boosted trees add up to half the log odds.
@@ -86,16 +80,26 @@ def from_mllib(spark: SparkSession, model: Model, features: Sequence[str]) -> En
     else:
         weights = [1.0]
 
-    nodes = defaultdict(dict)
-    for node in saved.collect():
-        nodes[node.treeID][node.id] = node
-    trees = tuple(_saved_tree(nodes[number], weight, boosted) for number, weight in enumerate(weights))
+    fitted = [model._java_obj] if single else model._java_obj.trees()
+    trees = tuple(_fitted_tree(nodes, weight, boosted) for nodes, weight in zip(_node_lists(spark, fitted), weights))
     return Ensemble(tuple(features), trees, 1 if boosted else model.numClasses)
 
 
-def _check_size(n_nodes: int) -> None:
-    if n_nodes > MAX_MODEL_NODES:
-        raise ModelError(f"{n_nodes} nodes are too many to send to every task; the limit is {MAX_MODEL_NODES}")
+def _node_lists(spark: SparkSession, java_trees: Iterable) -> Iterator[list[SimpleNamespace]]:
+    """PySpark does not show a tree's nodes. They are fetched as JSON, in the form in which MLlib would save them."""
+    jackson = spark._jvm.com.fasterxml.jackson
+    mapper = jackson.databind.ObjectMapper().registerModule(jackson.module.scala.DefaultScalaModule())
+    accessor, visibility = jackson.annotation.PropertyAccessor, jackson.annotation.JsonAutoDetect.Visibility
+    mapper.setVisibility(accessor.GETTER, visibility.NONE).setVisibility(accessor.FIELD, visibility.ANY)
+    flatten = getattr(getattr(spark._jvm, "org.apache.spark.ml.tree.DecisionTreeModelReadWrite$NodeData$"), "MODULE$")
+    for tree in java_trees:
+        text = mapper.writeValueAsString(flatten.build(tree.rootNode(), 0)._1())
+        yield sorted(json.loads(text, object_hook=lambda node: SimpleNamespace(**node)), key=lambda node: node.id)
+
+
+def _check_size(n_nodes: int, max_nodes: int) -> None:
+    if n_nodes > max_nodes:
+        raise ModelError(f"{n_nodes} nodes are too many to send to every task; max_nodes is {max_nodes}")
 
 
 def _stored_tree(nodes: Sequence[Row], weight: float, positions: dict[str, int]) -> tuple[Split | Leaf, ...]:
@@ -135,8 +139,8 @@ def _stored_node(node: Row, nodes: Sequence[Row], weight: float, positions: dict
     return Split(positions[node.feature], node.threshold, node.missing_left, *children, sizes[0] / sum(sizes))
 
 
-def _saved_tree(nodes: dict[int, Row], weight: float, boosted: bool) -> tuple[Split | Leaf, ...]:
-    def convert(node: Row) -> Split | Leaf:
+def _fitted_tree(nodes: list[SimpleNamespace], weight: float, boosted: bool) -> tuple[Split | Leaf, ...]:
+    def convert(node: SimpleNamespace) -> Split | Leaf:
         if node.leftChild < 0 and boosted:
             return Leaf((weight * node.prediction,))
         if node.leftChild < 0:
@@ -147,6 +151,7 @@ def _saved_tree(nodes: dict[int, Row], weight: float, boosted: bool) -> tuple[Sp
         left, right = nodes[node.leftChild], nodes[node.rightChild]
         left_share = left.rawCount / (left.rawCount + right.rawCount)
         threshold = node.split.leftCategoriesOrThreshold[0]
+        threshold = math.nan if threshold < -LARGEST_VALUE else threshold
         return Split(node.split.featureIndex, threshold, True, left.id, right.id, left_share)
 
-    return tuple(convert(nodes[position]) for position in range(len(nodes)))
+    return tuple(map(convert, nodes))

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from featurewatch.functions.tree_shap import Ensemble, Leaf, Split
 from featurewatch.operators import attribution
-from featurewatch.operators.training import TrainingSet, boosted_trees, fit_trees, random_forest, train_ensemble
+from featurewatch.operators.training import (
+    TrainingSet,
+    boosted_trees,
+    fit_trees,
+    random_forest,
+    train_ensemble,
+    train_per_class,
+)
 from featurewatch.plans import attribution as jobs
 from featurewatch.plans.inputs import LOAN_FEATURES, applications
 from featurewatch.sources import models
@@ -145,15 +152,14 @@ def test_broken_trees_are_refused(table, position, node, complaint):
         load_model(table(TREES, [(7, "m", 1.0, nodes)]), "m", ["x0", "x1"])
 
 
-def test_absent_oversized_and_mismatched_models_are_refused(table, small_model, corners, monkeypatch):
+def test_absent_oversized_and_mismatched_models_are_refused(table, small_model, corners):
     trees = table(TREES, [(1, "m", 1.0, NODES)])
     with pytest.raises(ModelError, match="no model named"):
         load_model(trees, "other", ["x0", "x1"])
     with pytest.raises(ValueError, match="no column named x1"):
         attribution.explain_rows(corners.drop("x1"), small_model)
-    monkeypatch.setattr(models, "MAX_MODEL_NODES", 4)
     with pytest.raises(ModelError, match="too many"):
-        load_model(trees, "m", ["x0", "x1"])
+        load_model(trees, "m", ["x0", "x1"], max_nodes=4)
 
 
 @pytest.mark.parametrize(
@@ -167,6 +173,7 @@ def test_trees_read_from_mllib_predict_what_mllib_predicts(spark, tiny_dir, labe
     fitted = fit_trees(make_learner(), matrix, seed=1)
     vectors = VectorAssembler(inputCols=matrix.columns[1:], outputCol="features").transform(matrix)
     features, probabilities = map(np.array, zip(*fitted.transform(vectors).select("features", "probability").collect()))
+    features[features == models.MISSING_VALUE] = NAN
     scores = from_mllib(spark, fitted, LOAN_FEATURES).scores(features.T)
     if label == "defaulted":
         scores = 1 / (1 + np.exp([scores[0], -scores[0]]))
@@ -198,6 +205,27 @@ def test_explanations_of_a_newly_trained_model_add_up(spark, data_dir):
     assert area_under_roc(trained.score, trained.defaulted) >= max(max(singles), 1 - min(singles))
 
 
+def test_every_class_has_its_own_model_and_explanations(spark, tiny_dir):
+    loans = applications(spark, tiny_dir).where("risk_grade IS NOT NULL")
+
+    def models_of(df):
+        training = TrainingSet.prepare(df, "risk_grade", LOAN_FEATURES, allow_missing=True)
+        return train_per_class(training, boosted_trees(5))
+
+    by_class = models_of(loans)
+    explained = attribution.class_shap_values(loans, by_class, ["application_id", "risk_grade"]).toPandas()
+    per_row = explained.groupby([*explained.columns.drop(["feature", "shap"])], as_index=False).shap.sum()
+    np.testing.assert_allclose(per_row.base_value + per_row.shap, per_row.score, atol=1e-9)
+    for label, scored in per_row.groupby("class_label"):
+        assert scored.score.mean() == pytest.approx(scored.base_value.iloc[0], abs=1e-9)
+        assert area_under_roc(scored.score, (scored.risk_grade == label).astype(int)) > 0.7
+
+    sizes = explained.assign(size=explained.shap.abs()).groupby(["class_label", "feature"])["size"].mean()
+    expected = [(label, name, size, sizes[:, name].mean()) for (label, name), size in sizes.items()]
+    assert_rows(attribution.class_shap_importance(loans, by_class), expected)
+    assert rows(attribution.class_shap_values(loans, models_of(loans.where("risk_grade = 'A'")), [])) == []
+
+
 def test_sampled_importances_are_within_sampling_error(spark, data_dir):
     size = F.abs("shap")
     exact = (
