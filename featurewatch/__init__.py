@@ -1,5 +1,6 @@
 """Feature profiling, drift monitoring, sampling and feature selection on Apache Spark."""
 
+from featurewatch.functions.periods import date_coverage
 from featurewatch.incremental.backfill import DriftBackfill
 from featurewatch.incremental.catalogs import CurrentEntries, StoredEntries
 from featurewatch.incremental.quantiles import CumulativeDeciles
@@ -7,15 +8,25 @@ from featurewatch.incremental.requests import StoredRequests
 from featurewatch.incremental.selection import StoredSelection
 from featurewatch.incremental.summaries import StoredDistribution, StoredProfile
 from featurewatch.incremental.versions import Versioning
-from featurewatch.operators.attribution import rank_by_shap, shap_importance, shap_values, top_reasons
+from featurewatch.operators.attribution import (
+    class_shap_importance,
+    class_shap_values,
+    rank_by_shap,
+    shap_importance,
+    shap_values,
+    top_reasons,
+)
 from featurewatch.operators.binning import assign_bins, bin_ranges, quantile_splits, splits_by_feature
 from featurewatch.operators.boruta import Boruta
 from featurewatch.operators.catalog_entries import EntryLayout, catalog_entries, entry_keys, look_up_entry
+from featurewatch.operators.catalog_fields import flatten_catalogs
 from featurewatch.operators.catalog_report import analyse_catalogs
 from featurewatch.operators.classes import ClassRules, ClassScheme
 from featurewatch.operators.distributions import baseline_distribution, period_distribution
 from featurewatch.operators.drift import fit_baseline, monitor_drift
 from featurewatch.operators.drift_analysis import drift_episodes, top_classes
+from featurewatch.operators.holdout import check_selection
+from featurewatch.operators.information_value import measure_separation
 from featurewatch.operators.moving_baselines import period_over_period_drift, rolling_baseline_drift
 from featurewatch.operators.profile import Profiler, monthly_null_rate, monthly_profile, profile_by_month
 from featurewatch.operators.psi import psi_by_class, psi_by_feature
@@ -23,10 +34,23 @@ from featurewatch.operators.ranking import best_first, rank_rows, top_k
 from featurewatch.operators.records import flatten_records, linear_projection, summarise, with_label
 from featurewatch.operators.requests import parse_requests
 from featurewatch.operators.sampling import sample_size_by_group, sized_sample
-from featurewatch.operators.selection import boruta_by_group, boruta_select, boruta_shap_select, screened_selection
+from featurewatch.operators.selection import (
+    boruta_by_group,
+    boruta_select,
+    boruta_shap_select,
+    drift_drivers,
+    screened_selection,
+)
 from featurewatch.operators.shadows import shadow_features
 from featurewatch.operators.surveys import draw_requested_samples, requested_sample_sizes
-from featurewatch.operators.training import TrainingSet, boosted_trees, forest_importance, random_forest, train_ensemble
+from featurewatch.operators.training import (
+    TrainingSet,
+    boosted_trees,
+    forest_importance,
+    random_forest,
+    train_ensemble,
+    train_per_class,
+)
 from featurewatch.operators.trial_logs import boruta_decisions, boruta_progress, importance_spread
 from featurewatch.session import build_session
 from featurewatch.sources.models import from_mllib, load_model
@@ -72,10 +96,16 @@ __all__ = [
     "boruta_shap_select",
     "build_session",
     "catalog_entries",
+    "check_selection",
+    "class_shap_importance",
+    "class_shap_values",
+    "date_coverage",
     "draw_requested_samples",
+    "drift_drivers",
     "drift_episodes",
     "entry_keys",
     "fit_baseline",
+    "flatten_catalogs",
     "flatten_records",
     "forest_importance",
     "from_mllib",
@@ -83,6 +113,7 @@ __all__ = [
     "linear_projection",
     "load_model",
     "look_up_entry",
+    "measure_separation",
     "monitor_drift",
     "monthly_null_rate",
     "monthly_profile",
@@ -111,5 +142,6 @@ __all__ = [
     "top_k",
     "top_reasons",
     "train_ensemble",
+    "train_per_class",
     "with_label",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from featurewatch.functions.periods import dated, period_column
 from featurewatch.operators import attribution, score_monitoring
 from featurewatch.operators.sampling import sized_sample
-from featurewatch.operators.training import TrainingSet, boosted_trees, train_ensemble
+from featurewatch.operators.training import TrainingSet, boosted_trees, train_ensemble, train_per_class
 from featurewatch.plans.inputs import BASELINE_DATES, LOAN_FEATURES, applications, live_model
 from featurewatch.sources.models import load_models
 from featurewatch.sources.tables import read_table, spread
@@ -55,6 +55,16 @@ def trained_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select(ID, "feature", "trained", "shap", "base_value", "score")
 
 
+def class_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train 100 boosted trees for each risk grade, then score and explain every application for every grade."""
+    rows = applications(spark, data_dir)
+    labelled = TrainingSet.prepare(rows, "risk_grade", LOAN_FEATURES, id_col=ID, allow_missing=True)
+    models = train_per_class(labelled, boosted_trees(num_trees=100))
+    flagged = spread(rows).withColumn("trained", F.col("risk_grade").isNotNull())
+    explained = attribution.class_shap_values(flagged, models, [ID, "trained"])
+    return explained.select(ID, "class_label", "feature", "trained", "shap", "base_value", "score")
+
+
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly mean and stability of each stored model's scores."""
     models = load_models(read_table(spark, data_dir, "model_trees"), LOAN_FEATURES)

@@ -18,3 +18,17 @@ SELECT feature, null_pct, mode_share, coalesce(later.psi, 0) AS psi,
     CASE WHEN null_pct > 50 THEN 'missing' WHEN mode_share > 0.95 THEN 'concentrated'
         WHEN later.psi > 0.25 THEN 'unstable' ELSE 'passed' END AS screen
 FROM profile LEFT JOIN (FROM ({_YEARLY_INDEX}) WHERE year(period) = 2024) later USING (feature)"""
+
+_DECIDED = sql.by_period("FROM loan_applications WHERE defaulted IN (0, 1)", "applied_on")
+_OUTCOMES = sql.long_values(_DECIDED, ["period", "defaulted"], LOAN_FEATURES)
+_OUTCOME_CUTS = sql.decile_cuts(f"FROM ({_OUTCOMES}) WHERE {sql.BASELINE_MONTHS}")
+_OUTCOME_COUNTS = sql.class_counts(_OUTCOMES, _OUTCOME_CUTS, ["period", "defaulted"])
+
+INFORMATION_VALUE = f"""
+WITH classes AS (
+    SELECT period, feature, class_label, sum(n_rows * (1 - defaulted)) AS good, sum(n_rows * defaulted) AS bad,
+        sum(share * (1 - defaulted)) AS e, sum(share * defaulted) AS a
+    FROM ({sql.shares(_OUTCOME_COUNTS, ["period", "defaulted"])}) GROUP BY ALL)
+SELECT period AS applied_on, feature, sum(good)::BIGINT AS n_good, sum(bad)::BIGINT AS n_bad,
+    if(n_good > 0 AND n_bad > 0, sum(round((a - e) * ln((a + 1e-10) / (e + 1e-10)), 4)), NULL) AS information_value
+FROM classes GROUP BY period, feature"""

@@ -5,15 +5,26 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
 from featurewatch.functions.binomial import verdict
+from featurewatch.functions.randomness import derived_seed
 from featurewatch.incremental.selection import StoredSelection
-from featurewatch.operators import selection, shadows, trial_logs
+from featurewatch.operators import holdout, selection, shadows, trial_logs
 from featurewatch.operators.boruta import Boruta
-from featurewatch.operators.training import TrainingSet, forest_importance, impurity_importances, random_forest
-from tests.support import INF, NAN, assert_rows, rows
+from featurewatch.operators.training import (
+    FULL_DEPTH,
+    Measurement,
+    TrainingSet,
+    boosted_trees,
+    forest_importance,
+    impurity_importances,
+    random_forest,
+    shap_importances,
+    train_ensemble,
+)
+from tests.support import INF, NAN, assert_rows, counting_reads, rows
 
 LOG = "run_id bigint, trial int, feature string, is_shadow boolean, importance double"
 FEATURES = ["noise", "price", "constant", "urgent"]
@@ -38,11 +49,11 @@ def training(planted):
 def scripted(learner, matrix, seed):
     """Importances from the seed alone, for testing the loop without fitting anything."""
     dice = random.Random(seed)
-    return [dice.random() * (1.5 if name.startswith("value") else 1) for name in matrix.columns[1:]]
+    return Measurement([dice.random() * (1.5 if name.startswith("value") else 1) for name in matrix.columns[1:]])
 
 
 def test_shadows_keep_the_values_and_lose_every_tie(spark, monkeypatch):
-    monkeypatch.setattr(shadows, "MIN_BLOCK_ROWS", 500)
+    monkeypatch.setattr(shadows, "BLOCK_ROWS", 500)
     odd = F.array(F.lit(None), F.lit(NAN), F.lit(INF))
     dirty = F.when(F.col("id") < 9, F.get(odd, (F.col("id") % 3).cast("int"))).otherwise(F.col("id"))
     df = spark.range(6000).withColumns({"a": F.col("id"), "b": dirty})
@@ -54,6 +65,20 @@ def test_shadows_keep_the_values_and_lose_every_tie(spark, monkeypatch):
     assert rows(shadows.shadow_features(df, ["a"], "id", seed=1)) != rows(long.where("feature = 'a'"))
 
 
+def test_shadows_are_unrelated_however_small_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shadows, "MAX_BLOCK_VALUES", 3 * 16)
+    twins = spark.range(40_000).withColumns({"a": F.col("id"), "b": F.col("id")})
+    long = shadows.shadow_features(twins, ["a", "b"], "id").toPandas()
+    wide = long.pivot(index="id", columns="feature", values="shadow_value").reset_index()
+    assert np.abs(wide.corr("spearman").to_numpy() - np.eye(3)).max() < 5 / math.sqrt(40_000)
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 3])
+def test_a_table_with_fewer_rows_than_features_has_shadows_too(spark, n_rows):
+    long = shadows.shadow_features(spark.range(n_rows).withColumns(dict.fromkeys("abcd", F.col("id"))), [*"abcd"], "id")
+    assert rows(long, "feature", "shadow_value") == rows(long, "feature", "feature_value")
+
+
 def test_decisions_from_an_untidy_log(table):
     lines = [(1, 1, "absent", False, None), (1, 20, "strong", False, 9.0), (2, 1, "only a shadow", True, 1.0)]
     for trial in range(1, 20):
@@ -104,10 +129,20 @@ def test_rows_that_cannot_train_are_set_aside(table):
     assert TrainingSet.prepare(df, "y", allow_missing=True).n_rows == 6
 
 
-def test_a_single_value_with_gaps_is_constant_unless_the_gaps_tell_the_label(planted):
-    flags = {"stuck": F.when(F.col("noise") > 0.1, 3), "set_or_null": F.when(F.col("urgent"), 1)}
-    training = TrainingSet.prepare(planted.withColumns(flags), "target", list(flags), allow_missing=True)
-    assert [training.matrix([name]).drop("label").distinct().count() for name in flags] == [1, 2]
+@pytest.mark.parametrize("n_rows", [1_000, 100_000])
+def test_the_caller_and_not_the_row_count_decides_whether_gaps_are_information(spark, n_rows):
+    weak_flag = "if(id DIV 2 % 10 < 2 + id % 2, 0.1D, NULL) AS flag"
+    df = spark.range(n_rows).selectExpr("id % 2 AS y", weak_flag, "3 AS stuck")
+    for informative in (True, False):
+        training = TrainingSet.prepare(df, "y", allow_missing=True, informative_gaps=informative)
+        flag, stuck = shap_importances(GBTClassifier(maxIter=1), training.matrix(["flag", "stuck"]), 1).importances
+        assert (flag > 0, stuck) == (informative, 0)
+
+
+def test_trees_tell_missing_values_from_minus_infinity(table):
+    df = table("x double, y int", [(None, 1), (NAN, 1), (-INF, 0), (0.0, 0), (INF, 0)] * 30)
+    model = train_ensemble(TrainingSet.prepare(df, "y", allow_missing=True), boosted_trees(2))
+    assert list(model.scores(np.array([[NAN, -INF, -1.7e308, 0.0]]))[0] > 0) == [True, False, False, False]
 
 
 def test_unsuitable_inputs_are_refused(planted, training):
@@ -139,7 +174,10 @@ def test_boruta_confirms_the_planted_signal(planted):
     assert outcome.subset(planted, ["id"]).columns == ["id", "price", "urgent"]
 
 
-@pytest.mark.parametrize(("label", "make_learner"), [("target", lambda: None), ("grade", DecisionTreeClassifier)])
+@pytest.mark.parametrize(
+    ("label", "make_learner"),
+    [("target", lambda: None), ("grade", DecisionTreeClassifier), ("grade", lambda: boosted_trees(3))],
+)
 def test_boruta_on_shap_values_confirms_the_planted_signal(planted, label, make_learner):
     gappy = planted.withColumn("price", F.when(F.col("id") % 20 > 0, F.col("price")))
     outcome = selection.boruta_shap_select(gappy, label, FEATURES, id_col="id", learner=make_learner(), max_trials=8)
@@ -170,6 +208,63 @@ def test_working_ahead_changes_nothing_and_rejected_features_leave_at_once(train
         assert list(trial.importances) == in_play and len(trial.shadow_importances) == 5
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_no_fit_is_in_vain(training, seed):
+    fitted = []
+    outcome = Boruta(measure=scripted, alpha=0.5, seed=seed, parallelism=8).select(training, on_fit=fitted.append)
+    assert sorted(fitted) == outcome.trials
+
+
+def test_the_caller_chooses_the_depth_and_hears_of_every_trial_in_order(planted):
+    heard, noisy = [], planted.withColumn("target", F.xxhash64("id") > 0)
+    for depth in (2, FULL_DEPTH):
+        settings = {"num_trees": 15, "max_depth": depth, "max_trials": 2, "with_accuracy": True}
+        selection.boruta_select(noisy, "target", FEATURES, on_trial=lambda s: heard.append(s.trials[-1]), **settings)
+    assert [(trial.number, trial.accuracy > 0.95) for trial in heard] == [(1, False), (2, False), (1, True), (2, True)]
+
+
+def test_drift_drivers_include_new_gaps_and_changed_relations(table):
+    dice, data = random.Random(5), []
+    for id_ in range(1200):
+        later, a = id_ % 2, dice.gauss(0, 1)
+        late_arrival = 7 if dice.random() < 0.3 + 0.4 * later else None
+        data.append((id_, f"2024-0{1 + later}-01", a, -a if later else a, late_arrival, None, 1, "text"))
+    df = table("id int, d string, a double, b double, flag int, empty int, stuck int, word string", data)
+    boruta = Boruta(random_forest(30), max_trials=8)
+    outcome = selection.drift_drivers(df, "d", ["2024-01-01"], id_col="id", boruta=boruta)
+    assert (outcome.confirmed, outcome.features("rejected")) == (["a", "b", "flag"], ["empty", "stuck"])
+    assert dict(rows(outcome.training.gaps()))["flag"] == df.where("flag IS NULL").count()
+
+
+def test_held_out_rows_do_not_reach_the_selection_or_the_models(planted):
+    def check(df):
+        return holdout.check_selection(df, "target", FEATURES, "id", boruta=Boruta(random_forest(10), max_trials=7))
+
+    honest = check(planted)
+    marked = planted.join(honest.scores.select("id", "held_out"), "id")
+    flipped = check(marked.withColumn("target", F.expr("if(held_out, 1 - target, target)")))
+    assert honest.scores.where("held_out").count() == 450 and rows(flipped.scores) == rows(honest.scores)
+    # MLlib cuts a feature into 32 bins, so the rows of the bin around the true threshold stay mixed.
+    assert honest.auc_confirmed > 1 - 1 / 32 and flipped.auc_confirmed == pytest.approx(1 - honest.auc_confirmed)
+    alike = check(planted.where("target = 1"))
+    assert set(rows(alike.scores, "score_all", "score_confirmed")) == {(1.0, None)} and alike.auc_all is None
+
+
+def test_the_area_under_the_curve_counts_ties_half(table):
+    dice = random.Random(6)
+    data = [(id_, float(dice.randrange(6) + id_ % 2), id_ % 2 == 1) for id_ in range(200)]
+    wins = [(a > b) + (a == b) / 2 for _, a, positive in data if positive for _, b, other in data if not other]
+    area = holdout.area_under_roc(table("id int, s double, y boolean", data), "s", F.col("y"), "id")
+    assert area == pytest.approx(sum(wins) / len(wins))
+
+
+def test_the_input_is_read_twice_however_many_groups_it_has(planted):
+    df, n_read = counting_reads(planted.withColumn("g", F.col("id") % 6))
+    boruta = Boruta(measure=scripted, max_trials=1)
+    found = selection.boruta_by_group(df, "g", "target", FEATURES, id_col="id", boruta=boruta)
+    assert (found.count(), n_read.value) == (6 * len(FEATURES), 2 * 1500)
+
+
 def test_with_nothing_to_learn_every_feature_is_rejected(planted):
     for df in (planted.limit(0), planted.where("target = 1")):
         assert selection.boruta_select(df, "target", FEATURES).features("rejected") == FEATURES
@@ -227,3 +322,24 @@ def test_a_failed_selection_continues_without_refitting_and_ends_like_an_unbroke
     assert set(rows(stored.history(), "trial", "run_no")) == runs
     with pytest.raises(ValueError, match="other settings"):
         StoredSelection(training, Boruta(random_forest(6), flaky), str(tmp_path))
+
+
+def test_trials_that_finish_beside_a_failed_one_are_stored_and_not_fitted_again(training, tmp_path):
+    numbers, fitted = {derived_seed(3, number): number for number in range(1, 13)}, []
+
+    def fails_once_in_the_fourth(learner, matrix, seed):
+        fitted.append(numbers[seed])
+        if numbers[seed] == 4 and fitted.count(4) == 1:
+            raise ConnectionError("a failure made up for the test")
+        return scripted(learner, matrix, seed)
+
+    def open_selection():
+        return StoredSelection(training, Boruta(measure=fails_once_in_the_fourth, max_trials=12, seed=3), str(tmp_path))
+
+    with pytest.raises(ConnectionError):
+        open_selection().run()
+    assert max(fitted) > 4 and set(open_selection().store.load_ids) == {f"trial-{n}" for n in fitted if n != 4}
+    assert set(rows(open_selection().history(), "trial")) == {(1,), (2,), (3,)}
+    resumed = open_selection().run()
+    assert sorted(fitted) == sorted([4, *range(1, len(resumed.trials) + 1)])
+    assert resumed.trials == Boruta(measure=scripted, max_trials=12, seed=3).select(training).trials
