@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featurewatch.sources.scratch import scratch_folder
 
 MAX_BROADCAST_BYTES = 8 * 2**20
-# Once the heaviest keys are salted, no other key can hold more than 1 / HOT_KEYS of the rows.
-HOT_KEYS = 1000
-ROWS_PER_SALT = 10_000
-MAX_SALTS = 4096
+# A key with more rows than this is hot. Hot keys are found in a sample, in which they have some hundred rows.
+HOT_KEY_ROWS = 10_000
+SAMPLED_ROWS_PER_HOT_KEY = 100
+# Once the heaviest keys are set apart, no other key can hold more than 1 / MAX_HOT_KEYS of the rows.
+MAX_HOT_KEYS = 20_000
+MAX_SALTS = 20_000
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -52,14 +54,41 @@ def look_up(
         return rows.join(F.broadcast(table), key, how)
 
     salt, salts = free_name(rows, "_salt"), free_name(rows, "_salts")
-    heavy = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias(salts)).where(F.col(salts) > 1)
-    hot = F.broadcast(stored(heavy.orderBy(F.desc(salts), key).limit(HOT_KEYS)))
-    ways = F.least(F.coalesce(salts, F.lit(1)), F.lit(MAX_SALTS))
+    hot = _hot_keys(rows, key, spread, salts)
+    if hot is None:
+        return rows.join(table.hint("merge"), key, how)
+    ways = F.coalesce(salts, F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread), ways)).drop(salts)
     repeated = table.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1))).drop(salts)
     return dealt.join(repeated.hint("merge"), [key, salt], how).drop(salt)
 
 
+def with_group_aggregates(rows: DataFrame, key: str, spread: Column, **aggregates: Column) -> DataFrame:
+    """Add to every row the ``aggregates`` of all rows with its non-null ``key``, in one shuffle.
+
+    Ordinary keys take a window. The rows of hot keys stay where they lie, and their aggregates are broadcast.
+    """
+    hot = _hot_keys(rows, key, spread, "_salts")
+    ordinary = rows if hot is None else rows.join(hot, key, "anti")
+    ordinary = ordinary.withColumns({name: value.over(Window.partitionBy(key)) for name, value in aggregates.items()})
+    if hot is None:
+        return ordinary
+    totals = rows.join(hot, key, "semi").groupBy(key).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return ordinary.unionByName(rows.join(F.broadcast(totals), key))
+
+
+def _hot_keys(rows: DataFrame, key: str, spread: Column, salts: str) -> DataFrame | None:
+    """A bounded broadcast of the hot keys, if any, and into how many ``salts`` each must be split.
+
+    The sample only chooses a key's route. Either route gives the same rows.
+    """
+    stride = max(HOT_KEY_ROWS // SAMPLED_ROWS_PER_HOT_KEY, 1)
+    sampled = rows.where(F.hash(spread) % stride == 0).groupBy(key)
+    heavy = sampled.agg(F.least(F.ceil(F.count("*") * stride / HOT_KEY_ROWS), F.lit(MAX_SALTS)).alias(salts))
+    found = heavy.where(F.col(salts) > 1).orderBy(F.desc(salts), key).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(found, heavy.schema)) if len(found) else None
+
+
 def bounded_sample(df: DataFrame, draw: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows: those with the lowest ``draw``, a 64-bit hash. It is read twice."""
     share = 2 * max_rows / max(df.count(), 1)

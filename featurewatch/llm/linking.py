@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurewatch.llm.components import connected_components
-from featurewatch.llm.frames import look_up, sized, stored
+from featurewatch.llm.frames import look_up, sized, stored, with_group_aggregates
 from featurewatch.llm.minhash import PARITY_WORDS
 from featurewatch.sources.tables import small_table
 
@@ -28,19 +28,24 @@ class Linker:
         self.groups = small_table(sets.sparkSession, [], "id long, component long")
 
     def link(self, entries: DataFrame) -> DataFrame:
-        """The groups of stored ``entries``: ``bucket``, ``id``, ``members``, ``pivot`` and the pivot's ``centrality``."""
-        spokes = entries.where("id <> pivot").selectExpr("id", "pivot AS other", "centrality").distinct()
-        spokes = stored(self._with_both(stored(spokes), "parity").where(self._may_link()).select(spokes.columns))
+        """The groups of stored ``entries``: ``bucket``, ``id``, ``members``, ``pivot`` and its ``centrality``.
+
+        Every member is compared with its most central pivot, then with those of its other pivots that are not yet
+        in its group, and last with the members of other groups that are still in a bucket with it.
+        """
+        spokes = stored(self._plausible(entries.where("id <> pivot").selectExpr("id", "pivot AS other", "centrality")))
         self._confirm(spokes.groupBy("id").agg(F.expr("max_by(other, (centrality, other)) AS other")))
-        across = self._with_component(self._with_component(spokes, "other", "other_component"))
-        self._confirm(across.where("component <> other_component"))
+        labelled = self._with_component(self._with_component(spokes, "other", "other_component"))
+        self._confirm(labelled.where("component <> other_component"))
 
         unsettled = stored(self._unsettled(entries.select("bucket", "id", "members")))
-        if not unsettled.isEmpty():
-            roomy = unsettled.where(F.col("members") <= CROWDED_BUCKET).drop("members").withColumn("rarer", F.lit(0))
-            crowded = stored(unsettled.where(F.col("members") > CROWDED_BUCKET).select("id").distinct())
-            rest = roomy if crowded.isEmpty() else roomy.unionByName(self._unsettled(self._prefixes(crowded)))
-            self._confirm(self._pairs_across(rest))
+        most_members = unsettled.agg(F.max("members")).first()[0]
+        if most_members:
+            is_crowded = F.col("members") > CROWDED_BUCKET
+            rest = self._plausible(self._pairs_across(unsettled.where(~is_crowded), 32).select("id", "other"))
+            if most_members > CROWDED_BUCKET:
+                rest = rest.union(self._pairs_by_prefix(unsettled.where(is_crowded).select("id").distinct()))
+            self._confirm(rest.distinct())
         return self.groups
 
     def _confirm(self, candidates: DataFrame) -> None:
@@ -58,17 +63,19 @@ class Linker:
     def _may_link(self) -> Column:
         """The bounds that the sizes and the parities of two sets put on what they have in common."""
         apart = " + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(PARITY_WORDS))
-        return self._enough(F.least("size", "other_size")) & self._enough(F.expr(f"(size + other_size - ({apart})) / 2"))
+        return self._enough(F.expr(f"least(size, other_size, (size + other_size - ({apart})) DIV 2)"))
+
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        return self._with_both(stored(pairs.distinct()), "parity").where(self._may_link()).select(pairs.columns)
 
     def _with_both(self, pairs: DataFrame, detail: str) -> DataFrame:
         """Add the size and one more column of both sets to stored pairs."""
-        joined = pairs
-        for key, prefix, partner in (("id", "", "other"), ("other", "other_", "id")):
-            needed = self._sets_of(stored(pairs.select(F.col(key).alias("id")).distinct()))
-            side = needed.select("id", "size", detail).toDF(key, f"{prefix}size", prefix + detail)
-            row_bytes = F.col(f"{prefix}size") * 8 + 64 if detail == "shingles" else PROFILE_BYTES
-            joined = look_up(joined, side, key, row_bytes, F.col(partner))
-        return joined
+        sets = self.sets.select("id", "size", detail)
+        others = self._sets_of(stored(pairs.selectExpr("other AS id").distinct())).select(sets.columns)
+        others = others.toDF("other", "other_size", f"other_{detail}")
+        row_bytes = F.col("other_size") * 8 + 64 if detail == "shingles" else PROFILE_BYTES
+        # An id is in few pairs, but the other one is a pivot and may be in very many.
+        return look_up(sets.join(sized(pairs, 24), "id"), others, "other", row_bytes, F.col("id"))
 
     def _sets_of(self, ids: DataFrame) -> DataFrame:
         return self.sets.join(sized(ids, 8), "id", "semi")
@@ -90,22 +97,24 @@ class Linker:
         Linked sets must share one of those (prefix filtering), whereas sets that only share boilerplate do not.
         """
         shingles = self._sets_of(ids).select("id", "size", F.explode("shingles").alias("bucket"))
-        frequencies = stored(shingles.groupBy("bucket").count().where("count > 1"))
-        shared = look_up(shingles, frequencies, "bucket", 16, F.col("id")).groupBy("id", "size")
+        counted = with_group_aggregates(shingles, "bucket", F.col("id"), count=F.count("*"))
+        shared = counted.where("count > 1").groupBy("id", "size")
         ordered = shared.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).bucket.alias("shared"))
         placed = ordered.selectExpr("id", "size", "size - size(shared) AS own", "posexplode(shared) AS (place, bucket)")
         in_prefix = F.expr("size - own - place") * 100 >= F.col("size") * self.percent
         return stored(placed.where(in_prefix).selectExpr("bucket", "id", "own + place AS rarer"))
 
-    def _pairs_across(self, entries: DataFrame) -> DataFrame:
-        """The possible links between different groups of a bucket. Its largest group never meets itself."""
+    def _pairs_by_prefix(self, ids: DataFrame) -> DataFrame:
+        """All possible links between different groups of ``ids``. The bounds apply inside the join."""
+        entries = self._unsettled(self._prefixes(stored(ids)))
         entries = stored(entries.join(sized(self.sets.drop("shingles"), PROFILE_BYTES), "id"))
-        details = [F.col(name).alias(f"other_{name}") for name in ("component", "rarer", "size", "parity")]
-        outsiders = entries.where("component <> largest").select("bucket", F.col("id").alias("other"), *details)
-        return (
-            look_up(entries, outsiders, "bucket", PROFILE_BYTES, F.col("id"))
-            .where("component = largest OR component < other_component")
-            .where(self._enough(F.expr("least(size - rarer, other_size - other_rarer)")) & self._may_link())
-            .select("id", "other")
-            .distinct()
-        )
+        pairs = self._pairs_across(entries, PROFILE_BYTES, "rarer", "size", "parity")
+        left_to_share = F.expr("least(size - rarer, other_size - other_rarer)")
+        return pairs.where(self._enough(left_to_share) & self._may_link()).select("id", "other")
+
+    def _pairs_across(self, entries: DataFrame, row_bytes: int, *details: str) -> DataFrame:
+        """The pairs from different groups of a bucket. Its largest group, however large, never meets itself."""
+        renamed = [F.col(name).alias(f"other_{name}") for name in ("component", *details)]
+        outsiders = entries.where("component <> largest").select("bucket", F.col("id").alias("other"), *renamed)
+        pairs = look_up(entries, outsiders, "bucket", row_bytes, F.col("id"))
+        return pairs.where("component = largest OR component < other_component")

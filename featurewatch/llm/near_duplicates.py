@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import column, columns
-from featurewatch.llm.frames import look_up, sized, stored
+from featurewatch.llm.frames import look_up, sized, stored, with_group_aggregates
 from featurewatch.llm.linking import Linker
 from featurewatch.llm.minhash import Similarity, shingle_set, sketch
 
@@ -40,17 +40,16 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text")).where("id IS NOT NULL")
     sketches = stored(texts.select("id", sketch(F.col("text"), similarity).alias("made")).select("id", "made.*"))
-    equal_sets = sketches.where("size > 0").groupBy("digest")
-    classes = stored(equal_sets.agg(*map(F.expr, ["min(id) AS id", "count(*) AS copies", "first(halves) AS halves"])))
+    filled = sketches.where("size > 0")
+    digests = with_group_aggregates(filled.select("id", "digest"), "digest", F.col("id"), original=F.min("id"))
+    copies = sized(stored(digests.where("id > original").select("id", "original")), 16)
 
-    entries = _bucket_entries(classes)
+    entries = stored(_bucket_entries(filled.join(copies, "id", "anti")))
     candidates = texts.join(sized(stored(entries.select("id").distinct()), 8), "id", "semi")
     sets = stored(candidates.select("id", shingle_set(F.col("text"), similarity).alias("made")).select("id", "made.*"))
     groups = Linker(sets, similarity.min_percent).link(entries)
 
-    originals = classes.where("copies > 1").selectExpr("digest", "id AS original")
-    rows = look_up(sketches.drop("halves"), originals, "digest", 48, F.col("id"), "left")
-    rows = rows.withColumn("original", F.coalesce("original", "id"))
+    rows = sketches.join(copies, "id", "left").selectExpr("id", "size", "coalesce(original, id) AS original")
     rows = look_up(rows, groups.toDF("original", "component"), "original", 16, F.col("id"), "left")
     component = F.coalesce("component", "original")
     return rows.select("id", "size", component, component == F.col("id")).toDF(
@@ -58,36 +57,30 @@ def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     )
 
 
-def _bucket_entries(classes: DataFrame) -> DataFrame:
+def _bucket_entries(sketches: DataFrame) -> DataFrame:
     """Who shares a bucket with whom: ``bucket``, ``id``, ``members``, ``pivot`` and the pivot's ``centrality``.
 
     A half key that no other document has cannot be part of a shared key, so most documents never form a table
     key at all. A bucket's pivot is the member whose half keys are the most common, and thus the likeliest to
     be close to the others. Of buckets with the same members, one is enough.
     """
-    halves = classes.select("id", F.explode("halves").alias("half"))
-    common = stored(halves.groupBy("half").count().where("count > 1"))
-    shared = look_up(halves, common, "half", 16, F.col("id")).groupBy("id")
-    shared = shared.agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("centrality"))
+    halves = sketches.select("id", F.explode("halves").alias("half"))
+    shared = (
+        with_group_aggregates(halves, "half", F.col("id"), holders=F.count("*"))
+        .where("holders > 1")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.sum("holders").alias("centrality"))
+    )
     keys = (
         stored(shared.where("size(halves) > 1"))
         .selectExpr("*", "posexplode(halves) AS (place, first)")
         .selectExpr("id", "centrality", "first", "explode(slice(halves, place + 2, size(halves))) AS second")
-        .selectExpr("xxhash64(first, second) AS bucket", "id", "centrality")
-    )
-    buckets = (
-        keys.groupBy("bucket")
-        .agg(
-            F.count("*").alias("members"),
-            F.bit_xor(F.xxhash64("id")).alias("membership"),
-            F.max(F.struct("centrality", F.col("id").alias("pivot"))).alias("best"),
-        )
-        .where("members > 1")
-        .groupBy("membership", "members", "best")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "members", "best.*")
+        .selectExpr("xxhash64(first, second) AS key", "id", "centrality")
     )
-    return stored(look_up(keys.drop("centrality"), stored(buckets), "bucket", 32, F.col("id")))
+    best = F.max(F.struct("centrality", F.col("id").alias("pivot")))
+    membership = F.bit_xor(F.xxhash64("id"))
+    entries = with_group_aggregates(keys, "key", F.col("id"), bucket=membership, members=F.count("*"), best=best)
+    return entries.where("members > 1").select("bucket", "id", "members", "best.*").distinct()
 
 
 def _one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:

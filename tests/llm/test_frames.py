@@ -10,7 +10,7 @@ from tests.support import rows
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, many_tasks, monkeypatch, how):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(frames, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(frames, "HOT_KEY_ROWS", 50)
     many = spark.range(9000).selectExpr("id", "if(id % 2 = 0, 7, nullif(id % 500, 9)) AS key")
     table = spark.range(400).selectExpr("id AS key", "-id AS value")
     joined = frames.look_up(many, table, "key", 16, F.col("id"), how)

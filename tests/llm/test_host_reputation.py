@@ -55,7 +55,7 @@ def test_hosts_belong_to_their_registered_domain_and_suffix(pages):
 @pytest.mark.parametrize("broadcast_limit", [0, 2**20], ids=["salted", "broadcast"])
 def test_a_host_is_judged_by_its_relatives_until_it_has_a_record(pages, monkeypatch, broadcast_limit):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_limit)
-    monkeypatch.setattr(frames, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(frames, "HOT_KEY_ROWS", 50)
     records = {f"h{n}.farm.test": (20 - n % 5, n % 5) for n in range(30)}
     records |= {f"h{n}.site{n % 9}.test": (n % 5, 20 - n % 5) for n in range(90)}
     probes = {"honest.farm.test": (5, 195), "unlucky.site1.test": (1, 0), "hacked.site2.test": (1900, 100)}
@@ -74,7 +74,11 @@ def test_a_host_is_judged_by_its_relatives_until_it_has_a_record(pages, monkeypa
 def test_shrunken_rates_beat_raw_ones_and_the_bound_holds(pages):
     dice = random.Random(1)
     domains = [dice.betavariate(3, 5) for _ in range(40)]
-    truth = {f"h{n}.d{d}.test": dice.betavariate(15 * m, 15 * (1 - m)) for d, m in enumerate(domains) for n in range(15)}
+    truth = {
+        f"h{host}.d{domain}.test": dice.betavariate(15 * mean, 15 * (1 - mean))
+        for domain, mean in enumerate(domains)
+        for host in range(15)
+    }
     df = pages([(f"http://{host}", dice.random() < rate) for host, rate in truth.items() for _ in range(8)])
     fitted = fit_reputation(df, F.col("bad")).collect()
     raw = sum((row.n_bad / row.n_labelled - truth[row.host]) ** 2 for row in fitted)
