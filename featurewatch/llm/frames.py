@@ -45,14 +45,18 @@ def sized(table: DataFrame, row_bytes: Column | int) -> DataFrame:
 def look_up(
     rows: DataFrame, table: DataFrame, key: str, row_bytes: Column | int, spread: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to a stored ``table`` with few rows per key.
-
-    A small table is broadcast. Otherwise the heaviest keys are salted in proportion to their rows, by the
-    hash of ``spread``, and their rows of ``table`` are repeated for each salt.
-    """
+    """Join ``rows`` to a stored ``table``: by broadcast if it is small, else by :func:`salted_join`."""
     if is_small(table, row_bytes):
         return rows.join(F.broadcast(table), key, how)
+    return salted_join(rows, table, key, spread, how)
+
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: Column, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to a ``table`` with few rows per key.
+
+    Hot keys are salted in proportion to their rows, by the hash of ``spread``, and their rows of ``table`` are
+    repeated for each salt.
+    """
     salt, salts = free_name(rows, "_salt"), free_name(rows, "_salts")
     hot = _hot_keys(rows, key, spread, salts)
     if hot is None:

@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurewatch.llm.components import connected_components
-from featurewatch.llm.frames import look_up, sized, stored, with_group_aggregates
+from featurewatch.llm.frames import look_up, salted_join, sized, stored, with_group_aggregates
 from featurewatch.llm.minhash import PARITY_WORDS
 from featurewatch.sources.tables import small_table
 
-# Above this size, a bucket that its pivot did not settle is split by its members' rarest shingles.
-CROWDED_BUCKET = 32
 PROFILE_BYTES = 64 + 8 * PARITY_WORDS
 
 
@@ -28,33 +26,42 @@ class Linker:
         self.groups = small_table(sets.sparkSession, [], "id long, component long")
 
     def link(self, entries: DataFrame) -> DataFrame:
-        """The groups of stored ``entries``: ``bucket``, ``id``, ``members``, ``pivot`` and its ``centrality``.
+        """The groups of stored ``entries``: ``bucket``, ``id``, the bucket's ``pivot`` and that one's ``centrality``.
 
         Every member is compared with its most central pivot, then with those of its other pivots that are not yet
-        in its group, and last with the members of other groups that are still in a bucket with it.
+        in its group. Members of buckets that this leaves divided are compared if they share a rare shingle.
         """
-        spokes = stored(self._plausible(entries.where("id <> pivot").selectExpr("id", "pivot AS other", "centrality")))
-        self._confirm(spokes.groupBy("id").agg(F.expr("max_by(other, (centrality, other)) AS other")))
-        labelled = self._with_component(self._with_component(spokes, "other", "other_component"))
-        self._confirm(labelled.where("component <> other_component"))
-
-        unsettled = stored(self._unsettled(entries.select("bucket", "id", "members")))
-        most_members = unsettled.agg(F.max("members")).first()[0]
-        if most_members:
-            is_crowded = F.col("members") > CROWDED_BUCKET
-            rest = self._plausible(self._pairs_across(unsettled.where(~is_crowded), 32).select("id", "other"))
-            if most_members > CROWDED_BUCKET:
-                rest = rest.union(self._pairs_by_prefix(unsettled.where(is_crowded).select("id").distinct()))
-            self._confirm(rest.distinct())
+        pivots = stored(self._plausible_pivots(entries))
+        self._confirm(pivots.selectExpr("id", "pivots[0] AS other"))
+        further = pivots.selectExpr("id", "explode(slice(pivots, 2, size(pivots))) AS other")
+        further = self._with_component(self._with_component(further, "other", "other_component"))
+        self._confirm(further.where("component <> other_component"))
+
+        # All pairs with a bucket's pivot are settled by now.
+        undecided = stored(self._divided(entries.where("id <> pivot").select("bucket", "id")).select("id").distinct())
+        if not undecided.isEmpty():
+            self._confirm(self._pairs_across(self._divided(self._prefixes(undecided))))
         return self.groups
 
+    def _plausible_pivots(self, entries: DataFrame) -> DataFrame:
+        """For each ``id``, the ``pivots`` that it may be linked with, most central first: one per table at most."""
+        spokes = stored(entries.where("id <> pivot").selectExpr("id", "pivot AS other", "centrality").distinct())
+        profiles = self.sets.select("id", "size", "parity")
+        others = profiles.toDF("other", "other_size", "other_parity")
+        pairs = look_up(profiles.join(sized(spokes, 24), "id"), others, "other", PROFILE_BYTES, F.col("id"))
+        in_order = F.sort_array(F.collect_list(F.struct("centrality", "other")), asc=False)
+        return pairs.where(self._may_link()).groupBy("id").agg(in_order.other.alias("pivots"))
+
     def _confirm(self, candidates: DataFrame) -> None:
         """Compare the full sets of ``id`` and ``other``, and merge the groups of those that are linked."""
         pairs = stored(candidates.select("id", "other"))
-        if not pairs.isEmpty():
-            common = F.size(F.array_intersect("shingles", "other_shingles"))
-            links = self._with_both(pairs, "shingles").where(self._enough(common)).select("id", "other")
-            self.groups = connected_components(self.groups.union(links))
+        if pairs.isEmpty():
+            return
+        pairs, sets = sized(pairs, 16), self.sets.select("id", "size", "shingles")
+        others = sets.toDF("other", "other_size", "other_shingles").join(pairs, "other", "semi")
+        both = salted_join(sets.join(pairs, "id"), others, "other", F.col("id"))
+        links = both.where(self._enough(F.size(F.array_intersect("shingles", "other_shingles"))))
+        self.groups = connected_components(self.groups.union(links.select("id", "other")))
 
     def _enough(self, common: Column) -> Column:
         """Whether so many common shingles link two sets."""
@@ -65,26 +72,11 @@ class Linker:
         apart = " + ".join(f"bit_count(parity[{word}] ^ other_parity[{word}])" for word in range(PARITY_WORDS))
         return self._enough(F.expr(f"least(size, other_size, (size + other_size - ({apart})) DIV 2)"))
 
-    def _plausible(self, pairs: DataFrame) -> DataFrame:
-        return self._with_both(stored(pairs.distinct()), "parity").where(self._may_link()).select(pairs.columns)
-
-    def _with_both(self, pairs: DataFrame, detail: str) -> DataFrame:
-        """Add the size and one more column of both sets to stored pairs."""
-        sets = self.sets.select("id", "size", detail)
-        others = self._sets_of(stored(pairs.selectExpr("other AS id").distinct())).select(sets.columns)
-        others = others.toDF("other", "other_size", f"other_{detail}")
-        row_bytes = F.col("other_size") * 8 + 64 if detail == "shingles" else PROFILE_BYTES
-        # An id is in few pairs, but the other one is a pivot and may be in very many.
-        return look_up(sets.join(sized(pairs, 24), "id"), others, "other", row_bytes, F.col("id"))
-
-    def _sets_of(self, ids: DataFrame) -> DataFrame:
-        return self.sets.join(sized(ids, 8), "id", "semi")
-
     def _with_component(self, df: DataFrame, key: str = "id", name: str = "component") -> DataFrame:
         joined = look_up(df, self.groups.toDF(key, name), key, 16, F.struct(*df.columns), "left")
         return joined.withColumn(name, F.coalesce(name, key))
 
-    def _unsettled(self, entries: DataFrame) -> DataFrame:
+    def _divided(self, entries: DataFrame) -> DataFrame:
         """The entries of buckets with several groups, each with its ``component`` and the bucket's ``largest``."""
         entries = self._with_component(entries)
         shares = entries.groupBy("bucket", "component").count().groupBy("bucket")
@@ -96,25 +88,27 @@ class Linker:
 
         Linked sets must share one of those (prefix filtering), whereas sets that only share boilerplate do not.
         """
-        shingles = self._sets_of(ids).select("id", "size", F.explode("shingles").alias("bucket"))
+        sets = self.sets.join(sized(ids, 8), "id", "semi")
+        shingles = sets.select("id", "size", F.explode("shingles").alias("bucket"))
         counted = with_group_aggregates(shingles, "bucket", F.col("id"), count=F.count("*"))
         shared = counted.where("count > 1").groupBy("id", "size")
         ordered = shared.agg(F.sort_array(F.collect_list(F.struct("count", "bucket"))).bucket.alias("shared"))
-        placed = ordered.selectExpr("id", "size", "size - size(shared) AS own", "posexplode(shared) AS (place, bucket)")
-        in_prefix = F.expr("size - own - place") * 100 >= F.col("size") * self.percent
-        return stored(placed.where(in_prefix).selectExpr("bucket", "id", "own + place AS rarer"))
-
-    def _pairs_by_prefix(self, ids: DataFrame) -> DataFrame:
-        """All possible links between different groups of ``ids``. The bounds apply inside the join."""
-        entries = self._unsettled(self._prefixes(stored(ids)))
+        prefix = f"size - (size * {self.percent} + 99) DIV 100 + 1"
+        return stored(
+            ordered.withColumn("own", F.expr("size - size(shared)"))
+            .selectExpr("id", "own", f"posexplode(slice(shared, 1, greatest({prefix} - own, 0))) AS (place, bucket)")
+            .selectExpr("bucket", "id", "own + place AS rarer")
+        )
+
+    def _pairs_across(self, entries: DataFrame) -> DataFrame:
+        """The possible links between different groups of a bucket. Its largest group never meets itself."""
         entries = stored(entries.join(sized(self.sets.drop("shingles"), PROFILE_BYTES), "id"))
-        pairs = self._pairs_across(entries, PROFILE_BYTES, "rarer", "size", "parity")
-        left_to_share = F.expr("least(size - rarer, other_size - other_rarer)")
-        return pairs.where(self._enough(left_to_share) & self._may_link()).select("id", "other")
-
-    def _pairs_across(self, entries: DataFrame, row_bytes: int, *details: str) -> DataFrame:
-        """The pairs from different groups of a bucket. Its largest group, however large, never meets itself."""
-        renamed = [F.col(name).alias(f"other_{name}") for name in ("component", *details)]
-        outsiders = entries.where("component <> largest").select("bucket", F.col("id").alias("other"), *renamed)
-        pairs = look_up(entries, outsiders, "bucket", row_bytes, F.col("id"))
-        return pairs.where("component = largest OR component < other_component")
+        details = [F.col(name).alias(f"other_{name}") for name in ("component", "rarer", "size", "parity")]
+        outsiders = entries.where("component <> largest").select("bucket", F.col("id").alias("other"), *details)
+        return (
+            salted_join(entries, outsiders, "bucket", F.col("id"))
+            .where("component = largest OR component < other_component")
+            .where(self._enough(F.expr("least(size - rarer, other_size - other_rarer)")) & self._may_link())
+            .select("id", "other")
+            .distinct()
+        )

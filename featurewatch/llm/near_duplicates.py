@@ -58,7 +58,7 @@ def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
 
 
 def _bucket_entries(sketches: DataFrame) -> DataFrame:
-    """Who shares a bucket with whom: ``bucket``, ``id``, ``members``, ``pivot`` and the pivot's ``centrality``.
+    """Who shares a bucket with whom: ``bucket``, ``id``, ``pivot`` and the pivot's ``centrality``.
 
     A half key that no other document has cannot be part of a shared key, so most documents never form a table
     key at all. A bucket's pivot is the member whose half keys are the most common, and thus the likeliest to
@@ -80,7 +80,7 @@ def _bucket_entries(sketches: DataFrame) -> DataFrame:
     best = F.max(F.struct("centrality", F.col("id").alias("pivot")))
     membership = F.bit_xor(F.xxhash64("id"))
     entries = with_group_aggregates(keys, "key", F.col("id"), bucket=membership, members=F.count("*"), best=best)
-    return entries.where("members > 1").select("bucket", "id", "members", "best.*").distinct()
+    return entries.where("members > 1").select("bucket", "id", "best.*").distinct()
 
 
 def _one_row_per_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
