@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         onward = parents.selectExpr("id AS component", "low AS further")
         jumped = stored(look_up(stars.distinct(), onward, "component", 16, F.col("id"), "left"))
         if parents.where("low < high").isEmpty() and jumped.where("further IS NOT NULL").isEmpty():
-            return jumped.drop("further")
+            return jumped.select("id", "component")
         edges, deal_by = jumped.selectExpr("id", "coalesce(further, component) AS component"), ["id"]
 
 
