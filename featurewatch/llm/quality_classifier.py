@@ -8,7 +8,6 @@ from the scores of all texts by the best-bin method (Garg, Wu, Smola, Balakrishn
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +24,10 @@ from featurewatch.llm.text_features import N_FEATURES, text_features
 MAX_TRAINING_ROWS = 50_000
 MIN_SCORE = 0.3
 SCORE_BINS = 1000
+# So many standard errors make a bound that holds for all bins at once, with about 95% confidence.
+CONFIDENCE_Z = 4.0
 PRIOR_ESTIMATES = 2
-STEPS, LEARNING_RATE, PENALTY = 400, 0.1, 0.5
+STEPS, LEARNING_RATE, PENALTY = 400, 0.1, 0.02
 
 
 class QualityModel(NamedTuple):
@@ -84,12 +85,16 @@ def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
     the ratio is too high, and higher up it is noisy, so the cut with the lowest upper confidence bound is taken.
     """
     above_trusted, above_unlabelled = (np.cumsum(counts[::-1]) / counts.sum() for counts in (trusted, unlabelled))
-    noise = sum(math.sqrt(math.log(40) / (2 * counts.sum())) for counts in (trusted, unlabelled))
     cuts = np.flatnonzero(above_trusted)
-    best = cuts[np.argmin((above_unlabelled[cuts] + noise) / above_trusted[cuts])]
+    most = _wilson_bound(above_unlabelled[cuts], unlabelled.sum(), CONFIDENCE_Z)
+    best = cuts[np.argmin(most / _wilson_bound(above_trusted[cuts], trusted.sum(), -CONFIDENCE_Z))]
     return min(float(above_unlabelled[best] / above_trusted[best]), 1.0)
 
 
+def _wilson_bound(share: np.ndarray, n: float, z: float) -> np.ndarray:
+    return (share * n + z * z / 2 + z * np.sqrt(share * (1 - share) * n + z * z / 4)) / (n + z * z)
+
+
 def minimise_risk(trusted: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
     """Minimise the non-negative risk under logistic loss, with a small ridge penalty, by Adam."""
     centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 0.01
