@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 
 class Words(NamedTuple):

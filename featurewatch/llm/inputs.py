@@ -15,7 +15,7 @@ FOLDS = 5
 MAX_LABELS_PER_CLASS = 30_000
 # Spark sizes its batches for rows of a few hundred bytes, and a document is tens or thousands of times that.
 BATCH_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
