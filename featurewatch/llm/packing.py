@@ -18,7 +18,7 @@ from featurewatch.llm.packing_plan import Slot, plan_packing
 from featurewatch.sources.tables import small_table
 
 CAPACITY = 1024
-PIECES_PER_SHARD = 20_000
+MIN_SHARD_PIECES = 128
 
 
 def cut_documents(
@@ -86,8 +86,12 @@ def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def _rank_within_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the rows of each length from 0. A frequent length is ranked in shards, side by side."""
-    shards = [math.ceil(histogram.get(length, 1) / PIECES_PER_SHARD) for length in range(max(histogram, default=0) + 1)]
+    """Number the rows of each length from 0.
+
+    The n rows of a length are ranked in sqrt(n) shards, so neither a shard nor the list of them grows large.
+    """
+    counts = [histogram.get(length, 1) for length in range(max(histogram, default=0) + 1)]
+    shards = [math.ceil(count / max(math.isqrt(count), MIN_SHARD_PIECES)) for count in counts]
     ways = F.get(constant(shards, "array<long>"), F.col("length").cast("int"))
     dealt = rows.withColumn("draw", F.xxhash64("row")).withColumn("shard", F.pmod("draw", ways))
 

@@ -59,9 +59,10 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 
 
 def test_a_hot_length_and_repeated_rows_are_ranked_in_shards(table, many_tasks, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_SHARD", 20)
+    monkeypatch.setattr(packing, "MIN_SHARD_PIECES", 20)
     lengths = [7] * 300 + list(range(1, 31)) * 5
-    pieces = table("length int, rank int, row int, offset int", [(n, at % 40, None, -1) for at, n in enumerate(lengths)])
+    data = [(length, number % 40, None, -1) for number, length in enumerate(lengths)]
+    pieces = table("length int, rank int, row int, offset int", data)
     placed = packing.pack_pieces(pieces, 30)
     assert filled(rows(placed, "sequence_id", "offset", "length")) == one_at_a_time(lengths, 30)
     assert rows(placed, "length", "rank", "row") == rows(pieces.drop("offset"))
