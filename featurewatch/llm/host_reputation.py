@@ -21,6 +21,8 @@ from featurewatch.llm.urls import PUBLIC_SUFFIXES, domain_and_suffix, host_name,
 LEVELS = ("host", "domain", "suffix", "crawl")
 # A prior's strength is the number of pages that it is worth. The default serves where no node has a sibling.
 DEFAULT_STRENGTH, MIN_STRENGTH, MAX_STRENGTH = 10.0, 1.0, 1000.0
+# In estimating a strength, a node weighs as its pages up to this many, so that one huge host cannot decide it.
+MAX_NODE_WEIGHT = 20
 
 
 class UrlRule(NamedTuple):
@@ -111,16 +113,16 @@ def _shrink(nodes: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 def _prior_strength(nodes: DataFrame, parent: str) -> float:
     """The beta-binomial strength by the method of moments: variance within nodes over variance between siblings."""
-    labelled = nodes.where("n > 0").selectExpr(parent, "double(n) AS n", "double(bad) AS bad")
+    labelled = nodes.where("n > 0").selectExpr(parent, "n", "bad / n AS p", f"least(n, {MAX_NODE_WEIGHT}D) AS w")
     families = labelled.groupBy(parent).agg(
-        F.expr("sum(bad * bad / n) - pow(sum(bad), 2) / sum(n)").alias("between"),
-        F.expr("count(*) - 1").alias("between_freedom"),
-        F.expr("sum(bad - bad * bad / n)").alias("within"),
-        F.expr("sum(n - 1)").alias("within_freedom"),
-        F.expr("sum(n) - sum(n * n) / sum(n)").alias("pages"),
+        F.expr("sum(w * p * p) - pow(sum(w * p), 2) / sum(w)").alias("between"),
+        F.expr("sum(w / n) - sum(w * w / n) / sum(w)").alias("between_freedom"),
+        F.expr("sum(w * p * (1 - p))").alias("within"),
+        F.expr("sum(w - w / n)").alias("within_freedom"),
+        F.expr("sum(w) - sum(w * w) / sum(w)").alias("pages"),
     )
     total = families.agg(*[F.sum(name).alias(name) for name in families.columns[1:]]).first()
-    if not total.between_freedom or total.within_freedom < 1:
+    if (total.pages or 0) < 0.5 or total.within_freedom < 1:
         return DEFAULT_STRENGTH
     within = total.within / total.within_freedom
     between = (total.between - total.between_freedom * within) / total.pages

@@ -64,8 +64,7 @@ def test_a_host_is_judged_by_its_relatives_until_it_has_a_record(pages, monkeypa
     df = pages([(f"http://{host}/", bad) for host, bad in outcomes])
     judged = judge_urls(df, fit_reputation(df, F.col("bad")))
     blocked = {host for (host,) in rows(judged.where("verdict = 'block'"), "host")}
-    assert blocked == {host for host in records if "farm" in host} | {"hacked.site2.test"}
-    # An unseen host inherits its domain's rate. Hosts differ too much here for that alone to be 95% sure.
+    assert blocked == {host for host in records if "farm" in host} | {"new.farm.test", "hacked.site2.test"}
     rates = dict(rows(judged, "host", "bad_rate"))
     assert rates["new.farm.test"] > 0.75 and rates["new.site2.test"] < 0.3 and rates["unlucky.site1.test"] < 0.5
     assert judged.count() == len(outcomes)
