@@ -2,8 +2,8 @@
 
 The unlabelled texts are a mixture of good and bad. Given the share of good ones, the class prior, the risk on bad
 texts is the risk on the mixture minus that share of the risk on trusted texts. A model can overfit by driving this
-difference below zero, so it is held at zero (Kiryo, Niu, du Plessis and Sugiyama, 2017). The prior is estimated
-from the scores of all texts by the best-bin method (Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
+difference below zero, so it is pushed back to zero (Kiryo, Niu, du Plessis and Sugiyama, 2017). The prior is
+estimated from the scores of all texts by the best-bin method (Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
 """
 
 from __future__ import annotations
@@ -103,9 +103,12 @@ def minimise_risk(trusted: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     weights, momentum, energy = np.zeros((3, N_FEATURES + 1))
     for step in range(1, STEPS + 1):
         good_as_bad, mixed_as_bad = _loss(good, weights, -1), _loss(mixed, weights, -1)
-        slope = prior * _loss(good, weights, 1).slope + ridge * weights
+        slope = mixed_as_bad.slope - prior * good_as_bad.slope
         if mixed_as_bad.value >= prior * good_as_bad.value:
-            slope += mixed_as_bad.slope - prior * good_as_bad.slope
+            slope += prior * _loss(good, weights, 1).slope + ridge * weights
+        else:
+            # A negative risk on bad texts is overfitting, so this step only undoes it.
+            slope = -slope
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.99 * energy + 0.01 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
         weights = weights - LEARNING_RATE * (1 - step / STEPS) * direction

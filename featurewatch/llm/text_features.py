@@ -27,6 +27,8 @@ CHARACTER_CLASSES = (
 N_FEATURES = len(CHARACTER_CLASSES) + 6
 # Shares are taken as if a text were this much longer, so that a few words cannot make an extreme one.
 SMOOTHING_BYTES, SMOOTHING_WORDS = 40, 8
+# Stop words are a sign of prose, but stuffing a text with them must not outweigh its faults.
+MAX_STOP_WORD_SHARE = 0.25
 
 
 def text_features(text: Column) -> Column:
@@ -59,11 +61,12 @@ def _word_shares(texts: pa.Array) -> np.ndarray:
     commonest = reduce_each(np.maximum, times, np.searchsorted(words, np.arange(len(offsets)) * len(vocabulary)))
     within = owner[1:] == owner[:-1]
     pairs = np.sort(((owner[1:] * len(vocabulary) + codes[:-1]) * len(vocabulary) + codes[1:])[within])
+    stop_words = how_many(pc.is_in(pc.utf8_lower(vocabulary), pa.array(STOP_WORDS)))
     counts = [
         commonest,
         np.bincount(owner[1:][within][1:][pairs[1:] == pairs[:-1]], minlength=len(texts)),
         np.bincount(owner[1:][within & (codes[1:] == codes[:-1])], minlength=len(texts)),
-        how_many(pc.is_in(pc.utf8_lower(vocabulary), pa.array(STOP_WORDS))),
+        np.minimum(stop_words, MAX_STOP_WORD_SHARE * np.diff(offsets)),
         how_many(pc.invert(pc.match_substring_regex(vocabulary, r"\pL"))),
         how_many(pc.greater(pc.utf8_length(vocabulary), 15)),
     ]
