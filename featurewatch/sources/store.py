@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from featurewatch.functions.columns import column, columns
 from featurewatch.sources.files import Folder
+from featurewatch.sources.load_ids import LoadIds
 
 PARTITION_COLUMN = "part"
 # Every so many loads the record restates everything, so that opening a store reads few files.
@@ -42,7 +43,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, path: str, settings: dict | None = None) -> None:
         self.spark, self.folder = spark, Folder(spark, path)
-        self.load_ids: list[str] = []
+        self.load_ids = LoadIds()
         self._settings = json.loads(json.dumps(settings, default=str))
         self._schemas: dict[str, dict] = {}
         self._folders: dict[str, dict[str, str]] = {}
@@ -92,10 +93,10 @@ class TableStore:
     def _restated(self, record: dict) -> dict:
         schemas = self._schemas | record["schemas"]
         folders = {table: self._folders.get(table, {}) | record["folders"].get(table, {}) for table in schemas}
-        return record | {"loads": self.load_ids + record["loads"], "schemas": schemas, "folders": folders}
+        return record | {"loads": self.load_ids.entries + record["loads"], "schemas": schemas, "folders": folders}
 
     def _apply(self, record: dict) -> None:
-        self.load_ids += record["loads"]
+        self.load_ids = LoadIds(self.load_ids.entries + record["loads"])
         self._settings = record["settings"]
         self._schemas |= record["schemas"]
         for table, changed in record["folders"].items():

@@ -30,4 +30,4 @@ def test_the_readme_examples_run(spark, tiny_dir, tmp_path):
     for example in re.findall(r"```python\n(.*?)```", readme, re.DOTALL):
         exec(example, names)
     assert names["selection"].confirmed == ["debt_ratio", "credit_score"]
-    assert names["shares"].store.load_ids == ["initial", "batch-0"]
+    assert list(names["shares"].store.load_ids) == ["initial", "batch-0"]

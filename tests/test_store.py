@@ -1,12 +1,16 @@
 """Loads take effect whole or not at all, and scratch space is shared."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from featurewatch.sources import store as store_module
+from featurewatch.sources.load_ids import LoadIds
 from featurewatch.sources.scratch import checkpoint_folder, scratch_folder
 from featurewatch.sources.store import TableStore
 from tests.support import rows
@@ -39,7 +43,7 @@ def test_a_failed_load_changes_no_table(spark, table, tmp_path):
         load.append("b", table(SCHEMA, [(2, "y")]))
         raise ConnectionError("a failure made up for the test")
     for view in (store, TableStore(spark, str(tmp_path))):
-        assert (view.load_ids, rows(view.read("a")), view.has_table("b")) == (["first"], [(1, "x")], False)
+        assert (list(view.load_ids), rows(view.read("a")), view.has_table("b")) == (["first"], [(1, "x")], False)
 
 
 def test_repeated_loads_rival_writers_and_other_settings_are_refused(spark, tmp_path):
@@ -63,7 +67,26 @@ def test_a_long_history_opens_from_its_last_full_record(spark, table, tmp_path,
             load.append("all", table(SCHEMA, [(number, "x")]))
             load.replace("last", table(SCHEMA, [(number, "x")]), F.col(MONTH), emptied=[str(number - 1)])
     store = TableStore(spark, str(tmp_path))
-    assert (store.load_ids, store.read("all").count(), rows(store.read("last"))) == ([*"01234567"], 8, [(7, "x")])
+    assert list(store.load_ids) == [*"01234567"]
+    assert (store.read("all").count(), rows(store.read("last"))) == (8, [(7, "x")])
+
+
+def test_the_record_of_a_streams_batches_does_not_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "FULL_RECORD_EVERY", 20)
+    store = TableStore(spark, str(tmp_path))
+    for number in range(61):
+        with store.load(f"batch-{number}"):
+            pass
+    assert len({(tmp_path / f"loads/{number:09d}.json").stat().st_size for number in (20, 40, 60)}) == 1
+    known = TableStore(spark, str(tmp_path)).load_ids
+    assert (len(known), "batch-7" in known, "batch-07" in known, "batch-61" in known) == (61, True, False, False)
+
+
+@given(st.lists(st.text("a012\n", max_size=3), unique=True), st.text("a012\n", max_size=3))
+def test_load_ids_behave_as_a_list_of_them(names, other):
+    ids = LoadIds(json.loads(json.dumps(LoadIds(names).entries)))
+    assert (list(ids), len(ids), other in ids) == (names, len(names), other in names)
+    assert all(name in ids for name in names)
 
 
 def test_appends_are_merged_so_that_folders_and_rewrites_stay_few(spark, tmp_path):
