@@ -8,13 +8,13 @@ its relatives, and one with many by its own record. Pages are counted per host b
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import column
+from featurewatch.llm.beta import beta_quantile
 from featurewatch.llm.frames import free_name, look_up, stored
 from featurewatch.llm.urls import PUBLIC_SUFFIXES, domain_and_suffix, host_name, host_of, path_of
 
@@ -23,6 +23,8 @@ LEVELS = ("host", "domain", "suffix", "crawl")
 DEFAULT_STRENGTH, MIN_STRENGTH, MAX_STRENGTH = 10.0, 1.0, 1000.0
 # In estimating a strength, a node weighs as its pages up to this many, so that one huge host cannot decide it.
 MAX_NODE_WEIGHT = 20
+# A rate can round to 1, but a beta distribution needs two positive shapes.
+MIN_SHAPE = 1e-12
 
 
 class UrlRule(NamedTuple):
@@ -39,22 +41,29 @@ def fit_reputation(
     url_col: str = "url",
     confidence: float = 0.95,
     public_suffixes: Sequence[str] = PUBLIC_SUFFIXES,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """The posterior share of bad pages of every host. ``is_bad`` is null for pages without a label.
 
     The columns are ``host``, ``domain``, ``suffix``, ``n_labelled``, ``n_bad``, the posterior mean ``bad_rate``, and
-    ``bad_rate_low``, which the share exceeds with the given confidence, by the normal approximation of the
-    posterior. A host without labels gets its prior. Repeated pages count each time, and URLs without a host
-    together make the empty host. Without any label, every rate is one half.
+    ``bad_rate_low``, the quantile of the beta posterior that the share exceeds with the given confidence. A host
+    without labels gets its prior. Repeated pages count each time, and URLs without a host together make the empty
+    host. Without any label, every rate is one half.
+
+    ``earlier`` is a result of this function. Its counts are added, which equals fitting on its pages too.
     """
+    if not 0 < confidence < 1:
+        raise ValueError(f"confidence must lie between 0 and 1, not {confidence}")
     outcomes = pages.select(host_name(host_of(column(url_col))).alias("host"), is_bad.cast("int").alias("bad"))
-    counts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
+    tallies = outcomes.selectExpr("host", "int(bad IS NOT NULL) AS n", "coalesce(bad, 0) AS bad")
+    if earlier is not None:
+        tallies = tallies.union(earlier.select("host", "n_labelled", "n_bad"))
+    counts = tallies.groupBy("host").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     domain, suffix = domain_and_suffix(F.col("host"), public_suffixes)
     hosts = _shrink(stored(counts.withColumns({"domain": domain, "suffix": suffix, "crawl": F.lit("")})), LEVELS)
 
-    rate = F.col("rate")
-    margin = NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (F.col("evidence") + 1))
-    bounded = hosts.select("host", "domain", "suffix", "n", "bad", rate, F.greatest(rate - margin, F.lit(0.0)))
+    shapes = [F.greatest(share * F.col("evidence"), F.lit(MIN_SHAPE)) for share in (F.col("rate"), 1 - F.col("rate"))]
+    bounded = hosts.select("host", "domain", "suffix", "n", "bad", "rate", beta_quantile(*shapes, 1 - confidence))
     return stored(bounded.toDF("host", "domain", "suffix", "n_labelled", "n_bad", "bad_rate", "bad_rate_low"))
 
 
@@ -70,7 +79,8 @@ def judge_urls(
 
     The longest rule that fits decides; of equally long ones, the first. Without one, a page is blocked if its
     host's ``bad_rate_low`` is above ``max_bad_rate``. A null URL, or one without ``://``, has an empty host and path.
-    A host that ``reputation`` lacks has null rates and is allowed, so include new pages, unlabelled, in the fit.
+    A host that ``reputation`` lacks has null rates and is allowed. To judge new hosts by their relatives, first fit
+    on their pages, labelled or not, with ``earlier=reputation``.
     """
     key, known = free_name(pages, "_host_name"), free_name(pages, "_reputation")
     url = column(url_col)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from featurewatch.llm import frames, jobs
-from featurewatch.llm.host_reputation import fit_reputation, judge_urls
+from featurewatch.llm.host_reputation import DEFAULT_STRENGTH, fit_reputation, judge_urls
 from tests.support import assert_rows, rows
 
 
@@ -85,6 +85,22 @@ def test_shrunken_rates_beat_raw_ones_and_the_bound_holds(pages):
     assert 0.9 < sum(row.bad_rate_low <= truth[row.host] for row in fitted) / len(truth) < 0.99
 
 
+def test_the_bound_is_the_posteriors_own_quantile(pages):
+    """One host has the default prior strength, and so few pages that its posterior is far from normal."""
+    (host,) = fit_reputation(pages([("http://a.test/", True)] * 3), F.col("bad"), confidence=0.99).collect()
+    evidence, dice = 3 + DEFAULT_STRENGTH, random.Random(1)
+    draws = sorted(dice.betavariate(host.bad_rate * evidence, (1 - host.bad_rate) * evidence) for _ in range(100_000))
+    assert host.bad_rate_low == pytest.approx(draws[1000], abs=0.01)
+
+
+def test_adding_a_crawl_to_an_earlier_fit_equals_fitting_both(pages):
+    old = [(f"http://h{n % 6}.{'farm' if n % 2 else 'shop'}.test/", n % 2 == 1 and n % 11 > 0) for n in range(300)]
+    new = [("http://h1.farm.test/", False), ("http://new.farm.test/", None), ("http://new.shop.test/", None)]
+    updated = fit_reputation(pages(new), F.col("bad"), earlier=fit_reputation(pages(old), F.col("bad")))
+    assert_rows(updated, rows(fit_reputation(pages(old + new), F.col("bad"))))
+    assert rows(judge_urls(pages(new), updated), "page_id", "verdict") == [(0, "block"), (1, "block"), (2, "allow")]
+
+
 def test_no_pages_and_unknown_hosts(pages):
     nothing = fit_reputation(pages([]), F.col("bad"))
     assert rows(judge_urls(pages([]), nothing)) == []
