@@ -7,7 +7,7 @@ periods can be merged without going back to the rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 from featurewatch.functions import bins
 from featurewatch.functions.columns import array_of, columns, columns_except, constant, name_at, quoted, scalar_types
 from featurewatch.operators.binning import Splits, cuts_by_feature
-from featurewatch.operators.joins import broadcast_if_small, join_groups
+from featurewatch.operators.joins import group_lookup
 from featurewatch.operators.reshape import unpivot
+from featurewatch.sources.scratch import pin
 from featurewatch.sources.tables import small_table
 
 CLASS_COLUMNS = ("feature", "bin", "class_label")
@@ -100,11 +101,13 @@ class ClassScheme:
     def count(self, df: DataFrame, *keys: Column, weight: Column | None = None) -> DataFrame:
         """The count table of ``df`` by ``keys``, from one scan and one shuffle of partial counts.
 
-        A row counts ``weight`` times; -1 takes a row back out of an earlier count.
+        A row counts ``weight`` times; -1 takes a row back out of an earlier count. Splits per group that are
+        too many to broadcast cost a salted join as well.
         """
         scalar_types(df, self.features)
         weight = (F.lit(1) if weight is None else weight).alias("_weight")
-        values = unpivot(self._bins.attach(df), self._cells(), *keys, weight, *self._bins.attached)
+        attach = self._bins.lookup(df)
+        values = unpivot(attach(df), self._cells(), *keys, weight, *self._bins.attached)
         key_columns = columns(values.columns[: len(keys)])
         index = bins.bin_index(F.col("_value.number"), F.col("_own_cuts"), self._bins.max_cuts)
         is_category = F.col("_feature_no") >= len(self.numeric)
@@ -122,7 +125,7 @@ class ClassScheme:
             .otherwise(F.coalesce(F.get(F.get(self._bins.labels, "_feature_no"), "bin"), F.lit(NAN_LABEL)))
         )
         feature = name_at(self.features, "_feature_no")
-        return self._bins.attach(counted).select(
+        return attach(counted).select(
             *key_columns, feature.alias("feature"), "bin", label.alias("class_label"), "n_rows"
         )
 
@@ -147,8 +150,8 @@ class _SharedBins:
         self.cuts = constant(list(self.by_feature.values()), "array<array<double>>")
         self.labels = constant([labels[name] for name in features], "array<array<string>>")
 
-    def attach(self, df: DataFrame) -> DataFrame:
-        return df
+    def lookup(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        return lambda df: df
 
     def splits(self) -> DataFrame:
         return self._table.select("feature", bins.splits_of(F.col("cuts")).alias("splits"))
@@ -165,7 +168,7 @@ class _GroupBins:
         no_cuts = F.array().cast("array<double>")
         in_order = F.transform(names, lambda name: F.coalesce(F.try_element_at("_cuts", name), no_cuts))
         self._features, self._keys = features, keys
-        self._table = broadcast_if_small(
+        self._table = pin(
             splits.where(F.array_contains(names, F.col("feature")))
             .groupBy(*columns(keys))
             .agg(by_feature.alias("_cuts"))
@@ -175,8 +178,8 @@ class _GroupBins:
         self.max_cuts = self._table.agg(F.max(F.array_max(F.transform("_cuts", F.size)))).first()[0] or 0
         self.cuts, self.labels = F.col("_cuts"), F.col("_labels")
 
-    def attach(self, df: DataFrame) -> DataFrame:
-        return join_groups(df, self._table, self._keys)
+    def lookup(self, rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        return group_lookup(self._table, self._keys, rows)
 
     def splits(self) -> DataFrame:
         keys = columns(self._keys)

@@ -1,17 +1,21 @@
-"""Joins on group keys, and broadcasts that are checked first."""
+"""Joins on group keys: broadcasts that are checked first, and salted joins beyond them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featurewatch.functions.columns import quoted
+from featurewatch.functions.columns import columns, quoted
 from featurewatch.sources.scratch import pin
 
 # Measured as JSON text, which works for any schema and, unlike a row count, sees long keys and arrays.
 MAX_BROADCAST_BYTES = 32 * 2**20
+# A group is split into one salt for every so many of its rows.
+ROWS_PER_SALT = 1_000_000
+# Once the largest groups are split, no other can hold more than 1 / MAX_SALTED_GROUPS of the rows.
+MAX_SALTED_GROUPS = 20_000
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,6 +31,26 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def group_lookup(pinned: DataFrame, keys: Sequence[str], rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """An inner join with ``pinned``, which has a row per group, for ``rows`` and the tables made from them.
+
+    It is a broadcast if the size allows. Otherwise the key columns of ``rows`` are counted, and every large group
+    is dealt over as many tasks as it needs. Both ways give the same rows.
+    """
+    if fits_broadcast(pinned):
+        return lambda df: join_groups(df, F.broadcast(pinned), keys)
+    sizes = rows.groupBy(*columns(keys)).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    large = broadcast_if_small(sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_GROUPS))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return join_groups(df, large, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    repeated = salted(pinned, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    # A row's partition is the same when its task runs again and, unlike a hash, it also spreads exact copies.
+    return lambda df: join_groups(salted(df, F.spark_partition_id() % salts), repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and mark it for broadcast if its measured size allows.
 

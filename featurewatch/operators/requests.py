@@ -6,10 +6,12 @@ A *deliveries* table has ``request_id``, ``received_at`` and ``payload``, a JSON
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from featurewatch.functions.columns import elements, require_columns
@@ -18,7 +20,10 @@ from featurewatch.operators.ranking import first_per_key
 from featurewatch.sources.json_documents import with_json_object
 from featurewatch.sources.scratch import pin
 
+Result = TypeVar("Result")
+
 OK = "ok"
+REASONS = ("bad_json", "bad_date", "no_features")
 # Exactly yyyy-MM-dd, from the year 1. A cast alone would also take "2025-1-5" or a trailing time.
 ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
@@ -38,6 +43,20 @@ class ParsedRequests:
         """The same requests parsed once, now, for callers that use several views."""
         return ParsedRequests(pin(self.rows))
 
+    def read_once(self, action: Callable[[DataFrame], Result]) -> tuple[Result, dict[str, int]]:
+        """What ``action`` makes of the accepted requests, and how many others its scan met, by reason.
+
+        Nothing is stored. ``action`` must read the table before it returns, since the counts wait for that.
+        """
+        seen = Observation()
+        counts = [F.count_if(F.col("status") == reason).alias(reason) for reason in REASONS]
+        result = action(ParsedRequests(self.rows.observe(seen, *counts)).accepted())
+        try:
+            return result, {reason: count for reason, count in seen.get.items() if count}
+        except Py4JJavaError:
+            # With no request accepted, adaptive execution drops the empty stage and its counts with it.
+            return result, dict(self.left_out().collect())
+
     def accepted(self) -> DataFrame:
         """The feature table: ``request_id``, ``applied_on``, ``product`` and the features."""
         return self.rows.where(F.col("status") == OK).drop("received_at", "status", "payload")

@@ -27,9 +27,10 @@ def serving_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's requests against the applications that the model was developed on."""
-    requests = parse_requests(read_table(spark, data_dir, "scoring_requests"), LOAN_FEATURES).pinned()
-    logger.info("requests left out, by reason: %s", dict(requests.left_out().collect()))
-    report = fit_baseline(applications(spark, data_dir), LOAN_FEATURES).compare(requests.accepted(), "applied_on")
+    requests = parse_requests(read_table(spark, data_dir, "scoring_requests"), LOAN_FEATURES)
+    baseline = fit_baseline(applications(spark, data_dir), LOAN_FEATURES)
+    report, left_out = requests.read_once(lambda accepted: baseline.compare(accepted, "applied_on"))
+    logger.info("requests left out, by reason: %s", left_out)
     return report.index().select("period", "feature", "n_rows", "psi")
 
 

@@ -1,13 +1,18 @@
 """The shape of the physical plans: what is scanned, pushed down, pruned and shuffled."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from featurewatch.operators import joins
+from featurewatch.operators.classes import ClassScheme
 from featurewatch.operators.distributions import period_distribution
+from featurewatch.operators.requests import parse_requests
 from featurewatch.operators.sampling import sized_sample
 from featurewatch.plans import attribution, binning, catalogs, drift, profiling, records, sampling, serving
-from featurewatch.plans.inputs import ACCOUNT_FEATURES, snapshots
-from tests.support import count_nodes, counting_reads, final_plan
+from featurewatch.plans.inputs import ACCOUNT_FEATURES, LOAN_FEATURES, snapshots
+from featurewatch.sources.scratch import pin
+from featurewatch.sources.tables import read_table
+from tests.support import count_nodes, counting_reads, final_plan, rows
 
 
 @pytest.mark.parametrize(
@@ -91,3 +96,37 @@ def test_beyond_the_broadcast_limit_a_hot_group_is_split_over_tasks(spark, confi
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     members = spark.range(40_000, numPartitions=8).selectExpr("if(id % 10 = 0, id % 100, NULL) AS g", "id")
     assert "skew=true" in final_plan(sized_sample(members, ["g"], ["id"]))
+
+
+def test_splits_too_many_to_broadcast_are_joined_with_hot_groups_salted(spark, configure, monkeypatch):
+    members = spark.range(24_000, numPartitions=16).selectExpr("if(id % 3 = 0, id % 100, NULL) AS g", "id % 7 AS x")
+    groups = members.select("g").distinct()
+    splits = groups.selectExpr("g", "'x' AS feature", "array(double(coalesce(g, 3) % 7)) AS splits")
+    scheme = ClassScheme(members, ["x"], splits, by=["g"])
+    by_broadcast = rows(scheme.count(members, F.col("g")))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1000)
+    configure("spark.sql.adaptive.enabled", "false")
+    counts = scheme.count(members, F.col("g"))
+    assert rows(counts) == by_broadcast and count_nodes(final_plan(counts), "SortMergeJoin.*_salt") == 2
+    joined = joins.group_lookup(pin(groups), ["g"], members)(members)
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 24_000 and max(per_task) < 8_000
+
+
+def test_left_out_requests_are_counted_in_the_scan_that_reads_the_others(spark, tiny_dir):
+    deliveries = read_table(spark, tiny_dir, "scoring_requests")
+    watched, n_read = counting_reads(deliveries)
+    accepted, left_out = parse_requests(watched, LOAN_FEATURES).read_once(pin)
+    assert n_read.value == deliveries.count()
+    parsed = parse_requests(deliveries, LOAN_FEATURES)
+    assert (accepted.count(), left_out) == (parsed.accepted().count(), dict(parsed.left_out().collect()))
+
+
+@pytest.mark.parametrize(("n_broken", "expected"), [(0, {}), (5, {"bad_json": 5})])
+def test_left_out_requests_are_counted_when_none_is_accepted(spark, n_broken, expected):
+    # The cut-off payloads are made up for the test.
+    deliveries = spark.range(n_broken).selectExpr("id AS request_id", "id AS received_at", "'{' AS payload")
+    parsed = parse_requests(deliveries, LOAN_FEATURES)
+    assert parsed.read_once(lambda accepted: pin(accepted.groupBy("applied_on").count()))[1] == expected
