@@ -6,13 +6,17 @@ and each result is written as Parquet, so that the loss of an executor never rep
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurewatch.llm import jobs
+from featurewatch.llm.bpe import BytePairCodec
 from featurewatch.llm.frames import stored
 from featurewatch.llm.inputs import read_corpus_table, use_small_batches
 from featurewatch.llm.near_duplicates import drop_near_duplicates
+from featurewatch.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from featurewatch.llm.quality_classifier import MIN_SCORE
 from featurewatch.llm.quality_rules import judge_text
 from featurewatch.llm.secret_scan import SecretScanner
@@ -63,7 +67,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the ``documents`` table through all stages, and return the layout of the packed sequences."""
+    return _documents_after(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, end_id: int = jobs.END_OF_DOCUMENT) -> DataFrame:
+    """Like :func:`run`, but return what a trainer reads: ``sequence_id``, its token ``ids`` and its ``pieces``."""
+    docs = _documents_after(STAGES[:-1], spark, sf_dir)
+    return assemble_sequences(pack_pieces(cut_documents(docs, BytePairCodec(), end_id)))
+
+
+def _documents_after(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
