@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from featurewatch.functions import tree_shap
 from featurewatch.functions.columns import array_of, as_double, columns, constant, doubles, name_at, require_columns
 from featurewatch.functions.importance import COMPARED_DECIMALS, comparable, z_score
-from featurewatch.functions.tree_shap import Ensemble
+from featurewatch.functions.tree_shap import Ensemble, Explainer
 from featurewatch.operators.ranking import rank_features
 
 # The kernel travels with the job, so executors need not have this package installed.
@@ -26,12 +26,12 @@ cloudpickle.register_pickle_by_value(tree_shap)
 
 def score_column(df: DataFrame, model: Ensemble) -> Column:
     """The model's score of each row of ``df``."""
-    return F.get(_apply(df, _single_output(model), Ensemble.scores), 0)
+    return F.get(_apply(df, _single_output(model), Explainer.scores), 0)
 
 
 def explain_rows(df: DataFrame, model: Ensemble) -> DataFrame:
     """Add ``shap`` (an array in the order of the model's features), ``base_value`` and ``score``."""
-    explained = df.withColumn("_explained", _apply(df, _single_output(model), Ensemble.explain))
+    explained = df.withColumn("_explained", _apply(df, _single_output(model), Explainer.explain))
     return explained.withColumns(
         {
             "shap": F.slice("_explained", 2, len(model.features)),
@@ -63,10 +63,10 @@ def with_reasons(df: DataFrame, model: Ensemble, k: int) -> DataFrame:
         raise ValueError(f"k must be at least 1, not {k}")
     by_name, k = np.argsort(model.features), min(k, len(model.features))
 
-    def score_and_leaders(ensemble: Ensemble, values: np.ndarray) -> np.ndarray:
-        shap = ensemble.shap_values(values)[0]
+    def score_and_leaders(explainer: Explainer, values: np.ndarray) -> np.ndarray:
+        shap = explainer.shap_values(values)[0]
         leaders = by_name[np.argsort(-shap[by_name].round(COMPARED_DECIMALS), axis=0, kind="stable")[:k]]
-        return np.vstack([ensemble.scores(values), leaders, np.take_along_axis(shap, leaders, axis=0)])
+        return np.vstack([explainer.scores(values), leaders, np.take_along_axis(shap, leaders, axis=0)])
 
     def reason(place: int) -> Column:
         feature_no = F.get("_explained", place).cast("int")
@@ -97,7 +97,7 @@ def shap_importance(df: DataFrame, model: Ensemble, *keys: Column | str) -> Data
         The keys, ``feature``, ``n_rows``, ``mean_shap``, ``mean_abs_shap`` and ``importance_share``,
         the feature's part of the group's total.
     """
-    by_feature = _apply(df, _single_output(model), lambda ensemble, values: ensemble.shap_values(values)[0])
+    by_feature = _apply(df, _single_output(model), lambda explainer, values: explainer.shap_values(values)[0])
     long = df.select(*keys, F.posexplode(by_feature).alias("_feature_no", "shap"))
     group = columns(long.columns[:-2])
     total = F.sum("mean_abs_shap").over(Window.partitionBy(*group))
@@ -144,7 +144,7 @@ def class_shap_values(df: DataFrame, models: Mapping[str, Ensemble], keep: Seque
     """:func:`shap_values` with a ``class_label``, from one scan, for one model per class over the same features."""
     features = next((model.features for model in models.values()), ())
     explained = df.withColumns(
-        {f"_class_{number}": _apply(df, model, Ensemble.explain) for number, model in enumerate(models.values())}
+        {f"_class_{number}": _apply(df, model, Explainer.explain) for number, model in enumerate(models.values())}
     )
     by_class = array_of([f"_class_{number}" for number in range(len(models))], "array<double>")
     base_values = constant([float(model.base_values()[0]) for model in models.values()], "array<double>")
@@ -177,12 +177,13 @@ def rank_by_shap(df: DataFrame, models: Mapping[str, Ensemble]) -> DataFrame:
     return rank_features(normalised, comparable(importance), ["model_name"])
 
 
-def _apply(df: DataFrame, model: Ensemble, kernel: Callable[[Ensemble, np.ndarray], np.ndarray]) -> Column:
+def _apply(df: DataFrame, model: Ensemble, kernel: Callable[[Explainer, np.ndarray], np.ndarray]) -> Column:
     """An ``array<double>`` per row from a kernel that maps values by feature and row to results by row."""
     require_columns(df, model.features)
+    explainer = Explainer(model)
 
     def run(*features: pa.Array) -> pa.Array:
-        results = kernel(model, np.stack([feature.to_numpy(zero_copy_only=False) for feature in features]))
+        results = kernel(explainer, np.stack([feature.to_numpy(zero_copy_only=False) for feature in features]))
         width, n_rows = results.shape
         return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, results.T.ravel())
 

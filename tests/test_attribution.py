@@ -10,7 +10,8 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from featurewatch.functions.tree_shap import Ensemble, Leaf, Split
+from featurewatch.functions import tree_shap
+from featurewatch.functions.tree_shap import Ensemble, Explainer, Leaf, Split
 from featurewatch.operators import attribution
 from featurewatch.operators.training import (
     TrainingSet,
@@ -102,6 +103,23 @@ def test_shap_values_equal_the_sum_over_all_coalitions(seed, n_rows):
     np.testing.assert_array_equal(model.output(1).shap_values(np.array(data).T), shap[1:])
 
 
+@pytest.mark.parametrize("room", [0, 10_000, 2**25], ids=["no tables", "some", "all"])
+def test_looking_up_branches_equals_following_every_leaf(monkeypatch, room):
+    monkeypatch.setattr(tree_shap, "MAX_TABLE_BYTES", room)
+    dice = random.Random(4)
+    model = Ensemble(tuple("abcdef"), tuple(random_tree(dice, 6, depth % 9) for depth in range(27)), n_outputs=2)
+    values = np.array([dice.choices([-INF, 0.0, 0.5, 1.0, 3.0, INF, NAN], k=200) for _ in range(6)])
+    np.testing.assert_allclose(Explainer(model).shap_values(values), model.shap_values(values), atol=1e-12)
+    np.testing.assert_allclose(Explainer(model.output(1)).explain(values), model.output(1).explain(values), atol=1e-12)
+
+
+def test_the_leaves_of_shallow_trees_are_worked_out_once_for_all_batches(small_model, monkeypatch):
+    explainer, values = Explainer(small_model), np.eye(3)
+    first = explainer.explain(values)
+    monkeypatch.setattr(tree_shap, "_path_credit", lambda *_: pytest.fail("a leaf is worked out again"))
+    np.testing.assert_array_equal(explainer.explain(values[:, ::-1]), first[:, ::-1])
+
+
 @pytest.fixture(scope="module")
 def small_model(table):
     return load_model(table(TREES, [(1, "m", 1.0, NODES)]), "m", ["x0", "x1", "unused"])
