@@ -123,12 +123,13 @@ def mean_absolute_shap(df: DataFrame, models: Mapping[str, Ensemble]) -> DataFra
     """``mean_abs_shap`` per ``model_name`` and ``feature``, averaged over rows and outputs, in one scan."""
     inputs = list(dict.fromkeys(feature for model in models.values() for feature in model.features))
     require_columns(df, inputs)
+    explainers = {name: Explainer(model) for name, model in models.items()}
 
     def sums_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, model in models.items():
                 values = np.stack([batch[inputs.index(each)].to_numpy(zero_copy_only=False) for each in model.features])
-                sums = np.abs(model.shap_values(values)).mean(axis=0).sum(axis=1)
+                sums = np.abs(explainers[name].shap_values(values)).mean(axis=0).sum(axis=1)
                 fields = [[name] * len(sums), list(model.features), sums, [len(batch)] * len(sums)]
                 yield pa.record_batch(fields, names=["model_name", "feature", "total", "n_rows"])
 

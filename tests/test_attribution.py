@@ -145,6 +145,17 @@ def test_a_hand_worked_tree(small_model, corners):
     assert_rows(ranked, [("x0", 12.5, 1), ("x1", 9.0, 2), ("unused", 0.0, 3)])
 
 
+def test_importances_of_shallow_trees_are_looked_up_by_branch(small_model, corners):
+    class NeverLeafByLeaf(Ensemble):
+        def shap_values(self, values):
+            if self.trees:
+                raise RuntimeError("a batch is explained leaf by leaf")
+            return np.zeros((1, *values.shape))
+
+    means = attribution.mean_absolute_shap(corners, {"m": NeverLeafByLeaf(*small_model)})
+    assert_rows(means, [("m", "x0", 12.5), ("m", "x1", 9.0), ("m", "unused", 0.0)])
+
+
 def test_reasons_are_positive_and_ties_go_by_name(small_model, corners):
     expected = [(2, 1, "x1", 1.0, 6.0), (3, 1, "x0", 1.0, 9.0), (4, 1, "x0", 1.0, 21.0), (4, 2, "x1", NAN, 21.0)]
     assert_rows(attribution.top_reasons(corners, small_model, ["id"]), expected)
