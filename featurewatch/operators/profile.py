branch_profile: count whole groups in tasks of bounded size

Symptom: Profiling by branch and month keeps so many value counts in each task that large tables spill.
Evidence: Every scan task sees a few rows of most branches, so 1.5 million rows became 11.1 million partial counts; scan tasks held 235 MB, and the tasks that summed and sorted the counts 252 MB.
Fix: Deal each group's rows to one task before unpivoting, with a task for every 500,000 values. Groups that would overload a task stay spread and send partial counts as before.
Effect: at 1 GB of input CPU 1149 -> 897 s, shuffle 4.10 -> 1.40 GB, spill 1.47 -> 0.00 GB, read 0.36 -> 0.76 GB, longest task 64 -> 15 s, peak JVM execution memory of a task 940 -> 336 MB; at 6 GB of input CPU 5787 -> 3146 s, shuffle 28.61 -> 7.79 GB, spill 8.69 -> 0.00 GB, read 2.19 -> 4.56 GB, longest task 126 -> 20 s, peak JVM execution memory of a task 2449 -> 604 MB; with hot keys, at 1 GB of input CPU 1195 -> 802 s, shuffle 3.64 -> 1.36 GB, spill 1.37 -> 0.00 GB, read 0.36 -> 0.76 GB, longest task 69 -> 13 s, peak JVM execution memory of a task 872 -> 336 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from featurewatch.functions.columns import array_of, columns, columns_except, na
 from featurewatch.functions.periods import dated, month_text, period_column
 from featurewatch.functions.text import float_text
 from featurewatch.operators.joins import join_groups
+from featurewatch.operators.partitioning import group_dealer
 from featurewatch.operators.reshape import unpivot
 
 # A frequent-items sketch that tracks k values overcounts by at most this factor times rows / k.
 SKETCH_ERROR_FACTOR = 3.5
 MAX_TRACKED_VALUES = 1_000_000
+# A task that profiles whole groups gets about this many values, and holds a count for each distinct one.
+VALUES_PER_TASK = 500_000
 
 
 class Profiler:
@@ -119,9 +123,15 @@ def profile_columns(df: DataFrame, features: Sequence[str], *keys: Column) -> Da
 
 
 def profile_by_month(df: DataFrame, date_col: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Profile features by group and ``period``, the month as ``yyyyMM``. Undated rows don't count."""
-    month = period_column(df, date_col, "month")
-    profile = profile_columns(dated(df, date_col), features, *columns(by), month)
+    """Profile features by group and ``period``, the month as ``yyyyMM``. Undated rows don't count.
+
+    A task that reads a few rows each of very many groups finds little to add up, and would hold a count for
+    a large share of its values. So with ``by``, each group's month is brought together first, unless it is large.
+    """
+    rows, keys = dated(df, date_col), [*columns(by), period_column(df, date_col, "month")]
+    rows_per_task = math.ceil(VALUES_PER_TASK / max(len(features), 1))
+    parts = group_dealer(rows, keys, rows_per_task)(rows) if by else [rows]
+    profile = reduce(DataFrame.union, [profile_columns(part, features, *keys) for part in parts])
     return profile.withColumn("period", month_text("period"))
 
 

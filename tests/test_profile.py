@@ -7,9 +7,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from featurewatch.operators.profile import approximate_monthly_mode, monthly_null_rate, monthly_profile, profile_columns
+from featurewatch.operators.profile import (
+    approximate_monthly_mode,
+    monthly_null_rate,
+    monthly_profile,
+    profile_by_month,
+    profile_columns,
+)
 from featurewatch.plans import profiling as jobs
-from tests.support import INF, NAN, query, rows
+from tests.support import INF, NAN, assert_rows, count_nodes, final_plan, query, rows
 
 JAN, FEB = date(2024, 1, 17), date(2024, 2, 29)
 
@@ -66,6 +72,33 @@ def test_no_columns_or_no_rows_give_an_empty_table_of_the_same_schema(scores, op
         assert (empty.dtypes, rows(empty)) == (schema, [])
 
 
+def test_small_groups_are_shuffled_as_rows_and_counted_where_they_meet(spark, tiny_dir, many_tasks):
+    plan = final_plan(jobs.branch_profile(spark, tiny_dir))
+    assert count_nodes(plan, "Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize(("values_per_task", "n_shuffles"), [(8, 3), (40, 1)])
+def test_each_group_has_the_profile_of_its_own_rows(table, many_tasks, monkeypatch, values_per_task, n_shuffles):
+    monkeypatch.setattr("featurewatch.operators.profile.VALUES_PER_TASK", values_per_task)
+    large = [(1, JAN, float(n % 3), "ab"[n % 2]) for n in range(30)]
+    odd = [(None, JAN, NAN, ""), (None, JAN, NAN, ""), (None, JAN, INF, None), (None, FEB, None, None)]
+    small = [(2, JAN, -0.0, "a"), (2, JAN, 0.0, "b"), (2, JAN, 1.0, None), (2, None, 5.0, "c"), (3, None, 1.0, "c")]
+    df = table("g int, d date, x double, period string", large + odd + small)
+    expected = [
+        (group, *row)
+        for group in (1, 2, 3, None)
+        for row in rows(monthly_profile(df.where(F.col("g").eqNullSafe(group)), "d", ["g"]))
+    ]
+    profile = profile_by_month(df, "d", ["x", "period"], by=["g"])
+    assert_rows(profile, expected)
+    assert count_nodes(final_plan(profile), "Exchange") == n_shuffles
+
+
+def test_no_columns_or_no_rows_give_no_group_a_profile(scores):
+    assert rows(profile_by_month(scores, "ref_date", [], by=["city"])) == []
+    assert rows(profile_by_month(scores.limit(0), "ref_date", ["score"], by=["city"])) == []
+
+
 def test_the_sketch_keeps_its_error_when_values_far_outnumber_its_slots(spark):
     df = spark.range(200_000, numPartitions=7).select(
         F.lit(JAN).alias("d"),
