branch_drift: compare groups with their baselines in one shuffle

Symptom: Drift against a baseline per branch shuffled almost four times the size of its input.
Evidence: After 47 MB to count the classes, the index shuffled the period totals twice (18 MB each), the counts for the class join (46 MB), and their sums twice more (25 and 8 MB). The totals were also a 67 MB broadcast.
Fix: When groups have their own baselines, bring each group's counts and baseline together once and take totals, matches and sums in windows. Tasks scale with the counts, and groups with too many classes keep the joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 805 -> 721 s, shuffle 2.32 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 306 -> 235 MB; at 6 GB of input CPU 3291 -> 2701 s, shuffle 15.00 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.52 GB, longest task 82 -> 65 s, peak JVM execution memory of a task 478 -> 470 MB; with hot keys, at 1 GB of input CPU 784 -> 674 s, shuffle 2.19 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 306 -> 235 MB.

@@ -1,14 +1,14 @@
 """The Population Stability Index between class distributions.
 
-A categorical feature may have as many classes as rows. So nothing here puts the classes of a feature
-into one window: totals are aggregated and joined back, and classes meet in equi-joins.
+A categorical feature may have as many classes as rows. So its classes go into one window only after they
+have been counted and found few. Otherwise totals are aggregated and joined back, and classes meet in equi-joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from featurewatch.functions import stability
@@ -17,8 +17,13 @@ from featurewatch.functions.periods import period_column
 from featurewatch.functions.stability import EPSILON
 from featurewatch.operators.classes import count_keys
 from featurewatch.operators.joins import hint_if_small, join_groups
+from featurewatch.operators.partitioning import group_dealer
+from featurewatch.operators.ranking import first_per_key
+from featurewatch.sources.scratch import pin
 
 MISSING_POLICIES = ("smooth", "null")
+# A task that compares whole groups with their own baselines sorts about this many class counts.
+COUNTS_PER_TASK = 100_000
 
 
 def with_totals(counts: DataFrame, within: Sequence[str] | None = None) -> DataFrame:
@@ -123,37 +128,101 @@ def stability_index(counts: DataFrame, baseline_counts: DataFrame, epsilon: floa
         The keys, ``feature``, ``n_rows``, ``n_baseline`` (0 without a baseline), ``n_classes``,
         ``n_new``, ``n_vanished``, ``psi`` and ``psi_unrounded``, in which tiny classes still count.
     """
-    group, baseline_group = ([*count_keys(table), "feature"] for table in (counts, baseline_counts))
-    expected = _as_if_vanished(baseline_counts, epsilon)
-    all_vanished = expected.groupBy(*columns(baseline_group)).agg(
-        F.sum("_n_expected").alias("n_baseline"),
-        F.count("*").alias("_n_baseline_classes"),
-        F.sum("_vanished").alias("_vanished"),
-        F.sum("_exact_vanished").alias("_exact_vanished"),
-    )
-
-    swap = stability.term_units(_share(), _or_zero("_share"), epsilon) - _or_zero("_vanished")
-    exact_swap = _exact_term(_exact_share(), _or_zero("_exact_share"), epsilon) - _or_zero("_exact_vanished")
-    matched = join_groups(with_totals(counts), expected, [*baseline_group, "class_label"], "left")
-    present = matched.groupBy(*columns(group)).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("*").alias("n_classes"),
-        F.count("_n_expected").alias("_n_matched"),
-        F.sum(swap).alias("_swaps"),
-        F.sum(exact_swap).alias("_exact_swaps"),
-    )
-    return join_groups(present, all_vanished, baseline_group, "left").select(
-        *columns(group),
+    keys, baseline_keys = (set(table.select(*columns(count_keys(table))).dtypes) for table in (counts, baseline_counts))
+    compare = _compare_by_group if baseline_keys and baseline_keys < keys else _compare_in_joins
+    return compare(counts, baseline_counts, epsilon).select(
+        *columns(_group_of(counts)),
         "n_rows",
         _or_zero("n_baseline").alias("n_baseline"),
         "n_classes",
         (F.col("n_classes") - F.col("_n_matched")).alias("n_new"),
         (_or_zero("_n_baseline_classes") - F.col("_n_matched")).alias("n_vanished"),
-        stability.from_units(F.col("_swaps") + _or_zero("_vanished")).alias("psi"),
-        (F.col("_exact_swaps") + _or_zero("_exact_vanished")).cast("double").alias("psi_unrounded"),
+        stability.from_units(F.col("_swaps") + _or_zero("_all_vanished")).alias("psi"),
+        (F.col("_exact_swaps") + _or_zero("_exact_all_vanished")).cast("double").alias("psi_unrounded"),
     )
 
 
+def _compare_by_group(counts: DataFrame, baseline_counts: DataFrame, epsilon: float) -> DataFrame:
+    """Compare groups that each have a baseline of their own for all their periods.
+
+    Their totals are nearly as many as their classes, so every join would move a table the size of ``counts``.
+    One shuffle brings a group's periods and baseline together instead. Only groups too large for that are joined.
+    """
+    baseline_counts = pin(baseline_counts)
+    keys = columns(_group_of(baseline_counts))
+    deal = group_dealer(counts.select(*keys).union(baseline_counts.select(*keys)), keys, COUNTS_PER_TASK)
+    together, *spread = deal(counts.unionByName(_as_if_vanished(baseline_counts, epsilon), allowMissingColumns=True))
+    compared = _compare_in_windows(together, _group_of(counts), _group_of(baseline_counts), epsilon)
+    if not spread:
+        return compared
+    (_, large), (_, large_baseline) = deal(counts), deal(baseline_counts)
+    return compared.unionByName(_compare_in_joins(large, large_baseline, epsilon))
+
+
+def _compare_in_windows(both: DataFrame, group: list[str], baseline_group: list[str], epsilon: float) -> DataFrame:
+    """:func:`_compare_in_joins` for the union of a count table and the result of :func:`_as_if_vanished`."""
+    same_class = Window.partitionBy(*columns(baseline_group), "class_label")
+    same_baseline, same_group = _all_classes(baseline_group), _all_classes(group)
+    measures = ["_n_expected", "_share", "_exact_share", "_vanished", "_exact_vanished"]
+    expected = {name: F.max(name).over(same_class) for name in measures}
+    all_vanished = {name: total.over(same_baseline) for name, total in _baseline_sums().items()}
+    present = {name: total.over(same_group) for name, total in _group_sums(epsilon).items()}
+    summed = (
+        both.withColumns(expected | all_vanished)
+        .where(F.col("n_rows").isNotNull())
+        .withColumn("n_total", F.sum("n_rows").over(same_group))
+        .withColumns(present)
+    )
+    return first_per_key(summed, group, [F.col("class_label")]).select(*columns(group), *present, *all_vanished)
+
+
+def _compare_in_joins(counts: DataFrame, baseline_counts: DataFrame, epsilon: float) -> DataFrame:
+    """One row per group and feature, with the sums over its own classes and over those of its baseline."""
+    group, baseline_group = _group_of(counts), _group_of(baseline_counts)
+    expected = _as_if_vanished(baseline_counts, epsilon)
+    all_vanished = _aggregate(expected, baseline_group, _baseline_sums())
+    matched = join_groups(with_totals(counts), expected, [*baseline_group, "class_label"], "left")
+    present = _aggregate(matched, group, _group_sums(epsilon))
+    return join_groups(present, all_vanished, baseline_group, "left")
+
+
+def _group_of(counts: DataFrame) -> list[str]:
+    return [*count_keys(counts), "feature"]
+
+
+def _all_classes(keys: Sequence[str]) -> WindowSpec:
+    """A window over all classes with the same keys. Its order lets it share a sort with the steps that go by class."""
+    by_class = Window.partitionBy(*columns(keys)).orderBy("class_label")
+    return by_class.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _aggregate(df: DataFrame, keys: Sequence[str], sums: dict[str, Column]) -> DataFrame:
+    return df.groupBy(*columns(keys)).agg(*[total.alias(name) for name, total in sums.items()])
+
+
+def _baseline_sums() -> dict[str, Column]:
+    """Aggregates over the classes of a baseline."""
+    return {
+        "n_baseline": F.sum("_n_expected"),
+        "_n_baseline_classes": F.count("_n_expected"),
+        "_all_vanished": F.sum("_vanished"),
+        "_exact_all_vanished": F.sum("_exact_vanished"),
+    }
+
+
+def _group_sums(epsilon: float) -> dict[str, Column]:
+    """Aggregates over the classes that a group has, each matched with the same class of its baseline."""
+    swap = stability.term_units(_share(), _or_zero("_share"), epsilon) - _or_zero("_vanished")
+    exact_swap = _exact_term(_exact_share(), _or_zero("_exact_share"), epsilon) - _or_zero("_exact_vanished")
+    return {
+        "n_rows": F.sum("n_rows"),
+        "n_classes": F.count("*"),
+        "_n_matched": F.count("_n_expected"),
+        "_swaps": F.sum(swap),
+        "_exact_swaps": F.sum(exact_swap),
+    }
+
+
 def _as_if_vanished(baseline_counts: DataFrame, epsilon: float) -> DataFrame:
     """Each baseline class with its shares, and the terms it gives in a period that lacks it."""
     return with_totals(baseline_counts).select(

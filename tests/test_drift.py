@@ -18,7 +18,7 @@ from featurewatch.operators.psi import psi_by_class, psi_by_feature
 from featurewatch.plans import drift_sql
 from featurewatch.plans import drift as jobs
 from featurewatch.plans.inputs import ACCOUNT_AMOUNTS, BASELINE_DATES
-from tests.support import INF, NAN, assert_matches_sql, assert_rows, query, rows
+from tests.support import INF, NAN, assert_matches_sql, assert_rows, count_nodes, final_plan, query, rows
 
 JAN, FEB, MAR, APR, MAY, JUN = (date(2024, month, 1) for month in range(1, 7))
 SCHEMA = "ref_date date, amount double, segment string, cindcd_flag int"
@@ -190,6 +190,36 @@ def test_groups_have_their_own_splits_and_baselines(table):
     assert_rows(report.index().select("g", "period", "psi"), [(g, day, 0.0) for g in scales for day in (JAN, FEB)])
 
 
+def test_groups_meet_their_own_baselines_in_one_shuffle(spark, tiny_dir, many_tasks):
+    plan = final_plan(jobs.branch_drift(spark, tiny_dir))
+    # The second shuffle adds up the totals of the baseline.
+    assert count_nodes(plan, "Exchange") == 2 and count_nodes(plan, "Exchange.*period") == 0
+    assert count_nodes(plan, "Sort ") == 2 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(("counts_per_task", "is_joined"), [(15, True), (1000, False)])
+def test_each_group_has_the_index_of_its_own_rows(table, many_tasks, monkeypatch, counts_per_task, is_joined):
+    monkeypatch.setattr("featurewatch.operators.psi.COUNTS_PER_TASK", counts_per_task)
+    large = [(1, day, float(n), str(n * day.month), n % 2) for day in (JAN, FEB) for n in range(20)]
+    odd = [(None, JAN, NAN, "Null", 0), (None, JAN, None, None, None), *[(None, FEB, INF, "", 0)] * 2]
+    late = [(2, MAR, 5.0, "A", 1), (2, None, 5.0, "A", 1)]
+    df = table(f"g int, {SCHEMA}", large + odd + late)
+    expected = [
+        (group, *row)
+        for group in (1, 2, None)
+        for row in rows(monitor_drift(df.where(df.g.eqNullSafe(group)), "ref_date", FEATURES, [JAN], SPLITS).index())
+    ]
+    index = monitor_drift(df, "ref_date", FEATURES, [JAN], SPLITS, by=["g"]).index()
+    assert Counter(rows(index)) == Counter(expected)
+    assert ("SortMergeJoin" in final_plan(index)) == is_joined
+
+
+def test_a_group_with_a_baseline_but_no_rows_has_no_index(accounts):
+    baseline = fit_baseline(accounts, ["amount"], SPLITS, by=["segment"])
+    assert rows(baseline.compare(accounts.where("segment = 'B'"), "ref_date").index(), "segment", "psi") == [("B", 0)]
+    assert rows(baseline.compare(accounts.limit(0), "ref_date").index()) == []
+
+
 def test_a_baseline_from_another_table(accounts):
     baseline = fit_baseline(accounts.where(F.col("ref_date") == JAN).drop("ref_date"), FEATURES, SPLITS)
     assert_rows(in_february(baseline.compare(accounts, "ref_date").terms()), FEBRUARY_TERMS)
