restated_drift: shuffle the versions once instead of twice

Symptom: Restating drift shuffled more than four times the size of its input.
Evidence: Rows with all their features were shuffled by record and load month to keep each month's last version (105 MB), then again by record to find its successor (97 MB).
Fix: Partition the rows by record first, so that both windows share one shuffle and one sort. Tasks scale with the rows, and records with very many versions are still thinned out before they meet.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 394 -> 374 s, shuffle 2.07 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.35 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 302 -> 135 MB; at 6 GB of input CPU 1183 -> 1125 s, shuffle 12.64 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 2.11 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 396 -> 375 s, shuffle 2.07 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.35 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 302 -> 135 MB.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +14,14 @@ from featurewatch.functions.columns import column, require_columns
 from featurewatch.functions.periods import dated, period_column, period_starts
 from featurewatch.operators.binning import Splits
 from featurewatch.operators.classes import DEFAULT_RULES, ClassRules, ClassScheme, pool_counts
+from featurewatch.operators.partitioning import group_dealer
 from featurewatch.operators.psi import stability_index
 from featurewatch.operators.ranking import first_per_key
 from featurewatch.sources.scratch import pin
 
+# A task that puts the versions of whole records in order sorts about this many values.
+VALUES_PER_TASK = 2_000_000
+
 
 def restated_drift(
     df: DataFrame,
@@ -41,7 +47,12 @@ def restated_drift(
     scheme = ClassScheme(df, features, splits, rules=rules)
     period = period_column(df, date_col, "month")
 
-    versions = dated(_month_end_versions(df, id_col, loaded_col), date_col)
+    # Partitioned by record, the rows need one shuffle for both windows. Records with very many versions are not
+    # brought together until they have been thinned out.
+    rows_per_task = math.ceil(VALUES_PER_TASK / len({id_col, loaded_col, date_col, *features}))
+    parts = group_dealer(df, [column(id_col)], rows_per_task)(df)
+    month_ends = reduce(DataFrame.union, [_month_end_versions(part, id_col, loaded_col) for part in parts])
+    versions = dated(month_ends, date_col)
     is_final = F.col("_replaced_in").isNull()
     is_first = (F.col("_loaded_in") <= period) & (is_final | (F.col("_replaced_in") > period))
 
